@@ -1,0 +1 @@
+"""Every job as a function of a session and the folder that holds the feed's tables."""
