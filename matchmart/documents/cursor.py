@@ -1,17 +1,29 @@
-"""Typed access to a document, remembering what was asked for so that only that gets parsed."""
+"""Paths into a document: the SQL that reads them, and the schema that parses nothing else.
+
+A path is dotted, as in `header.teams.0.score`. A number picks one list element, `*` stands for every element,
+and a final `@` asks for the value as it was written instead of in its declared type.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Mapping, Set
+from dataclasses import dataclass
 
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from matchmart.documents.schema import SHORTHANDS
-from matchmart.functions.values import from_variant_sql
+from matchmart.functions.values import from_json_sql
+
+WHOLE = ""
+EACH = "*"
+AS_WRITTEN = "@"
+
+Steps = tuple[str, ...]
+
 
-# The step to every element of a list or map, as opposed to one named member.
-_EACH = None
+def steps(path: str | Steps) -> Steps:
+    """A dotted path as its steps. Pass the steps themselves where a key may hold a dot."""
+    return tuple(filter(None, path.split("."))) if isinstance(path, str) else path
 
 
 def struct_sql(members: Mapping[str, str]) -> str:
@@ -19,116 +31,106 @@ def struct_sql(members: Mapping[str, str]) -> str:
     return "named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in members.items()) + ")"
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 @dataclass(frozen=True)
 class Cursor:
-    """A place in a parsed document, whose leaves are still JSON values of any type.
-
-    Moving a cursor notes the step in `visits`; `parse_schema` turns those notes into the schema for
-    `from_json`. Methods that return a string return an SQL expression.
-    """
+    """A part of a parsed document: the SQL expression that holds it and the type declared for it."""
 
     sql: str
     declared: DataType
-    visits: Sequence[dict] = field(default_factory=lambda: [{}])
     shorthand: str | None = None
-    depth: int = 0
-
-    def __getitem__(self, path: str) -> Cursor:
-        """Follow a dotted path, in which a number picks a list element: `header.teams.0.score`."""
-        cursor = self
-        for step in path.split("."):
-            if isinstance(cursor.declared, ArrayType):
-                cursor = cursor._element(f"get({cursor.sql}, {int(step)})")
-            else:
-                cursor = cursor.member(step)
-        return cursor
-
-    def member(self, key: str) -> Cursor:
-        """One member of an object, or one known key of a map."""
+
+    def at(self, path: Steps) -> Cursor:
+        """The part at a path of members, map keys and list positions."""
+        return self._child(path[0]).at(path[1:]) if path else self
+
+    def element(self, sql: str) -> Cursor:
+        """An element of this list or map, held by `sql`."""
+        is_list = isinstance(self.declared, ArrayType)
+        return Cursor(sql, self.declared.elementType if is_list else self.declared.valueType)
+
+    def read(self, path: Steps = ()) -> str:
+        """SQL for the value at `path` in its declared type; an unreadable part nulls only that part."""
+        if path == (AS_WRITTEN,):
+            return self.sql
+        if path and path[0] != EACH:
+            return self._child(path[0]).read(path[1:])
+        if isinstance(self.declared, ArrayType):
+            return f"transform({self.sql}, item -> {self.element('item').read(path[1:])})"
         if isinstance(self.declared, MapType):
-            return self._step(key, f"{self.sql}.{_quoted(key)}", self.declared.valueType)
-        declared = self.declared[key].dataType
-        if self.shorthand is None:
-            return self._step(key, f"{self.sql}.{_quoted(key)}", declared, SHORTHANDS.get(key))
-        sql = f"try_variant_get({self.sql}, '$.{key}')"
-        if key == self.shorthand:
-            bare = "= 'STRING'" if isinstance(declared, StringType) else "NOT LIKE 'OBJECT%'"
-            sql = f"if(schema_of_variant({self.sql}) {bare}, {self.sql}, {sql})"
-        return self._step(key, sql, declared)
-
-    def read(self, reader: Reader) -> str:
-        """The typed value at a path, or whatever a function makes of this cursor."""
-        return reader(self) if callable(reader) else self[reader].typed()
-
-    def record(self, readers: Mapping[str, Reader], **known: str) -> str:
-        """A struct of the `known` expressions followed by what each of `readers` reads here."""
-        return struct_sql({**known, **{name: self.read(reader) for name, reader in readers.items()}})
-
-    def typed(self) -> str:
-        """The value here in its declared type; an unreadable part nulls only that part."""
-        item = f"item{self.depth}"
+            return f"transform_values({self.sql}, (key, item) -> {self.element('item').read(path[1:])})"
         if isinstance(self.declared, StructType):
-            members = {name: self.member(name).typed() for name in self.declared.names}
+            members = {name: self._child(name).read() for name in self.declared.names}
             return f"CASE WHEN {self.sql} IS NOT NULL THEN {struct_sql(members)} END"
+        return from_json_sql(self.sql, self.declared.simpleString())
+
+    def _child(self, step: str) -> Cursor:
         if isinstance(self.declared, ArrayType):
-            return f"transform({self.sql}, {item} -> {self._element(item).typed()})"
+            return self.element(f"get({self.sql}, {int(step)})")
         if isinstance(self.declared, MapType):
-            return f"transform_values({self.sql}, (key{self.depth}, {item}) -> {self._element(item).typed()})"
-        return from_variant_sql(self.sql, self.declared.simpleString())
+            return self.element(f"{self.sql}.{_quoted(step)}")
+        declared = self.declared[step].dataType
+        if self.shorthand is None:
+            return Cursor(f"{self.sql}.{_quoted(step)}", declared, SHORTHANDS.get(step))
+        member = f"try_variant_get({self.sql}, '$.{step}')"
+        if step != self.shorthand:
+            return Cursor(member, declared)
+        bare = "= 'STRING'" if isinstance(declared, StringType) else "NOT LIKE 'OBJECT%'"
+        return Cursor(f"if(schema_of_variant({self.sql}) {bare}, {self.sql}, {member})", declared)
 
-    def each(self, build: Callable[[Cursor, str], str]) -> str:
-        """An array of `build(element, place)`, place being the position from 1 or the map key.
 
-        Elements of the wrong shape and null results are left out; a missing list or map is empty.
-        """
-        item, index = f"item{self.depth}", f"index{self.depth}"
-        if isinstance(self.declared, MapType):
-            items, element, place = f"map_entries({self.sql})", self._element(f"{item}.value"), f"{item}.key"
-        else:
-            items, element, place = self.sql, self._element(item), f"({index} + 1)"
-        built = f"CASE WHEN {element.sql} IS NOT NULL THEN {build(element, place)} END"
-        return f"coalesce(array_compact(transform({items}, ({item}, {index}) -> {built})), array())"
-
-    @staticmethod
-    def any_of(cursors: Sequence[Cursor], sql: str) -> Cursor:
-        """A cursor at `sql`, which holds in turn each of several places of one declared type."""
-        return replace(cursors[0], sql=sql, visits=[seen for cursor in cursors for seen in cursor.visits])
-
-    def parse_schema(self) -> str:
-        """The DDL fields of this object as far as they were visited, with every leaf a variant."""
-        return _members_ddl(self.declared, self.visits[0])
-
-    def _element(self, sql: str) -> Cursor:
-        is_list = isinstance(self.declared, ArrayType)
-        return self._step(_EACH, sql, self.declared.elementType if is_list else self.declared.valueType)
+@dataclass(frozen=True)
+class Field:
+    """A column read from a document, or from an element in it: the paths it needs, and its SQL."""
 
-    def _step(self, step: str | None, sql: str, declared: DataType, shorthand: str | None = None) -> Cursor:
-        visits = [seen.setdefault(step, {}) for seen in self.visits]
-        return Cursor(sql, declared, visits, shorthand, self.depth + 1)
+    paths: frozenset[Steps]
+    sql: Callable[[Cursor], str]
 
 
-# How to get one column out of a document: a dotted path, or a function from a cursor to SQL.
-Reader = str | Callable[[Cursor], str]
+def combined(combine: Callable[..., str], *paths: str) -> Field:
+    """The field whose SQL `combine` makes of the SQL for the values at `paths`."""
+    wanted = [steps(path) for path in paths]
+    return Field(frozenset(wanted), lambda cursor: combine(*map(cursor.read, wanted)))
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def as_field(source: Field | str) -> Field:
+    """A field as it is, or a path as the field that reads it."""
+    return source if isinstance(source, Field) else combined(str, source)
+
+
+def first_of(*paths: str) -> Field:
+    """The first of several values that isn't null."""
+    return combined(lambda *values: f"coalesce({', '.join(values)})", *paths)
+
+
+def is_true(path: str) -> Field:
+    """A flag that is false unless it is readably true."""
+    return combined("coalesce({}, false)".format, path)
+
 
+def parsed_members(declared: StructType | MapType, paths: Set[Steps]) -> str:
+    """The DDL of an object's members as far as `paths` reach them. Known keys of a map count as members."""
 
-def _members_ddl(declared: StructType | MapType, visited: dict) -> str:
-    def member_ddl(key: str) -> str:
-        if isinstance(declared, MapType):
-            return _ddl(declared.valueType, visited[key])
-        return "variant" if key in SHORTHANDS else _ddl(declared[key].dataType, visited[key])
+    def member(key: str) -> str:
+        if isinstance(declared, StructType) and key in SHORTHANDS:
+            return "variant"
+        below = {path[1:] for path in paths if path[:1] in ((), (key,))}
+        return _parsed_type(declared.valueType if isinstance(declared, MapType) else declared[key].dataType, below)
 
-    return ", ".join(f"{_quoted(key)}: {member_ddl(key)}" for key in sorted(visited))
+    keys = declared.names if () in paths else sorted({path[0] for path in paths} - {AS_WRITTEN})
+    return ", ".join(f"{_quoted(key)}: {member(key)}" for key in keys)
 
 
-def _ddl(declared: DataType, visited: dict) -> str:
+def _parsed_type(declared: DataType, paths: Set[Steps]) -> str:
+    """Every value is parsed into a type that can't fail. Text needs a variant, which tells "[1]" from [1]."""
+    in_elements = {path[1:] for path in paths - {(AS_WRITTEN,)}}
     if isinstance(declared, ArrayType):
-        return f"array<{_ddl(declared.elementType, visited.get(_EACH, {}))}>"
-    if isinstance(declared, MapType) and _EACH in visited:
-        return f"map<string, {_ddl(declared.valueType, visited[_EACH])}>"
+        return f"array<{_parsed_type(declared.elementType, in_elements)}>"
+    if isinstance(declared, MapType) and any(path[:1] in ((), (EACH,)) for path in paths):
+        return f"map<string, {_parsed_type(declared.valueType, in_elements)}>"
     if isinstance(declared, (StructType, MapType)):
-        return f"struct< {_members_ddl(declared, visited)} >"
-    return "variant"
+        return f"struct< {parsed_members(declared, paths)} >"
+    return "variant" if isinstance(declared, StringType) or (AS_WRITTEN,) in paths else "string"

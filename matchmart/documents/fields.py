@@ -2,40 +2,37 @@
 
 from __future__ import annotations
 
-from matchmart.documents.cursor import Cursor, Reader
+from matchmart.documents.cursor import Field, combined, first_of
 from matchmart.functions.values import from_text_sql
 
 # Status flags in order of precedence. A match with none of them set is scheduled.
 STATUS_FLAGS = ("finished", "started", "cancelled")
+STATUSES = (*STATUS_FLAGS, "scheduled")
 
-ATTENDANCE = "content.matchFacts.infoBox.Attendance.number"
 _STADIUM = "content.matchFacts.infoBox.Stadium"
 _PAGE = "seo.eventJSONLD"
 
 
-def first_of(*readers: Reader) -> Reader:
-    """Read the first of several sources that isn't null."""
-    return lambda cursor: f"coalesce({', '.join(cursor.read(reader) for reader in readers)})"
+def _kickoff(time: str, display_text: str) -> str:
+    return f"coalesce({time}, {from_text_sql(f'try_cast({display_text} AS string)', 'timestamp')})"
 
 
-def is_true(path: str) -> Reader:
-    """Read a flag that is false unless it is readably true."""
-    return lambda cursor: f"coalesce({cursor.read(path)}, false)"
-
-
-def _display_time(document: Cursor) -> str:
-    return from_text_sql(f"try_cast({document['general.matchTimeUTC'].sql} AS string)", "timestamp")
+def _match_status(*flags: str) -> str:
+    branches = " ".join(f"WHEN {flag} THEN '{status}'" for flag, status in zip(flags, STATUS_FLAGS))
+    return f"CASE {branches} ELSE 'scheduled' END"
 
 
-def _match_status(document: Cursor) -> str:
-    status = document["header.status"]
-    branches = " ".join(f"WHEN {status.read(flag)} THEN '{flag}'" for flag in STATUS_FLAGS)
-    return f"CASE {branches} ELSE 'scheduled' END"
+def _starter_ids(team: str) -> Field:
+    return combined(
+        lambda entries, ids: f"coalesce(filter({ids}, (id, index) -> {entries}[index] IS NOT NULL), array())",
+        f"content.lineup.{team}.starters.@",
+        f"content.lineup.{team}.starters.*.id",
+    )
 
 
-MATCH_FIELDS: dict[str, Reader] = {
-    "is_object": lambda document: f"{document.sql} IS NOT NULL",
-    "has_general": lambda document: f"{document['general'].sql} IS NOT NULL",
+MATCH_FIELDS: dict[str, Field | str] = {
+    "is_object": combined("{} IS NOT NULL".format, "@"),
+    "has_general": combined("{} IS NOT NULL".format, "general.@"),
     "match_id": "general.matchId",
     "match_name": "general.matchName",
     "match_round": "general.matchRound",
@@ -52,7 +49,7 @@ MATCH_FIELDS: dict[str, Reader] = {
     "away_team_id": "general.awayTeam.id",
     "away_team_name": "general.awayTeam.name",
     "match_time_utc": "general.matchTimeUTC",
-    "kickoff": first_of("general.matchTimeUTCDate", _display_time),
+    "kickoff": combined(_kickoff, "general.matchTimeUTCDate", "general.matchTimeUTC.@"),
     "started": "general.started",
     "finished": "general.finished",
     "team_color_dark_home": "general.teamColors.darkMode.home",
@@ -65,12 +62,14 @@ MATCH_FIELDS: dict[str, Reader] = {
     "font_color_light_away": "general.teamColors.fontLightMode.away",
     "home_score": "header.teams.0.score",
     "away_score": "header.teams.1.score",
-    "match_status": _match_status,
+    "match_status": combined(_match_status, *(f"header.status.{flag}" for flag in STATUS_FLAGS)),
     "home_formation": "content.lineup.homeTeam.formation",
     "away_formation": "content.lineup.awayTeam.formation",
+    "home_lineup": _starter_ids("homeTeam"),
+    "away_lineup": _starter_ids("awayTeam"),
     "stadium_name": f"{_STADIUM}.name",
     "stadium_city": first_of(f"{_PAGE}.location.address.addressLocality", f"{_STADIUM}.city"),
     "stadium_lat": first_of(f"{_PAGE}.location.latitude", f"{_PAGE}.latitude", f"{_STADIUM}.lat"),
     "stadium_lon": first_of(f"{_PAGE}.location.longitude", f"{_PAGE}.longitude", f"{_STADIUM}.long"),
-    "attendance": ATTENDANCE,
+    "attendance": "content.matchFacts.infoBox.Attendance.number",
 }

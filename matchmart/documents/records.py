@@ -3,16 +3,20 @@
 A job names the fields and sections it needs. Only those are built by the parser, which skips over the rest
 of each document, and only those cross the shuffle that picks each match's current document.
 
-    current_matches(landings, "kickoff", "season", shots=sections.shots("team_id", "expected_goals"))
+    shots = sections.SHOTS.only("team_id", "expected_goals")
+    shots.rows(current_matches(landings, "season", shots), "match_id", "season")
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.documents.cursor import Cursor, Reader
+from matchmart.documents.cursor import Cursor, Field, as_field, parsed_members
 from matchmart.documents.fields import MATCH_FIELDS
+from matchmart.documents.nesting import Section
 from matchmart.documents.schema import MATCH_DOCUMENT
 from matchmart.operators.latest import latest_per_key
 from matchmart.session import prepare
@@ -20,6 +24,9 @@ from matchmart.session import prepare
 # Of two landings of a match, the one that is greater in these columns is the newer.
 LANDING_ORDER = ("loaded_at", "landing_id")
 
+# What a job needs of a document: the name of a match field, or a section.
+Need = str | Section
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -49,28 +56,38 @@ def _parse_bodies(landings: DataFrame, schema: str) -> DataFrame:
     )
 
 
-def read_documents(landings: DataFrame, *fields: str, **readers: Reader) -> DataFrame:
-    """Every landing with `well_formed`, `match_id`, the named match fields and a column per reader.
+def column_name(need: Need) -> str:
+    """The column of a match record that meets a need."""
+    return need if isinstance(need, str) else need.name
+
+
+def _field(need: Need) -> Field:
+    return as_field(MATCH_FIELDS[need]) if isinstance(need, str) else need.carried()
+
 
-    No body fails the job: whatever can't be read is null, and a list that can't be read is empty.
+def read_documents(landings: DataFrame, *needs: Need, **extra: Field | str) -> DataFrame:
+    """Every landing with `well_formed`, `match_id` and a column for each need and each extra field or path.
+
+    No body fails the job: whatever can't be read is null.
     """
     prepare(landings.sparkSession)
-    document = Cursor("parsed", MATCH_DOCUMENT)
-    wanted = {**{name: MATCH_FIELDS[name] for name in ("match_id", *fields)}, **readers}
-    columns = [f"{document.read(reader)} AS `{name}`" for name, reader in wanted.items()]
-    kept = [f"`{name}`" for name in landings.columns if name not in wanted]
-    return _parse_bodies(landings, document.parse_schema()).selectExpr(*kept, "well_formed", *columns)
+    fields = [(column_name(need), _field(need)) for need in ("match_id", *needs)]
+    fields += [(name, as_field(source)) for name, source in extra.items()]
+    schema = parsed_members(MATCH_DOCUMENT, {path for _, field in fields for path in field.paths})
+    columns = {name: f"`{name}`" for name in (*landings.columns, "well_formed")}
+    columns.update({name: f"{field.sql(Cursor('parsed', MATCH_DOCUMENT))} AS `{name}`" for name, field in fields})
+    return _parse_bodies(landings, schema).selectExpr(*columns.values())
 
 
-def usable_records(landings: DataFrame, *fields: str, **readers: Reader) -> DataFrame:
+def usable_records(landings: DataFrame, *needs: Need, **extra: Field | str) -> DataFrame:
     """One record per landing whose body is one well-formed JSON object with a match id.
 
-    A record has `match_id`, `loaded_at`, `landing_id` and what was asked for. `fields` may also name
-    columns of the landings, such as `source_file`.
+    A record has `match_id`, `loaded_at`, `landing_id` and what was asked for. `needs` may also name columns of
+    the landings, such as `source_file`.
     """
-    documents = read_documents(landings, *(name for name in fields if name in MATCH_FIELDS), **readers)
-    columns = dict.fromkeys(("match_id", *LANDING_ORDER, *fields, *readers))
-    return documents.where("match_id IS NOT NULL").select(*columns)
+    documents = read_documents(landings, *(need for need in needs if need not in landings.columns), **extra)
+    columns = dict.fromkeys(("match_id", *LANDING_ORDER, *map(column_name, needs), *extra))
+    return documents.where("match_id IS NOT NULL").selectExpr(*columns)
 
 
 def current(records: DataFrame) -> DataFrame:
@@ -78,6 +95,16 @@ def current(records: DataFrame) -> DataFrame:
     return latest_per_key(records, ["match_id"], LANDING_ORDER)
 
 
-def current_matches(landings: DataFrame, *fields: str, **readers: Reader) -> DataFrame:
+def current_matches(landings: DataFrame, *needs: Need, **extra: Field | str) -> DataFrame:
     """One record per match, read from its newest usable landing."""
-    return current(usable_records(landings, *fields, **readers))
+    return current(usable_records(landings, *needs, **extra))
+
+
+def current_findings(records: DataFrame, findings: Mapping[str, str], label: str, value: str, *keep: str) -> DataFrame:
+    """Evaluate named SQL expressions of one type on each record, and give a row for each on the newest ones.
+
+    The rows have `match_id`, the `keep` columns, the name as column `label` and its result as column `value`.
+    """
+    by_name = ", ".join(f"'{name}', {sql}" for name, sql in findings.items())
+    newest = current(records.selectExpr("match_id", *LANDING_ORDER, *keep, f"map({by_name}) AS findings"))
+    return newest.selectExpr("match_id", *keep, f"explode(findings) AS ({label}, {value})")

@@ -1,19 +1,12 @@
-"""The lists and maps of a document, each read into one array of flat, typed structs.
+"""The repeating parts of a match document, and where each of their fields comes from.
 
-Sections that many jobs share take the names of the columns wanted, so that the rest is neither parsed nor
-shuffled. Keyword arguments add columns with readers of the caller's own.
+Jobs narrow a section with `only`, so that the fields they don't use are neither parsed nor shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from matchmart.documents.cursor import Cursor, Reader, struct_sql
-from matchmart.documents.fields import is_true
-from matchmart.functions.outcomes import SIDES
+from matchmart.documents.cursor import Field, combined, is_true
+from matchmart.documents.nesting import Level, Section
 
 WHOLE_MATCH = "All"
 
@@ -23,130 +16,79 @@ ROLES = tuple(ROLE_LISTS)
 SQUAD_ROLES = ("starter", "sub")
 
 
-def _pick(catalog: Mapping[str, Reader], names: Sequence[str], extra: Mapping[str, Reader]) -> dict:
-    return {**{name: catalog[name] for name in names}, **extra}
-
-
-def _numbered(path: str, position_column: str, readers: Mapping[str, Reader]) -> Reader:
-    def read(document: Cursor) -> str:
-        return document[path].each(lambda item, position: item.record(readers, **{position_column: position}))
-
-    return read
-
-
-def _first_substitution(kind: str) -> Reader:
-    def read(player: Cursor) -> str:
-        def if_of_kind(event: Cursor, _: str) -> str:
-            return f"CASE WHEN {event.read('type')} = '{kind}' THEN {event.record({'time': 'time'})} END"
-
-        return f"get({player['performance.substitutionEvents'].each(if_of_kind)}, 0).time"
-
-    return read
-
-
-LINEUP_TEAM_COLUMNS: dict[str, Reader] = {"team_id": "id", "team_name": "name"}
-LINEUP_PLAYER_COLUMNS: dict[str, Reader] = {
-    "player_id": "id",
-    "player_name": "name",
-    "first_name": "firstName",
-    "last_name": "lastName",
-    "age": "age",
-    "country_name": "countryName",
-    "country_code": "countryCode",
-    "position_id": "positionId",
-    "usual_position_id": "usualPlayingPositionId",
-    "shirt_number": "shirtNumber",
-    "rating": "performance.rating",
-    "first_sub_in": _first_substitution("subIn"),
-    "first_sub_out": _first_substitution("subOut"),
-    "unavailability_type": "unavailability.type",
-    "expected_return": "unavailability.expectedReturn",
-}
-LINEUP_COLUMNS = (*LINEUP_TEAM_COLUMNS, *LINEUP_PLAYER_COLUMNS)
-
-# Columns that mean something for some roles only, and are null for the others.
-_ONLY_FOR_ROLES = {
-    "position_id": ("starter",),
-    "usual_position_id": SQUAD_ROLES,
-    "shirt_number": SQUAD_ROLES,
-    "rating": SQUAD_ROLES,
-    "unavailability_type": ("unavailable",),
-    "expected_return": ("unavailable",),
-}
-
-
-def lineup(*columns: str, roles: Sequence[str] = ROLES, **extra: Reader) -> Reader:
-    """Lineup entries, home before away, with `side`, `role` and `entry_no`, the position in their list."""
-    team_readers = {name: LINEUP_TEAM_COLUMNS[name] for name in columns if name in LINEUP_TEAM_COLUMNS}
-    player_readers = _pick(LINEUP_PLAYER_COLUMNS, [name for name in columns if name not in team_readers], extra)
-
-    def entry(player: Cursor, position: str) -> str:
-        members = {name: f"squad.{name}" for name in ("side", "role", *team_readers)}
-        members["entry_no"] = position
-        for name, reader in player_readers.items():
-            members[name] = player.read(reader)
-            if name in _ONLY_FOR_ROLES:
-                allowed = ", ".join(f"'{role}'" for role in _ONLY_FOR_ROLES[name])
-                members[name] = f"CASE WHEN squad.role IN ({allowed}) THEN {members[name]} END"
-        return struct_sql(members)
-
-    def read(document: Cursor) -> str:
-        squads, lists = [], []
-        for side in SIDES:
-            team = document[f"content.lineup.{side}Team"]
-            for role in roles:
-                players = team[ROLE_LISTS[role]]
-                lists.append(players)
-                squads.append(team.record(team_readers, side=f"'{side}'", role=f"'{role}'", list=players.sql))
-        entries = Cursor.any_of(lists, "squad.list").each(entry)
-        return f"flatten(transform(array({', '.join(squads)}), squad -> {entries}))"
+def _for_roles(path: str, *roles: str) -> Field:
+    """A value that means something for some roles only, and is null for the others."""
+    allowed = ", ".join(f"'{role}'" for role in roles)
+    return combined(lambda value: f"CASE WHEN role IN ({allowed}) THEN {value} END", path)
 
-    return read
 
+def _first_substitution(kind: str) -> Field:
+    return combined(
+        lambda kinds, minutes: f"try_element_at({minutes}, int(nullif(array_position({kinds}, '{kind}'), 0)))",
+        "performance.substitutionEvents.*.type",
+        "performance.substitutionEvents.*.time",
+    )
 
-STAT_COLUMNS: dict[str, Reader] = {
-    "stat_key": "key",
-    "stat_name": "title",
-    "home_value": "stats.0",
-    "away_value": "stats.1",
-    "is_highlighted": "highlighted",
-}
-
-
-def _period_items(period: Cursor, columns: Sequence[str], extra: Mapping[str, Reader]) -> str:
-    readers = _pick(STAT_COLUMNS, [name for name in columns if name != "stat_category"], extra)
-
-    def category_items(category: Cursor, _: str) -> str:
-        known = {"stat_category": category.read("title")} if "stat_category" in columns else {}
-
-        def unless_heading(item: Cursor, _: str) -> str:
-            return f"if({item.read('type')} = 'title', NULL, {item.record(readers, **known)})"
-
-        return category["stats"].each(unless_heading)
-
-    return f"flatten({period['stats'].each(category_items)})"
-
-
-def stat_items(*columns: str, period: str = WHOLE_MATCH, **extra: Reader) -> Reader:
-    """One period's team statistics in category order, then item order, without the headings."""
-    return lambda document: _period_items(document["content.stats.Periods"].member(period), columns, extra)
 
+def _lineup(*roles: str) -> Section:
+    player = {
+        "player_id": "id",
+        "player_name": "name",
+        "first_name": "firstName",
+        "last_name": "lastName",
+        "age": "age",
+        "country_name": "countryName",
+        "country_code": "countryCode",
+        "position_id": _for_roles("positionId", "starter"),
+        "usual_position_id": _for_roles("usualPlayingPositionId", *SQUAD_ROLES),
+        "shirt_number": _for_roles("shirtNumber", *SQUAD_ROLES),
+        "rating": _for_roles("performance.rating", *SQUAD_ROLES),
+        "first_sub_in": _first_substitution("subIn"),
+        "first_sub_out": _first_substitution("subOut"),
+        "unavailability_type": _for_roles("unavailability.type", "unavailable"),
+        "expected_return": _for_roles("unavailability.expectedReturn", "unavailable"),
+    }
+    team = {"team_id": "id", "team_name": "name"}
+    return Section(
+        "lineup",
+        Level("content.lineup", "side", team, members={"home": "homeTeam", "away": "awayTeam"}),
+        Level("", "role", members={role: ROLE_LISTS[role] for role in roles}),
+        Level("", "entry_no", player),
+    )
+
+
+LINEUP = _lineup(*ROLES)
+SQUADS = _lineup(*SQUAD_ROLES)
+STARTERS = _lineup("starter")
+
+_STAT_CATEGORY = {"stat_category": "title"}
+_STAT_ITEM = Level(
+    "stats",
+    "item_no",
+    {
+        "stat_key": "key",
+        "stat_name": "title",
+        "home_value": "stats.0",
+        "away_value": "stats.1",
+        "is_highlighted": "highlighted",
+    },
+    # An item of type "title" is a heading.
+    keep=combined("try_cast({} AS string) IS DISTINCT FROM 'title'".format, "type.@"),
+)
 
-def stat_periods(*columns: str) -> Reader:
-    """Every period that the document has, as `period` with its `stat_items`."""
-
-    def with_items(period: Cursor, name: str) -> str:
-        return struct_sql({"period": name, "stat_items": _period_items(period, columns, {})})
-
-    return lambda document: document["content.stats.Periods"].each(with_items)
 
+def stat_items(period: str) -> Section:
+    """The team statistics of one period, such as All, FirstHalf or SecondHalf."""
+    categories = Level(("content", "stats", "Periods", period, "stats"), "category_no", _STAT_CATEGORY)
+    return Section("stat_items", categories, _STAT_ITEM)
 
-def first_per_stat_key(items: str) -> Column:
-    """An array of stat items reduced to the first item of each non-null `stat_key`."""
-    return F.expr(f"filter({items}, (item, index) -> array_position({items}.stat_key, item.stat_key) = index + 1)")
 
+STAT_ITEMS = stat_items(WHOLE_MATCH)
+STATS_OF_ALL_PERIODS = Section(
+    "periods", Level("content.stats.Periods", "period"), Level("stats", "category_no", _STAT_CATEGORY), _STAT_ITEM
+)
 
-SHOT_COLUMNS: dict[str, Reader] = {
+_SHOT = {
     "shot_id": "id",
     "team_id": "teamId",
     "player_id": "playerId",
@@ -166,20 +108,15 @@ SHOT_COLUMNS: dict[str, Reader] = {
     "period": "period",
     "keeper_id": "keeperId",
 }
+SHOTS = Section("shots", Level("content.shotmap.shots", "shot_no", _SHOT))
 
-
-def shots(*columns: str, **extra: Reader) -> Reader:
-    """The shot map, with `shot_no`."""
-    return _numbered("content.shotmap.shots", "shot_no", _pick(SHOT_COLUMNS, columns, extra))
-
-
-EVENT_COLUMNS: dict[str, Reader] = {
+_EVENT = {
     "event_type": "type",
     "event_id": "eventId",
     "minute": "time",
     "minute_added": "overloadTime",
     "minute_label": "timeStr",
-    "side": lambda event: f"get(array('away', 'home'), int({event.read('isHome')}))",
+    "side": combined("CASE {} WHEN true THEN 'home' WHEN false THEN 'away' END".format, "isHome"),
     "player_id": "player.id",
     "player_name": "player.name",
     "assist_player_id": "assistPlayerId",
@@ -191,111 +128,71 @@ EVENT_COLUMNS: dict[str, Reader] = {
     "announced_minutes": "minutesAddedInput",
     "own_goal": is_true("ownGoal"),
 }
-
-
-def events(*columns: str) -> Reader:
-    """The match's timeline, with `event_no`."""
-    return _numbered("content.matchFacts.events.events", "event_no", _pick(EVENT_COLUMNS, columns, {}))
-
-
-# Each kind of header event with the ending of its two maps' names.
-_HEADER_EVENT_MAPS = {"goal": "TeamGoals", "red_card": "TeamRedCards"}
-
-
-def header_events(*columns: str) -> Reader:
-    """Goals and red cards listed by player name, with `side`, `kind`, `player_label` and `event_no`."""
-    readers = _pick(EVENT_COLUMNS, columns, {})
-
-    def of_player(listed: Cursor, label: str) -> str:
-        known = {"side": "source.side", "kind": "source.kind", "player_label": label}
-        return listed.each(lambda event, position: event.record(readers, **known, event_no=position))
-
-    def read(document: Cursor) -> str:
-        sources, maps = [], []
-        for side in SIDES:
-            for kind, ending in _HEADER_EVENT_MAPS.items():
-                maps.append(document[f"header.events.{side}{ending}"])
-                sources.append(struct_sql({"side": f"'{side}'", "kind": f"'{kind}'", "players": maps[-1].sql}))
-        listed = Cursor.any_of(maps, "source.players").each(of_player)
-        return f"flatten(transform(array({', '.join(sources)}), source -> flatten({listed})))"
-
-    return read
-
-
-def player_stats(document: Cursor) -> str:
-    """The per-player statistics: one struct per player, whose `stats` lists the statistics of all groups."""
-    player_readers = {
-        "player_id": "id",
-        "player_name": "name",
-        "team_id": "teamId",
-        "is_goalkeeper": "isGoalkeeper",
-    }
-    stat_readers = {
-        "stat_key": "key",
-        "stat_value": "stat.value",
-        "stat_total": "stat.total",
-        "stat_type": "stat.type",
-    }
-
-    def of_group(group: Cursor, position: str) -> str:
-        known = {"group_no": position, "group_title": group.read("title")}
-        return group["stats"].each(lambda stat, name: stat.record(stat_readers, **known, stat_name=name))
-
-    def of_player(player: Cursor, key: str) -> str:
-        return player.record(player_readers, player_key=key, stats=f"flatten({player['stats'].each(of_group)})")
-
-    return document["content.playerStats"].each(of_player)
-
-
-def team_form(document: Cursor) -> str:
-    """The recent results shown for the two teams, with `side` and `entry_no`."""
-    readers = {
-        "played_at": "date.utcTime",
-        "result": "result",
-        "result_string": "resultString",
-        "score": "score",
-        "home_id": "home.id",
-        "away_id": "away.id",
-        "at_home": "home.isOurTeam",
-        "at_away": "away.isOurTeam",
-    }
-
-    def of_side(results: Cursor, list_no: str) -> str:
-        side = f"if({list_no} = 1, 'home', 'away')"
-        entries = results.each(lambda entry, position: entry.record(readers, side=side, entry_no=position))
-        return f"CASE WHEN {list_no} <= {len(SIDES)} THEN {entries} END"
-
-    return f"flatten({document['content.matchFacts.teamForm'].each(of_side)})"
-
-
-def head_to_head(document: Cursor) -> str:
-    """The earlier meetings shown for the two teams, with `entry_no`."""
-    readers = {
-        "played_at": "time.utcTime",
-        "meeting_league_id": "league.id",
-        "meeting_home_id": "home.id",
-        "meeting_away_id": "away.id",
-        "finished": is_true("status.finished"),
-        "score_text": "status.scoreStr",
-    }
-    return document.read(_numbered("content.h2h.matches", "entry_no", readers))
-
-
-def round_matches(document: Cursor) -> str:
-    """The matches listed for the same league round, with `entry_no`."""
-    readers = {
-        "mentioned_id": "id",
-        "kickoff": "utcTime",
-        "round_name": "roundName",
-        "home_team_id": "home.id",
-        "away_team_id": "away.id",
-        "home_score": "homeScore",
-        "away_score": "awayScore",
-        "finished": is_true("status.finished"),
-    }
-    return document.read(_numbered("content.matchFacts.matchesInRound", "entry_no", readers))
-
-
-def object_count(path: str) -> Reader:
-    """How many objects the list or map at `path` holds, without reading any of them."""
-    return lambda document: f"size({document[path].each(lambda _item, _place: 'true')})"
+EVENTS = Section("events", Level("content.matchFacts.events.events", "event_no", _EVENT))
+
+# The header's maps from a player's last name to events, each labelled with its side and kind.
+_HEADER_MAPS = {
+    "home goal": "homeTeamGoals",
+    "away goal": "awayTeamGoals",
+    "home red_card": "homeTeamRedCards",
+    "away red_card": "awayTeamRedCards",
+}
+HEADER_EVENTS = Section(
+    "header_events",
+    Level("header.events", "side_and_kind", members=_HEADER_MAPS),
+    Level("", "player_label"),
+    Level("", "event_no", _EVENT),
+)
+
+PLAYER_RECORDS = Section(
+    "player_stats",
+    Level(
+        "content.playerStats",
+        "player_key",
+        {"player_id": "id", "player_name": "name", "team_id": "teamId", "is_goalkeeper": "isGoalkeeper"},
+    ),
+)
+PLAYER_STATS = Section(
+    "player_stats",
+    *PLAYER_RECORDS.levels,
+    Level("stats", "group_no", {"group_title": "title"}),
+    Level(
+        "stats",
+        "stat_name",
+        {"stat_key": "key", "stat_value": "stat.value", "stat_total": "stat.total", "stat_type": "stat.type"},
+    ),
+)
+
+_FORM_ENTRY = {
+    "played_at": "date.utcTime",
+    "result": "result",
+    "result_string": "resultString",
+    "score": "score",
+    "home_id": "home.id",
+    "away_id": "away.id",
+    "at_home": "home.isOurTeam",
+    "at_away": "away.isOurTeam",
+}
+TEAM_FORM = Section("team_form", Level("content.matchFacts.teamForm", "list_no"), Level("", "entry_no", _FORM_ENTRY))
+
+_MEETING = {
+    "played_at": "time.utcTime",
+    "meeting_league_id": "league.id",
+    "meeting_home_id": "home.id",
+    "meeting_away_id": "away.id",
+    "finished": is_true("status.finished"),
+    "score_text": "status.scoreStr",
+}
+HEAD_TO_HEAD = Section("meetings", Level("content.h2h.matches", "entry_no", _MEETING))
+
+_MENTION = {
+    "mentioned_id": "id",
+    "kickoff": "utcTime",
+    "round_name": "roundName",
+    "home_team_id": "home.id",
+    "away_team_id": "away.id",
+    "home_score": "homeScore",
+    "away_score": "awayScore",
+    "finished": is_true("status.finished"),
+}
+ROUND_MATCHES = Section("round_matches", Level("content.matchFacts.matchesInRound", "entry_no", _MENTION))

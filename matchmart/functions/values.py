@@ -17,6 +17,9 @@ ISO_TIME = r"\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?:
 SCORE_TEXT = r"\A([0-9]{1,9}) *- *([0-9]{1,9})\z"
 COUNT_WITH_PERCENT = rf"\A({NUMBER}) \(({NUMBER})%\)\z"
 
+# How a value that should be a number can arrive.
+NUMBER_CLASSES = ("missing", "as_number", "as_text", "unreadable")
+
 # Rewrites that complete an ISO time with the time of day, the seconds and the UTC offset it may lack.
 _TIME_COMPLETIONS = (
     (r"\A.{10}\z", "$0T00:00"),
@@ -40,8 +43,10 @@ def from_text_sql(text: str, data_type: str) -> str:
     if data_type == "string":
         return text
     if data_type in ("int", "bigint"):
-        rounded = f"try_cast({text} AS decimal(38, 0))"
-        return f"CASE WHEN {spells_number} THEN try_cast({rounded} AS {data_type}) END"
+        # Most values are plain digits and need no pattern. A failed cast is slow, so words aren't tried.
+        plain = f"CASE WHEN {text} < 'A' THEN try_cast({text} AS {data_type}) END"
+        rounded = f"try_cast(try_cast({text} AS decimal(38, 0)) AS {data_type})"
+        return f"coalesce({plain}, CASE WHEN {spells_number} THEN {rounded} END)"
     if data_type == "double":
         number = f"try_cast({text} AS double)"
         return f"CASE WHEN {spells_number} AND abs({number}) < double('infinity') THEN {number} END"
@@ -55,30 +60,23 @@ def from_text_sql(text: str, data_type: str) -> str:
     raise ValueError(f"Can't read values as {data_type!r}")
 
 
-def from_variant_sql(value: str, data_type: str) -> str:
-    """Read a JSON value by the rules of `from_text_sql`. Objects and lists are null as any type."""
-    kind = f"schema_of_variant({value})"
-    text = f"try_cast({value} AS string)"
-    if data_type == "string":
-        # A variant forgets that 2.0 was written with a fraction, except by calling it a decimal.
-        return (
-            f"CASE WHEN {kind} IN ('STRING', 'BIGINT', 'BOOLEAN', 'DOUBLE') THEN {text} "
-            rf"WHEN {kind} LIKE 'DECIMAL%' THEN regexp_replace({text}, r'\A-?[0-9]{{1,18}}\z', '$0.0') END"
-        )
-    already_typed = {
-        "int": f"{kind} = 'BIGINT'",
-        "bigint": f"{kind} = 'BIGINT'",
-        "double": f"left({kind}, 6) IN ('DECIMA', 'BIGINT')",
-        "boolean": f"{kind} = 'BOOLEAN'",
-    }.get(data_type)
-    through_text = from_text_sql(text, data_type)
-    if already_typed is None:
-        return through_text
-    return f"if({already_typed}, try_cast({value} AS {data_type}), {through_text})"
+def from_json_sql(value: str, data_type: str) -> str:
+    """Read a JSON value by the rules of `from_text_sql`. Objects and lists are null as any type.
+
+    `value` is a variant. For any type but string, it may also be the value's text.
+    """
+    kind, text = f"schema_of_variant({value})", f"try_cast({value} AS string)"
+    if data_type != "string":
+        return from_text_sql(text, data_type)
+    # A variant forgets that 2.0 was written with a fraction, except by calling it a decimal.
+    return (
+        f"CASE WHEN {kind} IN ('STRING', 'BIGINT', 'BOOLEAN', 'DOUBLE') THEN {text} "
+        rf"WHEN {kind} LIKE 'DECIMAL%' THEN regexp_replace({text}, r'\A-?[0-9]{{1,18}}\z', '$0.0') END"
+    )
 
 
 def number_class_sql(value: str) -> str:
-    """How a JSON value that should be a number arrived: missing, as_number, as_text or unreadable."""
+    """Which of the `NUMBER_CLASSES` a variant falls in."""
     return (
         f"CASE WHEN {value} IS NULL OR is_variant_null({value}) THEN 'missing' "
         f"WHEN left(schema_of_variant({value}), 6) IN ('BIGINT', 'DECIMA', 'DOUBLE') THEN 'as_number' "
@@ -114,7 +112,7 @@ def json_field(variant: str, path: str, data_type: str = "string", strict: bool
     A missing or null value is null. An unreadable one is null too, or fails the job if `strict`.
     """
     value = f"try_variant_get({variant}, {literal_sql(path)})"
-    typed = from_variant_sql(value, data_type)
+    typed = from_json_sql(value, data_type)
     if not strict:
         return F.expr(typed)
     message = f"concat({literal_sql(f'{path} is not a readable {data_type}: ')}, to_json({value}))"

@@ -12,7 +12,7 @@ from matchmart.session import materialize
 
 # A key with at most this many rows is never worth splitting.
 HOT_KEY_ROWS_SETTING = "spark.matchmart.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 10_000
+DEFAULT_HOT_KEY_ROWS = 50_000
 
 # The largest measured size at which a table is sent to every executor.
 BROADCAST_BYTES_SETTING = "spark.matchmart.broadcastBytes"
@@ -92,11 +92,20 @@ def hot_key_join(
 def salted_join(
     rows: DataFrame, dimension: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join to a dimension that is far smaller than `rows` but still grows with them.
+    """Join to a dimension that the same plan derives from `rows`: far smaller, but still growing with them.
 
     Every key, null included, is dealt over several partitions without first looking at the data. Nothing is
-    hinted: Spark broadcasts the dimension only while its size is below the session's threshold.
+    hinted: Spark broadcasts the dimension only if its shuffled size turns out below the session's threshold.
     """
     scattered = rows.withColumn(SALT, F.pmod(F.hash(*spread_by), F.lit(DIMENSION_SALTS)))
     replicated = dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(DIMENSION_SALTS - 1))))
     return scattered.join(replicated, [*on, SALT], how).drop(SALT)
+
+
+def dimension_join(
+    rows: DataFrame, dimension: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join to a stored dimension: broadcast if its measured size allows it, otherwise salted and shuffled."""
+    if fits_broadcast(dimension):
+        return rows.join(F.broadcast(dimension), list(on), how)
+    return salted_join(rows, dimension.hint("merge"), on, spread_by, how)

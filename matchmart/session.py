@@ -33,6 +33,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         SparkSession.builder.appName("matchmart")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(map=settings or {})
     )
     return prepare((builder.master(master) if master else builder).getOrCreate())
@@ -58,9 +59,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def fresh_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for a run that was given no output location."""
-    return f"{shared_folder(spark).rstrip('/')}/matchmart/{label}-{uuid.uuid4().hex}"
+def output_root(spark: SparkSession, root: str | None = None) -> str:
+    """`root`, or an unused path in the shared folder for a run that was given no output location."""
+    return root or f"{shared_folder(spark).rstrip('/')}/matchmart/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_columns(rows: DataFrame) -> DataFrame:
     """As `materialize`, but as Parquet, for wide rows of which each reader needs only some columns."""
-    path = fresh_folder(rows.sparkSession, "columns")
+    path = output_root(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -1,10 +1,16 @@
-"""The feed's raw tables: `<name>.parquet`, a file or a folder of files, read with a declared schema."""
+"""The feed's raw tables in a data folder, each read with a declared schema.
+
+A table is `<name>.parquet`, a file or a folder of files. Where that is missing, the plain files that the table
+stands for are read instead, so every job also runs on a folder of landed JSON.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.session import prepare
+from matchmart.sources import files
+from matchmart.sources.folders import Folder
 
 _LISTED_TEAM = "struct<id: string, name: string>"
 
@@ -29,7 +35,14 @@ SCHEMAS = {
     "country_lines": "line_no bigint, csv_line string",
 }
 
-LANDING_COLUMNS = ("landing_id", "source_league_id", "source_file", "loaded_at", "body")
+# Where each table's plain files lie in the data folder, and how they are read.
+PLAIN_FILES = {
+    "match_documents": ("raw/json", files.read_document_tree),
+    "fixture_entries": ("fixtures", files.read_fixture_lists),
+    "team_configs": ("config", files.read_config_folder),
+    "team_files": ("teams", files.read_team_file_folder),
+    "country_lines": ("seeds/countries.csv", files.read_csv_lines),
+}
 
 # A backlog is worked off in batches of at most this many files, each committed on its own.
 FILES_PER_BATCH = 10_000
@@ -37,6 +50,9 @@ FILES_PER_BATCH = 10_000
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the feed's tables, whole."""
+    if name in PLAIN_FILES and not Folder(spark, data_dir).has(f"{name}.parquet"):
+        location, read = PLAIN_FILES[name]
+        return read(spark, data_dir, location)
     return prepare(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -5,7 +5,7 @@ Spark passes over files of zero bytes and over names that begin with "_" or ".".
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.functions.values import from_text, json_field, json_value
@@ -15,18 +15,19 @@ from matchmart.sources.folders import Folder
 TEAM_CONFIG_FILE = "team_id string, team_name string, league_id string, league_name string, seasons array<string>"
 
 
-def _text_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every JSON file below `root`: its `path` from there, `modified_at` and `text`."""
-    files = prepare(spark).read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
+def _text_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
+    """Every JSON file below `root/folder`: its `path` from `root`, `modified_at` and `text`."""
+    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.json"}
+    files = prepare(spark).read.load(f"{root}/{folder}", "binaryFile", **options)
     below_root = len(Folder(spark, root).qualified().rstrip("/")) + 2
     return files.selectExpr(
         f"substr(path, {below_root}) AS path", "modificationTime AS modified_at", "string(content) AS text"
     )
 
 
-def read_document_tree(spark: SparkSession, root: str) -> DataFrame:
+def read_document_tree(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
     """A tree of match files as landings. A file was loaded when it was last modified."""
-    return _text_files(spark, root).selectExpr(
+    return _text_files(spark, root, folder).selectExpr(
         "xxhash64(path, modified_at) AS landing_id",
         "bigint(NULL) AS source_league_id",
         "path AS source_file",
@@ -35,11 +36,11 @@ def read_document_tree(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def read_config_folder(spark: SparkSession, root: str) -> DataFrame:
+def read_config_folder(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
     """A folder of team configuration files. Ids may be quoted; a file that isn't valid fails the job."""
     config = F.from_json("text", TEAM_CONFIG_FILE, {"mode": "FAILFAST"})
     return (
-        _text_files(spark, root)
+        _text_files(spark, root, folder)
         .select("path", config.alias("config"))
         .select(
             F.col("path").alias("config_file"),
@@ -52,21 +53,21 @@ def read_config_folder(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def read_team_file_folder(spark: SparkSession, root: str) -> DataFrame:
+def read_team_file_folder(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
     """A folder of team metadata files."""
-    return _text_files(spark, root).selectExpr("path AS file_name", "text AS content")
+    return _text_files(spark, root, folder).selectExpr("path AS file_name", "text AS content")
 
 
-def read_fixture_lists(spark: SparkSession, root: str) -> DataFrame:
+def read_fixture_lists(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
     """League pages saved as `{league id}/{season with _}/{any name}.json`, as fixture entries.
 
     A page lists its fixtures under `fixtures.allMatches` and was fetched when it was last modified.
     """
 
-    def text(path: str, name: str):
+    def text(path: str, name: str) -> Column:
         return json_field("fixture", path).alias(name)
 
-    def team(side: str):
+    def team(side: str) -> Column:
         return F.struct(text(f"$.{side}.id", "id"), text(f"$.{side}.name", "name")).alias(side)
 
     flags = [
@@ -75,7 +76,7 @@ def read_fixture_lists(spark: SparkSession, root: str) -> DataFrame:
     ]
     listed = F.try_variant_get(json_value("text"), "$.fixtures.allMatches", "array<variant>")
     return (
-        _text_files(spark, root)
+        _text_files(spark, f"{root}/{folder}")
         .select("path", "modified_at", F.posexplode(listed).alias("position", "fixture"))
         .select(
             F.xxhash64("path", "modified_at", "position").alias("entry_id"),
@@ -93,8 +94,8 @@ def read_fixture_lists(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_lines(spark: SparkSession, root: str, file: str) -> DataFrame:
     """One small, static CSV file as numbered lines."""
     lines = F.posexplode(F.split("value", r"\r?\n")).alias("position", "csv_line")
-    numbered = spark.read.text(path, wholetext=True).select(lines)
+    numbered = spark.read.text(f"{root}/{file}", wholetext=True).select(lines)
     return numbered.selectExpr("bigint(position + 1) AS line_no", "csv_line")

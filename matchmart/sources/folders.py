@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
+import json
+import re
+import uuid
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
+_VERSION = re.compile(r"v(\d+)")
+_MARKER = re.compile(r"_v(\d+)\.json")
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
@@ -17,6 +25,10 @@ class Folder:
         """The absolute path with its scheme, as Spark reports it for the files below."""
         return self._files.makeQualified(self._path).toString()
 
+    def has(self, name: str) -> bool:
+        """Whether there is a file or folder at this relative path."""
+        return self._files.exists(self._path_class(self._path, name))
+
     def names(self) -> list[str]:
         """The names of the folder's direct children, sorted."""
         if not self._files.exists(self._path):
@@ -33,7 +45,7 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that readers see whole or not at all."""
-        draft = self._path_class(self._path, f"{name}.draft")
+        draft = self._path_class(self._path, f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
@@ -41,3 +53,36 @@ class Folder:
             stream.close()
         if not self._files.rename(draft, self._path_class(self._path, name)):
             raise OSError(f"Could not publish {name} in {self.qualified()}")
+
+
+class Versions:
+    """Numbered folders `v<number>` below one path, each counting only once its marker `_v<number>.json` is there.
+
+    Overwriting a folder destroys the old output before the new one exists. With a folder per write, a stopped
+    run leaves things as they were and a job may read what it is rewriting. There is one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path.rstrip("/")
+        self._folder = Folder(spark, self.path)
+
+    def folder(self, number: int) -> str:
+        """Where the version with this number is written."""
+        return f"{self.path}/v{number:08d}"
+
+    def begun(self) -> list[int]:
+        """The numbers of all folders, whether their writes completed or not, oldest first."""
+        return [int(found[1]) for found in map(_VERSION.fullmatch, self._folder.names()) if found]
+
+    def next_number(self) -> int:
+        """A number that no write has used."""
+        return max(self.begun(), default=0) + 1
+
+    def commit(self, number: int, **facts: object) -> None:
+        """Make a fully written version count, recording a few small facts about it."""
+        self._folder.publish_text(f"_v{number:08d}.json", json.dumps(facts))
+
+    def committed(self) -> Iterator[tuple[int, dict]]:
+        """The number and the facts of each version that counts, newest first."""
+        for marker in filter(None, map(_MARKER.fullmatch, reversed(self._folder.names()))):
+            yield int(marker[1]), json.loads(self._folder.read_text(marker[0]))

@@ -1,4 +1,7 @@
-"""A sink that stores each row's text as one file under its key, written by the executors."""
+"""One file per row under its key, written and read by the executors, so that no one lists billions of files.
+
+The root may be on any file system that PyArrow can reach.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from matchmart.sources.folders import Folder
 
@@ -19,32 +23,59 @@ def _confined(key: str) -> Column:
     return F.regexp_replace(escaped, r"(?<![^/])(\.{0,2})(?![^/])", "%2F$1")
 
 
+def _file_system(rows: DataFrame, root: str) -> tuple[fs.FileSystem, str]:
+    uri = Folder(rows.sparkSession, root).qualified()
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), uri.removeprefix("file:")
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def writing_objects(rows: DataFrame, root: str, key: str, text: str) -> DataFrame:
-    """`rows`, unchanged, storing column `text` at `root/<key>` for every row that is computed.
+    """Store column `text` at `root/<key>` for every row that is computed, and replace it by `<text>_bytes`.
 
     A file appears whole or not at all and takes the place of an earlier one with that key, so a task that
-    is tried again ends with the same files. `root` may be on any file system that PyArrow can write.
+    is tried again ends with the same files.
     """
-    uri = Folder(rows.sparkSession, root).qualified()
+    files, base = _file_system(rows, root)
+    # Object stores have no folders and show an object only once it is complete.
+    has_folders = files.type_name in ("local", "hdfs")
+
+    def put(target: str, content: pa.Buffer) -> int:
+        folder = target.rpartition("/")[0]
+        draft = f"{folder}/.{uuid.uuid4().hex}" if has_folders else target
+        if has_folders:
+            files.create_dir(folder)
+        with files.open_output_stream(draft, compression=None) as stream:
+            written = stream.write(content)
+        if has_folders:
+            files.move(draft, target)
+        return written
 
-    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if uri.startswith("file:"):
-            files, base = fs.LocalFileSystem(), uri.removeprefix("file:")
-        else:
-            files, base = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-        # Object stores have no folders and show an object only once it is complete.
-        has_folders = files.type_name in ("local", "hdfs")
+    def put_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch["_path"].to_pylist(), batch[text]):
-                target = f"{base}/{path}"
-                folder = target.rpartition("/")[0]
-                draft = f"{folder}/.{uuid.uuid4().hex}" if has_folders else target
-                if has_folders:
-                    files.create_dir(folder)
-                with files.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                if has_folders:
-                    files.move(draft, target)
-            yield batch.drop_columns(["_path"])
-
-    return rows.withColumn("_path", _confined(key)).mapInArrow(store, rows.schema)
+            sizes = [put(f"{base}/{path}", content.as_buffer()) for path, content in zip(batch["_path"], batch[text])]
+            yield batch.drop_columns(["_path", text]).append_column(f"{text}_bytes", pa.array(sizes, pa.int64()))
+
+    schema = rows.drop(text).withColumn(f"{text}_bytes", F.expr("bigint(NULL)")).schema
+    return rows.withColumn("_path", _confined(key)).mapInArrow(put_all, schema)
+
+
+def reading_objects(rows: DataFrame, root: str, key: str, text: str) -> DataFrame:
+    """Add column `text`, the content that `writing_objects` stored under each row's key."""
+    files, base = _file_system(rows, root)
+    # Keys are short and files aren't, so a batch of keys goes back as many small batches.
+    files_per_batch = 256
+
+    def get(path: str) -> bytes:
+        with files.open_input_file(f"{base}/{path}") as stream:
+            return stream.read()
+
+    def get_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), files_per_batch):
+                keys = batch.slice(first, files_per_batch)
+                contents = pa.array([get(path) for path in keys["_path"].to_pylist()], pa.string())
+                yield keys.drop_columns(["_path"]).append_column(text, contents)
+
+    schema = StructType([*rows.schema, StructField(text, StringType())])
+    return rows.withColumn("_path", _confined(key)).mapInArrow(get_all, schema)

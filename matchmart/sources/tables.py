@@ -1,15 +1,11 @@
 """Parquet tables whose writes are all or nothing.
 
-Overwriting a Parquet folder destroys the old rows before the new ones exist. Here every write goes to a new
-folder `v<number>` and counts only once its marker `_v<number>.json` is there, so a stopped run leaves the
-table as it was and a job may read the table that it is rewriting. Nothing is ever deleted: `superseded`
-lists the folders that a retention policy may remove. A table has one writer at a time.
+Every write is a new version of the table's folder. Nothing is ever deleted: `superseded` lists the folders that
+a retention policy may remove.
 """
 
 from __future__ import annotations
 
-import json
-import re
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -19,99 +15,88 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchmart.operators.latest import latest_per_key
-from matchmart.sources.folders import Folder
+from matchmart.operators.skew import broadcast_if_small
+from matchmart.session import materialize
+from matchmart.sources.folders import Versions
 
-_VERSION = re.compile(r"v(\d+)")
-_MARKER = re.compile(r"_(v\d+)\.json")
 _ALL_ROWS = "true"
+_NO_ROWS = "false"
 
 _WRITE_NO = "_write_no"
 _REMOVED = "_removed"
 
 
-class _Write(NamedTuple):
-    version: str
-    schema: dict
-    replaces: str | None
-    notes: dict
-
-
 class Table:
     """A stored table that can be replaced, appended to, or replaced where a condition holds."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
         self.spark = spark
-        self.path = path.rstrip("/")
-        self.partition_by = list(partition_by)
-        self._folder = Folder(spark, self.path)
+        self.versions = Versions(spark, path)
+        self._partition_by = list(partition_by)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return any(_MARKER.fullmatch(name) for name in self._folder.names())
+        return any(self.versions.committed())
 
-    def replace(self, rows: DataFrame, **notes: object) -> None:
-        """Make `rows` the table's whole content. `notes` are small values committed along with them."""
-        self._write(rows, _ALL_ROWS, notes)
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the table's whole content."""
+        self._write(rows, _ALL_ROWS)
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to the table."""
-        self._write(rows, None, {})
+        self._write(rows, _NO_ROWS)
 
     def replace_where(self, condition: str, rows: DataFrame) -> None:
         """Replace the rows that meet an SQL condition by those of `rows` that do, even if there are none."""
-        self._write(rows.where(condition), condition, {})
+        self._write(rows.where(condition), condition)
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes don't change the returned DataFrame."""
-        return self._scan(self._live_writes())
-
-    def notes(self) -> dict:
-        """The notes of the last write; empty if there is none."""
-        writes = self._live_writes()
-        return writes[0].notes if writes else {}
+        writes = self.live_writes()
+        if not writes:
+            raise FileNotFoundError(f"No table has been written to {self.versions.path}")
+        schema = StructType.fromJson(writes[max(writes)]["schema"])
+        parts, replaced = [], _NO_ROWS
+        for number, write in writes.items():
+            written = self.spark.read.schema(schema).parquet(self.versions.folder(number))
+            parts.append(written if replaced == _NO_ROWS else written.where(f"({replaced}) IS NOT TRUE"))
+            if write["replaces"] != _NO_ROWS:
+                replaced += f" OR ({write['replaces']})"
+        return reduce(DataFrame.unionByName, parts).selectExpr(*(f"`{name}`" for name in schema.names))
+
+    def live_writes(self) -> dict[int, dict]:
+        """The completed writes that may still hold rows, by version number, newest first."""
+        writes, replaced = {}, set()
+        for number, write in self.versions.committed():
+            if write["replaces"] not in replaced:
+                writes[number] = write
+            if write["replaces"] == _ALL_ROWS:
+                break
+            replaced |= {write["replaces"]} - {_NO_ROWS}
+        return writes
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer reads: replaced versions and the remains of stopped runs."""
-        live = [write.version for write in self._live_writes()]
-        versions = [name for name in self._folder.names() if _VERSION.fullmatch(name)]
-        return [f"{self.path}/{name}" for name in versions if live and name < live[0] and name not in live]
-
-    def _next_number(self) -> int:
-        numbers = [int(found[1]) for found in map(_VERSION.search, self._folder.names()) if found]
-        return max(numbers, default=0) + 1
-
-    def _write(self, rows: DataFrame, replaces: str | None, notes: dict) -> None:
-        version = f"v{self._next_number():08d}"
-        rows.write.parquet(f"{self.path}/{version}", partitionBy=self.partition_by or None, compression="zstd")
-        marker = {"schema": rows.schema.jsonValue(), "replaces": replaces, "notes": notes}
-        self._folder.publish_text(f"_{version}.json", json.dumps(marker))
-
-    def _live_writes(self) -> list[_Write]:
-        """The completed writes back to the last one that replaced everything, newest first."""
-        writes = []
-        for marker in filter(None, map(_MARKER.fullmatch, reversed(self._folder.names()))):
-            writes.append(_Write(marker[1], **json.loads(self._folder.read_text(marker[0]))))
-            if writes[-1].replaces == _ALL_ROWS:
-                break
-        return writes
+        live = self.live_writes()
+        dead = [number for number in self.versions.begun() if number < max(live, default=0) and number not in live]
+        return [self.versions.folder(number) for number in dead]
 
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        if not writes:
-            raise FileNotFoundError(f"No table has been written to {self.path}")
-        folders_by_replaced: dict[str, list[str]] = {}
-        replaced = "false"
-        for write in writes:
-            folders_by_replaced.setdefault(replaced, []).append(f"{self.path}/{write.version}")
-            if write.replaces:
-                replaced = f"{replaced} OR ({write.replaces})"
-        schema = StructType.fromJson(writes[0].schema)
-        scans = [
-            self.spark.read.schema(schema).parquet(*together).where(f"({replaced}) IS NOT TRUE")
-            for replaced, folders in folders_by_replaced.items()
-            # Spark discovers partitions below one root at a time.
-            for together in ([[folder] for folder in folders] if self.partition_by else [folders])
-        ]
-        return reduce(DataFrame.unionByName, scans).select(*schema.names)
+    def _write(self, rows: DataFrame, replaces: str) -> None:
+        number = self.versions.next_number()
+        rows.write.parquet(self.versions.folder(number), partitionBy=self._partition_by or None, compression="zstd")
+        self.versions.commit(number, schema=rows.schema.jsonValue(), replaces=replaces)
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Make `rows` the whole content of the table at `path`, and read them back from there."""
+    table = Table(rows.sparkSession, path)
+    table.replace(rows)
+    return table.read()
+
+
+def changed_keys(rows: DataFrame, *columns: str) -> DataFrame:
+    """The distinct values of some key columns, stored and measured, for picking rows out of keyed tables."""
+    return broadcast_if_small(materialize(rows.select(*columns).distinct()))
 
 
 class KeyedTable:
@@ -146,12 +131,11 @@ class KeyedTable:
         return self._log.exists()
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `only`, just those that agree with one of its rows, which hold key columns."""
-        writes = self._log._live_writes()
-        rows = self._log._scan(writes)
+        """The current rows; with `only`, some `changed_keys`, just the rows that have one of those."""
+        rows = self._log.read()
         if only is not None:
-            rows = rows.join(only, only.columns, "semi")
-        if len(writes) > 1:
+            rows = rows.join(only, only.columns, "semi").select(*rows.columns)
+        if len(self._log.live_writes()) > 1:
             rows = self._resolve(rows)
         return rows.where(f"NOT {_REMOVED}").drop(_WRITE_NO, _REMOVED)
 
@@ -172,20 +156,19 @@ class KeyedTable:
         self._merge(changes)
 
     def _merge(self, changes: DataFrame) -> None:
-        writes = self._log._live_writes()
-        if len(writes) < self._compact_after:
+        if len(self._log.live_writes()) < self._compact_after:
             self._log.append(self._stamped(changes))
         else:
-            everything = self._log._scan(writes).unionByName(self._stamped(changes))
+            everything = self._log.read().unionByName(self._stamped(changes))
             self._log.replace(self._resolve(everything).where(f"NOT {_REMOVED}"))
 
     def _stamped(self, changes: DataFrame) -> DataFrame:
-        stamped = changes.withColumn(_WRITE_NO, F.lit(self._log._next_number()))
+        stamped = changes.withColumn(_WRITE_NO, F.lit(self._log.versions.next_number()))
         return self._resolve(stamped) if self._compares_versions else stamped
 
     def _resolve(self, versions: DataFrame) -> DataFrame:
         least = {name: F.min(name) for name in self._keep_least}
-        return latest_per_key(versions, self.key, self._order, **least)
+        return latest_per_key(versions, self.key, self._order, **least).selectExpr(*versions.columns)
 
 
 class Outputs(NamedTuple):
