@@ -14,7 +14,7 @@ from matchmart.extraction.fixtures import latest_entries, listed_as_finished
 from matchmart.functions import paths
 from matchmart.functions.outcomes import both_sides, opposing, own
 from matchmart.functions.values import from_text, split_score
-from matchmart.operators.skew import salted_join
+from matchmart.operators.skew import dimension_join
 
 _LISTING = ["league_id", "season", "listed_team_id"]
 
@@ -70,7 +70,7 @@ def team_fixtures(configs: DataFrame, entries: DataFrame) -> DataFrame:
     """One row per task and fixture of its team, with the opponent, kick-off and whether it is finished."""
     names = F.expr("home.name AS home_name"), F.expr("away.name AS away_name")
     listings = _per_listed_team(_fixtures(entries, *names, "status.utc_time"))
-    return salted_join(listings, tasks(configs), _LISTING, spread_by=["match_id"]).select(
+    return dimension_join(listings, tasks(configs), _LISTING, spread_by=["match_id"]).select(
         "config_file",
         "season",
         "match_id",
@@ -88,7 +88,7 @@ def wanted_documents(configs: DataFrame, entries: DataFrame) -> DataFrame:
     folders = tasks(configs).where("team_name IS NOT NULL").select("team_name", *_LISTING).distinct()
     listings = _per_listed_team(_fixtures(entries).where("finished"))
     return (
-        salted_join(listings, folders, _LISTING, spread_by=["match_id"])
+        dimension_join(listings, folders, _LISTING, spread_by=["match_id"])
         .select("team_name", "season", "match_id")
         .distinct()
         .withColumn("object_key", paths.landing_key("team_name", "season", "match_id"))
@@ -121,7 +121,7 @@ def refetch_backlog(configs: DataFrame, entries: DataFrame, landings: DataFrame)
     listings = _per_listed_team(_fixtures(entries, F.expr("status.score_str AS listed_score")).where("finished"))
     followed = tasks(configs).select(*_LISTING).distinct()
     wanted = (
-        salted_join(listings, followed, _LISTING, spread_by=["match_id"], how="semi")
+        dimension_join(listings, followed, _LISTING, spread_by=["match_id"], how="semi")
         .select("match_id", "league_id", "season", "listed_score")
         .dropDuplicates(["match_id"])
     )

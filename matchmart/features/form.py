@@ -18,7 +18,7 @@ from matchmart.features.games import (
     result_records,
     team_timeline,
 )
-from matchmart.functions.outcomes import DRAW_POINTS, SIDES, WIN_POINTS
+from matchmart.functions.outcomes import DRAW_POINTS, SIDES, WIN_POINTS, own
 from matchmart.functions.times import utc_day
 from matchmart.functions.values import from_text, literal_sql
 from matchmart.operators.timeline import Timeline
@@ -96,14 +96,14 @@ def rolling_team_stats(
 ) -> DataFrame:
     """Per game, a column for each statistic key and its mean over the team's previous `size` games."""
 
-    def first_value(key: str) -> Column:
-        values = "if(side = 'home', stat_items.home_value, stat_items.away_value)"
-        return F.expr(f"get({values}, int(array_position(stat_items.stat_key, {literal_sql(key)})) - 1)")
+    def first_value(key: str, side: str) -> Column:
+        position = f"array_position(items.stat_key, {literal_sql(key)})"
+        return from_text(f"get(items.{side}_value, int({position}) - 1)", "double")
 
-    records = result_records(landings, stat_items=sections.stat_items("stat_key", "home_value", "away_value"))
-    wanted = records.withColumn("stat_items", F.filter("stat_items", lambda item: item["stat_key"].isin(*stats)))
-    team_games = games(played(wanted)).withColumns({key: first_value(key) for key in stats})
-    timeline = team_timeline(team_games, *(from_text(key, "double").alias(key) for key in stats))
+    items = sections.STAT_ITEMS.only("stat_key", "home_value", "away_value").listed()
+    values = {f"{side}_{key}": first_value(key, side) for side in SIDES for key in stats}
+    matches = played(result_records(landings, items=items).withColumns(values).drop("items"))
+    timeline = team_timeline(games(matches), *(own(key).alias(key) for key in stats))
     return timeline.trailing(size, means(*stats)).rows.select("match_id", "team_id", *stats, *means(*stats))
 
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchmart.documents.cursor import Reader
-from matchmart.documents.records import current, usable_records
+from matchmart.documents.cursor import Field
+from matchmart.documents.records import Need, current, usable_records
 from matchmart.functions.outcomes import both_sides, opposing, own, points
 from matchmart.operators.timeline import Timeline
 
@@ -24,9 +24,9 @@ IS_PLAYED = (
 )
 
 
-def result_records(landings: DataFrame, *fields: str, **readers: Reader) -> DataFrame:
+def result_records(landings: DataFrame, *needs: Need, **extra: Field) -> DataFrame:
     """The usable landings with their results and whatever else is asked for."""
-    return usable_records(landings, *RESULT_FIELDS, *fields, **readers)
+    return usable_records(landings, *RESULT_FIELDS, *needs, **extra)
 
 
 def played(records: DataFrame) -> DataFrame:
@@ -34,9 +34,9 @@ def played(records: DataFrame) -> DataFrame:
     return current(records).where(IS_PLAYED)
 
 
-def played_matches(landings: DataFrame, *fields: str, **readers: Reader) -> DataFrame:
+def played_matches(landings: DataFrame, *needs: Need, **extra: Field) -> DataFrame:
     """The played matches with their results and whatever else is asked for."""
-    return played(result_records(landings, *fields, **readers))
+    return played(result_records(landings, *needs, **extra))
 
 
 def games(matches: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def team_timeline(team_games: DataFrame, *columns: Column | str) -> Timeline:
     return Timeline.of(team_games.select("team_id", *GAME_ORDER, *columns), ["team_id"], GAME_ORDER)
 
 
-def of_opponent(column: str, match_key: tuple[str, ...] = ("match_id",)) -> Column:
+def of_opponent(column: Column | str, match_key: tuple[str, ...] = ("match_id",)) -> Column:
     """A column's value on the other row of the same match: a window of two rows instead of a self-join."""
     pair = Window.partitionBy(*match_key).orderBy("team_id")
     return F.coalesce(F.lag(column).over(pair), F.lead(column).over(pair))

@@ -25,9 +25,9 @@ def lineup_strength(landings: DataFrame, size: int = FORM_GAMES) -> DataFrame:
         for side in SIDES
         for role in ("starter", "unavailable")
     ]
+    lineup = sections.LINEUP.only("player_id", "rating")
     appearances = (
-        played_matches(landings, lineup=sections.lineup("player_id", "rating"))
-        .select(*match, "kickoff", F.inline("lineup"))
+        lineup.rows(played_matches(landings, lineup), *match, "kickoff")
         .where("player_id IS NOT NULL")
         .groupBy(*match, "kickoff", "player_id")
         .agg(F.avg("rating").alias("rating"), *listed_as)
@@ -57,10 +57,9 @@ def lineup_strength(landings: DataFrame, size: int = FORM_GAMES) -> DataFrame:
 
 def lineup_continuity(landings: DataFrame) -> DataFrame:
     """Per game with a known lineup, who was kept, brought in and dropped since the team's last known one."""
-    starters = sections.lineup("player_id", roles=["starter"])
-    matches = played_matches(landings, "home_formation", "away_formation", lineup=starters)
-    players = "sort_array(array_distinct(array_compact(filter(lineup, entry -> entry.side = side).player_id)))"
-    lineups = games(matches).withColumn("players", F.expr(players)).where("size(players) > 0")
+    matches = played_matches(landings, "home_formation", "away_formation", "home_lineup", "away_lineup")
+    players = F.sort_array(F.array_distinct(F.array_compact(own("lineup"))))
+    lineups = games(matches).withColumn("players", players).where("size(players) > 0")
     return (
         team_timeline(lineups, "players", own("formation").alias("formation"))
         .previous(before=F.struct("match_id", "players", "formation"))
@@ -87,7 +86,7 @@ def player_season_totals(landings: DataFrame) -> DataFrame:
     def within_match(minute: str) -> str:
         return f"least(greatest({minute}, 0), {FULL_TIME})"
 
-    lineup = sections.lineup("player_id", "team_id", "rating", "first_sub_in", "first_sub_out")
+    lineup = sections.LINEUP.only("player_id", "team_id", "rating", "first_sub_in", "first_sub_out")
     listing_order = Window.partitionBy("match_id", "team_id", "player_id").orderBy(
         F.array_position(F.lit(list(sections.ROLES)), F.col("role")), F.col("side") == "away", "entry_no"
     )
@@ -98,8 +97,7 @@ def player_season_totals(landings: DataFrame) -> DataFrame:
         f"WHEN {came_on} THEN greatest({went_off} - {within_match('first_sub_in')}, 0) ELSE 0 END"
     )
     return (
-        played_matches(landings, "season", lineup=lineup)
-        .select("match_id", "season", F.inline("lineup"))
+        lineup.rows(played_matches(landings, "season", lineup), "match_id", "season")
         .dropna(subset=["player_id", "team_id"])
         .withColumn("listing_no", F.row_number().over(listing_order))
         .where("listing_no = 1")
@@ -120,13 +118,12 @@ def top_rated_players(landings: DataFrame, places: int = 10, min_matches: int =
 
     Means are compared as decimals, so that players who are level aren't told apart by floating-point noise.
     """
-    lineup = sections.lineup("player_id", "player_name", "rating", roles=sections.SQUAD_ROLES)
+    lineup = sections.SQUADS.only("player_id", "player_name", "rating")
     best_first = Window.partitionBy(*TABLE).orderBy(
         F.desc("avg_rating"), F.desc("exact_rating"), F.desc("rated_matches"), "player_id"
     )
     return (
-        played_matches(landings, *TABLE, lineup=lineup)
-        .select("match_id", *TABLE, F.inline("lineup"))
+        lineup.rows(played_matches(landings, *TABLE, lineup), "match_id", *TABLE)
         .dropna(subset=[*TABLE, "player_id", "rating"])
         .groupBy("match_id", *TABLE, "player_id")
         .agg(F.max("rating").alias("rating"), F.max("player_name").alias("player_name"))

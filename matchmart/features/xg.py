@@ -18,7 +18,8 @@ from matchmart.functions.outcomes import DRAW_POINTS, SIDES, WIN_POINTS, opposin
 
 
 def _shot_records(landings: DataFrame, *columns: str) -> DataFrame:
-    return result_records(landings, shots=sections.shots("team_id", "is_own_goal", "expected_goals", *columns))
+    shots = sections.SHOTS.only("team_id", "is_own_goal", "expected_goals", *columns)
+    return result_records(landings, shots=shots.listed())
 
 
 def _shots_of(side: str) -> str:

@@ -2,86 +2,81 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.documents import sections
+from matchmart.documents.nesting import Section
 from matchmart.documents.records import LANDING_ORDER, current_matches
 from matchmart.functions.outcomes import both_sides, own
 from matchmart.functions.values import split_count_and_percent, split_score
 from matchmart.operators.latest import latest_per_key
 from matchmart.warehouse.model import Model
+from matchmart.warehouse.staging import TEAM_IDS
 
-_TEAM_IDS = ("home_team_id", "away_team_id")
+
+def section_rows(landings: DataFrame, section: Section, *fields: str) -> DataFrame:
+    """One row per element of a section in a current document, after `match_id` and the match's `fields`."""
+    return section.rows(current_matches(landings, *fields, section), "match_id", *fields)
+
+
+def first_per_stat_key(items: DataFrame, *within: str) -> DataFrame:
+    """Each match's first item of each non-null `stat_key`, in category order, then item order."""
+    in_order = Window.partitionBy("match_id", *within, "stat_key").orderBy("category_no", "item_no")
+    return items.withColumn("_nth", F.row_number().over(in_order)).where("_nth = nvl2(stat_key, 1, 0)").drop("_nth")
 
 
 def fact_shots(matches: DataFrame, *also: str) -> DataFrame:
     """One row per shot. `side` is that of the shot's team, so an own goal keeps its scorer's side."""
     side = "CASE team_id WHEN home_team_id THEN 'home' WHEN away_team_id THEN 'away' END AS side"
-    described = [name for name in sections.SHOT_COLUMNS if name not in ("shot_id", "team_id")]
-    shots = matches.select("match_id", *_TEAM_IDS, *also, F.inline("shots"))
+    described = [name for name in sections.SHOTS.fields if name not in ("shot_id", "team_id")]
+    shots = sections.SHOTS.rows(matches, "match_id", *TEAM_IDS, *also)
     return shots.selectExpr("match_id", "shot_no", "shot_id", "team_id", side, *described, *also)
 
 
-FACT_SHOTS = Model("fact_shots", fact_shots, _TEAM_IDS, {"shots": sections.shots(*sections.SHOT_COLUMNS)})
+FACT_SHOTS = Model("fact_shots", fact_shots, (*TEAM_IDS, sections.SHOTS))
 
 
 def fact_player_stats(landings: DataFrame) -> DataFrame:
     """One row per match, player and statistic. Statistics are map keys, so new ones need no change here."""
-    return (
-        current_matches(landings, players=sections.player_stats)
-        .select("match_id", F.inline("players"))
-        .select("*", F.inline("stats"))
-        .select(
-            "match_id",
-            "player_key",
-            "group_no",
-            "stat_name",
-            "player_id",
-            "player_name",
-            "team_id",
-            "is_goalkeeper",
-            "group_title",
-            "stat_key",
-            "stat_value",
-            "stat_total",
-            "stat_type",
-        )
-    )
+    key = ("match_id", "player_key", "group_no", "stat_name")
+    return section_rows(landings, sections.PLAYER_STATS).select(*key, *sections.PLAYER_STATS.fields)
 
 
 def goal_and_red_card_events(landings: DataFrame) -> DataFrame:
     """One row per goal or sending-off in a document's header, under the name that it is listed by."""
-    listed = sections.header_events(
+    events = sections.HEADER_EVENTS.only(
         "event_id", "player_id", "minute", "minute_added", "assist_player_id", "own_goal"
     )
-    return current_matches(landings, listed=listed).select("match_id", F.inline("listed"))
+    return section_rows(landings, events).selectExpr(
+        "match_id",
+        "split_part(side_and_kind, ' ', 1) AS side",
+        "split_part(side_and_kind, ' ', 2) AS kind",
+        "player_label",
+        "event_no",
+        *events.fields,
+    )
 
 
 def fact_match_events(landings: DataFrame) -> DataFrame:
     """Each match's timeline: one row per event of any type, known or not."""
-    events = sections.events(*sections.EVENT_COLUMNS)
-    return current_matches(landings, events=events).select("match_id", F.inline("events"))
+    return section_rows(landings, sections.EVENTS)
 
 
 def team_form_entries(landings: DataFrame) -> DataFrame:
     """One row per earlier result that the feed shows for either team of a match."""
-    return (
-        current_matches(landings, *_TEAM_IDS, form=sections.team_form)
-        .select("match_id", *_TEAM_IDS, F.inline("form"))
-        .withColumn("team_id", own("team_id"))
-        .selectExpr(
-            "match_id",
-            "side",
-            "entry_no",
-            "team_id",
-            "played_at",
-            "result",
-            "result_string",
-            "score",
-            "CASE WHEN at_home THEN 'home' WHEN at_away THEN 'away' END AS venue",
-            "CASE WHEN at_home THEN away_id WHEN at_away THEN home_id END AS opponent_id",
-        )
+    entries = section_rows(landings, sections.TEAM_FORM, *TEAM_IDS)
+    return entries.where("list_no <= 2").selectExpr(
+        "match_id",
+        "if(list_no = 1, 'home', 'away') AS side",
+        "entry_no",
+        "if(list_no = 1, home_team_id, away_team_id) AS team_id",
+        "played_at",
+        "result",
+        "result_string",
+        "score",
+        "CASE WHEN at_home THEN 'home' WHEN at_away THEN 'away' END AS venue",
+        "CASE WHEN at_home THEN away_id WHEN at_away THEN home_id END AS opponent_id",
     )
 
 
@@ -93,8 +88,7 @@ def head_to_head_entries(landings: DataFrame) -> DataFrame:
         "WHEN finished AND meeting_home_score < meeting_away_score THEN meeting_away_id END"
     )
     return (
-        current_matches(landings, meetings=sections.head_to_head)
-        .select("match_id", F.inline("meetings"))
+        section_rows(landings, sections.HEAD_TO_HEAD)
         .withColumns({"meeting_home_score": home_score, "meeting_away_score": away_score})
         .withColumn("winner_id", winner)
         .drop("score_text")
@@ -106,45 +100,32 @@ def round_matches_discovered(landings: DataFrame) -> DataFrame:
 
     A match is described by its best mention: a finished one before others, then the newest document's.
     """
-    # A null mention stands for the document's own match, which finds `has_document` without a join.
-    mentions = (
-        current_matches(landings, listed=sections.round_matches)
-        .selectExpr("match_id AS document_id", *LANDING_ORDER, "inline(concat(listed, array(NULL)))")
-        .withColumn("match_id", F.expr("if(entry_no IS NULL, document_id, mentioned_id)"))
-        .where("match_id IS NOT NULL")
-    )
+    documents = current_matches(landings, sections.ROUND_MATCHES)
+    mentions = sections.ROUND_MATCHES.rows(documents, "match_id", *LANDING_ORDER).where("mentioned_id IS NOT NULL")
     best_last = ("finished", *LANDING_ORDER, "entry_no")
-    per_document = latest_per_key(
-        mentions, ["document_id", "match_id"], best_last, has_document=F.bool_or(F.isnull("entry_no"))
-    )
-    per_match = latest_per_key(
-        per_document,
-        ["match_id"],
-        best_last,
-        mentioned_by=F.count("entry_no"),
-        has_document=F.bool_or("has_document"),
-    )
-    return per_match.where("mentioned_by > 0").select(
-        "match_id",
+    per_document = latest_per_key(mentions, ["match_id", "mentioned_id"], best_last).drop("match_id")
+    per_match = latest_per_key(per_document, ["mentioned_id"], best_last, mentioned_by=F.count("*"))
+    # Reading a column of the record lets Spark reuse the shuffle above instead of parsing everything again.
+    landed = documents.selectExpr("match_id AS mentioned_id", "landing_id AS own_landing_id")
+    return per_match.join(landed, "mentioned_id", "left").selectExpr(
+        "mentioned_id AS match_id",
         "kickoff",
         "round_name",
-        *_TEAM_IDS,
+        *TEAM_IDS,
         "home_score",
         "away_score",
         "finished",
         "mentioned_by",
-        "has_document",
+        "own_landing_id IS NOT NULL AS has_document",
     )
 
 
 def team_stats_by_period(landings: DataFrame) -> DataFrame:
     """Each side's statistics for every period as numbers, with "412 (86%)" split into value and percent."""
     value, percent = split_count_and_percent("value_text")
-    periods = sections.stat_periods("stat_key", "stat_name", "home_value", "away_value")
+    items = sections.STATS_OF_ALL_PERIODS.only("stat_key", "stat_name", "home_value", "away_value")
     return (
-        current_matches(landings, *_TEAM_IDS, periods=periods)
-        .select("match_id", *_TEAM_IDS, F.inline("periods"))
-        .select("*", F.inline(sections.first_per_stat_key("stat_items")))
+        first_per_stat_key(section_rows(landings, items, *TEAM_IDS), "period")
         .withColumn("side", both_sides())
         .withColumns({"team_id": own("team_id"), "value_text": own("value")})
         .select(

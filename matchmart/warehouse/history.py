@@ -9,7 +9,7 @@ from matchmart.documents import sections
 from matchmart.documents.records import current_matches
 from matchmart.extraction.fixtures import identified_entries
 from matchmart.operators.timeline import Timeline
-from matchmart.sources.tables import KeyedTable
+from matchmart.sources.tables import KeyedTable, changed_keys
 
 TRACKED_VALUES = ("utc_time", "started", "finished", "cancelled", "score_str")
 
@@ -55,7 +55,7 @@ class FixtureHistory:
         )
         self._sightings.upsert(fetched)
         if self._versions.exists():
-            mentioned = fetched.select("match_id").distinct()
+            mentioned = changed_keys(fetched, "match_id")
             self._versions.replace_groups(mentioned, fixture_versions(self._sightings.read(mentioned)))
         else:
             self._versions.replace(fixture_versions(self._sightings.read()))
@@ -67,9 +67,9 @@ class FixtureHistory:
 
 def player_club_spells(landings: DataFrame) -> DataFrame:
     """Each player's runs of consecutive listings for one team. A return to a former team is a new spell."""
+    lineup = sections.LINEUP.only("player_id", "team_id")
     listings = (
-        current_matches(landings, "kickoff", lineup=sections.lineup("player_id", "team_id"))
-        .select("match_id", "kickoff", F.inline("lineup"))
+        lineup.rows(current_matches(landings, "kickoff", lineup), "match_id", "kickoff")
         .select("player_id", "kickoff", "match_id", "team_id")
         .dropna()
         .distinct()

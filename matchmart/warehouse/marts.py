@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from matchmart.documents import sections
 from matchmart.functions import outcomes
 from matchmart.functions.values import from_text
-from matchmart.operators.skew import salted_join
+from matchmart.operators.skew import dimension_join, salted_join
 from matchmart.warehouse.model import Model
-from matchmart.warehouse.staging import LEAGUE_FIELDS, TEAM_FIELDS, dim_leagues
-
-RESULT_FIELDS = (*LEAGUE_FIELDS, "kickoff", "home_score", "away_score")
+from matchmart.warehouse.staging import LEAGUE_FIELDS, TEAM_FIELDS, TEAM_IDS, dim_leagues
 
+_RESULT_FIELDS = (*LEAGUE_FIELDS, "kickoff", "home_score", "away_score")
 _SETTING_FIELDS = ("home_formation", "away_formation", "stadium_name", "stadium_city", "match_status")
 _PLAYER_COLUMNS = (
     "player_id",
@@ -31,19 +30,20 @@ _PLAYER_COLUMNS = (
     "team_id",
     "team_name",
 )
+_PLAYERS = sections.LINEUP.only(*_PLAYER_COLUMNS, "shirt_number", "rating")
+_STATISTICS = sections.STAT_ITEMS.only("stat_key", "stat_name", "home_value", "away_value", "is_highlighted")
+_MATCH_CONTEXT = ("match_id", "kickoff", "league_id", "league_name", "home_score", "away_score")
 
 
-def per_league_version(matches: DataFrame) -> DataFrame:
-    """Each match once per version of its league, with that version's names; once if it has no league."""
-    names = dim_leagues(matches).select("league_id", "league_name", "parent_league_name")
-    undescribed = matches.drop(*(name for name in LEAGUE_FIELDS if name != "league_id"))
-    return salted_join(undescribed, names, ["league_id"], spread_by=["match_id"], how="left")
-
+def per_league_version(matches: DataFrame, leagues: DataFrame | None = None) -> DataFrame:
+    """Each match once per version of its league, with that version's names; once if it has no league.
 
-def player_rows(matches: DataFrame) -> DataFrame:
-    """The rows of the player mart, with whichever match and lineup columns the records have."""
-    entries = per_league_version(matches).select("*", F.inline("lineup"))
-    return entries.withColumn("performance_category", outcomes.performance_category("rating"))
+    `leagues` is the stored league dimension. Without it, the versions are taken from `matches` on the way.
+    """
+    join, versions = (salted_join, dim_leagues(matches)) if leagues is None else (dimension_join, leagues)
+    names = versions.select("league_id", "league_name", "parent_league_name")
+    undescribed = matches.drop(*(name for name in LEAGUE_FIELDS if name != "league_id"))
+    return join(undescribed, names, ["league_id"], spread_by=["match_id"], how="left")
 
 
 def _names_with_id_of(side: str) -> Column:
@@ -55,9 +55,9 @@ def _names_with_id_of(side: str) -> Column:
     )
 
 
-def match_details(matches: DataFrame) -> DataFrame:
+def match_details(matches: DataFrame, leagues: DataFrame | None = None) -> DataFrame:
     """Every match with its league, teams, score, result, formations and stadium."""
-    return per_league_version(matches).select(
+    return per_league_version(matches, leagues).select(
         "match_id",
         "match_name",
         "match_round",
@@ -73,9 +73,9 @@ def match_details(matches: DataFrame) -> DataFrame:
     )
 
 
-def player_performance(matches: DataFrame) -> DataFrame:
+def player_performance(matches: DataFrame, leagues: DataFrame | None = None) -> DataFrame:
     """Every lineup entry with its match, its rating's category and the result for the player's side."""
-    return player_rows(matches).select(
+    return _PLAYERS.rows(per_league_version(matches, leagues), *_MATCH_CONTEXT, "match_name").select(
         *_PLAYER_COLUMNS,
         "match_id",
         "match_name",
@@ -86,20 +86,22 @@ def player_performance(matches: DataFrame) -> DataFrame:
         "role",
         "shirt_number",
         "rating",
-        "performance_category",
+        outcomes.performance_category("rating").alias("performance_category"),
         "home_score",
         "away_score",
         outcomes.side_result().alias("match_result"),
     )
 
 
-def team_statistics(matches: DataFrame) -> DataFrame:
+def team_statistics(matches: DataFrame, leagues: DataFrame | None = None) -> DataFrame:
     """Every whole-match statistic as two numbers side by side, with who led it and who won."""
-    return (
-        per_league_version(matches)
+    named = (
+        per_league_version(matches, leagues)
         .withColumn("home_team", _names_with_id_of("home"))
         .withColumn("away_team", _names_with_id_of("away"))
-        .select("*", F.inline("stat_items"))
+    )
+    return (
+        _STATISTICS.rows(named, *_MATCH_CONTEXT, *TEAM_IDS, "home_team", "away_team")
         .withColumns({f"{side}_stat_value": from_text(f"{side}_value", "double") for side in outcomes.SIDES})
         .select(
             "match_id",
@@ -127,21 +129,19 @@ def team_statistics(matches: DataFrame) -> DataFrame:
 MATCH_DETAILS = Model(
     "mart_match_details",
     match_details,
-    (*RESULT_FIELDS, *TEAM_FIELDS, *_SETTING_FIELDS, "match_name", "match_round"),
+    (*_RESULT_FIELDS, *TEAM_FIELDS, *_SETTING_FIELDS, "match_name", "match_round"),
     stamps=("inserted_at", "updated_at"),
 )
 PLAYER_PERFORMANCE = Model(
     "mart_player_performance",
     player_performance,
-    (*RESULT_FIELDS, "match_name"),
-    {"lineup": sections.lineup(*_PLAYER_COLUMNS, "shirt_number", "rating")},
+    (*_RESULT_FIELDS, "match_name", _PLAYERS),
     stored_order={"player_id": True, "match_date": False, "match_id": True},
 )
 TEAM_STATISTICS = Model(
     "mart_team_statistics",
     team_statistics,
-    (*RESULT_FIELDS, *TEAM_FIELDS),
-    {"stat_items": sections.stat_items(*sections.STAT_COLUMNS)},
+    (*_RESULT_FIELDS, *TEAM_FIELDS, _STATISTICS),
     stored_order={"match_date": False, "stat_key": True, "match_id": True},
 )
 

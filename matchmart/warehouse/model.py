@@ -9,30 +9,28 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.documents.cursor import Reader
-from matchmart.documents.records import current_matches
+from matchmart.documents.records import Need, current_matches
 from matchmart.functions.times import Moment, instant
-from matchmart.sources.tables import Table
+from matchmart.sources.tables import store
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Model:
     """A table derived from match records, one per current document.
 
-    `fields` and `sections` say what `build` needs of a record. A record carries its lineups and statistics
-    as arrays, so no model joins on the match id. `stored_order` lists columns with whether each ascends.
+    `needs` says what `build` reads of a record. A record carries its own lineups and statistics, so no model
+    joins on the match id. `stored_order` lists columns with whether each ascends.
     """
 
     name: str
-    build: Callable[[DataFrame], DataFrame]
-    fields: Sequence[str] = ()
-    sections: Mapping[str, Reader] = field(default_factory=dict)
+    build: Callable[..., DataFrame]
+    needs: Sequence[Need]
     stamps: Sequence[str] = ("inserted_at",)
     stored_order: Mapping[str, bool] = field(default_factory=dict)
 
     def from_landings(self, landings: DataFrame) -> DataFrame:
         """The model's rows, parsing no more of the documents than it needs."""
-        return self.build(current_matches(landings, *self.fields, **self.sections))
+        return self.build(current_matches(landings, *self.needs))
 
     def stamped(self, rows: DataFrame, run_at: Moment | None = None) -> DataFrame:
         """`rows` with the time of the run, by default now, in the model's audit columns."""
@@ -44,11 +42,9 @@ class Model:
         return rows
 
     def store(self, rows: DataFrame, path: str, run_at: Moment | None = None) -> DataFrame:
-        """Replace the table at `path` with the stamped rows in stored order; return it unstamped."""
+        """Replace the table at `path` with the stamped rows in stored order, and return that table."""
         order = [
             F.asc_nulls_last(name) if ascending else F.desc_nulls_last(name)
             for name, ascending in self.stored_order.items()
         ]
-        table = Table(rows.sparkSession, path)
-        table.replace(self.stamped(rows.orderBy(*order) if order else rows, run_at))
-        return table.read().drop(*self.stamps)
+        return store(self.stamped(rows.orderBy(*order) if order else rows, run_at), path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.documents.cursor import Cursor
+from matchmart.documents.cursor import WHOLE
 from matchmart.documents.records import LANDING_ORDER, read_documents, usable_records
 from matchmart.documents.sections import ROLE_LISTS
 from matchmart.functions.outcomes import SIDES
@@ -14,6 +14,7 @@ from matchmart.functions.values import from_text
 from matchmart.operators.skew import broadcast_if_small
 from matchmart.session import materialize
 from matchmart.sources.tables import Outputs, Table, store_outputs
+from matchmart.warehouse.model import Model
 
 _IDENTITY_FIELDS = ("match_id", "match_name", "match_round")
 _DESCRIPTION_FIELDS = (
@@ -39,7 +40,6 @@ _DESCRIPTION_FIELDS = (
     "started",
     "finished",
 )
-RAW_FIELDS = ("has_general", *_IDENTITY_FIELDS, *_DESCRIPTION_FIELDS)
 
 
 def _promoted(documents: DataFrame, *also: str) -> DataFrame:
@@ -56,13 +56,16 @@ def _promoted(documents: DataFrame, *also: str) -> DataFrame:
 
 
 def raw_matches(documents: DataFrame) -> DataFrame:
-    """The promoted columns of every landing that has a `general` object, from its `RAW_FIELDS`."""
+    """The promoted columns of every landing that has a `general` object, superseded or not."""
     return _promoted(documents.where("has_general"))
 
 
+RAW_MATCHES = Model("raw_matches", raw_matches, ("has_general", *_IDENTITY_FIELDS, *_DESCRIPTION_FIELDS))
+
+
 def load_raw_matches(landings: DataFrame, path: str) -> Outputs:
     """Store each landing's `body` beside its promoted columns, setting aside those without `general`."""
-    rows = _promoted(read_documents(landings, *RAW_FIELDS), "has_general", "body")
+    rows = _promoted(read_documents(landings, *RAW_MATCHES.needs), "has_general", "body")
     return store_outputs(rows, "has_general", path)
 
 
@@ -105,7 +108,7 @@ def store_current_documents(landings: DataFrame, path: str) -> DataFrame:
 
 def store_typed_documents(landings: DataFrame, path: str) -> Outputs:
     """Store each usable landing as a nested `document` in the declared schema; others keep their `body`."""
-    rows = read_documents(landings, "kickoff", document=Cursor.typed).selectExpr(
+    rows = read_documents(landings, "kickoff", document=WHOLE).selectExpr(
         "landing_id",
         "source_file",
         "loaded_at",

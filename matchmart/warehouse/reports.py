@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.documents import sections
-from matchmart.documents.records import current, current_matches, usable_records
-from matchmart.warehouse import marts
+from matchmart.documents.records import current_matches
+from matchmart.functions.outcomes import performance_category
+from matchmart.warehouse.marts import per_league_version
 from matchmart.warehouse.staging import LEAGUE_FIELDS
 
 HEADLINE_STATS = ("Possession", "Shots", "Passes")
@@ -38,18 +39,15 @@ def player_ratings(player_mart: DataFrame) -> DataFrame:
 
 def player_ratings_from_landings(landings: DataFrame) -> DataFrame:
     """`player_ratings` without a stored mart, reading only the three lineup columns that it uses."""
-    lineup = sections.lineup("team_name", "player_name", "rating")
-    return player_ratings(marts.player_rows(current_matches(landings, *LEAGUE_FIELDS, lineup=lineup)))
-
-
-def _is_chosen(key: Column, name: Column, stats: Sequence[str]) -> Column:
-    return key.isin(*stats) | name.isin(*stats)
+    lineup = sections.LINEUP.only("team_name", "player_name", "rating")
+    entries = lineup.rows(per_league_version(current_matches(landings, *LEAGUE_FIELDS, lineup)))
+    return player_ratings(entries.withColumn("performance_category", performance_category("rating")))
 
 
 def team_stat_comparison(statistics_mart: DataFrame, stats: Sequence[str] = HEADLINE_STATS) -> DataFrame:
     """Both teams' values for the statistics whose key or name is in `stats`, latest match first."""
     return (
-        statistics_mart.where(_is_chosen(F.col("stat_key"), F.col("stat_name"), stats))
+        statistics_mart.where(F.col("stat_key").isin(*stats) | F.col("stat_name").isin(*stats))
         .select(
             "match_id",
             "match_date",
@@ -63,11 +61,3 @@ def team_stat_comparison(statistics_mart: DataFrame, stats: Sequence[str] = HEAD
         )
         .orderBy(F.desc_nulls_last("match_date"), "match_id")
     )
-
-
-def team_stat_comparison_from_landings(landings: DataFrame, stats: Sequence[str] = HEADLINE_STATS) -> DataFrame:
-    """`team_stat_comparison` without a stored mart, dropping the other statistics before any shuffle."""
-    mart = marts.TEAM_STATISTICS
-    chosen = F.filter("stat_items", lambda item: _is_chosen(item["stat_key"], item["stat_name"], stats))
-    records = usable_records(landings, *mart.fields, **mart.sections).withColumn("stat_items", chosen)
-    return team_stat_comparison(mart.build(current(records)), stats)

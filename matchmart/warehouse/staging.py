@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from matchmart.documents import sections
 from matchmart.documents.records import current_matches
-from matchmart.functions.outcomes import SIDES, both_sides, own
+from matchmart.functions.outcomes import both_sides, own
 from matchmart.operators.latest import latest_per_key
 from matchmart.warehouse.model import Model
 
 LEAGUE_FIELDS = ("league_id", "league_name", "country_code", "parent_league_id", "parent_league_name")
+TEAM_IDS = ("home_team_id", "away_team_id")
 TEAM_FIELDS = ("home_team_id", "home_team_name", "away_team_id", "away_team_name")
-STAT_ITEM_COLUMNS = ("stat_category", *sections.STAT_COLUMNS)
 
 # Each stadium column with the match field behind it. The feed's only measure of size is the attendance.
 _STADIUM_COLUMNS = {
@@ -36,6 +36,8 @@ _MATCH_FACT_FIELDS = (
     "away_formation",
     "country_code",
     "match_status",
+    "home_lineup",
+    "away_lineup",
 )
 
 
@@ -58,7 +60,7 @@ def dim_leagues(matches: DataFrame) -> DataFrame:
 
 def dim_players(matches: DataFrame, *also: str) -> DataFrame:
     """One row per lineup entry. A starter has the minute they went off, a sub the minute they came on."""
-    return matches.select("match_id", *also, F.inline("lineup")).selectExpr(
+    return sections.LINEUP.rows(matches, "match_id", *also).selectExpr(
         "match_id",
         "team_id",
         "team_name",
@@ -86,41 +88,28 @@ def dim_players(matches: DataFrame, *also: str) -> DataFrame:
 def fact_matches(matches: DataFrame, *also: str) -> DataFrame:
     """One row per match of any status, with the ids of each side's starters in list order."""
     return matches.selectExpr(
-        "match_id",
-        "match_name",
-        "match_round",
-        "kickoff AS match_time_utc",
-        *_MATCH_FACT_FIELDS,
-        *(
-            f"filter(lineup, entry -> entry.side = '{side}' AND entry.role = 'starter').player_id AS {side}_lineup"
-            for side in SIDES
-        ),
-        *also,
+        "match_id", "match_name", "match_round", "kickoff AS match_time_utc", *_MATCH_FACT_FIELDS, *also
     )
 
 
 def fact_stats(matches: DataFrame, *also: str, period: str = sections.WHOLE_MATCH) -> DataFrame:
     """One row per statistic of the period that the records were read for, with its values as text."""
-    teams = ("match_id", "home_team_id", "away_team_id")
-    items = matches.select(*teams, *also, F.inline("stat_items"))
-    return items.select(*teams, F.lit(period).alias("period"), *STAT_ITEM_COLUMNS, *also)
+    match, items = ("match_id", *TEAM_IDS), sections.stat_items(period)
+    return items.rows(matches, *match, *also).select(*match, F.lit(period).alias("period"), *items.fields, *also)
 
 
 def fact_stats_model(period: str) -> Model:
     """The statistics facts of one period, such as All, FirstHalf or SecondHalf."""
-    items = sections.stat_items(*STAT_ITEM_COLUMNS, period=period)
-    build = partial(fact_stats, period=period)
-    return Model("fact_stats", build, ("home_team_id", "away_team_id"), {"stat_items": items})
+    return Model("fact_stats", partial(fact_stats, period=period), (*TEAM_IDS, sections.stat_items(period)))
 
 
 DIM_TEAMS = Model("dim_teams", dim_teams, (*TEAM_FIELDS, "country_code", *_STADIUM_COLUMNS.values()))
 DIM_LEAGUES = Model("dim_leagues", dim_leagues, LEAGUE_FIELDS)
-DIM_PLAYERS = Model("dim_players", dim_players, sections={"lineup": sections.lineup(*sections.LINEUP_COLUMNS)})
+DIM_PLAYERS = Model("dim_players", dim_players, (sections.LINEUP,))
 FACT_MATCHES = Model(
     "fact_matches",
     fact_matches,
     ("match_name", "match_round", "kickoff", *_MATCH_FACT_FIELDS),
-    {"lineup": sections.lineup("player_id", roles=["starter"])},
     stamps=("inserted_at", "updated_at"),
 )
 FACT_STATS = fact_stats_model(sections.WHOLE_MATCH)
