@@ -28,10 +28,13 @@ def jobs() -> dict[str, Job]:
     }
 
 
+def with_feed_terms(statement: str) -> str:
+    """A DuckDB query completed by the terms that it may use, such as `matches`, `games` or `fixtures`."""
+    terms = resources.files("matchmart.sources") / "sql" / "feed_terms.sql"
+    return f"{terms.read_text()}SELECT * FROM (\n{statement})"
+
+
 def expected_sql(job: Job) -> str | None:
     """One DuckDB query for the rows that `job` returns with its default arguments; None if it has none."""
     statement = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    if not statement.is_file():
-        return None
-    shared_terms = resources.files("matchmart.sources") / "sql" / "feed_terms.sql"
-    return f"{shared_terms.read_text()}\nSELECT * FROM (\n{statement.read_text()})"
+    return with_feed_terms(statement.read_text()) if statement.is_file() else None

@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from matchmart.catalog import Job, expected_sql
+from matchmart.catalog import Job, expected_sql, with_feed_terms
 from matchmart.sources.feed import SCHEMAS
 
 
@@ -58,6 +58,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def terms(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of a DuckDB query over the feed's terms, which gives a test its inputs without using Spark."""
+    return tuples(run_sql(with_feed_terms(statement), data_dir))
+
+
 def assert_as_stated(rows: DataFrame, job: Job, data_dir: str) -> None:
     """Fail unless `rows` are what the job's SQL statement gives for the feed in `data_dir`."""
     expected = run_sql(expected_sql(job), data_dir)
