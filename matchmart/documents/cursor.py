@@ -1,7 +1,8 @@
 """Paths into a document: the SQL that reads them, and the schema that parses nothing else.
 
-A path is dotted, as in `header.teams.0.score`. A number picks one list element, `*` stands for every element,
-and a final `@` asks for the value as it was written instead of in its declared type.
+A path is dotted, as in `header.teams.0.score`. A number picks one list element and `*` stands for every element.
+Instead of a value in its declared type, a final `@` asks for it as it was written and a final `#` for its
+spelling, which is the cheapest to get and enough to compare it with a word or read a number out of it.
 """
 
 from __future__ import annotations
@@ -9,14 +10,15 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Set
 from dataclasses import dataclass
 
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, DataType, MapType, StringType, StructType
 
 from matchmart.documents.schema import SHORTHANDS
-from matchmart.functions.values import from_json_sql
+from matchmart.functions.values import from_json_sql, from_text_sql
 
 WHOLE = ""
 EACH = "*"
 AS_WRITTEN = "@"
+SPELLING = "#"
 
 Steps = tuple[str, ...]
 
@@ -56,6 +58,8 @@ class Cursor:
         """SQL for the value at `path` in its declared type; an unreadable part nulls only that part."""
         if path == (AS_WRITTEN,):
             return self.sql
+        if path == (SPELLING,):
+            return f"try_cast({self.sql} AS string)"
         if path and path[0] != EACH:
             return self._child(path[0]).read(path[1:])
         if isinstance(self.declared, ArrayType):
@@ -106,21 +110,31 @@ def first_of(*paths: str) -> Field:
     return combined(lambda *values: f"coalesce({', '.join(values)})", *paths)
 
 
+def as_number(path: str) -> Field:
+    """The number in a value that is declared as text."""
+    return combined(lambda spelling: from_text_sql(spelling, "double"), f"{path}.{SPELLING}")
+
+
 def is_true(path: str) -> Field:
     """A flag that is false unless it is readably true."""
     return combined("coalesce({}, false)".format, path)
 
 
 def parsed_members(declared: StructType | MapType, paths: Set[Steps]) -> str:
-    """The DDL of an object's members as far as `paths` reach them. Known keys of a map count as members."""
+    """The DDL of an object's members as far as `paths` reach them. Known keys of a map count as members.
+
+    Nested members that are declared alike, such as the home and the away team, are parsed alike, so that they
+    can be put into one array.
+    """
+    keys = declared.names if () in paths else sorted({path[0] for path in paths} - {AS_WRITTEN})
+    types = {key: declared.valueType if isinstance(declared, MapType) else declared[key].dataType for key in keys}
 
     def member(key: str) -> str:
         if isinstance(declared, StructType) and key in SHORTHANDS:
             return "variant"
-        below = {path[1:] for path in paths if path[:1] in ((), (key,))}
-        return _parsed_type(declared.valueType if isinstance(declared, MapType) else declared[key].dataType, below)
+        alike = [key] if isinstance(types[key], AtomicType) else [other for other in keys if types[other] == types[key]]
+        return _parsed_type(types[key], {path[1:] for path in paths if not path or path[0] in alike})
 
-    keys = declared.names if () in paths else sorted({path[0] for path in paths} - {AS_WRITTEN})
     return ", ".join(f"{_quoted(key)}: {member(key)}" for key in keys)
 
 
@@ -133,4 +147,5 @@ def _parsed_type(declared: DataType, paths: Set[Steps]) -> str:
         return f"map<string, {_parsed_type(declared.valueType, in_elements)}>"
     if isinstance(declared, (StructType, MapType)):
         return f"struct< {parsed_members(declared, paths)} >"
-    return "variant" if isinstance(declared, StringType) or (AS_WRITTEN,) in paths else "string"
+    read_as_text = isinstance(declared, StringType) and () in paths
+    return "variant" if read_as_text or (AS_WRITTEN,) in paths else "string"

@@ -14,7 +14,7 @@ _PAGE = "seo.eventJSONLD"
 
 
 def _kickoff(time: str, display_text: str) -> str:
-    return f"coalesce({time}, {from_text_sql(f'try_cast({display_text} AS string)', 'timestamp')})"
+    return f"coalesce({time}, {from_text_sql(display_text, 'timestamp')})"
 
 
 def _match_status(*flags: str) -> str:
@@ -49,7 +49,7 @@ MATCH_FIELDS: dict[str, Field | str] = {
     "away_team_id": "general.awayTeam.id",
     "away_team_name": "general.awayTeam.name",
     "match_time_utc": "general.matchTimeUTC",
-    "kickoff": combined(_kickoff, "general.matchTimeUTCDate", "general.matchTimeUTC.@"),
+    "kickoff": combined(_kickoff, "general.matchTimeUTCDate", "general.matchTimeUTC.#"),
     "started": "general.started",
     "finished": "general.finished",
     "team_color_dark_home": "general.teamColors.darkMode.home",

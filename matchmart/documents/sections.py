@@ -5,7 +5,7 @@ Jobs narrow a section with `only`, so that the fields they don't use are neither
 
 from __future__ import annotations
 
-from matchmart.documents.cursor import Field, combined, is_true
+from matchmart.documents.cursor import Field, as_number, combined, is_true
 from matchmart.documents.nesting import Level, Section
 
 WHOLE_MATCH = "All"
@@ -18,14 +18,14 @@ SQUAD_ROLES = ("starter", "sub")
 
 def _for_roles(path: str, *roles: str) -> Field:
     """A value that means something for some roles only, and is null for the others."""
-    allowed = ", ".join(f"'{role}'" for role in roles)
-    return combined(lambda value: f"CASE WHEN role IN ({allowed}) THEN {value} END", path)
+    applies = " OR ".join(f"role = '{role}'" for role in roles)
+    return combined(lambda value: f"CASE WHEN {applies} THEN {value} END", path)
 
 
 def _first_substitution(kind: str) -> Field:
     return combined(
         lambda kinds, minutes: f"try_element_at({minutes}, int(nullif(array_position({kinds}, '{kind}'), 0)))",
-        "performance.substitutionEvents.*.type",
+        "performance.substitutionEvents.*.type.#",
         "performance.substitutionEvents.*.time",
     )
 
@@ -71,9 +71,11 @@ _STAT_ITEM = Level(
         "home_value": "stats.0",
         "away_value": "stats.1",
         "is_highlighted": "highlighted",
+        "home_number": as_number("stats.0"),
+        "away_number": as_number("stats.1"),
     },
     # An item of type "title" is a heading.
-    keep=combined("try_cast({} AS string) IS DISTINCT FROM 'title'".format, "type.@"),
+    keep=combined("{} IS DISTINCT FROM 'title'".format, "type.#"),
 )
 
 

@@ -1,9 +1,8 @@
 """Season ratings that weigh a team's results by the strength of the teams it met.
 
-The strengths solve `strength = (avg_points + mean strength of the opponents) / 2` for all teams at once. The
-solver iterates over the table of pairings, one join and one sum per step, so no season has to fit in a task.
-Because every game counts for both of its teams, the system's eigenvalues are real and lie from 1/2 to 3/2;
-steps of the Chebyshev lengths for that range need half as many passes as plain repetition.
+The strengths solve `strength = (avg_points + mean strength of the opponents) / 2` for all teams at once. Games
+are first summed into pairings of two teams. The solver then iterates over that table, one shuffle per step, so
+no season has to fit in a task. Only while every season is measured to be small are they solved in one task each.
 """
 
 from __future__ import annotations
@@ -11,23 +10,30 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.features.games import games, played_matches
-from matchmart.operators.skew import SALT, HotKeys, fits_broadcast
+from matchmart.operators.skew import SALT, HotKeys
 from matchmart.session import materialize
 
-TOLERANCE = 1e-8
+TOLERANCE = 1e-10
+# The most pairings that one task is given, some 20 MB.
+TASK_PAIRINGS = 500_000
 
 _TEAM = ["season", "team_id"]
 _OPPONENT = ["season", "opponent_id"]
-_STEPS_PER_CYCLE = 8
+
+# Every game counts for both of its teams, so the system's eigenvalues are real and lie from 1/2 to 3/2. Steps of the
+# Chebyshev lengths for that range need half as many passes as plain repetition.
+_STEPS_PER_CYCLE = 10
 _STEP_LENGTHS = [
     1 / (1 + math.cos(math.pi * (step + 0.5) / _STEPS_PER_CYCLE) / 2) for step in range(_STEPS_PER_CYCLE)
 ]
-# A cycle shrinks the error about twenty thousand times, so this many exhaust double precision at any size.
-_MOST_CYCLES = 8
+# A cycle shrinks the error some 250,000 times, so this many exhaust double precision at any size.
+_MOST_CYCLES = 6
 
 
 def _pairings(landings: DataFrame) -> DataFrame:
@@ -43,18 +49,17 @@ def _pairings(landings: DataFrame) -> DataFrame:
     )
 
 
-def _opposition(pairings: DataFrame, broadcast: bool) -> Callable[[DataFrame], DataFrame]:
+def _opposition(pairings: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A function from the teams' strengths to their games, mean points and mean opponent strength."""
-    hot = None if broadcast else HotKeys.find(pairings, _OPPONENT)
+    hot = HotKeys.find(pairings, _OPPONENT)
     if hot:
         pairings = hot.scatter(pairings, by=["team_id"])
 
     def measure(strengths: DataFrame) -> DataFrame:
         opponents = strengths.selectExpr("season", "team_id AS opponent_id", "strength")
-        if hot:
-            met = pairings.join(hot.replicate(opponents), [*_OPPONENT, SALT])
-        else:
-            met = pairings.join(F.broadcast(opponents) if broadcast else opponents, _OPPONENT)
+        # The strengths arrive partitioned by the join key and every step reuses the pairings' one shuffle.
+        lookup, key = (hot.replicate(opponents), [*_OPPONENT, SALT]) if hot else (opponents, _OPPONENT)
+        met = pairings.join(lookup.hint("shuffle_hash"), key)
         return met.groupBy(*_TEAM).agg(
             F.expr("sum(games) AS games"),
             F.expr("sum(points) / sum(games) AS avg_points"),
@@ -65,19 +70,40 @@ def _opposition(pairings: DataFrame, broadcast: bool) -> Callable[[DataFrame], D
     return measure
 
 
-def opponent_adjusted_ratings(landings: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
-    """Per season and team, its strength and its opponents', each within `tolerance` of the exact solution."""
-    pairings = materialize(_pairings(landings))
-    teams = materialize(pairings.groupBy(*_TEAM).agg(F.expr("sum(points) / sum(games) AS strength")))
-    opposition = _opposition(pairings, fits_broadcast(teams))
+def _solve_by_joins(pairings: DataFrame) -> DataFrame:
+    opposition = _opposition(pairings)
     residual = "((avg_points + opponent_strength) / 2 - strength)"
 
-    teams = opposition(teams)
+    teams = opposition(pairings.groupBy(*_TEAM).agg(F.expr("sum(points) / sum(games) AS strength")))
     for _ in range(_MOST_CYCLES):
         for length in _STEP_LENGTHS:
             teams = opposition(teams.selectExpr(*_TEAM, f"strength + {length}D * {residual} AS strength"))
         teams = materialize(teams)
         # No strength is further from the solution than twice the largest residual.
-        if teams.selectExpr(f"coalesce(2 * max(abs({residual})), 0)").first()[0] <= tolerance:
+        if teams.selectExpr(f"coalesce(2 * max(abs({residual})), 0)").first()[0] <= TOLERANCE:
             return teams
-    raise ArithmeticError(f"The ratings can't be computed to within {tolerance}")
+    raise ArithmeticError(f"The ratings can't be computed to within {TOLERANCE}")
+
+
+def _solve_small_seasons(pairings: DataFrame) -> DataFrame:
+    def solve(season: pa.Table) -> pa.Table:
+        team_ids, team = np.unique(season["team_id"], return_inverse=True)
+        opponent, meetings = np.searchsorted(team_ids, season["opponent_id"]), season["games"].to_numpy()
+        played = np.bincount(team, meetings)
+        strength = avg_points = np.bincount(team, season["points"]) / played
+        # Each repetition gains at least one binary digit.
+        for _ in range(np.finfo(float).nmant):
+            opposition = np.bincount(team, meetings * strength[opponent]) / played
+            strength = (avg_points + opposition) / 2
+        columns = [season["season"][: len(team_ids)], team_ids, played.astype(np.int64), avg_points, opposition, strength]
+        return pa.table(columns, [*_TEAM, "games", "avg_points", "opponent_strength", "strength"])
+
+    schema = "season string, team_id bigint, games bigint, avg_points double, opponent_strength double, strength double"
+    return pairings.groupBy("season").applyInArrow(solve, schema)
+
+
+def opponent_adjusted_ratings(landings: DataFrame, task_pairings: int = TASK_PAIRINGS) -> DataFrame:
+    """Per season and team, its strength and its opponents', each within `TOLERANCE` of the exact solution."""
+    pairings = materialize(_pairings(landings))
+    all_small = pairings.groupBy("season").count().where(F.col("count") > task_pairings).isEmpty()
+    return _solve_small_seasons(pairings) if all_small else _solve_by_joins(pairings)

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from matchmart.documents import sections
 from matchmart.features.games import played_matches
 from matchmart.features.standings import TABLE
-from matchmart.functions.outcomes import SIDES, compare
-from matchmart.functions.values import from_text
+from matchmart.functions.outcomes import compare
 from matchmart.session import materialize
 from matchmart.warehouse.details import first_per_stat_key, section_rows
 
@@ -22,15 +21,12 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 def stat_advantage_outcomes(landings: DataFrame) -> DataFrame:
     """Per statistic, how the side with the greater value fared in the played matches where both are numbers."""
-    items = sections.STAT_ITEMS.only("stat_key", "home_value", "away_value")
-    compared = (
-        first_per_stat_key(items.rows(played_matches(landings, items), "match_id", "home_score", "away_score"))
-        .withColumns({f"{side}_value": from_text(f"{side}_value", "double") for side in SIDES})
-        .select(
-            "stat_key",
-            compare("home_value", "away_value", 1, 0, -1).alias("leader"),
-            compare("home_score", "away_score", 1, 0, -1).alias("winner"),
-        )
+    items = sections.STAT_ITEMS.only("stat_key", "home_number", "away_number")
+    listed = items.rows(played_matches(landings, items), "match_id", "home_score", "away_score")
+    compared = first_per_stat_key(listed).select(
+        "stat_key",
+        compare("home_number", "away_number", 1, 0, -1).alias("leader"),
+        compare("home_score", "away_score", 1, 0, -1).alias("winner"),
     )
     return (
         compared.groupBy("stat_key")

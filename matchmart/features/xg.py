@@ -17,8 +17,8 @@ from matchmart.features.games import FORM_GAMES, games, played, result_records,
 from matchmart.functions.outcomes import DRAW_POINTS, SIDES, WIN_POINTS, opposing, own, points
 
 
-def _shot_records(landings: DataFrame, *columns: str) -> DataFrame:
-    shots = sections.SHOTS.only("team_id", "is_own_goal", "expected_goals", *columns)
+def _shot_records(landings: DataFrame, *columns: str, **extra: str) -> DataFrame:
+    shots = sections.SHOTS.only("team_id", "is_own_goal", "expected_goals", *columns, **extra)
     return result_records(landings, shots=shots.listed())
 
 
@@ -57,7 +57,7 @@ def match_xg(landings: DataFrame) -> DataFrame:
         "xg": "shot.expected_goals",
         "non_penalty_xg": "if(shot.situation = 'Penalty', 0, shot.expected_goals)",
     }
-    matches = played(_with_shot_sums(_shot_records(landings, "is_on_target", "situation"), terms))
+    matches = played(_with_shot_sums(_shot_records(landings, "is_on_target", situation="situation.#"), terms))
     return games_with_xg(matches).select(
         "match_id",
         "team_id",

@@ -56,6 +56,7 @@ def from_text_sql(text: str, data_type: str) -> str:
         complete = text
         for pattern, replacement in _TIME_COMPLETIONS:
             complete = f"regexp_replace({complete}, r'{pattern}', '{replacement}')"
+        complete = f"if(endswith({text}, 'Z') AND length({text}) > 19, {text}, {complete})"
         return rf"CASE WHEN {text} RLIKE r'\A{ISO_TIME}\z' THEN try_cast({complete} AS timestamp) END"
     raise ValueError(f"Can't read values as {data_type!r}")
 
@@ -70,18 +71,18 @@ def from_json_sql(value: str, data_type: str) -> str:
         return from_text_sql(text, data_type)
     # A variant forgets that 2.0 was written with a fraction, except by calling it a decimal.
     return (
-        f"CASE WHEN {kind} IN ('STRING', 'BIGINT', 'BOOLEAN', 'DOUBLE') THEN {text} "
-        rf"WHEN {kind} LIKE 'DECIMAL%' THEN regexp_replace({text}, r'\A-?[0-9]{{1,18}}\z', '$0.0') END"
+        rf"CASE WHEN {kind} LIKE 'DECIMAL%' THEN regexp_replace({text}, r'\A-?[0-9]{{1,18}}\z', '$0.0') "
+        f"WHEN {kind} NOT LIKE '%>' THEN {text} END"
     )
 
 
 def number_class_sql(value: str) -> str:
     """Which of the `NUMBER_CLASSES` a variant falls in."""
+    kind, number = f"schema_of_variant({value})", from_json_sql(value, "double")
     return (
         f"CASE WHEN {value} IS NULL OR is_variant_null({value}) THEN 'missing' "
-        f"WHEN left(schema_of_variant({value}), 6) IN ('BIGINT', 'DECIMA', 'DOUBLE') THEN 'as_number' "
-        f"WHEN {from_text_sql(f'try_cast({value} AS string)', 'double')} IS NOT NULL THEN 'as_text' "
-        "ELSE 'unreadable' END"
+        f"WHEN {kind} = 'BIGINT' OR {kind} LIKE 'DECIMAL%' OR {kind} = 'DOUBLE' THEN 'as_number' "
+        f"WHEN {number} IS NOT NULL THEN 'as_text' ELSE 'unreadable' END"
     )
 
 

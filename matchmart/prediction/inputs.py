@@ -17,8 +17,8 @@ from matchmart.functions.outcomes import match_result
 from matchmart.functions.times import utc_day
 from matchmart.warehouse.staging import TEAM_IDS
 
-# Recent form and underlying strength, in games.
-WINDOWS = (5, 30)
+# The lengths of the rolling frames, in games. Tuning found nothing in a short frame that this one lacks.
+WINDOWS = (30,)
 
 # What a team typically gets in a game, in points and in goals alike.
 TYPICAL = 1.35

@@ -64,9 +64,9 @@ def expression_checks(landings: DataFrame, rules: Mapping[str, tuple[str, str]]
         "attendance",
         "home_lineup",
         "away_lineup",
-        squads=sections.SQUADS.only("player_id", "rating").listed(),
+        squads=sections.SQUADS.only("rating").listed(),
         shots=sections.SHOTS.only("expected_goals").listed(),
-        stat_items=sections.STAT_ITEMS.only("stat_key", "home_value", "away_value").listed(),
+        stat_items=sections.STAT_ITEMS.only(stat_key="key.#", home_value="stats.0.#", away_value="stats.1.#").listed(),
     )
     broken = {name: f"bigint(size(filter({things}, it -> NOT ({rule}))))" for name, (things, rule) in rules.items()}
     findings = current_findings(records, broken, "check_name", "failing_rows")
@@ -143,8 +143,8 @@ def score_reconciliation(landings: DataFrame) -> DataFrame:
     }
     records = result_records(
         landings,
-        events=sections.EVENTS.only("event_type", "side").listed(),
-        shots=sections.SHOTS.only("event_type", "team_id", "is_own_goal").listed(),
+        events=sections.EVENTS.only("side", event_type="type.#").listed(),
+        shots=sections.SHOTS.only("team_id", "is_own_goal", event_type="eventType.#").listed(),
     )
     tallied = records.withColumns({name: F.expr(sql) for name, sql in tallies.items()}).drop("events", "shots")
     return (

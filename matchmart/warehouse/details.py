@@ -123,7 +123,7 @@ def round_matches_discovered(landings: DataFrame) -> DataFrame:
 def team_stats_by_period(landings: DataFrame) -> DataFrame:
     """Each side's statistics for every period as numbers, with "412 (86%)" split into value and percent."""
     value, percent = split_count_and_percent("value_text")
-    items = sections.STATS_OF_ALL_PERIODS.only("stat_key", "stat_name", "home_value", "away_value")
+    items = sections.STATS_OF_ALL_PERIODS.only("stat_key", "stat_name", home_value="stats.0.#", away_value="stats.1.#")
     return (
         first_per_stat_key(section_rows(landings, items, *TEAM_IDS), "period")
         .withColumn("side", both_sides())

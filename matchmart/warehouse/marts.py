@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from matchmart.documents import sections
 from matchmart.functions import outcomes
-from matchmart.functions.values import from_text
 from matchmart.operators.skew import dimension_join, salted_join
 from matchmart.warehouse.model import Model
 from matchmart.warehouse.staging import LEAGUE_FIELDS, TEAM_FIELDS, TEAM_IDS, dim_leagues
@@ -31,7 +30,7 @@ _PLAYER_COLUMNS = (
     "team_name",
 )
 _PLAYERS = sections.LINEUP.only(*_PLAYER_COLUMNS, "shirt_number", "rating")
-_STATISTICS = sections.STAT_ITEMS.only("stat_key", "stat_name", "home_value", "away_value", "is_highlighted")
+_STATISTICS = sections.STAT_ITEMS.only("stat_key", "stat_name", "home_number", "away_number", "is_highlighted")
 _MATCH_CONTEXT = ("match_id", "kickoff", "league_id", "league_name", "home_score", "away_score")
 
 
@@ -100,28 +99,24 @@ def team_statistics(matches: DataFrame, leagues: DataFrame | None = None) -> Dat
         .withColumn("home_team", _names_with_id_of("home"))
         .withColumn("away_team", _names_with_id_of("away"))
     )
-    return (
-        _STATISTICS.rows(named, *_MATCH_CONTEXT, *TEAM_IDS, "home_team", "away_team")
-        .withColumns({f"{side}_stat_value": from_text(f"{side}_value", "double") for side in outcomes.SIDES})
-        .select(
-            "match_id",
-            F.col("kickoff").alias("match_date"),
-            "league_id",
-            "league_name",
-            "home_team_id",
-            "home_team",
-            "away_team_id",
-            "away_team",
-            "stat_key",
-            "stat_name",
-            "home_stat_value",
-            "away_stat_value",
-            "is_highlighted",
-            outcomes.stat_advantage("home_stat_value", "away_stat_value").alias("stat_advantage"),
-            "home_score",
-            "away_score",
-            outcomes.match_result_or_draw().alias("match_result"),
-        )
+    return _STATISTICS.rows(named, *_MATCH_CONTEXT, *TEAM_IDS, "home_team", "away_team").select(
+        "match_id",
+        F.col("kickoff").alias("match_date"),
+        "league_id",
+        "league_name",
+        "home_team_id",
+        "home_team",
+        "away_team_id",
+        "away_team",
+        "stat_key",
+        "stat_name",
+        F.col("home_number").alias("home_stat_value"),
+        F.col("away_number").alias("away_stat_value"),
+        "is_highlighted",
+        outcomes.stat_advantage("home_number", "away_number").alias("stat_advantage"),
+        "home_score",
+        "away_score",
+        outcomes.match_result_or_draw().alias("match_result"),
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.documents import sections
+from matchmart.documents.nesting import Section
 from matchmart.documents.records import current_matches
 from matchmart.functions.outcomes import both_sides, own
 from matchmart.operators.latest import latest_per_key
@@ -92,15 +93,20 @@ def fact_matches(matches: DataFrame, *also: str) -> DataFrame:
     )
 
 
+def _stat_items(period: str) -> Section:
+    columns = ("stat_category", "stat_key", "stat_name", "home_value", "away_value", "is_highlighted")
+    return sections.stat_items(period).only(*columns)
+
+
 def fact_stats(matches: DataFrame, *also: str, period: str = sections.WHOLE_MATCH) -> DataFrame:
     """One row per statistic of the period that the records were read for, with its values as text."""
-    match, items = ("match_id", *TEAM_IDS), sections.stat_items(period)
+    match, items = ("match_id", *TEAM_IDS), _stat_items(period)
     return items.rows(matches, *match, *also).select(*match, F.lit(period).alias("period"), *items.fields, *also)
 
 
 def fact_stats_model(period: str) -> Model:
     """The statistics facts of one period, such as All, FirstHalf or SecondHalf."""
-    return Model("fact_stats", partial(fact_stats, period=period), (*TEAM_IDS, sections.stat_items(period)))
+    return Model("fact_stats", partial(fact_stats, period=period), (*TEAM_IDS, _stat_items(period)))
 
 
 DIM_TEAMS = Model("dim_teams", dim_teams, (*TEAM_FIELDS, "country_code", *_STADIUM_COLUMNS.values()))

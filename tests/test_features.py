@@ -9,7 +9,7 @@ from math import prod
 import numpy as np
 import pytest
 
-from matchmart.features import elo, queries
+from matchmart.features import adjusted_ratings, elo, queries
 from matchmart.sources import feed
 from tests.comparing import assert_same_rows, dicts, terms, tuples
 
@@ -31,8 +31,8 @@ def test_elo_ratings_equal_rating_one_match_at_a_time(request, awkward_dir, sess
     assert_same_rows(elo.elo_ratings(feed.landings(request.getfixturevalue(session), awkward_dir), stretch), expected)
 
 
-@pytest.mark.parametrize("session", ["spark", "strained"])
-def test_adjusted_ratings_solve_their_equations(request, awkward_dir, session):
+@pytest.mark.parametrize(("session", "task_pairings"), [("spark", 1000), ("spark", 5), ("strained", 5)])
+def test_adjusted_ratings_solve_their_equations(request, awkward_dir, session, task_pairings):
     games = terms("SELECT season, team_id, opponent_id, points FROM games WHERE season IS NOT NULL", awkward_dir)
     teams = sorted({game[:2] for game in games})
     meetings, points = np.zeros((len(teams), len(teams))), np.zeros(len(teams))
@@ -44,7 +44,8 @@ def test_adjusted_ratings_solve_their_equations(request, awkward_dir, session):
     strength = np.linalg.solve(np.eye(len(teams)) - shares / 2, points / played / 2)
     columns = played.astype(int), points / played, shares @ strength, strength
     expected = [(*team, *values) for team, *values in zip(teams, *(column.tolist() for column in columns))]
-    assert_same_rows(queries.opponent_adjusted_ratings(request.getfixturevalue(session), awkward_dir), expected, 1e-8)
+    landings = feed.landings(request.getfixturevalue(session), awkward_dir)
+    assert_same_rows(adjusted_ratings.opponent_adjusted_ratings(landings, task_pairings), expected, 1e-10)
 
 
 def test_expected_points_equal_the_sum_over_all_ways_the_shots_could_go(spark, awkward_dir):
