@@ -33,6 +33,11 @@ def literal_sql(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
+def bind_sql(name: str, value: str, result: str) -> str:
+    """`result`, in which `name` stands for `value`, computed once however often it is used."""
+    return f"transform(array({value}), {name} -> {result})[0]"
+
+
 def from_text_sql(text: str, data_type: str) -> str:
     """Read a string as string, int, bigint, double, boolean or timestamp.
 

@@ -35,9 +35,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Hint a broadcast of stored rows if their measured size allows it; otherwise joins shuffle them."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+def broadcast_if_small(rows: DataFrame, otherwise: str = "merge") -> DataFrame:
+    """Hint a broadcast of stored rows if their measured size allows it, and `otherwise` a shuffled join.
+
+    "shuffle_hash" suits rows that are tiny beside those they are joined to, which then needn't be sorted.
+    """
+    return rows.hint("broadcast" if fits_broadcast(rows) else otherwise)
 
 
 @dataclass(frozen=True)

@@ -25,7 +25,7 @@ def land_finished_matches(configs: DataFrame, entries: DataFrame, source: DataFr
     A rerun writes the same keys again and touches no others, so a stopped run is simply started again.
     """
     plan = materialize(wanted_documents(configs, entries).join(current_matches(source), "match_id", "left"))
-    available = broadcast_if_small(plan.where("landing_id IS NOT NULL"))
+    available = broadcast_if_small(plan.where("landing_id IS NOT NULL"), otherwise="shuffle_hash")
     bodies = source.select("landing_id", "body").join(available, "landing_id")
     manifest = (
         writing_objects(bodies, root, "object_key", "body")

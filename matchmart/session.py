@@ -22,6 +22,17 @@ DEFAULT_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Documents compress about tenfold, so even a small split holds enough parsing to be worth a task.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # So does a small shuffle partition, whose records are unnested into many rows each.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(256 * 1024),
+    # A body can take 250 KB, at which the usual batch of 4096 rows would take a gigabyte.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Tables have only a few partitions, and a writer for each saves sorting the rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Streaming state grows with the matches, so it is kept on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Split an oversized join partition even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

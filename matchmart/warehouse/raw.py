@@ -101,7 +101,7 @@ def landing_summary(landings: DataFrame) -> DataFrame:
 def store_current_documents(landings: DataFrame, path: str) -> DataFrame:
     """Store each match's current landing whole, and return the `landing_summary` that chose them."""
     summary = materialize(landing_summary(landings))
-    chosen = broadcast_if_small(summary.select("match_id", *LANDING_ORDER))
+    chosen = broadcast_if_small(summary.select("match_id", *LANDING_ORDER), otherwise="shuffle_hash")
     Table(landings.sparkSession, path).replace(landings.join(chosen, list(LANDING_ORDER)))
     return summary
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from matchmart.catalog import jobs
@@ -11,10 +13,11 @@ from matchmart.sources import feed
 
 @pytest.fixture
 def executed_plan(capsys):
-    def explain(rows):
+    def explain(rows, mode="simple"):
         rows.collect()
-        rows.explain()
-        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+        rows.explain(mode)
+        plan = capsys.readouterr().out
+        return plan.partition("== Initial Plan ==")[0] if mode == "simple" else plan
 
     return explain
 
@@ -29,15 +32,18 @@ def executed_plan(capsys):
         ("match_xg", 1),
         ("accepted_value_checks", 2),
         ("round_matches_discovered", 2),
-        ("report_match_results", 4),
+        ("report_match_results", 5),
     ],
 )
 def test_bodies_are_parsed_once_in_the_jvm_and_never_shuffled(strained, sample_dir, executed_plan, name, shuffles):
-    plan = executed_plan(jobs()[name](strained, sample_dir))
+    rows = jobs()[name](strained, sample_dir)
+    plan = executed_plan(rows)
     assert plan.count("FileScan") == plan.count("from_json(") == 1
     assert plan.count("- Exchange") == shuffles
     assert "Python" not in plan
-    assert "body#" not in plan.rpartition("- Exchange")[0]
+    shuffled_columns = " ".join(re.findall(r"Exchange\nInput (.*)", executed_plan(rows, "formatted")))
+    assert ("match_id#" in shuffled_columns) == (shuffles > 0)
+    assert "body#" not in shuffled_columns
 
 
 def test_freshness_reads_no_bodies(spark, sample_dir, executed_plan):
