@@ -1,24 +1,23 @@
-"""Paths into a document: the SQL that reads them, and the schema that parses nothing else.
+"""Paths into a parsed document, and the SQL that reads the values at them.
 
-A path is dotted, as in `header.teams.0.score`. A number picks one list element and `*` stands for every element.
-Instead of a value in its declared type, a final `@` asks for it as it was written and a final `#` for its
-spelling, which is the cheapest to get and enough to compare it with a word or read a number out of it.
+A path is dotted, as in `header.teams.0.score`. A number picks one list element, `*` stands for every element,
+and a final `@` asks for the value as it was written instead of in its declared type.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Set
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql.types import ArrayType, AtomicType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from matchmart.documents.schema import SHORTHANDS
+from matchmart.functions.sql import quoted, struct_sql
 from matchmart.functions.values import from_json_sql, from_text_sql
 
 WHOLE = ""
 EACH = "*"
 AS_WRITTEN = "@"
-SPELLING = "#"
 
 Steps = tuple[str, ...]
 
@@ -28,22 +27,17 @@ def steps(path: str | Steps) -> Steps:
     return tuple(filter(None, path.split("."))) if isinstance(path, str) else path
 
 
-def struct_sql(members: Mapping[str, str]) -> str:
-    """A struct of named SQL expressions."""
-    return "named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in members.items()) + ")"
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 @dataclass(frozen=True)
 class Cursor:
-    """A part of a parsed document: the SQL expression that holds it and the type declared for it."""
+    """A part of a parsed document: the SQL expression that holds it and the type declared for it.
+
+    An object that the feed also writes as a bare value is held as a variant, and `shorthand` names that value.
+    """
 
     sql: str
     declared: DataType
     shorthand: str | None = None
+    is_variant: bool = False
 
     def at(self, path: Steps) -> Cursor:
         """The part at a path of members, map keys and list positions."""
@@ -58,8 +52,6 @@ class Cursor:
         """SQL for the value at `path` in its declared type; an unreadable part nulls only that part."""
         if path == (AS_WRITTEN,):
             return self.sql
-        if path == (SPELLING,):
-            return f"try_cast({self.sql} AS string)"
         if path and path[0] != EACH:
             return self._child(path[0]).read(path[1:])
         if isinstance(self.declared, ArrayType):
@@ -69,21 +61,22 @@ class Cursor:
         if isinstance(self.declared, StructType):
             members = {name: self._child(name).read() for name in self.declared.names}
             return f"CASE WHEN {self.sql} IS NOT NULL THEN {struct_sql(members)} END"
-        return from_json_sql(self.sql, self.declared.simpleString())
+        read = from_json_sql if self.is_variant else from_text_sql
+        return read(self.sql, self.declared.simpleString())
 
     def _child(self, step: str) -> Cursor:
         if isinstance(self.declared, ArrayType):
             return self.element(f"get({self.sql}, {int(step)})")
         if isinstance(self.declared, MapType):
-            return self.element(f"{self.sql}.{_quoted(step)}")
+            return self.element(f"{self.sql}.{quoted(step)}")
         declared = self.declared[step].dataType
         if self.shorthand is None:
-            return Cursor(f"{self.sql}.{_quoted(step)}", declared, SHORTHANDS.get(step))
+            return Cursor(f"{self.sql}.{quoted(step)}", declared, SHORTHANDS.get(step))
         member = f"try_variant_get({self.sql}, '$.{step}')"
-        if step != self.shorthand:
-            return Cursor(member, declared)
-        bare = "= 'STRING'" if isinstance(declared, StringType) else "NOT LIKE 'OBJECT%'"
-        return Cursor(f"if(schema_of_variant({self.sql}) {bare}, {self.sql}, {member})", declared)
+        if step == self.shorthand:
+            bare = "= 'STRING'" if isinstance(declared, StringType) else "NOT LIKE 'OBJECT%'"
+            member = f"if(schema_of_variant({self.sql}) {bare}, {self.sql}, {member})"
+        return Cursor(member, declared, is_variant=True)
 
 
 @dataclass(frozen=True)
@@ -112,40 +105,9 @@ def first_of(*paths: str) -> Field:
 
 def as_number(path: str) -> Field:
     """The number in a value that is declared as text."""
-    return combined(lambda spelling: from_text_sql(spelling, "double"), f"{path}.{SPELLING}")
+    return combined(lambda text: from_text_sql(text, "double"), path)
 
 
 def is_true(path: str) -> Field:
     """A flag that is false unless it is readably true."""
     return combined("coalesce({}, false)".format, path)
-
-
-def parsed_members(declared: StructType | MapType, paths: Set[Steps]) -> str:
-    """The DDL of an object's members as far as `paths` reach them. Known keys of a map count as members.
-
-    Nested members that are declared alike, such as the home and the away team, are parsed alike, so that they
-    can be put into one array.
-    """
-    keys = declared.names if () in paths else sorted({path[0] for path in paths} - {AS_WRITTEN})
-    types = {key: declared.valueType if isinstance(declared, MapType) else declared[key].dataType for key in keys}
-
-    def member(key: str) -> str:
-        if isinstance(declared, StructType) and key in SHORTHANDS:
-            return "variant"
-        alike = [key] if isinstance(types[key], AtomicType) else [other for other in keys if types[other] == types[key]]
-        return _parsed_type(types[key], {path[1:] for path in paths if not path or path[0] in alike})
-
-    return ", ".join(f"{_quoted(key)}: {member(key)}" for key in keys)
-
-
-def _parsed_type(declared: DataType, paths: Set[Steps]) -> str:
-    """Every value is parsed into a type that can't fail. Text needs a variant, which tells "[1]" from [1]."""
-    in_elements = {path[1:] for path in paths - {(AS_WRITTEN,)}}
-    if isinstance(declared, ArrayType):
-        return f"array<{_parsed_type(declared.elementType, in_elements)}>"
-    if isinstance(declared, MapType) and any(path[:1] in ((), (EACH,)) for path in paths):
-        return f"map<string, {_parsed_type(declared.valueType, in_elements)}>"
-    if isinstance(declared, (StructType, MapType)):
-        return f"struct< {parsed_members(declared, paths)} >"
-    read_as_text = isinstance(declared, StringType) and () in paths
-    return "variant" if read_as_text or (AS_WRITTEN,) in paths else "string"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from matchmart.documents.cursor import Field, combined, first_of
+from matchmart.functions.sql import first_label_sql
 from matchmart.functions.values import from_text_sql
 
 # Status flags in order of precedence. A match with none of them set is scheduled.
@@ -18,8 +19,7 @@ def _kickoff(time: str, display_text: str) -> str:
 
 
 def _match_status(*flags: str) -> str:
-    branches = " ".join(f"WHEN {flag} THEN '{status}'" for flag, status in zip(flags, STATUS_FLAGS))
-    return f"CASE {branches} ELSE 'scheduled' END"
+    return first_label_sql(dict(zip(STATUSES, (*flags, "true"))))
 
 
 def _starter_ids(team: str) -> Field:
@@ -49,7 +49,7 @@ MATCH_FIELDS: dict[str, Field | str] = {
     "away_team_id": "general.awayTeam.id",
     "away_team_name": "general.awayTeam.name",
     "match_time_utc": "general.matchTimeUTC",
-    "kickoff": combined(_kickoff, "general.matchTimeUTCDate", "general.matchTimeUTC.#"),
+    "kickoff": combined(_kickoff, "general.matchTimeUTCDate", "general.matchTimeUTC"),
     "started": "general.started",
     "finished": "general.finished",
     "team_color_dark_home": "general.teamColors.darkMode.home",

@@ -8,8 +8,9 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
-from matchmart.documents.cursor import AS_WRITTEN, EACH, Cursor, Field, Steps, as_field, steps, struct_sql
+from matchmart.documents.cursor import AS_WRITTEN, EACH, Cursor, Field, Steps, as_field, steps
 from matchmart.documents.schema import MATCH_DOCUMENT
+from matchmart.functions.sql import struct_sql
 
 
 @dataclass(frozen=True)

@@ -13,11 +13,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from matchmart.documents.cursor import Cursor, Field, as_field, parsed_members, struct_sql
+from matchmart.documents.cursor import Cursor, Field, as_field
 from matchmart.documents.fields import MATCH_FIELDS
 from matchmart.documents.nesting import Section
+from matchmart.documents.parsing import parsed_body
 from matchmart.documents.schema import MATCH_DOCUMENT
-from matchmart.functions.values import bind_sql, literal_sql
+from matchmart.functions.sql import bind_sql, quoted, struct_sql
 from matchmart.operators.latest import latest_per_key
 from matchmart.session import prepare
 
@@ -27,26 +28,6 @@ LANDING_ORDER = ("loaded_at", "landing_id")
 # What a job needs of a document: the name of a match field, or a section.
 Need = str | Section
 
-_STANDARD_JSON = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'rejected')"
-)
-
-
-def _parsed_body(members: str) -> str:
-    """SQL for an array that starts with the parsed `body`; null unless that is exactly one well-formed value.
-
-    Spark stops reading after the first value, so the body is parsed inside a list that ends with a marker:
-    trailing text either breaks that list or lengthens it. `from_json` gives up on a whole list when one
-    element has the wrong shape; only such documents are parsed again, as a variant, whose cast nulls just
-    that element.
-    """
-    listed = f"array<struct<_end: boolean, {members}>>"
-    wrapped = """concat('{"_values":[', body, ',{"_end":true}]}')"""
-    attempt = f"from_json({wrapped}, {literal_sql(f'_values {listed}, rejected string')}, {_STANDARD_JSON})"
-    repaired = f"try_variant_get(try_parse_json(attempt.rejected), '$._values', {literal_sql(listed)})"
-    values = bind_sql("attempt", attempt, f"if(attempt.rejected IS NULL, attempt._values, {repaired})")
-    return bind_sql("found", values, "CASE WHEN size(found) = 2 AND get(found, 1)._end THEN found END")
-
 
 def column_name(need: Need) -> str:
     """The column of a match record that meets a need."""
@@ -65,12 +46,12 @@ def read_documents(landings: DataFrame, *needs: Need, **extra: Field | str) -> D
     prepare(landings.sparkSession)
     fields = [(column_name(need), _field(need)) for need in ("match_id", *needs)]
     fields += [(name, as_field(source)) for name, source in extra.items()]
-    body = _parsed_body(parsed_members(MATCH_DOCUMENT, {path for _, field in fields for path in field.paths}))
+    body = parsed_body({path for _, field in fields for path in field.paths})
     document = Cursor("parsed[0]", MATCH_DOCUMENT)
     columns = {"well_formed": "parsed IS NOT NULL", **{name: field.sql(document) for name, field in fields}}
     # No filter is pushed below a generator, where it would parse every body a second time.
     record = f"inline(array({bind_sql('parsed', body, struct_sql(columns))}))"
-    return landings.selectExpr(*(f"`{name}`" for name in landings.columns if name not in columns), record)
+    return landings.selectExpr(*(quoted(name) for name in landings.columns if name not in columns), record)
 
 
 def usable_records(landings: DataFrame, *needs: Need, **extra: Field | str) -> DataFrame:

@@ -25,7 +25,7 @@ def _for_roles(path: str, *roles: str) -> Field:
 def _first_substitution(kind: str) -> Field:
     return combined(
         lambda kinds, minutes: f"try_element_at({minutes}, int(nullif(array_position({kinds}, '{kind}'), 0)))",
-        "performance.substitutionEvents.*.type.#",
+        "performance.substitutionEvents.*.type",
         "performance.substitutionEvents.*.time",
     )
 
@@ -75,7 +75,7 @@ _STAT_ITEM = Level(
         "away_number": as_number("stats.1"),
     },
     # An item of type "title" is a heading.
-    keep=combined("{} IS DISTINCT FROM 'title'".format, "type.#"),
+    keep=combined("{} IS DISTINCT FROM 'title'".format, "type"),
 )
 
 

@@ -25,6 +25,14 @@ TASK_PAIRINGS = 500_000
 
 _TEAM = ["season", "team_id"]
 _OPPONENT = ["season", "opponent_id"]
+_COLUMNS = {
+    "season": "string",
+    "team_id": "bigint",
+    "games": "bigint",
+    "avg_points": "double",
+    "opponent_strength": "double",
+    "strength": "double",
+}
 
 # Every game counts for both of its teams, so the system's eigenvalues are real and lie from 1/2 to 3/2. Steps of the
 # Chebyshev lengths for that range need half as many passes as plain repetition.
@@ -95,10 +103,10 @@ def _solve_small_seasons(pairings: DataFrame) -> DataFrame:
         for _ in range(np.finfo(float).nmant):
             opposition = np.bincount(team, meetings * strength[opponent]) / played
             strength = (avg_points + opposition) / 2
-        columns = [season["season"][: len(team_ids)], team_ids, played.astype(np.int64), avg_points, opposition, strength]
-        return pa.table(columns, [*_TEAM, "games", "avg_points", "opponent_strength", "strength"])
+        key = [season["season"][: len(team_ids)], team_ids]
+        return pa.table([*key, played.astype(np.int64), avg_points, opposition, strength], list(_COLUMNS))
 
-    schema = "season string, team_id bigint, games bigint, avg_points double, opponent_strength double, strength double"
+    schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
     return pairings.groupBy("season").applyInArrow(solve, schema)
 
 

@@ -19,8 +19,9 @@ from matchmart.features.games import (
     team_timeline,
 )
 from matchmart.functions.outcomes import DRAW_POINTS, SIDES, WIN_POINTS, own
+from matchmart.functions.sql import literal_sql
 from matchmart.functions.times import utc_day
-from matchmart.functions.values import from_text, literal_sql
+from matchmart.functions.values import from_text
 from matchmart.operators.timeline import Timeline
 
 LOAD_DAYS = 14
@@ -100,7 +101,7 @@ def rolling_team_stats(
         position = f"array_position(items.stat_key, {literal_sql(key)})"
         return from_text(f"get(items.{side}_value, int({position}) - 1)", "double")
 
-    items = sections.STAT_ITEMS.only(stat_key="key.#", home_value="stats.0.#", away_value="stats.1.#").listed()
+    items = sections.STAT_ITEMS.only("stat_key", "home_value", "away_value").listed()
     values = {f"{side}_{key}": first_value(key, side) for side in SIDES for key in stats}
     matches = played(result_records(landings, items=items).withColumns(values).drop("items"))
     timeline = team_timeline(games(matches), *(own(key).alias(key) for key in stats))

@@ -1,6 +1,7 @@
 WITH lineups AS (
     SELECT match_id, g.team_id, kickoff, formation, list_sort(list(DISTINCT player_id)) AS players
-    FROM lineup_entries JOIN games g USING (match_id, side) WHERE role = 'starter' AND player_id IS NOT NULL GROUP BY ALL
+    FROM lineup_entries JOIN games g USING (match_id, side)
+    WHERE role = 'starter' AND player_id IS NOT NULL GROUP BY ALL
 ),
 compared AS (
     SELECT *, lag(match_id) OVER career AS previous_match_id, lag(players) OVER career AS old_players,

@@ -9,7 +9,9 @@ frames AS (
     SELECT s.match_id, s.team_id, s.side, s.player_id, e.rating
     FROM (SELECT DISTINCT match_id, kickoff, team_id, side, player_id FROM listed WHERE role = 'starter') s
     LEFT JOIN match_ratings e ON e.player_id = s.player_id AND (e.kickoff, e.match_id) < (s.kickoff, s.match_id)
-    QUALIFY row_number() OVER (PARTITION BY s.match_id, s.side, s.player_id ORDER BY e.kickoff DESC, e.match_id DESC) <= 5
+    QUALIFY row_number() OVER (
+        PARTITION BY s.match_id, s.side, s.player_id ORDER BY e.kickoff DESC, e.match_id DESC
+    ) <= 5
 ),
 priors AS (SELECT match_id, team_id, side, player_id, avg(rating) AS prior_rating FROM frames GROUP BY ALL),
 absences AS (

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from matchmart.functions.sql import literal_sql
+
 NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]{1,4})?"
 ISO_TIME = r"\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?"
 SCORE_TEXT = r"\A([0-9]{1,9}) *- *([0-9]{1,9})\z"
@@ -28,16 +30,6 @@ _TIME_COMPLETIONS = (
 )
 
 
-def literal_sql(text: str) -> str:
-    """`text` as an SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
-
-
-def bind_sql(name: str, value: str, result: str) -> str:
-    """`result`, in which `name` stands for `value`, computed once however often it is used."""
-    return f"transform(array({value}), {name} -> {result})[0]"
-
-
 def from_text_sql(text: str, data_type: str) -> str:
     """Read a string as string, int, bigint, double, boolean or timestamp.
 
@@ -67,10 +59,7 @@ def from_text_sql(text: str, data_type: str) -> str:
 
 
 def from_json_sql(value: str, data_type: str) -> str:
-    """Read a JSON value by the rules of `from_text_sql`. Objects and lists are null as any type.
-
-    `value` is a variant. For any type but string, it may also be the value's text.
-    """
+    """Read a variant by the rules of `from_text_sql`. Objects and lists are null as any type."""
     kind, text = f"schema_of_variant({value})", f"try_cast({value} AS string)"
     if data_type != "string":
         return from_text_sql(text, data_type)

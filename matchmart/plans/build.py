@@ -18,7 +18,7 @@ from matchmart.warehouse import marts, staging
 from matchmart.warehouse.model import Model
 from matchmart.warehouse.raw import RAW_MATCHES
 
-SOURCE_VIEW = "landed_documents"
+SOURCE_VIEW = "match_documents"
 
 LAYERS = {"staging": (RAW_MATCHES, *staging.MODELS), "marts": marts.MODELS}
 LAYER_OF = {model.name: layer for layer, models in LAYERS.items() for model in models}
@@ -69,11 +69,15 @@ class Warehouse:
             rows = model.build(documents if model is RAW_MATCHES else matches, *dimensions)
             model.store(rows, self._path(model.name), run_at).createOrReplaceTempView(model.name)
 
-        concurrently(self.spark, store, [model for model in models if LAYER_OF[model.name] == "staging"])
+        concurrently(self.spark, store, [model for model in models if model not in marts.MODELS])
         leagues = [self.read(model.name) for model in models if model is staging.DIM_LEAGUES]
-        concurrently(
-            self.spark, lambda mart: store(mart, *leagues), [model for model in models if LAYER_OF[model.name] == "marts"]
-        )
+        chosen_marts = [model for model in models if model in marts.MODELS]
+        concurrently(self.spark, lambda mart: store(mart, *leagues), chosen_marts)
+
+    def publish(self) -> None:
+        """Make every model that has been built, in whichever session, available as a view by its name."""
+        for name in filter(self.has, LAYER_OF):
+            self.read(name).createOrReplaceTempView(name)
 
     def sizes(self, select: Sequence[str] = ()) -> DataFrame:
         """Per stored model, its rows and, if it has a match id, its distinct matches."""
@@ -102,5 +106,6 @@ class Warehouse:
         if shared and RAW_MATCHES in models:
             documents = materialize(documents)
         needed = [column_name(need) for model in models if model is not RAW_MATCHES for need in model.needs]
-        records = documents.where("match_id IS NOT NULL").selectExpr(*dict.fromkeys(("match_id", *LANDING_ORDER, *needed)))
+        columns = dict.fromkeys(("match_id", *LANDING_ORDER, *needed))
+        records = documents.where("match_id IS NOT NULL").selectExpr(*columns)
         return documents, materialize(current(records)) if shared else current(records)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.documents.records import current_matches
-from matchmart.functions.values import literal_sql
+from matchmart.functions.sql import literal_sql
 from matchmart.session import concurrently, materialize
 from matchmart.sources.tables import Table
 from matchmart.warehouse.details import FACT_SHOTS
@@ -41,6 +41,7 @@ def export_zones(landings: DataFrame, root: str, seasons: Sequence[str] = ()) ->
 
 def zone_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Per zone and season, the rows and the distinct matches in the written files."""
-    keys = [zone_table(spark, root, zone).read().selectExpr(f"'{zone}' AS zone", "season", "match_id") for zone in ZONES]
+    written = {zone: zone_table(spark, root, zone).read() for zone in ZONES}
+    keys = [rows.select(F.lit(zone).alias("zone"), "season", "match_id") for zone, rows in written.items()]
     partitions = reduce(DataFrame.unionByName, keys).groupBy("zone", "season")
     return partitions.agg(F.count("*").alias("row_count"), F.count_distinct("match_id").alias("match_count"))

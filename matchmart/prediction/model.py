@@ -41,8 +41,8 @@ class OutcomeModel:
         """
         outcomes = ", ".join(f"'{outcome}'" for outcome in OUTCOMES)
         labelled = training.selectExpr(f"array_position(array({outcomes}), actual) - 1 AS label", *features)
-        smoothing = training.sparkSession.range(0, len(OUTCOMES), numPartitions=1).selectExpr("id", *["0D"] * len(features))
-        examples = _with_vector(labelled.union(smoothing), features)
+        each_outcome = training.sparkSession.range(0, len(OUTCOMES), numPartitions=1)
+        examples = _with_vector(labelled.union(each_outcome.selectExpr("id", *["0D"] * len(features))), features)
         return cls(LogisticRegression(family="multinomial", regParam=regularisation).fit(examples), list(features))
 
     @classmethod

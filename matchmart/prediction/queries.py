@@ -64,9 +64,8 @@ def tune_outcome_model(
     """
     path = f"{output_root(spark, root)}/tuning"
     tuning = experiments.tune(landings(spark, data_dir), validation_from, held_out_from, path)
-    candidates, winner, effects = (
-        rows.select(F.lit(name).alias("section"), "*") for name, rows in zip(("validation", "held_out", "effect"), tuning)
-    )
+    sections = {"validation": tuning.candidates, "held_out": tuning.winner, "effect": tuning.effects}
+    candidates, winner, effects = (rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items())
     return candidates.unionByName(winner).unionByName(effects, allowMissingColumns=True)
 
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.documents.records import read_documents
 from matchmart.features.games import RESULT_FIELDS
 from matchmart.functions.paths import team_and_season_folders, trailing_id
+from matchmart.functions.sql import first_label_sql
 from matchmart.sources.tables import Outputs, store_outputs
 
 # Why a landing is kept from consumers. The first reason that applies is given.
@@ -34,14 +33,10 @@ PATH_FAULTS = {
 }
 
 
-def _first_that_applies(conditions: Mapping[str, str]) -> Column:
-    return F.expr("CASE " + " ".join(f"WHEN {sql} THEN '{label}'" for label, sql in conditions.items()) + " END")
-
-
 def quarantine(landings: DataFrame, path: str) -> Outputs:
     """Store every landing, body unchanged, in either the clean table or the quarantine with its `reason`."""
     documents = read_documents(landings, "is_object", "has_general", *RESULT_FIELDS)
-    judged = documents.select(*landings.columns, "match_id", _first_that_applies(QUARANTINE_REASONS).alias("reason"))
+    judged = documents.selectExpr(*landings.columns, "match_id", f"{first_label_sql(QUARANTINE_REASONS)} AS reason")
     clean, rejected = store_outputs(judged, "reason IS NULL", path)
     return Outputs(clean.drop("reason"), rejected)
 
@@ -50,5 +45,5 @@ def source_path_audit(landings: DataFrame) -> DataFrame:
     """Per landing, the team, season and match id that its path names, and whether its content agrees."""
     team, season = team_and_season_folders("source_file")
     named = {"file_match_id": trailing_id("source_file"), "team_folder": team, "folder_season": season}
-    verdict = F.coalesce(_first_that_applies(PATH_FAULTS), F.lit("ok")).alias("verdict")
+    verdict = F.expr(first_label_sql({**PATH_FAULTS, "ok": "true"})).alias("verdict")
     return read_documents(landings, "season").withColumns(named).select("landing_id", *named, "match_id", verdict)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,16 +48,11 @@ def relanding_changes(landings: DataFrame) -> DataFrame:
     tracked = {"status": "match_status", "home_score": "home_score", "away_score": "away_score", "kickoff": "kickoff"}
     state = F.struct(*tracked.values())
     landed = Timeline.of(usable_records(landings, *tracked.values()), ["match_id"], LANDING_ORDER)
+    old_and_new = [(f"old.{field} AS old_{name}", f"{field} AS new_{name}") for name, field in tracked.items()]
     return (
         landed.previous(old=state, previous_landing_id=F.col("landing_id"))
         .rows.where(F.col("old") != state)
-        .selectExpr(
-            "landing_id",
-            "match_id",
-            "previous_landing_id",
-            "loaded_at",
-            *(sql for name, field in tracked.items() for sql in (f"old.{field} AS old_{name}", f"{field} AS new_{name}")),
-        )
+        .selectExpr("landing_id", "match_id", "previous_landing_id", "loaded_at", *chain(*old_and_new))
     )
 
 

@@ -96,10 +96,14 @@ class Verdict(NamedTuple):
 
 def run_tests(built: Mapping[str, DataFrame], tests: Sequence[ColumnTest], path: str) -> Verdict:
     """Run all `tests`, whether or not some fail, and store their failures and their summary below `path`."""
+
+    def rows_checked(model: str) -> DataFrame:
+        labels = ", ".join(f"struct({', '.join(test.label())})" for test in tests if test.model == model)
+        return built[model].selectExpr("count(*) AS rows_checked").selectExpr(f"inline(array({labels}))", "*")
+
     failures = store(reduce(DataFrame.unionByName, (test.failures(built) for test in tests)), f"{path}/failures")
-    checked = [built[test.model].selectExpr(*test.label(), "count(*) AS rows_checked") for test in tests]
     summary = (
-        reduce(DataFrame.unionByName, checked)
+        reduce(DataFrame.unionByName, map(rows_checked, {test.model for test in tests}))
         .join(failures.groupBy(*_TEST_KEY).count(), list(_TEST_KEY), "left")
         .select(*_TEST_KEY, "rows_checked", F.expr("coalesce(count, 0) AS failures"), F.isnull("count").alias("passed"))
     )

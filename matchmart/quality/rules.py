@@ -46,11 +46,12 @@ CODED_FIELDS = {
     "shot_event_type": ("shots.event_type", ("Goal", "AttemptSaved", "Miss", "Post")),
 }
 
-# Each kind of reference within a document, with the ids that refer and the ids that they should be among.
-_REFERENCES = {
-    "lineup_team": ("lineup.team_id", "team_ids"),
-    "shot_team": ("shots.team_id", "team_ids"),
-    "shot_player": ("shots.player_id", "player_ids"),
+# Each kind of reference with the ids that its own document doesn't account for. No document accounts for its match id.
+_UNACCOUNTED_IDS = {
+    "lineup_team": "filter(lineup.team_id, id -> NOT array_contains(team_ids, id))",
+    "shot_team": "filter(shots.team_id, id -> NOT array_contains(team_ids, id))",
+    "shot_player": "filter(shots.player_id, id -> NOT array_contains(player_ids, id))",
+    "match_fixture": "array(match_id)",
 }
 
 
@@ -66,7 +67,7 @@ def expression_checks(landings: DataFrame, rules: Mapping[str, tuple[str, str]]
         "away_lineup",
         squads=sections.SQUADS.only("rating").listed(),
         shots=sections.SHOTS.only("expected_goals").listed(),
-        stat_items=sections.STAT_ITEMS.only(stat_key="key.#", home_value="stats.0.#", away_value="stats.1.#").listed(),
+        stat_items=sections.STAT_ITEMS.only("stat_key", "home_value", "away_value").listed(),
     )
     broken = {name: f"bigint(size(filter({things}, it -> NOT ({rule}))))" for name, (things, rule) in rules.items()}
     findings = current_findings(records, broken, "check_name", "failing_rows")
@@ -110,10 +111,9 @@ def relationship_checks(landings: DataFrame, entries: DataFrame, forecasts: Data
         "array_compact(array(home_team_id, away_team_id)) AS team_ids",
         "array_compact(lineup.player_id) AS player_ids",
     )
-    suspects = {name: f"filter({ids}, id -> NOT array_contains({known}, id))" for name, (ids, known) in _REFERENCES.items()}
     fixtures = identified_entries(entries).select("match_id").distinct()
     of_documents = (
-        current_findings(records, {**suspects, "match_fixture": "array(match_id)"}, "check_name", "missing_ids")
+        current_findings(records, _UNACCOUNTED_IDS, "check_name", "missing_ids")
         .selectExpr("check_name", "match_id", "explode(missing_ids) AS missing_id")
         .groupBy("check_name", "match_id", "missing_id")
         .agg(F.count("*").alias("failing_rows"))
@@ -143,8 +143,8 @@ def score_reconciliation(landings: DataFrame) -> DataFrame:
     }
     records = result_records(
         landings,
-        events=sections.EVENTS.only("side", event_type="type.#").listed(),
-        shots=sections.SHOTS.only("team_id", "is_own_goal", event_type="eventType.#").listed(),
+        events=sections.EVENTS.only("side", "event_type").listed(),
+        shots=sections.SHOTS.only("team_id", "is_own_goal", "event_type").listed(),
     )
     tallied = records.withColumns({name: F.expr(sql) for name, sql in tallies.items()}).drop("events", "shots")
     return (

@@ -56,6 +56,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return prepare(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def publish_sources(spark: SparkSession, data_dir: str) -> None:
+    """Make each of the tables that the feed has available as a view by its name."""
+    folder = Folder(spark, data_dir)
+    for name in SCHEMAS:
+        if folder.has(f"{name}.parquet") or (name in PLAIN_FILES and folder.has(PLAIN_FILES[name][0])):
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

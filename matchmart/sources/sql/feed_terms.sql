@@ -29,7 +29,8 @@ landings AS (
         TRY_CAST(header->>'$.teams[1].score' AS INTEGER) AS away_score,
         CASE WHEN home_score > away_score THEN 'home_win' WHEN home_score < away_score THEN 'away_win'
             WHEN home_score = away_score THEN 'draw' END AS result,
-        CASE 'true' WHEN (header->>'$.status.finished') THEN 'finished' WHEN (header->>'$.status.started') THEN 'started'
+        CASE 'true' WHEN (header->>'$.status.finished') THEN 'finished'
+            WHEN (header->>'$.status.started') THEN 'started'
             WHEN (header->>'$.status.cancelled') THEN 'cancelled' ELSE 'scheduled' END AS match_status,
         json_value(doc, '$.content.lineup.homeTeam.formation')->>'$' AS home_formation,
         json_value(doc, '$.content.lineup.awayTeam.formation')->>'$' AS away_formation,
@@ -131,7 +132,8 @@ statistics_mart AS (
 ),
 player_mart AS (
     SELECT player_id, player_name, first_name, last_name, position_id, usual_position_id, e.country_code, team_id,
-        team_name, match_id, match_name, kickoff AS match_date, league_id, league_name, side, role, shirt_number, rating,
+        team_name, match_id, match_name, kickoff AS match_date, league_id, league_name, side, role,
+        shirt_number, rating,
         CASE WHEN rating >= 7.5 THEN 'excellent' WHEN rating >= 6.5 THEN 'good' WHEN rating >= 5.5 THEN 'average'
             ELSE 'poor' END AS performance_category,
         home_score, away_score,

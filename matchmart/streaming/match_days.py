@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from matchmart.documents.records import LANDING_ORDER, usable_records
 from matchmart.functions.outcomes import match_result
+from matchmart.functions.sql import first_label_sql
 from matchmart.functions.times import shifted, utc_midnight
 from matchmart.operators.latest import latest_per_key
 from matchmart.sources.tables import KeyedTable
@@ -81,17 +82,15 @@ def close_match_days(landings: DataFrame, root: str, lateness: timedelta = ALLOW
     A result dated after its own landing day is queued too, as it would close days that aren't over.
     """
     spark = landings.sparkSession
-    parsed = _finished_by_day(landings, lateness, "league_id", *TEAM_IDS, "home_score", "away_score").select(
-        "*",
-        match_result().alias("result"),
-        F.expr("CASE WHEN NOT on_time THEN 'landed_late' WHEN loaded_at < window_start THEN 'dated_ahead' END AS reason"),
-    )
-    logged = append_to_files(parsed.drop("on_time"), root, "results")
+    finished = _finished_by_day(landings, lateness, "league_id", *TEAM_IDS, "home_score", "away_score")
+    reason = F.expr(first_label_sql({"landed_late": "NOT on_time", "dated_ahead": "loaded_at < window_start"}))
+    results = finished.withColumns({"result": match_result(), "reason": reason}).drop("on_time")
+    logged = append_to_files(results, root, "results")
     arrivals = spark.readStream.schema(logged.schema).parquet(f"{root}/results")
 
     admitted = arrivals.where("reason IS NULL").withWatermark("kickoff", f"{lateness.total_seconds():.0f} seconds")
-    by_day = admitted.withColumn("day", F.window("kickoff", "1 day"))
-    published = append_to_files(latest_per_key(by_day, ["day", "match_id"], LANDING_ORDER).drop("day"), root, "published")
+    final = latest_per_key(admitted.withColumn("day", F.window("kickoff", "1 day")), ["day", "match_id"], LANDING_ORDER)
+    published = append_to_files(final.drop("day"), root, "published")
 
     watermark = logged.where("reason IS NULL").select(F.unix_micros(shifted(F.max("kickoff"), -lateness))).first()[0]
     is_closed = F.unix_micros(shifted("window_start", _DAY)) <= F.lit(watermark)

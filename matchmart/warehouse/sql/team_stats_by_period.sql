@@ -1,6 +1,7 @@
 WITH per_side AS (
     SELECT *, if(side = 'home', home_number, away_number) AS plain_number,
-        regexp_extract(if(side = 'home', home_value, away_value), '^([-+.0-9]+) \(([-+.0-9]+)%\)$', ['n', 'pct']) AS parts
+        regexp_extract(if(side = 'home', home_value, away_value), '^([-+.0-9]+) \(([-+.0-9]+)%\)$', ['n', 'pct'])
+            AS parts
     FROM first_items JOIN sides USING (match_id)
 )
 SELECT match_id, period, stat_key, side, team_id, stat_name,

@@ -25,7 +25,8 @@ BROKEN_BODIES = (
 )
 COUNTRY_LINES = (
     *("country_code,country_name,confederation,member_since", "XA,Aland,North,1901", "", 'XB,"B, ""the"" land",,07'),
-    *("XC,Short", "XD,Long,West,1950,more", 'XE,"Unclosed,West,1950', "XA, Aland ,North,unknown", ",,,", 'XF,"",x"y,1.5'),
+    *("XC,Short", "XD,Long,West,1950,more", 'XE,"Unclosed,West,1950', "XA, Aland ,North,unknown"),
+    *(",,,", 'XF,"",x"y,1.5'),
 )
 SEASONS = ("2022/2023", "2023/2024", "2024/2025")
 STAT_TITLES = {"possession": "Possession", "total_shots": "Shots", "shots_on_target": "On target", "passes": "Passes"}
@@ -102,9 +103,11 @@ def _other_match(random: Random) -> dict:
         "id": str(random.choice([HOT, random.randrange(MATCHES + 20)])),
         "utcTime": _time(random),
         **dict.fromkeys(("date", "time"), {"utcTime": _time(random)}),
-        **{side: {"id": random.randrange(5), "isOurTeam": random.random() < 0.5} for side in ("home", "away", "league")},
-        **dict.fromkeys(("homeScore", "awayScore", "result", "resultString", "roundName", "score"), random.randrange(4)),
-        "status": {"finished": random.random() < 0.7, "scoreStr": random.choice(["2 - 1", "0-3", "1 -1", " 2-1", "Off"])},
+        **{side: {"id": random.randrange(5), "isOurTeam": random.random() < 0.5} for side in ("home", "away")},
+        **{name: random.randrange(4) for name in ("homeScore", "awayScore", "result", "resultString", "score")},
+        "league": {"id": 7},
+        "roundName": "Final",
+        "status": {"finished": random.random() < 0.7, "scoreStr": random.choice(["2 - 1", "0-3", "1 -1", " 2-1", "?"])},
     }
 
 
@@ -131,7 +134,8 @@ def _full_document(random: Random, match_id: int, teams: tuple[int, int], season
     status = random.choice(["finished"] * 12 + ["started", "cancelled", "postponed"])
     league = random.choice([7, 7, 8])
     general = {"leagueId": league, "parentLeagueId": league, "parentLeagueSeason": SEASONS[season], "matchRound": "3"}
-    whole = document(match_id, teams, score, on_day, status, content, teamColors={"darkMode": {"home": "#fff"}}, **general)
+    general["teamColors"] = {"darkMode": {"home": "#fff"}}
+    whole = document(match_id, teams, score, on_day, status, content, **general)
     whole["header"]["events"] = {name: {"O'N.": [_event(random)]} for name in ("homeTeamGoals", "awayTeamRedCards")}
     place = {"latitude": 3.5, "address": {"addressLocality": "City"}}
     return whole | {"seo": {"eventJSONLD": random.choice([{}, {"longitude": 4}, {"location": place}])}}

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchmart.documents import sections
-from matchmart.documents.cursor import parsed_members, steps
+from matchmart.documents.cursor import steps
 from matchmart.documents.nesting import Section
+from matchmart.documents.parsing import parsed_type
 from matchmart.documents.records import current_matches, usable_records
-from matchmart.documents.schema import MATCH_DOCUMENT
+from matchmart.documents.schema import MATCH_DOCUMENT, TEXT
 from matchmart.sources import feed
 from matchmart.warehouse.details import section_rows
 from tests.awkward import BROKEN_BODIES
@@ -46,6 +47,14 @@ def test_elements_of_the_wrong_shape_give_no_row_but_keep_their_position(spark):
     assert current_matches(landings, "home_lineup", "away_lineup").first()[-2:] == ([5, None, 8], [])
 
 
+@pytest.mark.parametrize("neighbour", [{}, "of the wrong shape"])
+def test_text_that_looks_like_a_list_or_object_is_told_from_one(spark, neighbour):
+    names = [("[1]", "[1]"), ([1], None), ("{}", "{}"), ({}, None), ('a"]"', 'a"]"'), (2.0, "2.0"), (True, "true")]
+    documents = [document(n, content=starters({"name": name}, neighbour)) for n, (name, _) in enumerate(names)]
+    entries = section_rows(landed(spark, *documents), sections.LINEUP.only("player_name")).where("entry_no = 1")
+    assert_same_rows(entries.select("match_id", "player_name"), [(n, text) for n, (_, text) in enumerate(names)])
+
+
 @pytest.mark.parametrize("name", SECTIONS)
 def test_a_section_is_the_same_as_rows_and_as_an_array(spark, awkward_dir, name):
     section, landings = SECTIONS[name], feed.landings(spark, awkward_dir)
@@ -56,8 +65,8 @@ def test_a_section_is_the_same_as_rows_and_as_an_array(spark, awkward_dir, name)
 
 def test_only_the_paths_asked_for_are_parsed():
     wanted = {steps("general.matchName"), *sections.SHOTS.only("x").carried().paths}
-    assert parsed_members(MATCH_DOCUMENT, wanted).replace("`", "").replace(" ", "") == (
-        "content:struct<shotmap:struct<shots:array<struct<x:string>>>>,general:struct<matchName:variant>"
+    assert parsed_type(MATCH_DOCUMENT, wanted, TEXT).simpleString() == (
+        "struct<content:struct<shotmap:struct<shots:array<struct<x:string>>>>,general:struct<matchName:string>>"
     )
 
 

@@ -25,9 +25,8 @@ def test_elo_ratings_equal_rating_one_match_at_a_time(request, awkward_dir, sess
         before = ratings[league, home], ratings[league, away]
         expectation = 1 / (1 + 10 ** ((before[1] - before[0]) / 400))
         gain = 20 * ({"home_win": 1, "draw": 0.5, "away_win": 0}[result] - expectation)
-        ratings[league, home] += gain
-        ratings[league, away] -= gain
-        expected.append((match_id, league, home, away, *before, expectation, ratings[league, home], ratings[league, away]))
+        after = ratings[league, home], ratings[league, away] = before[0] + gain, before[1] - gain
+        expected.append((match_id, league, home, away, *before, expectation, *after))
     assert_same_rows(elo.elo_ratings(feed.landings(request.getfixturevalue(session), awkward_dir), stretch), expected)
 
 
@@ -87,7 +86,8 @@ def test_rating_quantiles_are_within_one_percent_of_their_rank(spark, request, f
         "WHERE rating IS NOT NULL GROUP BY ALL",
         data_dir,
     )
-    found = {(row["season"], row["usual_position_id"]): row for row in dicts(queries.approx_rating_quantiles(spark, data_dir))}
+    estimates = dicts(queries.approx_rating_quantiles(spark, data_dir))
+    found = {(row["season"], row["usual_position_id"]): row for row in estimates}
     assert len(found) == len(groups)
     for season, position, values in groups:
         row, ratings = found[season, position], np.array(values)

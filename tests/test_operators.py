@@ -71,7 +71,8 @@ def test_trailing_frames_can_pass_over_rows(timeline, size):
 @pytest.mark.parametrize("join", [hot_key_join, salted_join, dimension_join])
 @pytest.mark.parametrize("how", ["left", "semi"])
 def test_salting_does_not_change_a_join(strained, join, how):
-    rows, lookup = skewed(strained), strained.createDataFrame([(0, "x"), (0, "y"), (1, "z"), (None, "n")], "key int, tag string")
+    rows = skewed(strained)
+    lookup = strained.createDataFrame([(0, "x"), (0, "y"), (1, "z"), (None, "n")], "key int, tag string")
     assert_same_rows(join(rows, lookup, ["key"], ["number"], how), tuples(rows.join(lookup, "key", how)))
 
 
@@ -87,7 +88,8 @@ def test_nothing_is_broadcast_beyond_the_size_limit(spark, strained):
 
 
 def test_the_latest_row_is_taken_whole(spark):
-    rows = spark.createDataFrame([(1, None, "c"), (1, 1, "a"), (1, 2, None), (2, None, "b")], "key int, time int, tag string")
+    versions = [(1, None, "c"), (1, 1, "a"), (1, 2, None), (2, None, "b")]
+    rows = spark.createDataFrame(versions, "key int, time int, tag string")
     assert_same_rows(latest_per_key(rows, ["key"], ["time"], seen=F.count("*")), [(1, 2, None, 3), (2, None, "b", 1)])
 
 

@@ -90,6 +90,10 @@ def test_a_warehouse_is_built_tested_and_rebuilt_in_part(spark, tmp_path):
     assert tuples(warehouse.read("fact_matches").select("inserted_at")) == [(day(1),)] * 2
     assert warehouse.test().passed()
 
+    analyst = spark.newSession()
+    Warehouse(analyst, str(tmp_path)).publish()
+    assert tuples(analyst.sql("SELECT result FROM mart_match_details")) == [("home_win",)]
+
 
 def test_exporting_one_season_again_replaces_only_that_season(spark, tmp_path):
     def match(match_id, season):
@@ -97,7 +101,7 @@ def test_exporting_one_season_again_replaces_only_that_season(spark, tmp_path):
 
     zones.export_zones(landed(spark, match(1, "a/b"), match(2, "c"), match(3, "")), str(tmp_path))
     zones.export_zones(landed(spark, document(4, parentLeagueSeason="c"), match(5, "a/b")), str(tmp_path), ["c"])
-    stored = {zone: zones.zone_table(spark, str(tmp_path), zone).read().select("match_id", "season") for zone in zones.ZONES}
+    stored = {zone: zones.zone_table(spark, str(tmp_path), zone).read()["match_id", "season"] for zone in zones.ZONES}
     assert_same_rows(stored["matches"], [(1, "a/b"), (4, "c"), (3, None)])
     assert_same_rows(stored["players"], [(1, "a/b"), (3, None)])
 

@@ -88,15 +88,16 @@ def test_a_fixture_gets_the_features_it_would_have_as_a_played_match(spark, stra
 def test_upcoming_fixtures_are_predicted_for_configured_teams(spark, tmp_path):
     soon = day(300).isoformat()
     fixtures = [entry(1, 901, (6, 1), utc_time=soon), entry(2, 902, (77, 2), utc_time=soon)]
-    ignored = [entry(3, 903, (6, 1), utc_time=soon, cancelled=True), entry(4, 904, (6, 6), utc_time=soon), entry(5, 905)]
+    ignored = [entry(3, 903, (6, 1), utc_time=soon, cancelled=True), entry(4, 904, (6, 6), utc_time=soon)]
     tables = {
         "match_documents": [landing(number, match) for number, match in enumerate(seasons())],
-        "fixture_entries": fixtures + ignored,
+        "fixture_entries": [*fixtures, *ignored, entry(5, 905, utc_time="TBC")],
         "team_configs": [config(6, "six"), config(1, "one"), config(1, "uno"), config(77, "new")],
     }
     data_dir, root = write_feed(tmp_path, tables), str(tmp_path / "out")
     predictions = queries.predict_upcoming_fixtures(spark, data_dir, root)
-    rows = {(row["match_id"], row["team_id"]): (row["p_win"], row["p_draw"], row["p_loss"]) for row in dicts(predictions)}
+    chances = predictions.select("match_id", "team_id", "p_win", "p_draw", "p_loss")
+    rows = {row[:2]: row[2:] for row in tuples(chances)}
     assert set(rows) == {(901, 6), (901, 1), (902, 77)}
     assert_proper(rows[902, 77])
     assert rows[901, 6] == rows[901, 1][::-1]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from matchmart.extraction.queries import extraction_plan
 from matchmart.plans.queries import land_finished_matches
 from matchmart.session import SHARED_FOLDER_SETTING, output_root
+from matchmart.sources.feed import PLAIN_FILES, publish_sources
 from matchmart.sources.objects import reading_objects, writing_objects
 from matchmart.sources.tables import KeyedTable, Table, changed_keys
 from matchmart.warehouse.queries import load_country_reference, load_raw_matches, team_file_record_counts
@@ -94,3 +95,6 @@ def test_jobs_run_on_folders_of_plain_files(spark, tmp_path):
     assert tuples(land_finished_matches(spark, data_dir).select("match_id", "outcome")) == [(11, "landed")]
     assert tuples(team_file_record_counts(spark, data_dir)) == [("teams/1_one.json", 1, 2)]
     assert tuples(load_country_reference(spark, data_dir)) == [(2, "XA", "Aland", "North", 1901)]
+    session = spark.newSession()
+    publish_sources(session, data_dir)
+    assert {view for _, view, _ in session.sql("SHOW VIEWS").collect()} == set(PLAIN_FILES)

@@ -1,4 +1,4 @@
-"""Every job that has an SQL statement must return exactly its rows, on ordinary, corrupted and empty feeds."""
+"""Every job runs on an ordinary, a corrupted and an empty feed, and returns just the rows of its SQL statement."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from matchmart.catalog import expected_sql, jobs
-from tests.comparing import assert_as_stated
+from tests.comparing import assert_as_stated, tuples
 
-STATED = {name: job for name, job in jobs().items() if expected_sql(job)}
+JOBS = jobs()
+STATED = [name for name, job in JOBS.items() if expected_sql(job)]
 
 # Each feed with the fixtures that give its session and its folder.
 FEEDS = {"sample": ("spark", "sample_dir"), "awkward": ("strained", "awkward_dir"), "empty": ("spark", "empty_dir")}
@@ -21,7 +22,8 @@ def comparisons(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str]
     """The selected comparisons, started side by side, since on such small feeds one job can't fill the cores."""
 
     def compare(name, session, data_dir):
-        assert_as_stated(STATED[name](session, data_dir), STATED[name], data_dir)
+        rows = JOBS[name](session, data_dir)
+        return assert_as_stated(rows, JOBS[name], data_dir) if name in STATED else tuples(rows)
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     with ThreadPoolExecutor(6) as pool:
@@ -38,3 +40,9 @@ def comparisons(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str]
 @pytest.mark.parametrize("feed", FEEDS)
 def test_job_returns_what_its_statement_does(comparisons, feed, name):
     comparisons[feed, name].result()
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
+@pytest.mark.parametrize("feed", ["awkward", "empty"])
+def test_job_without_a_statement_survives_the_feed(comparisons, feed, name):
+    assert comparisons[feed, name].result() or feed == "empty"

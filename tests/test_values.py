@@ -9,11 +9,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from matchmart.functions import paths, times
-from matchmart.functions.values import json_field, json_value, literal_sql, split_count_and_percent, split_score
+from matchmart.functions.sql import literal_sql
+from matchmart.functions.values import json_field, json_value, split_count_and_percent, split_score
 from tests.comparing import tuples
 
 NOON = datetime(2024, 3, 1, 12, tzinfo=timezone.utc)
-NEVER_NUMBERS = ('"n/a"', '"1,200"', '"12 (54%)"', '"NaN"', '"Infinity"', '"0x10"', '"1_0"', '"1d"', '""', "true", "[1]")
+NOT_NUMERIC = ("n/a", "1,200", "12 (54%)", "NaN", "Infinity", "0x10", "1_0", "1d", "")
+NEVER_NUMBERS = (*(f'"{text}"' for text in NOT_NUMERIC), "true", "[1]")
+NEVER_TIMES = ('"TBC"', '"Fri, Mar 1, 2024, 12:00 UTC"', '"2024-02-30T12:00:00Z"', '"2024"', '"now"', "1709294400")
 
 READINGS = {
     "int": {"7": 7, '"07"': 7, '" 6.9 "': 7, "2.5": 3, '"-2.5"': -3, '"1e2"': 100, "2147483648": None, "null": None}
@@ -27,13 +30,14 @@ READINGS = {
         ('"2024-03-01T12:00:00.000Z"', '"2024-03-01T12:00:00"', '"2024-03-01 12:00"', '"2024-03-01T14:00+02:00"'), NOON
     )
     | {'"2024-03-01"': NOON.replace(hour=0)}
-    | dict.fromkeys(('"TBC"', '"Fri, Mar 1, 2024, 12:00 UTC"', '"2024-02-30T12:00:00Z"', '"2024"', '"now"', "1709294400")),
+    | dict.fromkeys(NEVER_TIMES),
 }
 
 
 def evaluate(spark, texts, *columns):
     rows = spark.createDataFrame([(text,) for text in texts], "text string").withColumn("value", json_value("text"))
-    return {text: values[0] if len(values) == 1 else tuple(values) for text, *values in tuples(rows.select("text", *columns))}
+    results = tuples(rows.select("text", *columns))
+    return {text: values[0] if len(values) == 1 else tuple(values) for text, *values in results}
 
 
 @pytest.mark.parametrize("data_type", READINGS)

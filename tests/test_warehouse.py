@@ -109,7 +109,8 @@ def test_a_mart_is_stored_in_order_with_its_stamp_and_replaced_on_a_rerun(spark,
 
 
 def test_reports_come_latest_or_best_first_with_nulls_last(spark, awkward_dir):
-    for report, column in [(queries.report_match_results, "match_datetime"), (queries.report_player_ratings, "avg_rating")]:
+    sorted_by = {queries.report_match_results: "match_datetime", queries.report_player_ratings: "avg_rating"}
+    for report, column in sorted_by.items():
         values = [row[column] for row in report(spark, awkward_dir).collect()]
         known = sorted((value for value in values if value is not None), reverse=True)
         assert values == known + [None] * values.count(None)
