@@ -43,6 +43,11 @@ def broadcast_if_small(rows: DataFrame, otherwise: str = "merge") -> DataFrame:
     return rows.hint("broadcast" if fits_broadcast(rows) else otherwise)
 
 
+def distinct_keys(rows: DataFrame, *columns: str) -> DataFrame:
+    """The distinct values of some columns, stored and measured, for picking rows out of a larger table."""
+    return broadcast_if_small(materialize(rows.select(*columns).distinct()))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that each hold more rows than an average shuffle partition.

@@ -6,7 +6,7 @@ a retention policy may remove.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchmart.operators.latest import latest_per_key
-from matchmart.operators.skew import broadcast_if_small
-from matchmart.session import materialize
+from matchmart.operators.skew import distinct_keys
 from matchmart.sources.folders import Versions
 
 _ALL_ROWS = "true"
@@ -42,9 +41,9 @@ class Table:
         """Make `rows` the table's whole content."""
         self._write(rows, _ALL_ROWS)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add `rows` to the table."""
-        self._write(rows, _NO_ROWS)
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add `rows` to the table, and read just those back."""
+        return self.spark.read.schema(rows.schema).parquet(self._write(rows, _NO_ROWS))
 
     def replace_where(self, condition: str, rows: DataFrame) -> None:
         """Replace the rows that meet an SQL condition by those of `rows` that do, even if there are none."""
@@ -81,10 +80,12 @@ class Table:
         dead = [number for number in self.versions.begun() if number < max(live, default=0) and number not in live]
         return [self.versions.folder(number) for number in dead]
 
-    def _write(self, rows: DataFrame, replaces: str) -> None:
+    def _write(self, rows: DataFrame, replaces: str) -> str:
         number = self.versions.next_number()
-        rows.write.parquet(self.versions.folder(number), partitionBy=self._partition_by or None, compression="zstd")
+        folder = self.versions.folder(number)
+        rows.write.parquet(folder, partitionBy=self._partition_by or None, compression="zstd")
         self.versions.commit(number, schema=rows.schema.jsonValue(), replaces=replaces)
+        return folder
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -94,11 +95,6 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-def changed_keys(rows: DataFrame, *columns: str) -> DataFrame:
-    """The distinct values of some key columns, stored and measured, for picking rows out of keyed tables."""
-    return broadcast_if_small(materialize(rows.select(*columns).distinct()))
-
-
 class KeyedTable:
     """A stored table with one row per key, kept current by upserts.
 
@@ -131,7 +127,7 @@ class KeyedTable:
         return self._log.exists()
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `only`, some `changed_keys`, just the rows that have one of those."""
+        """The current rows; with `only`, some `distinct_keys`, just the rows that have one of those."""
         rows = self._log.read()
         if only is not None:
             rows = rows.join(only, only.columns, "semi").select(*rows.columns)
@@ -143,24 +139,33 @@ class KeyedTable:
         """Start over with `rows`, forgetting everything stored."""
         self._log.replace(self._stamped(rows.withColumn(_REMOVED, F.lit(False))))
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert new keys and update stored ones. Without `newest_by`, `rows` must not repeat a key."""
-        self._merge(rows.withColumn(_REMOVED, F.lit(False)))
-
-    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
-        """Make `rows` the whole content of `groups`, given as some key columns, in a table without versions."""
-        changes = rows.withColumn(_REMOVED, F.lit(False))
-        if self.exists():
-            stored_keys = self.read(groups).select(*self.key)
-            changes = changes.join(stored_keys, self.key, "full").fillna({_REMOVED: True})
-        self._merge(changes)
-
-    def _merge(self, changes: DataFrame) -> None:
-        if len(self._log.live_writes()) < self._compact_after:
-            self._log.append(self._stamped(changes))
-        else:
-            everything = self._log.read().unionByName(self._stamped(changes))
-            self._log.replace(self._resolve(everything).where(f"NOT {_REMOVED}"))
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Insert new keys and update stored ones. Without `newest_by`, `rows` must not repeat a key.
+
+        Returns the rows as written, one per key, so that tables derived from this one can follow cheaply.
+        """
+        return self._merge(rows.withColumn(_REMOVED, F.lit(False))).drop(_WRITE_NO, _REMOVED)
+
+    def recompute(
+        self, rows_of: Callable[[DataFrame | None], DataFrame], changes: DataFrame, group: Sequence[str]
+    ) -> None:
+        """Keep a derived table, which has no `newest_by`, in step with `changes` to what it is derived from.
+
+        Every `group` that the changes touch is replaced as a whole by its part of `rows_of(groups)`, even if that
+        is empty. The first time, the table is filled with `rows_of(None)`, the rows of all groups.
+        """
+        if not self.exists():
+            self.replace(rows_of(None))
+            return
+        groups = distinct_keys(changes, *group)
+        kept = rows_of(groups).withColumn(_REMOVED, F.lit(False))
+        stored_keys = self.read(groups).select(*self.key)
+        self._merge(kept.join(stored_keys, self.key, "full").fillna({_REMOVED: True}).select(*kept.columns))
+
+    def _merge(self, changes: DataFrame) -> DataFrame:
+        if len(self._log.live_writes()) >= self._compact_after:
+            self._log.replace(self._resolve(self._log.read()).where(f"NOT {_REMOVED}"))
+        return self._log.append(self._stamped(changes))
 
     def _stamped(self, changes: DataFrame) -> DataFrame:
         stamped = changes.withColumn(_WRITE_NO, F.lit(self._log.versions.next_number()))

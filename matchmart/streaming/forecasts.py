@@ -8,7 +8,7 @@ from matchmart.documents.records import LANDING_ORDER
 from matchmart.features.games import IS_PLAYED, result_records
 from matchmart.prediction.forecasts import judged_forecasts, well_formed
 from matchmart.session import concurrently, materialize
-from matchmart.sources.tables import KeyedTable, changed_keys
+from matchmart.sources.tables import KeyedTable
 from matchmart.streaming.runs import for_each_batch
 
 _OUTCOME_COLUMNS = ("forecast_id", "match_id", "model_name", "issued_at", "kickoff", "predicted", "actual")
@@ -37,11 +37,7 @@ def match_forecasts(forecasts: DataFrame, landings: DataFrame, root: str) -> Dat
             results: batch.where("forecast_id IS NULL").select(*new_results.columns),
         }
         concurrently(spark, lambda table: table.upsert(sides[table]), sides)
-        if outcomes.exists():
-            mentioned = changed_keys(batch, "match_id")
-            outcomes.replace_groups(mentioned, judge(mentioned))
-        else:
-            outcomes.replace(judge(None))
+        outcomes.recompute(judge, batch, ["match_id"])
 
     for_each_batch(new_forecasts.unionByName(new_results, allowMissingColumns=True), root, "forecast_outcomes", take_in)
-    return outcomes.read().select(*_OUTCOME_COLUMNS, "correct")
+    return outcomes.read()

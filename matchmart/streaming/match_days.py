@@ -39,31 +39,33 @@ def _finished_by_day(landings: DataFrame, lateness: timedelta, *needs: str) -> D
 def count_matches(landings: DataFrame, root: str, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
     """Keep, per league and day, the number of landings and of distinct matches, in all and by lateness.
 
-    Streams have no distinct count, so a landing is turned into the things it may add to (itself, its match, its
-    match on time), and each is counted when first seen. The state is keyed by those, not by league or day.
+    Streams have no distinct count, so the state counts landings per match, which also reduces a much-landed match
+    before the shuffle. Each batch stores the matches that it changed and sums just their days again.
     """
     day = ["source_league_id", "window_start"]
-    counts = KeyedTable(landings.sparkSession, f"{root}/daily_counts", day)
-    sightings = (
-        "stack(3, if(on_time, 'landing', 'late_landing'), landing_id, 'match', match_id, "
-        "'on_time_match', if(on_time, match_id, NULL)) AS (kind, id)"
-    )
-    changed = (
-        _finished_by_day(landings, lateness, "source_league_id")
-        .selectExpr(*day, sightings)
-        .where("id IS NOT NULL")
-        .dropDuplicates()
-        .groupBy(*day)
-        .agg(
+    per_match = KeyedTable(landings.sparkSession, f"{root}/daily_matches", [*day, "match_id"])
+    per_day = KeyedTable(landings.sparkSession, f"{root}/daily_counts", day)
+
+    def summed(days: DataFrame | None) -> DataFrame:
+        matches = per_match.read(days).groupBy(*day)
+        return matches.agg(
             shifted("window_start", _DAY).alias("window_end"),
-            F.expr("count_if(kind IN ('landing', 'late_landing')) AS landings"),
-            F.expr("count_if(kind = 'late_landing') AS late_landings"),
-            F.expr("count_if(kind = 'match') AS matches"),
-            F.expr("count_if(kind = 'on_time_match') AS on_time_matches"),
+            F.sum("landings").alias("landings"),
+            F.sum("late_landings").alias("late_landings"),
+            F.count("*").alias("matches"),
+            F.expr("count_if(late_landings < landings) AS on_time_matches"),
         )
+
+    def take_in(changed: DataFrame) -> None:
+        per_day.recompute(summed, per_match.upsert(changed), day)
+
+    counted = (
+        _finished_by_day(landings, lateness, "source_league_id")
+        .groupBy(*per_match.key)
+        .agg(F.count("*").alias("landings"), F.expr("count_if(NOT on_time) AS late_landings"))
     )
-    for_each_batch(changed, root, "daily_counts", counts.upsert)
-    return counts.read()
+    for_each_batch(counted, root, "daily_counts", take_in)
+    return per_day.read()
 
 
 class MatchDays(NamedTuple):

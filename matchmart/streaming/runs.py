@@ -19,7 +19,7 @@ def append_to_files(stream: DataFrame, root: str, name: str, partition_by: str |
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{root}/{name}")
 
 
-def for_each_batch(stream: DataFrame, root: str, name: str, apply: Callable[[DataFrame], None]) -> None:
+def for_each_batch(stream: DataFrame, root: str, name: str, apply: Callable[[DataFrame], object]) -> None:
     """Hand each batch of new or updated rows to `apply`, which must be safe to repeat after a stop."""
     writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
     _catch_up(writer, f"{root}/checkpoints/{name}")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from matchmart.documents.records import LANDING_ORDER, current
 from matchmart.features.games import FORM_GAMES, GAME_ORDER, IS_PLAYED, result_records
 from matchmart.functions.outcomes import compare, opposing, own, points
+from matchmart.operators.skew import distinct_keys
 from matchmart.session import materialize
-from matchmart.sources.tables import KeyedTable, changed_keys
+from matchmart.sources.tables import KeyedTable
 from matchmart.streaming.runs import for_each_batch
 
 
@@ -47,19 +48,13 @@ def update_team_form(landings: DataFrame, root: str, size: int = FORM_GAMES) ->
     results = KeyedTable(spark, f"{root}/team_results", ["match_id", "team_id"], LANDING_ORDER)
     form = KeyedTable(spark, f"{root}/team_form", ["team_id"])
 
-    def under_own_teams(records: DataFrame) -> DataFrame:
-        return records.selectExpr("*", "explode(array_distinct(array(home_team_id, away_team_id))) AS team_id")
-
     def take_in(records: DataFrame) -> None:
-        if not form.exists():
-            results.upsert(under_own_teams(current(records)))
-            form.replace(_form(results.read(), size))
-            return
-        arrived = materialize(under_own_teams(current(records)))
-        known = materialize(arrived.unionByName(results.read(changed_keys(arrived, "match_id"))))
-        results.upsert(known.select("match_id", "team_id").join(current(known.drop("team_id")), "match_id"))
-        teams = changed_keys(known, "team_id")
-        form.replace_groups(teams, _form(results.read(teams), size))
+        arrived = current(records).selectExpr("*", "explode(array(home_team_id, away_team_id)) AS team_id")
+        if results.exists():
+            arrived = materialize(arrived)
+            known = materialize(arrived.unionByName(results.read(distinct_keys(arrived, "match_id"))))
+            arrived = known.select("match_id", "team_id").join(current(known.drop("team_id")), "match_id")
+        form.recompute(lambda teams: _form(results.read(teams), size), results.upsert(arrived), ["team_id"])
 
     for_each_batch(result_records(landings), root, "team_form", take_in)
     return form.read()

@@ -9,7 +9,7 @@ from matchmart.documents import sections
 from matchmart.documents.records import current_matches
 from matchmart.extraction.fixtures import identified_entries
 from matchmart.operators.timeline import Timeline
-from matchmart.sources.tables import KeyedTable, changed_keys
+from matchmart.sources.tables import KeyedTable
 
 TRACKED_VALUES = ("utc_time", "started", "finished", "cancelled", "score_str")
 
@@ -53,12 +53,8 @@ class FixtureHistory:
         fetched = identified_entries(entries).select(
             "match_id", "fetched_at", "entry_id", *(f"status.{name}" for name in TRACKED_VALUES)
         )
-        self._sightings.upsert(fetched)
-        if self._versions.exists():
-            mentioned = changed_keys(fetched, "match_id")
-            self._versions.replace_groups(mentioned, fixture_versions(self._sightings.read(mentioned)))
-        else:
-            self._versions.replace(fixture_versions(self._sightings.read()))
+        changes = self._sightings.upsert(fetched)
+        self._versions.recompute(lambda only: fixture_versions(self._sightings.read(only)), changes, ["match_id"])
 
     def read(self) -> DataFrame:
         """All versions of all fixtures."""

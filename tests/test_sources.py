@@ -13,7 +13,7 @@ from matchmart.plans.queries import land_finished_matches
 from matchmart.session import SHARED_FOLDER_SETTING, output_root
 from matchmart.sources.feed import PLAIN_FILES, publish_sources
 from matchmart.sources.objects import reading_objects, writing_objects
-from matchmart.sources.tables import KeyedTable, Table, changed_keys
+from matchmart.sources.tables import KeyedTable, Table
 from matchmart.warehouse.queries import load_country_reference, load_raw_matches, team_file_record_counts
 from tests.comparing import assert_same_rows, tuples
 from tests.feeds import SEASON, document
@@ -52,13 +52,13 @@ def test_upserts_in_any_order_keep_the_newest_row_through_compaction(spark, tmp_
     assert_same_rows(table.read(), [(1, 9, None, 1), (2, 1, "x", 4)])
 
 
-def test_replacing_groups_removes_their_other_rows(spark, tmp_path):
+def test_recomputing_groups_removes_their_other_rows(spark, tmp_path):
     def rows(*values):
         return spark.createDataFrame(list(values), "team int, number int, tag string")
 
     table = KeyedTable(spark, str(tmp_path), ["team", "number"])
     table.replace(rows((1, 1, "a"), (1, 2, "b"), (2, 1, "c"), (3, 1, "d")))
-    table.replace_groups(changed_keys(rows((1, 0, ""), (2, 0, "")), "team"), rows((1, 2, "new")))
+    table.recompute(lambda _: rows((1, 2, "new")), rows((1, 0, ""), (2, 0, "")), ["team"])
     assert_same_rows(table.read(), [(1, 2, "new"), (3, 1, "d")])
 
 
