@@ -1,4 +1,4 @@
-"""Lists and maps nested in a document, described level by level and flattened into typed rows."""
+"""Lists and maps nested in a document, described level by level and flattened into one array of typed structs."""
 
 from __future__ import annotations
 
@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
 from matchmart.documents.cursor import AS_WRITTEN, EACH, Cursor, Field, Steps, as_field, steps
-from matchmart.documents.schema import MATCH_DOCUMENT
-from matchmart.functions.sql import struct_sql
+from matchmart.functions.sql import literal_sql, struct_sql
 
 
 @dataclass(frozen=True)
@@ -18,7 +17,7 @@ class Level:
     """The list or map at `path` below the level before, and the `fields` to read from each of its elements.
 
     Column `place` holds an element's position from 1 or its map key. An object whose members are all alike is
-    a level too if `members` maps a label to each. Elements of the wrong shape, or that fail `keep`, give no row.
+    a level too if `members` maps a label to each. Elements of the wrong shape, or that fail `keep`, are left out.
     """
 
     path: str | Steps
@@ -27,53 +26,32 @@ class Level:
     members: Mapping[str, str] = field(default_factory=dict)
     keep: Field | None = None
 
-    def element(self, container: Cursor) -> Cursor:
-        """The element that `generator` and `mapped` are at."""
-        item = f"_{self.place}_item"
-        if self.members:
-            return Cursor(item, container.declared[next(iter(self.members.values()))].dataType)
-        return container.element(item)
-
-    def columns(self, container: Cursor) -> dict[str, str]:
-        """The SQL for the element's place and fields."""
-        place = f"{self.place} + 1" if isinstance(container.declared, ArrayType) else self.place
-        element = self.element(container)
-        return {self.place: place, **{name: as_field(source).sql(element) for name, source in self.fields.items()}}
-
-    def condition(self, container: Cursor) -> str:
-        """The SQL for whether the element gives a row."""
-        element = self.element(container)
-        return f"{element.sql} IS NOT NULL" + (f" AND {self.keep.sql(element)}" if self.keep else "")
-
-    def generator(self, container: Cursor) -> str:
-        """The SQL that turns the elements into rows."""
-        names = f"({self.place}, {self.element(container).sql})"
-        if isinstance(container.declared, ArrayType):
-            return f"posexplode({container.sql}) AS {names}"
-        return f"inline(arrays_zip({self._places_and_elements(container)})) AS {names}"
-
-    def mapped(self, container: Cursor, result: str) -> str:
-        """The SQL for an array with `result` for each element."""
-        item = self.element(container).sql
-        if isinstance(container.declared, ArrayType):
-            return f"transform({container.sql}, ({item}, {self.place}) -> {result})"
-        return f"zip_with({self._places_and_elements(container)}, ({self.place}, {item}) -> {result})"
-
-    def _places_and_elements(self, container: Cursor) -> str:
-        if not self.members:
-            return f"map_keys({container.sql}), map_values({container.sql})"
-        labels = ", ".join(f"'{label}'" for label in self.members)
-        elements = ", ".join(container.at((member,)).sql for member in self.members.values())
-        return f"array({labels}), array({elements})"
 
+def _flattened(parent: Cursor, levels: tuple[Level, ...], outer_columns: Mapping[str, str]) -> str:
+    """SQL for the array of the innermost elements below `parent`, each with the columns of all levels."""
+    level, inner_levels = levels[0], levels[1:]
+    container, item, place = parent.at(steps(level.path)), f"{level.place}_item", level.place
+    if level.members:
+        members = [container.at((member,)) for member in level.members.values()]
+        labels, values = ", ".join(map(literal_sql, level.members)), ", ".join(member.sql for member in members)
+        element, each = replace(members[0], sql=item), f"zip_with(array({labels}), array({values}), ({place}, {item})"
+    elif isinstance(container.declared, ArrayType):
+        element, each = container.element(item), f"transform({container.sql}, ({item}, {place})"
+        place += " + 1"
+    else:
+        element = container.element(item)
+        each = f"zip_with(map_keys({container.sql}), map_values({container.sql}), ({place}, {item})"
+
+    read = {name: as_field(source).sql(element) for name, source in level.fields.items()}
+    columns = {**outer_columns, level.place: place, **read}
+    result = _flattened(element, inner_levels, columns) if inner_levels else struct_sql(columns)
+    is_kept = f"{item} IS NOT NULL" + (f" AND {level.keep.sql(element)}" if level.keep else "")
+    results = f"array_compact({each} -> CASE WHEN {is_kept} THEN {result} END))"
+    return f"flatten({results})" if inner_levels else results
 
-class Section:
-    """Elements that lie one or more levels deep in a document.
 
-    A match record carries the section untyped, as column `name`. `rows` unnests and then types it, so the
-    conversions run in generated code and only for current documents. `listed` and `count` are for sums over
-    one document, which are better taken before the shuffle.
-    """
+class Section:
+    """Elements that lie one or more levels deep in a document. A match record holds them as the array `name`."""
 
     def __init__(self, name: str, *levels: Level) -> None:
         self.name = name
@@ -92,48 +70,28 @@ class Section:
         kept[-1].update(extra)
         return Section(self.name, *(replace(level, fields=fields) for level, fields in zip(self.levels, kept)))
 
-    def carried(self) -> Field:
-        """The untyped part of the document that `rows` needs."""
-        return Field(self._paths(), lambda document: document.at(steps(self.levels[0].path)).sql)
-
-    def rows(self, matches: DataFrame, *keep: str) -> DataFrame:
-        """One row per element: the `keep` columns of its match, then each level's place and fields."""
-        rows, columns, element = matches, list(keep), None
-        outermost = replace(Cursor("", MATCH_DOCUMENT).at(steps(self.levels[0].path)), sql=self.name)
-        for level in self.levels:
-            container = element.at(steps(level.path)) if element else outermost
-            element, read = level.element(container), level.columns(container)
-            rows = (
-                rows.selectExpr(*columns, level.generator(container))
-                .where(level.condition(container))
-                .selectExpr(*columns, *(f"{sql} AS {name}" for name, sql in read.items()), element.sql)
-            )
-            columns += read
-        return rows.drop(element.sql)
+    def merged(self, other: Section) -> Section:
+        """The section with its own fields and those of another narrowing of it."""
+        if self.only().levels != other.only().levels:
+            raise ValueError(f"Two different sections are both named {self.name}")
+        pairs = zip(self.levels, other.levels)
+        return Section(self.name, *(replace(own, fields={**own.fields, **theirs.fields}) for own, theirs in pairs))
 
     def listed(self) -> Field:
-        """The same elements as one array of typed structs per document; empty if the section is missing."""
-
-        def elements(parent: Cursor, depth: int, outer: Mapping[str, str]) -> str:
-            level, innermost = self.levels[depth], depth + 1 == len(self.levels)
-            container = parent.at(steps(level.path))
-            columns = {**outer, **level.columns(container)}
-            result = struct_sql(columns) if innermost else elements(level.element(container), depth + 1, columns)
-            mapped = level.mapped(container, f"CASE WHEN {level.condition(container)} THEN {result} END")
-            return f"array_compact({mapped})" if innermost else f"flatten(array_compact({mapped}))"
-
-        return Field(self._paths(), lambda document: f"coalesce({elements(document, 0, {})}, array())")
-
-    def count(self) -> Field:
-        """How many elements a document has, reading none of their fields."""
-        listed = self.only().listed()
-        return Field(listed.paths, lambda document: f"size({listed.sql(document)})")
-
-    def _paths(self) -> frozenset[Steps]:
+        """The array of the elements, each with every level's place and fields; empty if the section is missing."""
         paths, elements = set(), [()]
         for level in self.levels:
             places = level.members.values() or [EACH]
             elements = [(*parent, *steps(level.path), place) for parent in elements for place in places]
             fields = [as_field(source) for source in (AS_WRITTEN, level.keep, *level.fields.values()) if source]
             paths.update(element + path for element in elements for read in fields for path in read.paths)
-        return frozenset(paths)
+        return Field(frozenset(paths), lambda document: f"coalesce({_flattened(document, self.levels, {})}, array())")
+
+    def count(self) -> Field:
+        """How many elements a document has, reading none of their fields."""
+        listed = self.only().listed()
+        return Field(listed.paths, lambda document: f"size({listed.sql(document)})")
+
+    def rows(self, matches: DataFrame, *keep: str) -> DataFrame:
+        """One row per element in the match records, after the `keep` columns of its match."""
+        return matches.selectExpr(*keep, f"inline({self.name})")

@@ -9,7 +9,7 @@ of each document, and only those cross the shuffle that picks each match's curre
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -34,8 +34,16 @@ def column_name(need: Need) -> str:
     return need if isinstance(need, str) else need.name
 
 
-def _field(need: Need) -> Field:
-    return as_field(MATCH_FIELDS[need]) if isinstance(need, str) else need.carried()
+def _fields(needs: Iterable[Need]) -> dict[str, Field]:
+    """A field per column. Where several models need the same section, it is read once with all of their fields."""
+    merged: dict[str, Need] = {}
+    for need in needs:
+        earlier = merged.get(column_name(need))
+        merged[column_name(need)] = need.merged(earlier) if isinstance(earlier, Section) else need
+    return {
+        name: need.listed() if isinstance(need, Section) else as_field(MATCH_FIELDS[name])
+        for name, need in merged.items()
+    }
 
 
 def read_documents(landings: DataFrame, *needs: Need, **extra: Field | str) -> DataFrame:
@@ -44,11 +52,10 @@ def read_documents(landings: DataFrame, *needs: Need, **extra: Field | str) -> D
     No body fails the job: whatever can't be read is null.
     """
     prepare(landings.sparkSession)
-    fields = [(column_name(need), _field(need)) for need in ("match_id", *needs)]
-    fields += [(name, as_field(source)) for name, source in extra.items()]
-    body = parsed_body({path for _, field in fields for path in field.paths})
+    fields = _fields(("match_id", *needs)) | {name: as_field(source) for name, source in extra.items()}
+    body = parsed_body({path for field in fields.values() for path in field.paths})
     document = Cursor("parsed[0]", MATCH_DOCUMENT)
-    columns = {"well_formed": "parsed IS NOT NULL", **{name: field.sql(document) for name, field in fields}}
+    columns = {"well_formed": "parsed IS NOT NULL", **{name: field.sql(document) for name, field in fields.items()}}
     # No filter is pushed below a generator, where it would parse every body a second time.
     record = f"inline(array({bind_sql('parsed', body, struct_sql(columns))}))"
     return landings.selectExpr(*(quoted(name) for name in landings.columns if name not in columns), record)

@@ -21,7 +21,6 @@ from matchmart.features.games import (
 from matchmart.functions.outcomes import DRAW_POINTS, SIDES, WIN_POINTS, own
 from matchmart.functions.sql import literal_sql
 from matchmart.functions.times import utc_day
-from matchmart.functions.values import from_text
 from matchmart.operators.timeline import Timeline
 
 LOAD_DAYS = 14
@@ -98,12 +97,12 @@ def rolling_team_stats(
     """Per game, a column for each statistic key and its mean over the team's previous `size` games."""
 
     def first_value(key: str, side: str) -> Column:
-        position = f"array_position(items.stat_key, {literal_sql(key)})"
-        return from_text(f"get(items.{side}_value, int({position}) - 1)", "double")
+        position = f"array_position(stat_items.stat_key, {literal_sql(key)})"
+        return F.expr(f"get(stat_items, int({position}) - 1).{side}_number")
 
-    items = sections.STAT_ITEMS.only("stat_key", "home_value", "away_value").listed()
+    records = result_records(landings, sections.STAT_ITEMS.only("stat_key", "home_number", "away_number"))
     values = {f"{side}_{key}": first_value(key, side) for side in SIDES for key in stats}
-    matches = played(result_records(landings, items=items).withColumns(values).drop("items"))
+    matches = played(records.withColumns(values).drop("stat_items"))
     timeline = team_timeline(games(matches), *(own(key).alias(key) for key in stats))
     return timeline.trailing(size, means(*stats)).rows.select("match_id", "team_id", *stats, *means(*stats))
 

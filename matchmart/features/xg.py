@@ -18,8 +18,7 @@ from matchmart.functions.outcomes import DRAW_POINTS, SIDES, WIN_POINTS, opposin
 
 
 def _shot_records(landings: DataFrame, *columns: str) -> DataFrame:
-    shots = sections.SHOTS.only("team_id", "is_own_goal", "expected_goals", *columns)
-    return result_records(landings, shots=shots.listed())
+    return result_records(landings, sections.SHOTS.only("team_id", "is_own_goal", "expected_goals", *columns))
 
 
 def _shots_of(side: str) -> str:

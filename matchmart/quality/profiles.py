@@ -16,9 +16,9 @@ from matchmart.functions.values import NUMBER_CLASSES, number_class_sql
 _COMPLETENESS = {
     "played": IS_PLAYED,
     "with_teams": "home_team_id IS NOT NULL AND away_team_id IS NOT NULL",
-    "with_both_lineups": "size(array_distinct(starters.side)) = 2",
-    "with_one_lineup": "size(array_distinct(starters.side)) = 1",
-    "with_ratings": "array_max(starters.rating) IS NOT NULL",
+    "with_both_lineups": "size(array_distinct(lineup.side)) = 2",
+    "with_one_lineup": "size(array_distinct(lineup.side)) = 1",
+    "with_ratings": "array_max(lineup.rating) IS NOT NULL",
     "with_stats": "stat_items > 0",
     "with_shots": "shots > 0",
     "with_player_stats": "player_records > 0",
@@ -34,10 +34,10 @@ def cast_failure_profile(landings: DataFrame) -> DataFrame:
     records = usable_records(
         landings,
         "season",
+        sections.LINEUP.only(age=_class_of("age"), rating=_class_of("performance.rating")),
+        sections.SHOTS.only(expected_goals=_class_of("expectedGoals")),
+        sections.STAT_ITEMS.only(home=_class_of("stats.0"), away=_class_of("stats.1")),
         **{name: _class_of(MATCH_FIELDS[name]) for name in ("home_score", "away_score", "match_round", "attendance")},
-        lineup=sections.LINEUP.only(age=_class_of("age"), rating=_class_of("performance.rating")).listed(),
-        shots=sections.SHOTS.only(expected_goals=_class_of("expectedGoals")).listed(),
-        stat_items=sections.STAT_ITEMS.only(home=_class_of("stats.0"), away=_class_of("stats.1")).listed(),
     )
     slots = {
         "score": "array(home_score, away_score)",
@@ -62,7 +62,7 @@ def section_completeness(landings: DataFrame) -> DataFrame:
     records = result_records(
         landings,
         *group,
-        starters=sections.STARTERS.only("rating").listed(),
+        sections.STARTERS.only("rating"),
         stat_items=sections.STAT_ITEMS.count(),
         shots=sections.SHOTS.count(),
         player_records=sections.PLAYER_RECORDS.count(),

@@ -16,22 +16,19 @@ from matchmart.documents.fields import STATUSES
 from matchmart.documents.records import current_findings, usable_records
 from matchmart.extraction.fixtures import identified_entries
 from matchmart.features.games import played, result_records
-from matchmart.functions.values import from_text_sql
 from matchmart.operators import checks
 from matchmart.warehouse.staging import TEAM_IDS
 
-_BOTH_VALUES = " + ".join(from_text_sql(f"it.{side}_value", "double") for side in ("home", "away"))
-
 # Each rule with the array of things it applies to and what must hold for every one of them, called `it`.
 RULES = {
     "score_not_negative": ("array(least(home_score, away_score))", "it >= 0"),
     "teams_differ": ("array(home_team_id)", "it != away_team_id"),
     "attendance_not_negative": ("array(attendance)", "it >= 0"),
     "eleven_starters": ("array_remove(array(size(home_lineup), size(away_lineup)), 0)", "it = 11"),
-    "rating_in_range": ("squads.rating", "it >= 0 AND it <= 10"),
+    "rating_in_range": ("lineup.rating", "it >= 0 AND it <= 10"),
     "xg_in_range": ("shots.expected_goals", "it >= 0 AND it <= 1"),
     "possession_sums_to_100": (
-        f"transform(filter(stat_items, it -> it.stat_key = 'possession'), it -> {_BOTH_VALUES})",
+        "transform(filter(stat_items, it -> it.stat_key = 'possession'), it -> it.home_number + it.away_number)",
         "it >= 99 AND it <= 101",
     ),
 }
@@ -65,9 +62,9 @@ def expression_checks(landings: DataFrame, rules: Mapping[str, tuple[str, str]]
         "attendance",
         "home_lineup",
         "away_lineup",
-        squads=sections.SQUADS.only("rating").listed(),
-        shots=sections.SHOTS.only("expected_goals").listed(),
-        stat_items=sections.STAT_ITEMS.only("stat_key", "home_value", "away_value").listed(),
+        sections.SQUADS.only("rating"),
+        sections.SHOTS.only("expected_goals"),
+        sections.STAT_ITEMS.only("stat_key", "home_number", "away_number"),
     )
     broken = {name: f"bigint(size(filter({things}, it -> NOT ({rule}))))" for name, (things, rule) in rules.items()}
     findings = current_findings(records, broken, "check_name", "failing_rows")
@@ -79,9 +76,9 @@ def accepted_value_checks(landings: DataFrame) -> DataFrame:
     records = usable_records(
         landings,
         "match_status",
-        lineup=sections.LINEUP.only("unavailability_type").listed(),
-        events=sections.EVENTS.only("event_type", "card").listed(),
-        shots=sections.SHOTS.only("event_type").listed(),
+        sections.LINEUP.only("unavailability_type"),
+        sections.EVENTS.only("event_type", "card"),
+        sections.SHOTS.only("event_type"),
     )
     values = {name: f"array_compact({array})" for name, (array, _) in CODED_FIELDS.items()}
     is_accepted = [
@@ -104,8 +101,8 @@ def relationship_checks(landings: DataFrame, entries: DataFrame, forecasts: Data
     records = usable_records(
         landings,
         *TEAM_IDS,
-        lineup=sections.LINEUP.only("team_id", "player_id").listed(),
-        shots=sections.SHOTS.only("team_id", "player_id").listed(),
+        sections.LINEUP.only("team_id", "player_id"),
+        sections.SHOTS.only("team_id", "player_id"),
     ).selectExpr(
         "*",
         "array_compact(array(home_team_id, away_team_id)) AS team_ids",
@@ -143,8 +140,8 @@ def score_reconciliation(landings: DataFrame) -> DataFrame:
     }
     records = result_records(
         landings,
-        events=sections.EVENTS.only("side", "event_type").listed(),
-        shots=sections.SHOTS.only("team_id", "is_own_goal", "event_type").listed(),
+        sections.EVENTS.only("side", "event_type"),
+        sections.SHOTS.only("team_id", "is_own_goal", "event_type"),
     )
     tallied = records.withColumns({name: F.expr(sql) for name, sql in tallies.items()}).drop("events", "shots")
     return (

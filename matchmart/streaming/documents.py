@@ -7,7 +7,6 @@ They are the same whatever the size and order of the batches and wherever a run
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matchmart.documents.records import LANDING_ORDER, read_documents, usable_records
 from matchmart.documents.sections import LINEUP
@@ -50,6 +49,6 @@ def replace_lineups(landings: DataFrame, root: str) -> DataFrame:
     """
     lineups = KeyedTable(landings.sparkSession, f"{root}/lineups", ["match_id"], LANDING_ORDER)
     entry = LINEUP.only("team_id", "player_id", "player_name", "rating")
-    for_each_batch(usable_records(landings, entries=entry.listed()), root, "lineups", lineups.upsert)
-    entries = lineups.read().select("match_id", "landing_id", F.inline("entries"))
+    for_each_batch(usable_records(landings, entry), root, "lineups", lineups.upsert)
+    entries = entry.rows(lineups.read(), "match_id", "landing_id")
     return entries.select("match_id", "side", "role", "entry_no", "landing_id", *entry.fields)

@@ -5,22 +5,17 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from matchmart.documents import sections
 from matchmart.documents.cursor import steps
-from matchmart.documents.nesting import Section
 from matchmart.documents.parsing import parsed_type
 from matchmart.documents.records import current_matches, usable_records
 from matchmart.documents.schema import MATCH_DOCUMENT, TEXT
-from matchmart.sources import feed
 from matchmart.warehouse.details import section_rows
 from tests.awkward import BROKEN_BODIES
 from tests.comparing import assert_same_rows, tuples
 from tests.feeds import document, landed, landing, starters, table
 
-SECTIONS = {name: value for name, value in vars(sections).items() if isinstance(value, Section)}
-
 
 def test_only_one_well_formed_object_with_a_match_id_is_usable(spark):
     sound = json.dumps(document("7"))
@@ -55,12 +50,12 @@ def test_text_that_looks_like_a_list_or_object_is_told_from_one(spark, neighbour
     assert_same_rows(entries.select("match_id", "player_name"), [(n, text) for n, (_, text) in enumerate(names)])
 
 
-@pytest.mark.parametrize("name", SECTIONS)
-def test_a_section_is_the_same_as_rows_and_as_an_array(spark, awkward_dir, name):
-    section, landings = SECTIONS[name], feed.landings(spark, awkward_dir)
-    listed = tuples(current_matches(landings, listed=section.listed()).select("match_id", F.inline("listed")))
-    assert listed
-    assert_same_rows(section_rows(landings, section), listed)
+def test_narrowings_of_one_section_share_a_column(spark):
+    landings = landed(spark, document(1, content={"shotmap": {"shots": [{"x": 1, "y": 2, "min": 3}]}}))
+    matches = current_matches(landings, sections.SHOTS.only("x"), sections.SHOTS.only("y"))
+    assert tuples(sections.SHOTS.rows(matches)) == [(1, 1.0, 2.0)]
+    with pytest.raises(ValueError, match="both named lineup"):
+        current_matches(landings, sections.LINEUP, sections.STARTERS)
 
 
 def test_only_the_paths_asked_for_are_parsed():
