@@ -36,6 +36,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the feed")
         command.add_argument("--save-to", help="store the returned rows as a table at this path")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a session setting")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
     return parser
@@ -45,7 +46,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one job and show its first rows. The exit status is 1 if it ran tests and one of them failed."""
     options = vars(_parser().parse_args(arguments))
     job, save_to = options.pop("job"), options.pop("save_to")
-    rows = job(spark or build_session(), **options)
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    rows = job(spark or build_session(settings=settings), **options)
     rows = store(rows, save_to) if save_to else materialize(rows)
     rows.show(truncate=40)
     print(f"{rows.count()} rows")

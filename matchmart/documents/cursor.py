@@ -27,17 +27,23 @@ def steps(path: str | Steps) -> Steps:
     return tuple(filter(None, path.split("."))) if isinstance(path, str) else path
 
 
+def already_typed(value: str, _data_type: str) -> str:
+    """The conversion for a document that is stored in its declared schema."""
+    return value
+
+
 @dataclass(frozen=True)
 class Cursor:
     """A part of a parsed document: the SQL expression that holds it and the type declared for it.
 
-    An object that the feed also writes as a bare value is held as a variant, and `shorthand` names that value.
+    `convert` makes a declared type of the values as they are held. In a parsed body, an object that the feed also
+    writes as a bare value is held as a variant, and `shorthand` names the member that such a value stands for.
     """
 
     sql: str
     declared: DataType
+    convert: Callable[[str, str], str] = from_text_sql
     shorthand: str | None = None
-    is_variant: bool = False
 
     def at(self, path: Steps) -> Cursor:
         """The part at a path of members, map keys and list positions."""
@@ -46,7 +52,7 @@ class Cursor:
     def element(self, sql: str) -> Cursor:
         """An element of this list or map, held by `sql`."""
         is_list = isinstance(self.declared, ArrayType)
-        return Cursor(sql, self.declared.elementType if is_list else self.declared.valueType)
+        return Cursor(sql, self.declared.elementType if is_list else self.declared.valueType, self.convert)
 
     def read(self, path: Steps = ()) -> str:
         """SQL for the value at `path` in its declared type; an unreadable part nulls only that part."""
@@ -61,8 +67,7 @@ class Cursor:
         if isinstance(self.declared, StructType):
             members = {name: self._child(name).read() for name in self.declared.names}
             return f"CASE WHEN {self.sql} IS NOT NULL THEN {struct_sql(members)} END"
-        read = from_json_sql if self.is_variant else from_text_sql
-        return read(self.sql, self.declared.simpleString())
+        return self.convert(self.sql, self.declared.simpleString())
 
     def _child(self, step: str) -> Cursor:
         if isinstance(self.declared, ArrayType):
@@ -71,12 +76,13 @@ class Cursor:
             return self.element(f"{self.sql}.{quoted(step)}")
         declared = self.declared[step].dataType
         if self.shorthand is None:
-            return Cursor(f"{self.sql}.{quoted(step)}", declared, SHORTHANDS.get(step))
+            shorthand = None if self.convert is already_typed else SHORTHANDS.get(step)
+            return Cursor(f"{self.sql}.{quoted(step)}", declared, self.convert, shorthand)
         member = f"try_variant_get({self.sql}, '$.{step}')"
         if step == self.shorthand:
             bare = "= 'STRING'" if isinstance(declared, StringType) else "NOT LIKE 'OBJECT%'"
             member = f"if(schema_of_variant({self.sql}) {bare}, {self.sql}, {member})"
-        return Cursor(member, declared, is_variant=True)
+        return Cursor(member, declared, from_json_sql)
 
 
 @dataclass(frozen=True)

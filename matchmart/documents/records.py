@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from matchmart.documents.cursor import Cursor, Field, as_field
+from matchmart.documents.cursor import Cursor, Field, already_typed, as_field
 from matchmart.documents.fields import MATCH_FIELDS
 from matchmart.documents.nesting import Section
 from matchmart.documents.parsing import parsed_body
@@ -39,7 +39,7 @@ def _fields(needs: Iterable[Need]) -> dict[str, Field]:
     merged: dict[str, Need] = {}
     for need in needs:
         earlier = merged.get(column_name(need))
-        merged[column_name(need)] = need.merged(earlier) if isinstance(earlier, Section) else need
+        merged[column_name(need)] = earlier.merged(need) if isinstance(earlier, Section) else need
     return {
         name: need.listed() if isinstance(need, Section) else as_field(MATCH_FIELDS[name])
         for name, need in merged.items()
@@ -49,16 +49,23 @@ def _fields(needs: Iterable[Need]) -> dict[str, Field]:
 def read_documents(landings: DataFrame, *needs: Need, **extra: Field | str) -> DataFrame:
     """Every landing with `well_formed`, `match_id` and a column for each need and each extra field or path.
 
-    No body fails the job: whatever can't be read is null.
+    No body fails the job: whatever can't be read is null. Landings that have a typed `document` in place of a
+    `body` need no parsing, and Spark reads just the columns of it that are used.
     """
     prepare(landings.sparkSession)
     fields = _fields(("match_id", *needs)) | {name: as_field(source) for name, source in extra.items()}
+    kept = [quoted(name) for name in landings.columns if name not in (*fields, "document")]
+    if "document" in landings.columns:
+        document = Cursor("document", MATCH_DOCUMENT, already_typed)
+        typed = [f"{field.sql(document)} AS {name}" for name, field in fields.items()]
+        return landings.selectExpr(*kept, "true AS well_formed", *typed)
+
     body = parsed_body({path for field in fields.values() for path in field.paths})
     document = Cursor("parsed[0]", MATCH_DOCUMENT)
     columns = {"well_formed": "parsed IS NOT NULL", **{name: field.sql(document) for name, field in fields.items()}}
     # No filter is pushed below a generator, where it would parse every body a second time.
     record = f"inline(array({bind_sql('parsed', body, struct_sql(columns))}))"
-    return landings.selectExpr(*(quoted(name) for name in landings.columns if name not in columns), record)
+    return landings.selectExpr(*kept, record)
 
 
 def usable_records(landings: DataFrame, *needs: Need, **extra: Field | str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.extraction import tasks
-from matchmart.sources.feed import fixture_entries, landings, team_configs
+from matchmart.sources.feed import documents, fixture_entries, team_configs
 
 
 def extraction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,12 +21,12 @@ def team_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
 def extraction_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per task, the fixtures that are listed, finished, available as a document and still missing."""
     return tasks.extraction_run_report(
-        team_configs(spark, data_dir), fixture_entries(spark, data_dir), landings(spark, data_dir)
+        team_configs(spark, data_dir), fixture_entries(spark, data_dir), documents(spark, data_dir)
     )
 
 
 def refetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the finished fixtures whose document is missing or out of date, so that a retry fetches only those."""
     return tasks.refetch_backlog(
-        team_configs(spark, data_dir), fixture_entries(spark, data_dir), landings(spark, data_dir)
+        team_configs(spark, data_dir), fixture_entries(spark, data_dir), documents(spark, data_dir)
     )

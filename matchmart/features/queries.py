@@ -10,60 +10,60 @@ from pyspark.sql import DataFrame, SparkSession
 from matchmart.features import adjusted_ratings, elo, exploration, feature_table, form, players, standings, xg
 from matchmart.features.games import FORM_GAMES
 from matchmart.session import output_root
-from matchmart.sources.feed import fixture_entries, landings
+from matchmart.sources.feed import documents, fixture_entries
 from matchmart.sources.tables import store
 
 
 def rolling_team_form(spark: SparkSession, data_dir: str, games: int = FORM_GAMES) -> DataFrame:
     """Give every team, before each match, its mean goals scored, goals conceded and points."""
-    return form.rolling_team_form(landings(spark, data_dir), games)
+    return form.rolling_team_form(documents(spark, data_dir), games)
 
 
 def rolling_team_stats(spark: SparkSession, data_dir: str, games: int = FORM_GAMES) -> DataFrame:
     """Give every team its possession, shots and passes in each match, and their means before it."""
-    return form.rolling_team_stats(landings(spark, data_dir), size=games)
+    return form.rolling_team_stats(documents(spark, data_dir), size=games)
 
 
 def rest_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every team, before each match, its days of rest, its opponent's, and its recent number of games."""
-    return form.rest_days(landings(spark, data_dir))
+    return form.rest_days(documents(spark, data_dir))
 
 
 def opponent_strength(spark: SparkSession, data_dir: str, games: int = FORM_GAMES) -> DataFrame:
     """Give every team, before each match, its opponent's form and that of the opponents it has lately faced."""
-    return form.opponent_strength(landings(spark, data_dir), games)
+    return form.opponent_strength(documents(spark, data_dir), games)
 
 
 def home_away_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set every team's home record beside its away record, season by season."""
-    return form.home_away_splits(landings(spark, data_dir))
+    return form.home_away_splits(documents(spark, data_dir))
 
 
 def head_to_head_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every match the record of all earlier meetings of its two teams."""
-    return form.head_to_head_features(landings(spark, data_dir))
+    return form.head_to_head_features(documents(spark, data_dir))
 
 
 def match_xg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum each team's shots in a match into expected goals, beside the goals really scored."""
-    return xg.match_xg(landings(spark, data_dir))
+    return xg.match_xg(documents(spark, data_dir))
 
 
 def rolling_xg(spark: SparkSession, data_dir: str, games: int = FORM_GAMES) -> DataFrame:
     """Give every team, before each match, its mean expected goals, reaching past matches without shot data."""
-    return xg.rolling_xg(landings(spark, data_dir), games)
+    return xg.rolling_xg(documents(spark, data_dir), games)
 
 
 def expected_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each match's shots into exact chances of each outcome and the points that the teams deserved."""
-    return xg.expected_points(landings(spark, data_dir))
+    return xg.expected_points(documents(spark, data_dir))
 
 
 def match_feature_table(
     spark: SparkSession, data_dir: str, root: str | None = None, games: int = FORM_GAMES
 ) -> DataFrame:
     """Store one row per played match with both teams' form, xG, rest and opposition, and the result."""
-    features = feature_table.match_feature_table(landings(spark, data_dir), games)
+    features = feature_table.match_feature_table(documents(spark, data_dir), games)
     return store(features, f"{output_root(spark, root)}/features/matches")
 
 
@@ -72,59 +72,59 @@ def upcoming_fixture_features(
 ) -> DataFrame:
     """Give both teams of every fixture still to be played from `as_of` on their latest form, xG and rest."""
     entries = fixture_entries(spark, data_dir)
-    return feature_table.upcoming_fixture_features(entries, landings(spark, data_dir), as_of, games)
+    return feature_table.upcoming_fixture_features(entries, documents(spark, data_dir), as_of, games)
 
 
 def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the table of every league and season."""
-    return standings.league_standings(landings(spark, data_dir))
+    return standings.league_standings(documents(spark, data_dir))
 
 
 def table_position_before_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every team its points and rank, and its opponent's rank, on the morning of each match."""
-    return standings.table_position_before_match(landings(spark, data_dir))
+    return standings.table_position_before_match(documents(spark, data_dir))
 
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate teams match by match within each league, giving their Elo ratings before and after every match."""
-    return elo.elo_ratings(landings(spark, data_dir))
+    return elo.elo_ratings(documents(spark, data_dir))
 
 
 def opponent_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every team per season by its points and, recursively, by the strength of the teams it met."""
-    return adjusted_ratings.opponent_adjusted_ratings(landings(spark, data_dir))
+    return adjusted_ratings.opponent_adjusted_ratings(documents(spark, data_dir))
 
 
 def lineup_strength(spark: SparkSession, data_dir: str, games: int = FORM_GAMES) -> DataFrame:
     """Rate each starting lineup by its players' earlier ratings, and count who is unavailable."""
-    return players.lineup_strength(landings(spark, data_dir), games)
+    return players.lineup_strength(documents(spark, data_dir), games)
 
 
 def lineup_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which starters each team kept, brought in and dropped, and whether it changed formation."""
-    return players.lineup_continuity(landings(spark, data_dir))
+    return players.lineup_continuity(documents(spark, data_dir))
 
 
 def player_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each player's starts, substitute appearances, absences, minutes and rating per team and season."""
-    return players.player_season_totals(landings(spark, data_dir))
+    return players.player_season_totals(documents(spark, data_dir))
 
 
 def top_rated_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the ten best-rated regular players of every league and season."""
-    return players.top_rated_players(landings(spark, data_dir))
+    return players.top_rated_players(documents(spark, data_dir))
 
 
 def stat_advantage_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often the side that led a statistic won, to tell which statistics would make good features."""
-    return exploration.stat_advantage_outcomes(landings(spark, data_dir))
+    return exploration.stat_advantage_outcomes(documents(spark, data_dir))
 
 
 def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different players were listed per league and season, per season and overall."""
-    return exploration.approx_distinct_players(landings(spark, data_dir))
+    return exploration.approx_distinct_players(documents(spark, data_dir))
 
 
 def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of ratings per season and position, to check the rating categories against the data."""
-    return exploration.approx_rating_quantiles(landings(spark, data_dir))
+    return exploration.approx_rating_quantiles(documents(spark, data_dir))

@@ -20,7 +20,7 @@ from matchmart.plans.daily import DailyRun
 from matchmart.plans.incremental import MergedMatchFacts, ReprocessedMatchFacts, loaded_between
 from matchmart.quality.model_tests import CONTENT_TESTS, KEY_TESTS, ColumnTest
 from matchmart.session import output_root
-from matchmart.sources.feed import fixture_entries, landings, team_configs
+from matchmart.sources.feed import documents, fixture_entries, landings, team_configs
 
 
 def land_finished_matches(
@@ -48,7 +48,7 @@ def build_warehouse(
 def _tested(spark: SparkSession, data_dir: str, root: str | None, tests: Sequence[ColumnTest]) -> DataFrame:
     warehouse = Warehouse(spark, output_root(spark, root))
     if missing := sorted({name for test in tests for name in test.models if not warehouse.has(name)}):
-        warehouse.build(landings(spark, data_dir), missing)
+        warehouse.build(documents(spark, data_dir), missing)
     return warehouse.test(tests).summary
 
 
@@ -78,7 +78,7 @@ def export_processed_zones(
 ) -> DataFrame:
     """Export matches, players, shots and statistics by season, all or some, and report what each partition holds."""
     root = output_root(spark, root)
-    zones.export_zones(landings(spark, data_dir), root, seasons)
+    zones.export_zones(documents(spark, data_dir), root, seasons)
     return zones.zone_sizes(spark, root)
 
 
@@ -96,7 +96,7 @@ def merge_match_facts(
     With `full_refresh`, the first run replaces whatever is stored.
     """
     facts = MergedMatchFacts(spark, f"{output_root(spark, root)}/incremental/merged_match_facts")
-    source = loaded_between(landings(spark, data_dir), since)
+    source = loaded_between(documents(spark, data_dir), since)
     for run_no, span in enumerate(pairwise([None, *cutoffs, None]), first_run):
         run = facts.full_refresh if full_refresh and run_no == first_run else facts.merge
         run(loaded_between(source, *span), run_no)
@@ -116,8 +116,8 @@ def reprocess_date_window(
     """
     facts = ReprocessedMatchFacts(spark, f"{output_root(spark, root)}/incremental/reprocessed_match_facts")
     if not facts.exists():
-        facts.build(loaded_between(landings(spark, data_dir), before=first_built_at))
-    facts.reprocess(landings(spark, data_dir), start)
+        facts.build(loaded_between(documents(spark, data_dir), before=first_built_at))
+    facts.reprocess(documents(spark, data_dir), start)
     return facts.read().select(
         "match_id", "landing_id", "kickoff", "home_score", "away_score", "match_status", "reprocessed"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matchmart.prediction import experiments, forecasts, upcoming
 from matchmart.session import output_root
-from matchmart.sources.feed import fixture_entries, forecast_log, landings, team_configs
+from matchmart.sources.feed import documents, fixture_entries, forecast_log, team_configs
 
 HELD_OUT_FROM = "2024-07-01"
 
@@ -21,7 +21,7 @@ def predict_match_outcome(
     spark: SparkSession, data_dir: str, root: str | None = None, held_out_from: str = HELD_OUT_FROM
 ) -> DataFrame:
     """Train and save the outcome model on the matches before `held_out_from`, and predict all later ones."""
-    evaluation = experiments.hold_out(landings(spark, data_dir), held_out_from, f"{output_root(spark, root)}/hold_out")
+    evaluation = experiments.hold_out(documents(spark, data_dir), held_out_from, f"{output_root(spark, root)}/hold_out")
     return evaluation.predictions.select(
         "match_id", "kickoff", "home_team_id", "away_team_id", *_CHANCES, "predicted", "actual"
     )
@@ -31,13 +31,13 @@ def predict_upcoming_fixtures(
     spark: SparkSession, data_dir: str, root: str | None = None, as_of: str = "2025-05-01", model: str | None = None
 ) -> DataFrame:
     """Predict the configured teams' fixtures from `as_of` on, with the saved `model` or else a newly trained one."""
-    sources = team_configs(spark, data_dir), fixture_entries(spark, data_dir), landings(spark, data_dir)
+    sources = team_configs(spark, data_dir), fixture_entries(spark, data_dir), documents(spark, data_dir)
     return upcoming.predict_upcoming(*sources, as_of, f"{output_root(spark, root)}/upcoming", model)
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Predict each year with a model trained on all earlier ones, to see how it would really have done."""
-    evaluation = experiments.walk_forward(landings(spark, data_dir), f"{output_root(spark, root)}/backtest")
+    evaluation = experiments.walk_forward(documents(spark, data_dir), f"{output_root(spark, root)}/backtest")
     return evaluation.predictions.select("match_id", "fold_year", "training_matches", *_CHANCES, "predicted", "actual")
 
 
@@ -46,7 +46,7 @@ def compare_xg_feature_sets(
 ) -> DataFrame:
     """Train the same model with and without expected goals, to see whether they improve its predictions."""
     path = f"{output_root(spark, root)}/feature_sets"
-    evaluation = experiments.compare_feature_sets(landings(spark, data_dir), held_out_from, path)
+    evaluation = experiments.compare_feature_sets(documents(spark, data_dir), held_out_from, path)
     return evaluation.predictions.select("feature_set", "match_id", *_CHANCES, "actual")
 
 
@@ -63,7 +63,7 @@ def tune_outcome_model(
     "effect" of each of the winner's features.
     """
     path = f"{output_root(spark, root)}/tuning"
-    tuning = experiments.tune(landings(spark, data_dir), validation_from, held_out_from, path)
+    tuning = experiments.tune(documents(spark, data_dir), validation_from, held_out_from, path)
     sections = {"validation": tuning.candidates, "held_out": tuning.winner, "effect": tuning.effects}
     candidates, winner, effects = (rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items())
     return candidates.unionByName(winner).unionByName(effects, allowMissingColumns=True)
@@ -71,14 +71,14 @@ def tune_outcome_model(
 
 def forecast_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score outside models' forecasts against the results: accuracy, log loss and Brier score per season."""
-    return forecasts.forecast_validation(forecast_log(spark, data_dir), landings(spark, data_dir))
+    return forecasts.forecast_validation(forecast_log(spark, data_dir), documents(spark, data_dir))
 
 
 def forecast_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross each outside model's picks with the real outcomes, giving precision and recall."""
-    return forecasts.forecast_confusion(forecast_log(spark, data_dir), landings(spark, data_dir))
+    return forecasts.forecast_confusion(forecast_log(spark, data_dir), documents(spark, data_dir))
 
 
 def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether each outside model's stated chances come true as often as it claims."""
-    return forecasts.forecast_calibration(forecast_log(spark, data_dir), landings(spark, data_dir))
+    return forecasts.forecast_calibration(forecast_log(spark, data_dir), documents(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.quality import drift, intake, lateness, profiles, rules
 from matchmart.session import output_root
-from matchmart.sources.feed import fixture_entries, forecast_log, landings
+from matchmart.sources.feed import documents, fixture_entries, forecast_log, landings
 
 
 def document_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -22,24 +22,24 @@ def source_path_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expression_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the matches that break a rule about scores, teams, lineups, ratings, shots or possession."""
-    return rules.expression_checks(landings(spark, data_dir))
+    return rules.expression_checks(documents(spark, data_dir))
 
 
 def accepted_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values of the feed's coded fields and flag those that aren't on the accepted lists."""
-    return rules.accepted_value_checks(landings(spark, data_dir))
+    return rules.accepted_value_checks(documents(spark, data_dir))
 
 
 def relationship_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find team, player and match ids that point to nothing."""
     return rules.relationship_checks(
-        landings(spark, data_dir), fixture_entries(spark, data_dir), forecast_log(spark, data_dir)
+        documents(spark, data_dir), fixture_entries(spark, data_dir), forecast_log(spark, data_dir)
     )
 
 
 def score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find played matches whose final score disagrees with their own goal events or shots."""
-    return rules.score_reconciliation(landings(spark, data_dir))
+    return rules.score_reconciliation(documents(spark, data_dir))
 
 
 def cast_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def cast_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def section_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, per league and season, how many matches have each of the sections that features need."""
-    return profiles.section_completeness(landings(spark, data_dir))
+    return profiles.section_completeness(documents(spark, data_dir))
 
 
 def schema_drift_paths(spark: SparkSession, data_dir: str, recent_from: str = "2024-07-01") -> DataFrame:
@@ -59,7 +59,7 @@ def schema_drift_paths(spark: SparkSession, data_dir: str, recent_from: str = "2
 
 def stat_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which statistics were added, dropped or renamed from one season to the next."""
-    return drift.stat_key_drift(landings(spark, data_dir))
+    return drift.stat_key_drift(documents(spark, data_dir))
 
 
 def source_freshness(spark: SparkSession, data_dir: str, checked_at: str = "2025-05-01T18:15:00") -> DataFrame:
@@ -69,7 +69,7 @@ def source_freshness(spark: SparkSession, data_dir: str, checked_at: str = "2025
 
 def relanding_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the corrections to status, score or kick-off that came with documents landed again."""
-    return lateness.relanding_changes(landings(spark, data_dir))
+    return lateness.relanding_changes(documents(spark, data_dir))
 
 
 def kickoff_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +79,9 @@ def kickoff_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def result_publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long after kick-off each result appeared in the fixture list and as a document."""
-    return lateness.result_publication_lag(fixture_entries(spark, data_dir), landings(spark, data_dir))
+    return lateness.result_publication_lag(fixture_entries(spark, data_dir), documents(spark, data_dir))
 
 
 def reprocessing_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what share of final results a watermark or reprocessing window of so many days would have caught."""
-    return lateness.reprocessing_window_coverage(landings(spark, data_dir))
+    return lateness.reprocessing_window_coverage(documents(spark, data_dir))

@@ -15,7 +15,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-CONCURRENT_JOBS = 4
+CONCURRENT_JOBS = 6
 
 DEFAULT_SETTINGS = {
     # An object that repeats a key is still well-formed JSON.

@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from matchmart.session import prepare
 from matchmart.sources import files
 from matchmart.sources.folders import Folder
+from matchmart.sources.tables import read_outputs
+
+# Names a stored table of typed documents, so that a series of jobs parses the JSON only once.
+TYPED_DOCUMENTS_SETTING = "spark.matchmart.typedDocuments"
 
 _LISTED_TEAM = "struct<id: string, name: string>"
 
@@ -78,6 +82,12 @@ def landings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "match_documents")
 
 
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landings, for jobs that use only the values in usable ones: typed, if the session names such a table."""
+    typed = spark.conf.get(TYPED_DOCUMENTS_SETTING, None)
+    return read_outputs(spark, typed).accepted if typed else landings(spark, data_dir)
+
+
 def fixture_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per sighting of a fixture in a league's fixture list."""
     return read_table(spark, data_dir, "fixture_entries")

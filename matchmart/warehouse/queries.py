@@ -12,17 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from matchmart.documents.sections import WHOLE_MATCH
 from matchmart.session import output_root
 from matchmart.sources import feed
-from matchmart.sources.feed import landings
+from matchmart.sources.feed import documents, landings
 from matchmart.warehouse import details, history, marts, raw, reports, seeds, staging, team_files
 from matchmart.warehouse.model import Model
 
 
 def _view(model: Model, spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.publish(model.from_landings(landings(spark, data_dir)))
+    return model.publish(model.from_landings(documents(spark, data_dir)))
 
 
 def _mart(model: Model, spark: SparkSession, data_dir: str, root: str | None) -> DataFrame:
-    rows = model.from_landings(landings(spark, data_dir))
+    rows = model.from_landings(documents(spark, data_dir))
     return model.store(rows, f"{output_root(spark, root)}/marts/{model.name}").drop(*model.stamps)
 
 
@@ -70,7 +70,7 @@ def fact_stats(spark: SparkSession, data_dir: str, period: str = WHOLE_MATCH) ->
 
 def latest_league_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each league id once, as in its latest match, for joins that must not multiply matches."""
-    return staging.latest_league_names(landings(spark, data_dir))
+    return staging.latest_league_names(documents(spark, data_dir))
 
 
 def mart_match_details(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -90,64 +90,64 @@ def mart_team_statistics(spark: SparkSession, data_dir: str, root: str | None =
 
 def report_match_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all matches with a readable pairing, score and result, latest first."""
-    return reports.match_results(marts.MATCH_DETAILS.from_landings(landings(spark, data_dir)))
+    return reports.match_results(marts.MATCH_DETAILS.from_landings(documents(spark, data_dir)))
 
 
 def report_player_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise matches and mean rating by team, player and rating category, best first."""
-    return reports.player_ratings_from_landings(landings(spark, data_dir))
+    return reports.player_ratings_from_landings(documents(spark, data_dir))
 
 
 def report_team_stat_comparison(
     spark: SparkSession, data_dir: str, stats: Sequence[str] = reports.HEADLINE_STATS
 ) -> DataFrame:
     """Compare both teams of every match on the chosen statistics, latest match first."""
-    return reports.team_stat_comparison(marts.TEAM_STATISTICS.from_landings(landings(spark, data_dir)), stats)
+    return reports.team_stat_comparison(marts.TEAM_STATISTICS.from_landings(documents(spark, data_dir)), stats)
 
 
 def fact_shots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the shot maps into one typed row per shot."""
-    return details.FACT_SHOTS.from_landings(landings(spark, data_dir))
+    return details.FACT_SHOTS.from_landings(documents(spark, data_dir))
 
 
 def fact_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the per-player statistics into one row per match, player and statistic."""
-    return details.fact_player_stats(landings(spark, data_dir))
+    return details.fact_player_stats(documents(spark, data_dir))
 
 
 def fact_match_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the event lists into a typed timeline of goals, cards, substitutions and other events."""
-    return details.fact_match_events(landings(spark, data_dir))
+    return details.fact_match_events(documents(spark, data_dir))
 
 
 def goal_and_red_card_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the goals and red cards that headers list by player name into one row each."""
-    return details.goal_and_red_card_events(landings(spark, data_dir))
+    return details.goal_and_red_card_events(documents(spark, data_dir))
 
 
 def team_form_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the recent results that the feed shows for both teams of a match."""
-    return details.team_form_entries(landings(spark, data_dir))
+    return details.team_form_entries(documents(spark, data_dir))
 
 
 def head_to_head_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the earlier meetings that the feed shows for a match, with their scores as numbers."""
-    return details.head_to_head_entries(landings(spark, data_dir))
+    return details.head_to_head_entries(documents(spark, data_dir))
 
 
 def round_matches_discovered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the other matches that documents mention, which recovers results that were never landed."""
-    return details.round_matches_discovered(landings(spark, data_dir))
+    return details.round_matches_discovered(documents(spark, data_dir))
 
 
 def team_stats_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each side's statistics for every period as numbers, counts with a percentage included."""
-    return details.team_stats_by_period(landings(spark, data_dir))
+    return details.team_stats_by_period(documents(spark, data_dir))
 
 
 def player_club_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each player's dated spells at clubs from the lineups that list them."""
-    return history.player_club_spells(landings(spark, data_dir))
+    return history.player_club_spells(documents(spark, data_dir))
 
 
 def fixture_snapshot_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

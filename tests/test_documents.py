@@ -59,7 +59,7 @@ def test_narrowings_of_one_section_share_a_column(spark):
 
 
 def test_only_the_paths_asked_for_are_parsed():
-    wanted = {steps("general.matchName"), *sections.SHOTS.only("x").carried().paths}
+    wanted = {steps("general.matchName"), *sections.SHOTS.only("x").listed().paths}
     assert parsed_type(MATCH_DOCUMENT, wanted, TEXT).simpleString() == (
         "struct<content:struct<shotmap:struct<shots:array<struct<x:string>>>>,general:struct<matchName:string>>"
     )
