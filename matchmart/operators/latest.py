@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchmart.functions.sql import quoted
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **over_all: Column) -> DataFrame:
     """Each key's row that is greatest in the `order` columns, nulls counting as least.
@@ -16,7 +18,7 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **
     This is an aggregation rather than a window, so every task sends one row per key across the shuffle
     however many versions it saw, and all readers of the result share that one shuffle.
     """
-    payload = ", ".join(f"`{name}`" for name in rows.columns if name not in key and name not in over_all)
+    payload = ", ".join(quoted(name) for name in rows.columns if name not in key and name not in over_all)
     newest = F.expr(f"max_by(struct({payload}), struct({', '.join(order)})) AS _newest")
     aggregates = [aggregate.alias(name) for name, aggregate in over_all.items()]
     return rows.groupBy(*key).agg(newest, *aggregates).select(*key, "_newest.*", *over_all)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchmart.functions.sql import quoted
 from matchmart.session import materialize
 
 # A key with at most this many rows is never worth splitting.
@@ -30,7 +31,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure stored rows of numbers, times and strings: whether they may be sent to every executor."""
     slots = str(8 * (len(rows.columns) + 1))
-    strings = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
+    strings = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in rows.dtypes if kind == "string"]
     size = rows.selectExpr(f"coalesce(sum({' + '.join([slots, *strings])}), 0)").first()[0]
     return size <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 

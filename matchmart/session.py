@@ -45,6 +45,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # A run of several jobs generates more classes than the usual hundred, and compiles each only once this way.
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config(map=settings or {})
     )
     return prepare((builder.master(master) if master else builder).getOrCreate())

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matchmart.functions.sql import quoted
 from matchmart.operators.latest import latest_per_key
 from matchmart.operators.skew import distinct_keys
 from matchmart.sources.folders import Versions
@@ -61,7 +62,7 @@ class Table:
             parts.append(written if replaced == _NO_ROWS else written.where(f"({replaced}) IS NOT TRUE"))
             if write["replaces"] != _NO_ROWS:
                 replaced += f" OR ({write['replaces']})"
-        return reduce(DataFrame.unionByName, parts).selectExpr(*(f"`{name}`" for name in schema.names))
+        return reduce(DataFrame.unionByName, parts).selectExpr(*map(quoted, schema.names))
 
     def live_writes(self) -> dict[int, dict]:
         """The completed writes that may still hold rows, by version number, newest first."""

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchmart.functions.sql import quoted
 from matchmart.functions.values import from_text
 from matchmart.sources.tables import Outputs, store_outputs
 
@@ -29,14 +30,14 @@ def load_seed(lines: DataFrame, columns: Mapping[str, str], path: str) -> Output
     """
     header_no = lines.select(F.min("line_no")).scalar()
     well_formed = F.col("csv_line").rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(columns) - 1}}}\z")
-    as_text = ", ".join(f"`{name}` string" for name in columns)
+    as_text = ", ".join(f"{quoted(name)} string" for name in columns)
     record = F.when(well_formed, F.from_csv("csv_line", as_text, {"escape": '"'}))
     rows = (
         lines.where((F.col("line_no") > header_no) & (F.col("csv_line") != ""))
         .withColumn("record", record)
         .select(
             "line_no",
-            *(from_text(f"nullif(record.`{name}`, '')", kind).alias(name) for name, kind in columns.items()),
+            *(from_text(f"nullif(record.{quoted(name)}, '')", kind).alias(name) for name, kind in columns.items()),
             F.expr("if(record IS NULL, csv_line, NULL) AS rejected_line"),
         )
     )
