@@ -62,7 +62,8 @@ class Warehouse:
         Marts wait for the staging layer, whose league dimension they join. Within a layer, models run together.
         """
         models, run_at = selected_models(select), run_at or datetime.now(timezone.utc)
-        landings.createOrReplaceTempView(SOURCE_VIEW)
+        if RAW_MATCHES in models:
+            landings.createOrReplaceTempView(SOURCE_VIEW)
         documents, matches = self._parse(landings, models)
 
         def store(model: Model, *dimensions: DataFrame) -> None:

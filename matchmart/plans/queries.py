@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from matchmart.extraction.tasks import narrow_configs
 from matchmart.features.games import RESULT_FIELDS
 from matchmart.plans import landing, zones
-from matchmart.plans.build import Warehouse, selected_tests
+from matchmart.plans.build import Warehouse, selected_models, selected_tests
 from matchmart.plans.daily import DailyRun
 from matchmart.plans.incremental import MergedMatchFacts, ReprocessedMatchFacts, loaded_between
 from matchmart.quality.model_tests import CONTENT_TESTS, KEY_TESTS, ColumnTest
 from matchmart.session import output_root
 from matchmart.sources.feed import documents, fixture_entries, landings, team_configs
+from matchmart.warehouse.raw import RAW_MATCHES
 
 
 def land_finished_matches(
@@ -41,7 +42,8 @@ def build_warehouse(
 ) -> DataFrame:
     """Build and store all staging models and marts, or the selected layers and models, and report their sizes."""
     warehouse = Warehouse(spark, output_root(spark, root))
-    warehouse.build(landings(spark, data_dir), select)
+    source = landings if RAW_MATCHES in selected_models(select) else documents
+    warehouse.build(source(spark, data_dir), select)
     return warehouse.sizes(select)
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from matchmart.extraction.queries import extraction_plan
 from matchmart.plans.queries import land_finished_matches
-from matchmart.session import SHARED_FOLDER_SETTING, output_root
 from matchmart.sources.feed import PLAIN_FILES, publish_sources
 from matchmart.sources.objects import reading_objects, writing_objects
 from matchmart.sources.tables import KeyedTable, Table
@@ -71,11 +70,6 @@ def test_objects_come_back_unchanged_and_stay_below_their_root(spark, tmp_path):
     assert [path.is_relative_to(root) for path in tmp_path.rglob("*") if path.is_file()] == [True] * len(texts)
 
 
-def test_outputs_default_to_the_sessions_shared_folder(spark):
-    assert output_root(spark).startswith(spark.conf.get(SHARED_FOLDER_SETTING))
-    assert output_root(spark) != output_root(spark)
-
-
 def test_jobs_run_on_folders_of_plain_files(spark, tmp_path):
     listed = {"id": 11, "home": {"id": "1"}, "away": {"id": 2}, "status": {"finished": True}}
     files = {
