@@ -41,42 +41,46 @@ SCHEMAS = {
 
 # Where each table's plain files lie in the data folder, and how they are read.
 PLAIN_FILES = {
-    "match_documents": ("raw/json", files.read_document_tree),
-    "fixture_entries": ("fixtures", files.read_fixture_lists),
-    "team_configs": ("config", files.read_config_folder),
-    "team_files": ("teams", files.read_team_file_folder),
-    "country_lines": ("seeds/countries.csv", files.read_csv_lines),
+    "match_documents": files.PlainFiles("raw/json", files.as_landings),
+    "fixture_entries": files.PlainFiles("fixtures", files.as_fixture_entries),
+    "team_configs": files.PlainFiles("config", files.as_team_configs),
+    "team_files": files.PlainFiles("teams", files.as_team_files),
+    "country_lines": files.PlainFiles("seeds", files.as_csv_lines, pattern="countries.csv"),
 }
 
 # A backlog is worked off in batches of at most this many files, each committed on its own.
 FILES_PER_BATCH = 10_000
 
 
+def _is_plain_files(spark: SparkSession, data_dir: str, name: str) -> bool:
+    folder = Folder(spark, data_dir)
+    return name in PLAIN_FILES and not folder.has(f"{name}.parquet") and folder.has(PLAIN_FILES[name].folder)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the feed's tables, whole."""
-    if name in PLAIN_FILES and not Folder(spark, data_dir).has(f"{name}.parquet"):
-        location, read = PLAIN_FILES[name]
-        return read(spark, data_dir, location)
-    return prepare(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    reader = prepare(spark).read
+    if _is_plain_files(spark, data_dir, name):
+        return PLAIN_FILES[name].read(reader, data_dir)
+    return reader.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """One of the feed's tables as a stream of its files."""
+    reader = prepare(spark).readStream.option("maxFilesPerTrigger", files_per_batch)
+    if _is_plain_files(spark, data_dir, name):
+        return PLAIN_FILES[name].read(reader, data_dir)
+    # A file stream takes a plain path only if it is a folder; as a pattern it may match a single file too.
+    return reader.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def publish_sources(spark: SparkSession, data_dir: str) -> None:
     """Make each of the tables that the feed has available as a view by its name."""
-    folder = Folder(spark, data_dir)
     for name in SCHEMAS:
-        if folder.has(f"{name}.parquet") or (name in PLAIN_FILES and folder.has(PLAIN_FILES[name][0])):
+        if Folder(spark, data_dir).has(f"{name}.parquet") or _is_plain_files(spark, data_dir, name):
             read_table(spark, data_dir, name).createOrReplaceTempView(name)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """One of the feed's tables as a stream of its files."""
-    reader = prepare(spark).readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    # A file stream takes a plain path only if it is a folder; as a pattern it may match a single file too.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-
-
 def landings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per landed version of a match file, with its JSON text."""
     return read_table(spark, data_dir, "match_documents")

@@ -1,65 +1,77 @@
 """Folders of plain files, read into the shapes of the feed's tables so that any job can take them.
 
-Spark passes over files of zero bytes and over names that begin with "_" or ".".
+Spark passes over files of zero bytes and over names that begin with "_" or ".". A stream takes each path once, so
+it doesn't notice a file being overwritten.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from matchmart.functions.values import from_text, json_field, json_value
-from matchmart.session import prepare
 from matchmart.sources.folders import Folder
 
 TEAM_CONFIG_FILE = "team_id string, team_name string, league_id string, league_name string, seasons array<string>"
 
+_WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
-def _text_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
-    """Every JSON file below `root/folder`: its `path` from `root`, `modified_at` and `text`."""
-    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.json"}
-    files = prepare(spark).read.load(f"{root}/{folder}", "binaryFile", **options)
-    below_root = len(Folder(spark, root).qualified().rstrip("/")) + 2
-    return files.selectExpr(
-        f"substr(path, {below_root}) AS path", "modificationTime AS modified_at", "string(content) AS text"
-    )
 
+@dataclass(frozen=True)
+class PlainFiles:
+    """The files named like `pattern` at any depth in `folder`, and the function that makes a table of them.
+
+    `to_table` is given each file's `path` from the root, `modified_at` and `text`.
+    """
 
-def read_document_tree(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
-    """A tree of match files as landings. A file was loaded when it was last modified."""
-    return _text_files(spark, root, folder).selectExpr(
+    folder: str
+    to_table: Callable[[DataFrame], DataFrame]
+    pattern: str = "*.json"
+
+    def read(self, reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
+        """The table, or the stream, of these files below `root`."""
+        options = {"recursiveFileLookup": True, "pathGlobFilter": self.pattern}
+        files = reader.load(f"{root}/{self.folder}", "binaryFile", _WHOLE_FILE, **options)
+        below_root = len(Folder(files.sparkSession, root).qualified().rstrip("/")) + 2
+        columns = f"substr(path, {below_root}) AS path", "modificationTime AS modified_at", "string(content) AS text"
+        return self.to_table(files.selectExpr(*columns))
+
+
+def as_landings(files: DataFrame) -> DataFrame:
+    """Match files. A file was loaded when it was last modified; the league that led to it is unknown, and so 0."""
+    return files.selectExpr(
         "xxhash64(path, modified_at) AS landing_id",
-        "bigint(NULL) AS source_league_id",
+        "0L AS source_league_id",
         "path AS source_file",
         "modified_at AS loaded_at",
         "text AS body",
     )
 
 
-def read_config_folder(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
-    """A folder of team configuration files. Ids may be quoted; a file that isn't valid fails the job."""
+def as_team_configs(files: DataFrame) -> DataFrame:
+    """Team configuration files. Ids may be quoted; a file that isn't valid fails the job."""
     config = F.from_json("text", TEAM_CONFIG_FILE, {"mode": "FAILFAST"})
-    return (
-        _text_files(spark, root, folder)
-        .select("path", config.alias("config"))
-        .select(
-            F.col("path").alias("config_file"),
-            from_text("config.team_id", "bigint").alias("team_id"),
-            "config.team_name",
-            from_text("config.league_id", "bigint").alias("league_id"),
-            "config.league_name",
-            "config.seasons",
-        )
+    return files.select("path", config.alias("config")).select(
+        F.col("path").alias("config_file"),
+        from_text("config.team_id", "bigint").alias("team_id"),
+        "config.team_name",
+        from_text("config.league_id", "bigint").alias("league_id"),
+        "config.league_name",
+        "config.seasons",
     )
 
 
-def read_team_file_folder(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
-    """A folder of team metadata files."""
-    return _text_files(spark, root, folder).selectExpr("path AS file_name", "text AS content")
+def as_team_files(files: DataFrame) -> DataFrame:
+    """Team metadata files."""
+    return files.selectExpr("path AS file_name", "text AS content")
 
 
-def read_fixture_lists(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
-    """League pages saved as `{league id}/{season with _}/{any name}.json`, as fixture entries.
+def as_fixture_entries(files: DataFrame) -> DataFrame:
+    """League pages saved as `{league id}/{season with _}/{any name}.json`.
 
     A page lists its fixtures under `fixtures.allMatches` and was fetched when it was last modified.
     """
@@ -74,28 +86,22 @@ def read_fixture_lists(spark: SparkSession, root: str, folder: str = "") -> Data
         json_field("fixture", f"$.status.{flag}", "boolean").alias(flag)
         for flag in ("started", "finished", "cancelled")
     ]
+    status = F.struct(text("$.status.utcTime", "utc_time"), *flags, text("$.status.scoreStr", "score_str"))
     listed = F.try_variant_get(json_value("text"), "$.fixtures.allMatches", "array<variant>")
-    return (
-        _text_files(spark, f"{root}/{folder}")
-        .select("path", "modified_at", F.posexplode(listed).alias("position", "fixture"))
-        .select(
-            F.xxhash64("path", "modified_at", "position").alias("entry_id"),
-            from_text("split_part(path, '/', 1)", "bigint").alias("league_id"),
-            F.expr("translate(split_part(path, '/', 2), '_', '/')").alias("season"),
-            F.col("modified_at").alias("fetched_at"),
-            text("$.id", "fixture_id"),
-            text("$.roundName", "round_name"),
-            team("home"),
-            team("away"),
-            F.struct(text("$.status.utcTime", "utc_time"), *flags, text("$.status.scoreStr", "score_str")).alias(
-                "status"
-            ),
-        )
+    return files.select("path", "modified_at", F.posexplode(listed).alias("position", "fixture")).select(
+        F.xxhash64("path", "modified_at", "position").alias("entry_id"),
+        from_text("split_part(path, '/', -3)", "bigint").alias("league_id"),
+        F.expr("translate(split_part(path, '/', -2), '_', '/')").alias("season"),
+        F.col("modified_at").alias("fetched_at"),
+        text("$.id", "fixture_id"),
+        text("$.roundName", "round_name"),
+        team("home"),
+        team("away"),
+        status.alias("status"),
     )
 
 
-def read_csv_lines(spark: SparkSession, root: str, file: str) -> DataFrame:
+def as_csv_lines(file: DataFrame) -> DataFrame:
     """One small, static CSV file as numbered lines."""
-    lines = F.posexplode(F.split("value", r"\r?\n")).alias("position", "csv_line")
-    numbered = spark.read.text(f"{root}/{file}", wholetext=True).select(lines)
-    return numbered.selectExpr("bigint(position + 1) AS line_no", "csv_line")
+    lines = file.select(F.posexplode(F.split("text", r"\r?\n")).alias("position", "csv_line"))
+    return lines.selectExpr("bigint(position + 1) AS line_no", "csv_line")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from matchmart.sources.tables import Table
@@ -58,6 +60,18 @@ def test_each_landing_is_appended_once_over_several_runs(spark, tmp_path):
     assert_as_stated(queries.stream_raw_matches(spark, str(tmp_path), root), queries.stream_raw_matches, str(tmp_path))
 
 
+def test_plain_files_are_streamed_too(spark, tmp_path):
+    folder = tmp_path / "my feed" / "raw" / "json" / "a team"
+    folder.mkdir(parents=True)
+    for name, text in {"1.json": json.dumps(document(1)), "2.json": "<html>"}.items():
+        (folder / name).write_text(text)
+        rows = queries.stream_raw_matches(spark, str(tmp_path / "my feed"), str(tmp_path / "out"))
+    assert_same_rows(
+        rows.select("source_file", "destination"),
+        [("raw/json/a team/1.json", "raw"), ("raw/json/a team/2.json", "quarantine")],
+    )
+
+
 def test_an_older_document_does_not_bring_a_removed_lineup_back(run_after):
     with_lineup = document(1, content=starters({"id": 5}))
     assert run_after(queries.stream_replace_lineups, landing(2, with_lineup)).count() == 1
