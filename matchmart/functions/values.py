@@ -64,6 +64,7 @@ def from_json_sql(value: str, data_type: str) -> str:
     if data_type != "string":
         return from_text_sql(text, data_type)
     # A variant forgets that 2.0 was written with a fraction, except by calling it a decimal.
+    # Only the kinds of objects and lists end in ">".
     return (
         rf"CASE WHEN {kind} LIKE 'DECIMAL%' THEN regexp_replace({text}, r'\A-?[0-9]{{1,18}}\z', '$0.0') "
         f"WHEN {kind} NOT LIKE '%>' THEN {text} END"

@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.documents.records import LANDING_ORDER, usable_records
@@ -18,12 +18,14 @@ from matchmart.functions.outcomes import match_result
 from matchmart.functions.sql import first_label_sql
 from matchmart.functions.times import shifted, utc_midnight
 from matchmart.operators.latest import latest_per_key
+from matchmart.operators.skew import distinct_keys, hot_key_join
 from matchmart.sources.tables import KeyedTable
 from matchmart.streaming.runs import append_to_files, for_each_batch
 from matchmart.warehouse.staging import TEAM_IDS
 
 ALLOWED_LATENESS = timedelta(days=3)
 _DAY = timedelta(days=1)
+_MATCH_ON_DAY = ["window_start", "match_id"]
 
 
 def _finished_by_day(landings: DataFrame, lateness: timedelta, *needs: str) -> DataFrame:
@@ -76,6 +78,20 @@ class MatchDays(NamedTuple):
     open: DataFrame
 
 
+def _diverted(results: DataFrame, published: DataFrame, is_closed: Column) -> DataFrame:
+    """The results that already have a `reason`, and those of closed days that are newer than what was published."""
+    version = F.struct(*LANDING_ORDER)
+    concerned = published.join(distinct_keys(results, *_MATCH_ON_DAY), _MATCH_ON_DAY, "semi")
+    versions = concerned.select(*_MATCH_ON_DAY, version.alias("published_version"))
+    missed = is_closed & F.coalesce(version > F.col("published_version"), F.lit(True))
+    return (
+        hot_key_join(results, versions, _MATCH_ON_DAY, spread_by=["landing_id"], how="left")
+        .withColumn("reason", F.coalesce("reason", F.when(missed, "behind_watermark")))
+        .where("reason IS NOT NULL")
+        .select(*results.columns)
+    )
+
+
 def close_match_days(landings: DataFrame, root: str, lateness: timedelta = ALLOWED_LATENESS) -> MatchDays:
     """Publish each day's results once, when the watermark passes the day, and queue what comes afterwards.
 
@@ -96,14 +112,7 @@ def close_match_days(landings: DataFrame, root: str, lateness: timedelta = ALLOW
 
     watermark = logged.where("reason IS NULL").select(F.unix_micros(shifted(F.max("kickoff"), -lateness))).first()[0]
     is_closed = F.unix_micros(shifted("window_start", _DAY)) <= F.lit(watermark)
-    version = F.struct(*LANDING_ORDER)
-    missed = is_closed & F.coalesce(version > F.col("published_version"), F.lit(True))
-    versions = published.select("window_start", "match_id", version.alias("published_version"))
-    diverted = (
-        arrivals.join(versions, ["window_start", "match_id"], "left")
-        .withColumn("reason", F.coalesce("reason", F.when(missed, "behind_watermark")))
-        .where("reason IS NOT NULL")
-        .drop("published_version")
-    )
-    waiting = latest_per_key(logged.where(F.isnull("reason") & ~is_closed), ["window_start", "match_id"], LANDING_ORDER)
-    return MatchDays(published, append_to_files(diverted, root, "queue"), waiting)
+    queue = KeyedTable(spark, f"{root}/queue", ["landing_id"])
+    for_each_batch(arrivals, root, "queue", lambda batch: queue.upsert(_diverted(batch, published, is_closed)))
+    waiting = latest_per_key(logged.where(F.isnull("reason") & ~is_closed), _MATCH_ON_DAY, LANDING_ORDER)
+    return MatchDays(published, queue.read(), waiting)
