@@ -46,3 +46,19 @@ def test_job_returns_what_its_statement_does(comparisons, feed, name):
 @pytest.mark.parametrize("feed", ["awkward", "empty"])
 def test_job_without_a_statement_survives_the_feed(comparisons, feed, name):
     assert comparisons[feed, name].result() or feed == "empty"
+
+
+@pytest.mark.parametrize(
+    "spoil",
+    [
+        lambda rows: rows.offset(1),
+        lambda rows: rows.union(rows.limit(1)),
+        lambda rows: rows.withColumn("xg_for", rows["xg_for"] + 1e-6),
+        lambda rows: rows.fillna(0, ["shots"]),
+    ],
+    ids=["missing row", "repeated row", "small error", "zero for null"],
+)
+def test_the_comparison_notices_a_wrong_result(spark, awkward_dir, spoil):
+    job = JOBS["match_xg"]
+    with pytest.raises(AssertionError):
+        assert_as_stated(spoil(job(spark, awkward_dir)), job, awkward_dir)
