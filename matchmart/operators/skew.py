@@ -22,18 +22,20 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 SALT = "_salt"
 DIMENSION_SALTS = 32
 
+_VARYING_TYPES = ("string", "binary")
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure stored rows of numbers, times and strings: whether they may be sent to every executor."""
+def fits_broadcast(rows: DataFrame, share: float = 1.0) -> bool:
+    """Measure stored rows without nested columns: whether they take at most `share` of what may be broadcast."""
     slots = str(8 * (len(rows.columns) + 1))
-    strings = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    size = rows.selectExpr(f"coalesce(sum({' + '.join([slots, *strings])}), 0)").first()[0]
-    return size <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    varying = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in rows.dtypes if kind in _VARYING_TYPES]
+    size = rows.selectExpr(f"coalesce(sum({' + '.join([slots, *varying])}), 0)").first()[0]
+    return size <= share * int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def broadcast_if_small(rows: DataFrame, otherwise: str = "merge") -> DataFrame:
@@ -62,9 +64,13 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
         """Count the rows of each key; None if no key is hot. `rows` should be stored, as it is read again."""
-        spark = rows.sparkSession
+        return cls.among(rows.groupBy(*key).count(), key)
+
+    @classmethod
+    def among(cls, sizes: DataFrame, key: Sequence[str]) -> HotKeys | None:
+        """As `find`, from a table that already has the `count` of each key."""
+        spark = sizes.sparkSession
         parts = shuffle_partitions(spark)
-        sizes = rows.groupBy(*key).count()
         total, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
         limit = max(int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))), total // parts)
         if largest <= limit:

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -23,8 +23,9 @@ def _confined(key: str) -> Column:
     return F.regexp_replace(escaped, r"(?<![^/])(\.{0,2})(?![^/])", "%2F$1")
 
 
-def _file_system(rows: DataFrame, root: str) -> tuple[fs.FileSystem, str]:
-    uri = Folder(rows.sparkSession, root).qualified()
+def file_system(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system for a path as Spark understands it, and the path within that file system."""
+    uri = Folder(spark, root).qualified()
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), uri.removeprefix("file:")
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
@@ -36,7 +37,7 @@ def writing_objects(rows: DataFrame, root: str, key: str, text: str) -> DataFram
     A file appears whole or not at all and takes the place of an earlier one with that key, so a task that
     is tried again ends with the same files.
     """
-    files, base = _file_system(rows, root)
+    files, base = file_system(rows.sparkSession, root)
     # Object stores have no folders and show an object only once it is complete.
     has_folders = files.type_name in ("local", "hdfs")
 
@@ -62,7 +63,7 @@ def writing_objects(rows: DataFrame, root: str, key: str, text: str) -> DataFram
 
 def reading_objects(rows: DataFrame, root: str, key: str, text: str) -> DataFrame:
     """Add column `text`, the content that `writing_objects` stored under each row's key."""
-    files, base = _file_system(rows, root)
+    files, base = file_system(rows.sparkSession, root)
     # Keys are short and files aren't, so a batch of keys goes back as many small batches.
     files_per_batch = 256
 
