@@ -1,8 +1,9 @@
 """Parsing as much of a body as some paths reach, in a way that no value can spoil its neighbours.
 
-`from_json` reads every value as its text and skips what wasn't asked for. It falls short in two rare cases: it
-gives up on a whole list when one element has the wrong shape, and it can't tell the list [1] from the text "[1]".
-Only such documents are parsed a second time, as a variant, which is exact but several times slower.
+`from_json` reads every value as its text and skips what wasn't asked for. It falls short in three rare cases: it
+gives up on a whole list when one element has the wrong shape, it can't tell the list [1] from the text "[1]", and it
+respells 0.0005 like the text "5.0E-4". Only such documents are parsed a second time, as a variant, which is exact but
+several times slower.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql.types import ArrayType, AtomicType, DataType, MapType, StringTy
 from matchmart.documents.cursor import AS_WRITTEN, EACH, Steps
 from matchmart.documents.schema import FLAG, MATCH_DOCUMENT, SHORTHANDS
 from matchmart.functions.sql import bind_sql, literal_sql, quoted, struct_sql
-from matchmart.functions.values import from_json_sql
+from matchmart.functions.values import END_KEY, from_json_sql
 
 _STANDARD_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'rejected')"
@@ -52,17 +53,18 @@ def _members(sql: str, exact: StructType, plain: StructType) -> dict[str, tuple[
     return {name: (f"{sql}.{quoted(name)}", exact[name].dataType, plain[name].dataType) for name in plain.names}
 
 
-def _has_bracketed_text(sql: str, exact: DataType, plain: DataType) -> str:
-    """Whether any text in a value of the `plain` type begins like a list or an object."""
+def _has_doubtful_text(sql: str, exact: DataType, plain: DataType) -> str:
+    """Whether any text in a value of the `plain` type looks like a list, an object or a respelt number."""
     if exact == plain:
         return "false"
     if isinstance(plain, ArrayType):
-        return f"exists({sql}, item -> {_has_bracketed_text('item', exact.elementType, plain.elementType)})"
+        return f"exists({sql}, item -> {_has_doubtful_text('item', exact.elementType, plain.elementType)})"
     if isinstance(plain, MapType):
-        return f"exists(map_values({sql}), item -> {_has_bracketed_text('item', exact.valueType, plain.valueType)})"
+        return f"exists(map_values({sql}), item -> {_has_doubtful_text('item', exact.valueType, plain.valueType)})"
     if isinstance(plain, StructType):
-        return " OR ".join(_has_bracketed_text(*member) for member in _members(sql, exact, plain).values())
-    return f"startswith({sql}, '[') OR startswith({sql}, '{{')"
+        return " OR ".join(_has_doubtful_text(*member) for member in _members(sql, exact, plain).values())
+    has_exponent = rf"{sql} < ':' AND contains({sql}, 'E') AND {sql} RLIKE r'\A-?[0-9]\.[0-9]+E'"
+    return f"startswith({sql}, '[') OR startswith({sql}, '{{') OR ({has_exponent})"
 
 
 def _with_plain_text(sql: str, exact: DataType, plain: DataType) -> str:
@@ -83,17 +85,17 @@ def parsed_body(paths: Set[Steps]) -> str:
     """SQL for an array that starts with the parsed `body`; null unless that is exactly one well-formed value.
 
     Spark stops reading after the first value, so the body is parsed inside a list that ends with a marker:
-    trailing text either breaks that list or lengthens it.
+    trailing text either breaks that list or lengthens it. No body can forge the marker or the list's own key.
     """
     plain, exact = (
-        ArrayType(parsed_type(MATCH_DOCUMENT, paths, text).add("_end", FLAG)) for text in (StringType(), VariantType())
+        ArrayType(parsed_type(MATCH_DOCUMENT, paths, text).add(END_KEY, FLAG)) for text in (StringType(), VariantType())
     )
-    wrapped = """concat('{"_values":[', body, ',{"_end":true}]}')"""
-    schema = StructType().add("_values", plain).add("rejected", StringType())
-    attempt = f"from_json({wrapped}, {literal_sql(schema.json())}, {_STANDARD_JSON})"
+    wrapped = f"""concat('{{"{END_KEY}":[', body, ',{{"{END_KEY}":true}}]}}')"""
+    schema = StructType().add(END_KEY, plain).add("rejected", StringType())
+    attempt, listed = f"from_json({wrapped}, {literal_sql(schema.json())}, {_STANDARD_JSON})", f"attempt.{END_KEY}"
 
-    in_doubt = f"attempt.rejected IS NOT NULL OR {_has_bracketed_text('attempt._values', exact, plain)}"
-    again = f"try_variant_get(try_parse_json({wrapped}), '$._values', {literal_sql(exact.json())})"
+    in_doubt = f"attempt.rejected IS NOT NULL OR {_has_doubtful_text(listed, exact, plain)}"
+    again = f"try_variant_get(try_parse_json({wrapped}), '$.{END_KEY}', {literal_sql(exact.json())})"
     settled = bind_sql("again", again, _with_plain_text("again", exact, plain))
-    values = bind_sql("attempt", attempt, f"if({in_doubt}, {settled}, attempt._values)")
-    return bind_sql("found", values, "CASE WHEN size(found) = 2 AND get(found, 1)._end THEN found END")
+    values = bind_sql("attempt", attempt, f"if({in_doubt}, {settled}, {listed})")
+    return bind_sql("found", values, f"CASE WHEN size(found) = 2 AND get(found, 1).{END_KEY} THEN found END")

@@ -9,6 +9,8 @@ higher-order functions and keeps a document's hundreds of fields to one call int
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,12 @@ ISO_TIME = r"\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?:
 SCORE_TEXT = r"\A([0-9]{1,9}) *- *([0-9]{1,9})\z"
 COUNT_WITH_PERCENT = rf"\A({NUMBER}) \(({NUMBER})%\)\z"
 
+# A key that no text can hold, since it is drawn anew in each process. It marks the end of a wrapped JSON value.
+END_KEY = f"end_{uuid.uuid4().hex}"
+
+# Writes any double in plain digits, of which the smallest has 325 after the point.
+_PLAIN_DIGITS = "concat('0.0', repeat('#', 324))"
+
 # How a value that should be a number can arrive.
 NUMBER_CLASSES = ("missing", "as_number", "as_text", "unreadable")
 
@@ -59,7 +67,7 @@ def from_text_sql(text: str, data_type: str) -> str:
 
 
 def from_json_sql(value: str, data_type: str) -> str:
-    """Read a variant by the rules of `from_text_sql`. Objects and lists are null as any type."""
+    """Read a variant by the rules of `from_text_sql`. As text a number has no exponent; objects and lists are null."""
     kind, text = f"schema_of_variant({value})", f"try_cast({value} AS string)"
     if data_type != "string":
         return from_text_sql(text, data_type)
@@ -67,6 +75,7 @@ def from_json_sql(value: str, data_type: str) -> str:
     # Only the kinds of objects and lists end in ">".
     return (
         rf"CASE WHEN {kind} LIKE 'DECIMAL%' THEN regexp_replace({text}, r'\A-?[0-9]{{1,18}}\z', '$0.0') "
+        f"WHEN {kind} = 'DOUBLE' THEN format_number(try_cast({value} AS double), {_PLAIN_DIGITS}) "
         f"WHEN {kind} NOT LIKE '%>' THEN {text} END"
     )
 
@@ -92,10 +101,10 @@ def json_value(text: str) -> Column:
     Spark stops reading after the first value, so the text is parsed inside a list that ends with a marker:
     anything left over either breaks that list or lengthens it.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(',{"_end":true}]')))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',{{"{END_KEY}":true}}]')))
 
     def only_value(values: Column) -> Column:
-        ends_there = F.try_variant_get(values, "$[1]._end", "boolean")
+        ends_there = F.try_variant_get(values, f"$[1].{END_KEY}", "boolean")
         nothing_more = F.try_variant_get(values, "$[2]", "variant").isNull()
         return F.when(ends_there & nothing_more, F.try_variant_get(values, "$[0]", "variant"))
 

@@ -20,6 +20,7 @@ from tests.feeds import document, landed, landing, starters, table
 def test_only_one_well_formed_object_with_a_match_id_is_usable(spark):
     sound = json.dumps(document("7"))
     lax = [sound[:-1] + ending for ending in (",}", ', "x": NaN}', ', "x": 01}', ', "x": "\n"}', "} // note")]
+    lax += [sound + forged for forged in (',{"_end":true}]} junk', f'],"_values":[{sound}')]
     records = usable_records(landed(spark, f"\n{sound} ", sound[:-1] + ', "x": 1, "x": 2}', *lax, *BROKEN_BODIES))
     assert_same_rows(records.select("landing_id", "match_id"), [(1, 7), (2, 7)])
 
@@ -50,6 +51,16 @@ def test_text_that_looks_like_a_list_or_object_is_told_from_one(spark, neighbour
     assert_same_rows(entries.select("match_id", "player_name"), [(n, text) for n, (_, text) in enumerate(names)])
 
 
+@pytest.mark.parametrize("neighbour", ["{}", '"of the wrong shape"'])
+def test_numbers_read_as_text_have_plain_digits(spark, neighbour):
+    spellings = {"0.0005": "0.0005", "-12345678.5": "-12345678.5", "1e-7": "0.0000001", "0.00000001": "0.00000001"}
+    spellings |= {"1.5E9": "1500000000.0", "1e2": "100.0", "20000000.0": "20000000.0", '"5.0E-4"': "5.0E-4"}
+    body = json.dumps(document("ID", content=starters({"name": "NAME"}, "OTHER"))).replace('"OTHER"', neighbour)
+    documents = [body.replace('"ID"', str(n)).replace('"NAME"', number) for n, number in enumerate(spellings)]
+    entries = section_rows(landed(spark, *documents), sections.LINEUP.only("player_name")).where("entry_no = 1")
+    assert_same_rows(entries.select("match_id", "player_name"), enumerate(spellings.values()))
+
+
 def test_narrowings_of_one_section_share_a_column(spark):
     landings = landed(spark, document(1, content={"shotmap": {"shots": [{"x": 1, "y": 2, "min": 3}]}}))
     matches = current_matches(landings, sections.SHOTS.only("x"), sections.SHOTS.only("y"))
