@@ -2,7 +2,8 @@
 
 Every match depends on the ones before it, so a league is sequential by nature and leagues run side by side.
 No task takes a whole league, though: matches are rated in stretches of bounded length, and between two
-stretches the ratings are a stored table, which is also where work resumes after a lost executor.
+stretches the ratings of the leagues that have matches left are a stored table, which is also where work resumes
+after a lost executor.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from matchmart.features.games import GAME_ORDER, played_matches
 from matchmart.functions.outcomes import SIDES, both_sides, compare, own
 from matchmart.operators.latest import latest_per_key
+from matchmart.operators.skew import hot_key_join
 from matchmart.operators.timeline import Timeline
-from matchmart.session import materialize, materialize_columns
+from matchmart.session import materialize, materialize_columns, scratch_folder
 
 STARTING_RATING = 1500.0
 K_FACTOR = 20.0
@@ -55,16 +57,18 @@ def _with_start_ratings(stretch: DataFrame, ratings: DataFrame | None) -> DataFr
         return stretch.withColumns(dict.fromkeys(starts, F.lit(STARTING_RATING)))
     for side in SIDES:
         of_side = ratings.selectExpr(_LEAGUE, f"team_id AS {side}_team_id", f"rating AS {side}_start")
-        stretch = stretch.join(of_side, [_LEAGUE, f"{side}_team_id"], "left")
+        stretch = hot_key_join(stretch, of_side, [_LEAGUE, f"{side}_team_id"], spread_by=["match_id"], how="left")
     return stretch.fillna(STARTING_RATING, starts)
 
 
-def _ratings_after(rated: DataFrame, before: DataFrame | None) -> DataFrame:
+def _carried_ratings(rated: DataFrame, before: DataFrame | None, next_stretch: DataFrame) -> DataFrame:
+    """The teams' ratings after a stretch, in just the leagues that go on into the next."""
     changed = rated.withColumn("side", both_sides()).select(
         _LEAGUE, own("team_id").alias("team_id"), "earlier_matches", own("rating_after").alias("rating")
     )
     known = changed if before is None else changed.unionByName(before)
-    return latest_per_key(known, [_LEAGUE, "team_id"], ["earlier_matches"])
+    going_on = hot_key_join(known, next_stretch.select(_LEAGUE).distinct(), [_LEAGUE], ["earlier_matches"], "semi")
+    return latest_per_key(going_on, [_LEAGUE, "team_id"], ["earlier_matches"])
 
 
 def elo_ratings(landings: DataFrame, stretch_matches: int = STRETCH_MATCHES) -> DataFrame:
@@ -72,14 +76,15 @@ def elo_ratings(landings: DataFrame, stretch_matches: int = STRETCH_MATCHES) ->
     matches = played_matches(landings, _LEAGUE).dropna(subset=[_LEAGUE])
     home_share = compare("home_score", "away_score", 1.0, 0.5, 0.0).alias("home_share")
     timeline = Timeline.of(matches.select(*_MATCH_COLUMNS, "kickoff", home_share), [_LEAGUE], GAME_ORDER)
-    numbered = materialize_columns(timeline.totals(earlier_matches=F.lit(1)).rows.drop("kickoff"))
-    longest = numbered.selectExpr("coalesce(max(earlier_matches), 0) + 1").first()[0]
+    numbered = timeline.totals(earlier_matches=F.lit(1)).rows.drop("kickoff")
+    numbered = numbered.withColumn("stretch", F.expr(f"earlier_matches div {stretch_matches}"))
 
     ratings, rated = None, []
-    for first in range(0, longest, stretch_matches):
-        if rated:
-            rated[-1] = materialize(rated[-1])
-            ratings = materialize(_ratings_after(rated[-1], ratings))
-        stretch = numbered.where(F.col("earlier_matches").between(first, first + stretch_matches - 1))
-        rated.append(_rate(_with_start_ratings(stretch, ratings)))
+    with scratch_folder(landings.sparkSession) as scratch:
+        stretches = materialize_columns(numbered, scratch, partition_by="stretch")
+        for number in range(stretches.selectExpr("coalesce(max(stretch), 0) + 1").first()[0]):
+            stretch = stretches.where(F.col("stretch") == number)
+            if rated:
+                ratings = materialize(_carried_ratings(rated[-1], ratings, stretch))
+            rated.append(materialize(_rate(_with_start_ratings(stretch, ratings))))
     return reduce(DataFrame.unionByName, rated).select(*_MATCH_COLUMNS, *_RATING_COLUMNS)

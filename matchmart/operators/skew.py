@@ -88,7 +88,10 @@ class HotKeys:
         return self._flagged(lookup).withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt))).drop("_hot")
 
     def _flagged(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.keys.withColumn("_hot", F.lit(True)), self.keys.columns, "left")
+        """Mark the rows of hot keys. They are compared as structs, in which null is a value like any other."""
+        key = F.struct(*self.keys.columns)
+        hot = self.keys.select(key.alias("_hot_key"), F.lit(True).alias("_hot"))
+        return rows.join(hot, key == F.col("_hot_key"), "left").drop("_hot_key")
 
 
 def hot_key_join(
@@ -120,7 +123,7 @@ def salted_join(
 def dimension_join(
     rows: DataFrame, dimension: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join to a stored dimension: broadcast if its measured size allows it, otherwise salted and shuffled."""
+    """Join to a stored dimension: broadcast if its measured size allows it, otherwise shuffled with hot keys split."""
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(on), how)
-    return salted_join(rows, dimension.hint("merge"), on, spread_by, how)
+    return hot_key_join(rows, dimension.hint("merge"), on, spread_by, how)

@@ -175,4 +175,9 @@ class Timeline:
         return [*self.key, _BLOCK] if self.split else list(self.key)
 
     def _reusable(self) -> DataFrame:
-        return self.blocked if self.stored else materialize(self.blocked)
+        """The rows with the hot keys' blocks stored, since only those are read a second time."""
+        if self.stored:
+            return self.blocked
+        # As a constant, the label lets Spark leave the ordinary keys out of any plan that asks for the blocks alone.
+        ordinary = self.blocked.where(F.col(_BLOCK) == _UNSPLIT).withColumn(_BLOCK, F.lit(_UNSPLIT))
+        return ordinary.unionByName(materialize(self.blocked.where(F.col(_BLOCK) != _UNSPLIT)))
