@@ -2,7 +2,7 @@
 
 The strengths solve `strength = (avg_points + mean strength of the opponents) / 2` for all teams at once. Games
 are first summed into pairings of two teams. The solver then iterates over that table, one shuffle per step, so
-no season has to fit in a task. Only while every season is measured to be small are they solved in one task each.
+no season has to fit in a task.
 """
 
 from __future__ import annotations
@@ -10,8 +10,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,19 +18,9 @@ from matchmart.operators.skew import SALT, HotKeys
 from matchmart.session import materialize
 
 TOLERANCE = 1e-10
-# The most pairings that one task is given, some 20 MB.
-TASK_PAIRINGS = 500_000
 
 _TEAM = ["season", "team_id"]
 _OPPONENT = ["season", "opponent_id"]
-_COLUMNS = {
-    "season": "string",
-    "team_id": "bigint",
-    "games": "bigint",
-    "avg_points": "double",
-    "opponent_strength": "double",
-    "strength": "double",
-}
 
 # Every game counts for both of its teams, so the system's eigenvalues are real and lie from 1/2 to 3/2. Steps of the
 # Chebyshev lengths for that range need half as many passes as plain repetition.
@@ -78,7 +66,9 @@ def _opposition(pairings: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return measure
 
 
-def _solve_by_joins(pairings: DataFrame) -> DataFrame:
+def opponent_adjusted_ratings(landings: DataFrame) -> DataFrame:
+    """Per season and team, its strength and its opponents', each within `TOLERANCE` of the exact solution."""
+    pairings = materialize(_pairings(landings))
     opposition = _opposition(pairings)
     residual = "((avg_points + opponent_strength) / 2 - strength)"
 
@@ -91,27 +81,3 @@ def _solve_by_joins(pairings: DataFrame) -> DataFrame:
         if teams.selectExpr(f"coalesce(2 * max(abs({residual})), 0)").first()[0] <= TOLERANCE:
             return teams
     raise ArithmeticError(f"The ratings can't be computed to within {TOLERANCE}")
-
-
-def _solve_small_seasons(pairings: DataFrame) -> DataFrame:
-    def solve(season: pa.Table) -> pa.Table:
-        team_ids, team = np.unique(season["team_id"], return_inverse=True)
-        opponent, meetings = np.searchsorted(team_ids, season["opponent_id"]), season["games"].to_numpy()
-        played = np.bincount(team, meetings)
-        strength = avg_points = np.bincount(team, season["points"]) / played
-        # Each repetition gains at least one binary digit.
-        for _ in range(np.finfo(float).nmant):
-            opposition = np.bincount(team, meetings * strength[opponent]) / played
-            strength = (avg_points + opposition) / 2
-        key = [season["season"][: len(team_ids)], team_ids]
-        return pa.table([*key, played.astype(np.int64), avg_points, opposition, strength], list(_COLUMNS))
-
-    schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
-    return pairings.groupBy("season").applyInArrow(solve, schema)
-
-
-def opponent_adjusted_ratings(landings: DataFrame, task_pairings: int = TASK_PAIRINGS) -> DataFrame:
-    """Per season and team, its strength and its opponents', each within `TOLERANCE` of the exact solution."""
-    pairings = materialize(_pairings(landings))
-    all_small = pairings.groupBy("season").count().where(F.col("count") > task_pairings).isEmpty()
-    return _solve_small_seasons(pairings) if all_small else _solve_by_joins(pairings)

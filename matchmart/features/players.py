@@ -116,11 +116,12 @@ def player_season_totals(landings: DataFrame) -> DataFrame:
 def top_rated_players(landings: DataFrame, places: int = 10, min_matches: int = 5) -> DataFrame:
     """The best-rated players of every league and season among those with enough rated matches.
 
-    Means are compared as decimals, so that players who are level aren't told apart by floating-point noise.
+    Means are compared exactly, so that players who are level aren't told apart by floating-point noise. No decimal
+    type holds every rating, so whole parts and decimal fractions are summed apart, and each mean has the same two parts.
     """
     lineup = sections.SQUADS.only("player_id", "player_name", "rating")
     best_first = Window.partitionBy(*TABLE).orderBy(
-        F.desc("avg_rating"), F.desc("exact_rating"), F.desc("rated_matches"), "player_id"
+        F.desc("mean_whole"), F.desc("mean_fraction"), F.desc("rated_matches"), "player_id"
     )
     return (
         lineup.rows(played_matches(landings, *TABLE, lineup), "match_id", *TABLE)
@@ -131,11 +132,15 @@ def top_rated_players(landings: DataFrame, places: int = 10, min_matches: int =
         .agg(
             F.max("player_name").alias("player_name"),
             F.count("*").alias("rated_matches"),
-            F.avg("rating").alias("approximate_rating"),
-            F.expr("if(max(abs(rating)) < 1e6, avg(try_cast(rating AS decimal(26, 20))), NULL) AS exact_rating"),
+            F.expr("sum(rating - rating % 1) AS wholes"),
+            F.expr("sum(cast(coalesce(try_cast(rating AS decimal(38, 20)) % 1, 0) AS decimal(21, 20))) AS fractions"),
         )
         .where(F.col("rated_matches") >= min_matches)
-        .withColumn("avg_rating", F.expr("coalesce(double(exact_rating), approximate_rating)"))
+        .withColumn("left_over", F.expr("try_cast(wholes % rated_matches AS int)"))
+        .withColumn("rest", F.expr("(left_over + fractions) / int(rated_matches)"))
+        .withColumn("mean_whole", F.expr("(wholes - coalesce(left_over, 0)) / rated_matches + coalesce(floor(rest), 0)"))
+        .withColumn("mean_fraction", F.expr("coalesce(rest - floor(rest), 0)"))
+        .withColumn("avg_rating", F.expr("mean_whole + double(mean_fraction)"))
         # Spark applies this limit in every task before the shuffle, so a large league arrives already cut.
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= places)

@@ -12,6 +12,7 @@ import pytest
 from matchmart.features import adjusted_ratings, elo, queries
 from matchmart.sources import feed
 from tests.comparing import assert_same_rows, dicts, terms, tuples
+from tests.feeds import document, landed
 
 
 @pytest.mark.parametrize(("session", "stretch"), [("spark", elo.STRETCH_MATCHES), ("strained", 12)])
@@ -30,8 +31,21 @@ def test_elo_ratings_equal_rating_one_match_at_a_time(request, awkward_dir, sess
     assert_same_rows(elo.elo_ratings(feed.landings(request.getfixturevalue(session), awkward_dir), stretch), expected)
 
 
-@pytest.mark.parametrize(("session", "task_pairings"), [("spark", 1000), ("spark", 5), ("strained", 5)])
-def test_adjusted_ratings_solve_their_equations(request, awkward_dir, session, task_pairings):
+def test_elo_carries_only_the_leagues_that_have_matches_left(spark, monkeypatch):
+    carried, start = [], elo._with_start_ratings
+
+    def watched(stretch, ratings):
+        carried.append(ratings and set(tuples(ratings.select("parent_league_id"))))
+        return start(stretch, ratings)
+
+    monkeypatch.setattr(elo, "_with_start_ratings", watched)
+    matches = [document(number, parentLeagueId=league) for number, league in enumerate([7, 7, 7, 8, 8, 9])]
+    assert elo.elo_ratings(landed(spark, *matches), stretch_matches=1).count() == 6
+    assert carried == [None, {(7,), (8,)}, {(7,)}]
+
+
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_adjusted_ratings_solve_their_equations(request, awkward_dir, session):
     games = terms("SELECT season, team_id, opponent_id, points FROM games WHERE season IS NOT NULL", awkward_dir)
     teams = sorted({game[:2] for game in games})
     meetings, points = np.zeros((len(teams), len(teams))), np.zeros(len(teams))
@@ -44,7 +58,7 @@ def test_adjusted_ratings_solve_their_equations(request, awkward_dir, session, t
     columns = played.astype(int), points / played, shares @ strength, strength
     expected = [(*team, *values) for team, *values in zip(teams, *(column.tolist() for column in columns))]
     landings = feed.landings(request.getfixturevalue(session), awkward_dir)
-    assert_same_rows(adjusted_ratings.opponent_adjusted_ratings(landings, task_pairings), expected, 1e-10)
+    assert_same_rows(adjusted_ratings.opponent_adjusted_ratings(landings), expected, 1e-10)
 
 
 def test_expected_points_equal_the_sum_over_all_ways_the_shots_could_go(spark, awkward_dir):
