@@ -11,6 +11,7 @@ STATUS_FLAGS = ("finished", "started", "cancelled")
 STATUSES = (*STATUS_FLAGS, "scheduled")
 
 _STADIUM = "content.matchFacts.infoBox.Stadium"
+_REFEREE = "content.matchFacts.infoBox.Referee"
 _PAGE = "seo.eventJSONLD"
 
 
@@ -63,12 +64,15 @@ MATCH_FIELDS: dict[str, Field | str] = {
     "home_score": "header.teams.0.score",
     "away_score": "header.teams.1.score",
     "match_status": combined(_match_status, *(f"header.status.{flag}" for flag in STATUS_FLAGS)),
+    "awarded": "header.status.awarded",
+    "referee": first_of(f"{_REFEREE}.text", f"{_REFEREE}.name"),
     "home_formation": "content.lineup.homeTeam.formation",
     "away_formation": "content.lineup.awayTeam.formation",
     "home_lineup": _starter_ids("homeTeam"),
     "away_lineup": _starter_ids("awayTeam"),
     "stadium_name": f"{_STADIUM}.name",
     "stadium_city": first_of(f"{_PAGE}.location.address.addressLocality", f"{_STADIUM}.city"),
+    "stadium_country": f"{_STADIUM}.country",
     "stadium_lat": first_of(f"{_PAGE}.location.latitude", f"{_PAGE}.latitude", f"{_STADIUM}.lat"),
     "stadium_lon": first_of(f"{_PAGE}.location.longitude", f"{_PAGE}.longitude", f"{_STADIUM}.long"),
     "attendance": "content.matchFacts.infoBox.Attendance.number",

@@ -81,11 +81,13 @@ _EVENTS = _list(
     card=TEXT,
     minutesAddedInput=WHOLE,
     swap=ArrayType(_NAMED),
+    goalDescription=TEXT,
+    halfStrShort=TEXT,
 )
 
 _HEADER = _object(
     teams=_list(id=ID, name=TEXT, score=WHOLE),
-    status=_object(utcTime=TIME, finished=FLAG, started=FLAG, cancelled=FLAG, scoreStr=TEXT),
+    status=_object(utcTime=TIME, finished=FLAG, started=FLAG, cancelled=FLAG, awarded=FLAG, scoreStr=TEXT),
     events=_object(
         homeTeamGoals=_map(_EVENTS),
         awayTeamGoals=_map(_EVENTS),
@@ -156,8 +158,9 @@ _FORM = _list(
 
 _MATCH_FACTS = _object(
     infoBox=_object(
-        Stadium=_object(name=TEXT, city=TEXT, lat=NUMBER, long=NUMBER),
+        Stadium=_object(name=TEXT, city=TEXT, country=TEXT, lat=NUMBER, long=NUMBER),
         Attendance=_object(number=WHOLE),
+        Referee=_object(text=TEXT, name=TEXT, country=TEXT),
     ),
     events=_object(events=_EVENTS),
     teamForm=ArrayType(_FORM),

@@ -4,8 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchmart.extraction import tasks
-from matchmart.sources.feed import documents, fixture_entries, team_configs
+from matchmart.extraction import lists, tasks
+from matchmart.session import output_root
+from matchmart.sources.feed import documents, fixture_entries, league_pages, team_configs
+
+
+def load_fixture_lists(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the fetched league pages as fixture entries below `root`, setting aside pages without a fixture list."""
+    return lists.flat_entries(lists.load_fixture_lists(league_pages(spark, data_dir), output_root(spark, root)).accepted)
+
+
+def delisted_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the fixtures that a league's list no longer holds, so that they aren't still fetched or predicted."""
+    return lists.delisted_fixtures(league_pages(spark, data_dir))
 
 
 def extraction_plan(spark: SparkSession, data_dir: str) -> DataFrame:

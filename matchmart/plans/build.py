@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from matchmart.documents.records import LANDING_ORDER, column_name, current, read_documents
 from matchmart.functions.times import Moment
 from matchmart.quality.model_tests import KEY_TESTS, ColumnTest, Verdict, run_tests
-from matchmart.session import concurrently, materialize
+from matchmart.session import concurrently, materialize_columns, scratch_folder
 from matchmart.sources.tables import Table
-from matchmart.warehouse import marts, staging
+from matchmart.warehouse import marts, publishing, staging
 from matchmart.warehouse.model import Model
 from matchmart.warehouse.raw import RAW_MATCHES
 
 SOURCE_VIEW = "match_documents"
+MARTS_SCHEMA = "marts"
 
 LAYERS = {"staging": (RAW_MATCHES, *staging.MODELS), "marts": marts.MODELS}
 LAYER_OF = {model.name: layer for layer, models in LAYERS.items() for model in models}
@@ -64,16 +65,31 @@ class Warehouse:
         models, run_at = selected_models(select), run_at or datetime.now(timezone.utc)
         if RAW_MATCHES in models:
             landings.createOrReplaceTempView(SOURCE_VIEW)
-        documents, matches = self._parse(landings, models)
 
         def store(model: Model, *dimensions: DataFrame) -> None:
             rows = model.build(documents if model is RAW_MATCHES else matches, *dimensions)
             model.store(rows, self._path(model.name), run_at).createOrReplaceTempView(model.name)
 
-        concurrently(self.spark, store, [model for model in models if model not in marts.MODELS])
-        leagues = [self.read(model.name) for model in models if model is staging.DIM_LEAGUES]
-        chosen_marts = [model for model in models if model in marts.MODELS]
-        concurrently(self.spark, lambda mart: store(mart, *leagues), chosen_marts)
+        with scratch_folder(self.spark) as scratch:
+            documents, matches = self._parse(landings, models, scratch)
+            concurrently(self.spark, store, [model for model in models if model not in marts.MODELS])
+            chosen_marts = [model for model in models if model in marts.MODELS]
+            leagues = self.read(staging.DIM_LEAGUES.name) if staging.DIM_LEAGUES in models else None
+            if leagues is None and chosen_marts and len(models) > 1:
+                leagues = materialize_columns(staging.dim_leagues(matches), scratch)
+            concurrently(self.spark, lambda mart: store(mart, leagues), chosen_marts)
+
+    def register_marts(self, schema: str = MARTS_SCHEMA) -> DataFrame:
+        """Make the stored marts tables of the session's catalog, without building anything.
+
+        Returns what a new session finds under their names, per league. Register them again after each build.
+        """
+        names = [model.name for model in marts.MODELS]
+        for name in names:
+            publishing.register(Table(self.spark, self._path(name)), schema, name)
+        analyst, path = self.spark.newSession(), f"{self.root}/catalog/overview"
+        Table(analyst, path).replace(publishing.league_overview(analyst, schema, names))
+        return Table(self.spark, path).read()
 
     def publish(self) -> None:
         """Make every model that has been built, in whichever session, available as a view by its name."""
@@ -92,7 +108,7 @@ class Warehouse:
         return reduce(DataFrame.unionByName, map(size, selected_models(select)))
 
     def test(self, tests: Sequence[ColumnTest] = KEY_TESTS) -> Verdict:
-        """Run tests against the stored models, and store the outcome under `tests`."""
+        """Run tests against the stored models, and replace just their outcome in the tables under `tests`."""
         built = {name: self.read(name) for name in {name for test in tests for name in test.models}}
         return run_tests(built, tests, f"{self.root}/tests")
 
@@ -100,13 +116,16 @@ class Warehouse:
         return f"{self.root}/{LAYER_OF[name]}/{name}"
 
     @staticmethod
-    def _parse(landings: DataFrame, models: Sequence[Model]) -> tuple[DataFrame, DataFrame]:
-        """Every landing's record and every match's current one, with all that the models need."""
+    def _parse(landings: DataFrame, models: Sequence[Model], scratch: str) -> tuple[DataFrame, DataFrame]:
+        """Every landing's record and every match's current one, with all that the models need.
+
+        Records that several models share are stored by column, so that each model reads only its own.
+        """
         documents = read_documents(landings, *(need for model in models for need in model.needs)).drop("body")
         shared = len(models) > 1
         if shared and RAW_MATCHES in models:
-            documents = materialize(documents)
+            documents = materialize_columns(documents, scratch)
         needed = [column_name(need) for model in models if model is not RAW_MATCHES for need in model.needs]
         columns = dict.fromkeys(("match_id", *LANDING_ORDER, *needed))
         records = documents.where("match_id IS NOT NULL").selectExpr(*columns)
-        return documents, materialize(current(records)) if shared else current(records)
+        return documents, materialize_columns(current(records), scratch) if shared else current(records)

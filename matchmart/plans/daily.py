@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.outcomes import match_result
 from matchmart.plans.build import Warehouse
-from matchmart.plans.landing import land_finished_matches, landed_documents, manifest_path
+from matchmart.plans.landing import land_finished_matches, landed_documents
 from matchmart.sources.folders import Folder
 from matchmart.sources.tables import Table
 
@@ -18,14 +18,14 @@ from matchmart.sources.tables import Table
 class DailyRun:
     """One day's refresh of the landed files and the warehouse below `root`.
 
-    Each stage ends by recording its counts in `runs/<run_id>`. Starting the same `run_id` again skips the
-    stages recorded there and repeats the rest, each of which replaces its own output.
+    Each stage ends by recording its counts in `runs/<run_id>`, where the run also keeps its own manifest. Starting
+    the same `run_id` again skips the stages recorded there and repeats the rest, each of which replaces its own output.
     """
 
     def __init__(self, spark: SparkSession, root: str, run_id: str) -> None:
         self.root = root
         self.warehouse = Warehouse(spark, root)
-        self._manifest = Table(spark, manifest_path(root))
+        self._manifest = Table(spark, f"{root}/runs/{run_id}/manifest")
         self._log = Folder(spark, f"{root}/runs/{run_id}")
 
     def run(self, configs: DataFrame, entries: DataFrame, source: DataFrame) -> dict[str, dict[str, int]]:
@@ -55,11 +55,12 @@ class DailyRun:
     def _once(self, name: str, stage: Callable[[], DataFrame]) -> dict[str, int]:
         """`stage` returns a handful of (label, count) rows: one per outcome, model or test."""
         if not self._log.has(f"{name}.json"):
-            self._log.publish_text(f"{name}.json", json.dumps(dict(stage().collect())))
+            self._log.publish(f"{name}.json", json.dumps(dict(stage().collect())))
         return json.loads(self._log.read_text(f"{name}.json"))
 
     def _land(self, configs: DataFrame, entries: DataFrame, source: DataFrame) -> DataFrame:
-        return land_finished_matches(configs, entries, source, self.root).groupBy("outcome").count()
+        manifest = land_finished_matches(configs, entries, source, self.root, self._manifest.versions.path)
+        return manifest.groupBy("outcome").count()
 
     def _build(self) -> DataFrame:
         self.warehouse.build(landed_documents(self._manifest.read(), self.root))

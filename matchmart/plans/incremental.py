@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchmart.documents.records import LANDING_ORDER, current
 from matchmart.features.games import result_records
 from matchmart.functions.times import Moment, instant
-from matchmart.sources.tables import KeyedTable
+from matchmart.sources.keyed import KeyedTable
 
 
 def loaded_between(landings: DataFrame, since: Moment | None = None, before: Moment | None = None) -> DataFrame:

@@ -7,42 +7,45 @@ from pyspark.sql import functions as F
 
 from matchmart.documents.records import LANDING_ORDER, current_matches
 from matchmart.extraction.tasks import wanted_documents
-from matchmart.operators.skew import broadcast_if_small, shuffle_partitions
 from matchmart.session import materialize
-from matchmart.sources.objects import reading_objects, writing_objects
+from matchmart.sources.bodies import ORIGIN, origin_columns, with_bodies
+from matchmart.sources.keyed import KeyedTable
+from matchmart.sources.objects import intact_objects, reading_objects, writing_objects
 from matchmart.sources.tables import store
 
+_OBJECT = ["match_id", "object_key"]
 
-def manifest_path(root: str) -> str:
-    """Where the table that describes the last extraction into `root` is stored."""
-    return f"{root}/raw/manifest"
 
-
-def land_finished_matches(configs: DataFrame, entries: DataFrame, source: DataFrame, root: str) -> DataFrame:
+def land_finished_matches(
+    configs: DataFrame, entries: DataFrame, source: DataFrame, root: str, manifest_path: str | None = None
+) -> DataFrame:
     """Write each wanted match's current document in `source`, unchanged, to `root/<object_key>`.
 
-    Returns the stored manifest: per team, season and match, whether it was "landed" or had "no_details".
-    A rerun writes the same keys again and touches no others, so a stopped run is simply started again.
+    Returns this run's manifest, stored at `manifest_path` or else as `root/raw/manifest`: per team, season and match,
+    whether it is "landed" or had "no_details". The log `root/raw/landed` knows every object that any run has written,
+    so only new, changed and missing ones are written again. A stopped run is simply started again.
     """
-    plan = materialize(wanted_documents(configs, entries).join(current_matches(source), "match_id", "left"))
-    available = broadcast_if_small(plan.where("landing_id IS NOT NULL"), otherwise="shuffle_hash")
-    bodies = source.select("landing_id", "body").join(available, "landing_id")
-    manifest = (
-        writing_objects(bodies, root, "object_key", "body")
-        .unionByName(plan.where("landing_id IS NULL"), allowMissingColumns=True)
-        .withColumn("outcome", F.expr("nvl2(landing_id, 'landed', 'no_details')"))
-        .select("team_name", "season", "match_id", "object_key", "outcome", "landing_id", "body_bytes", "loaded_at")
+    log = KeyedTable(source.sparkSession, f"{root}/raw/landed", _OBJECT)
+    documents = current_matches(source.withColumn("body_hash", F.xxhash64("body")), "body_hash", *origin_columns(source))
+    plan = materialize(wanted_documents(configs, entries).join(documents, "match_id", "left"))
+    due, settled = plan.where("landing_id IS NOT NULL"), plan.where("landing_id IS NULL")
+    if log.exists():
+        intact = materialize(intact_objects(due.join(log.read(), [*_OBJECT, "body_hash"]), root, "object_key"))
+        due, settled = materialize(due.join(intact, _OBJECT, "anti")), intact.unionByName(settled, True)
+
+    written = materialize(writing_objects(with_bodies(due, source), root, "object_key", "body"))
+    log.upsert(written.select(*_OBJECT, *LANDING_ORDER, "body_hash", "size", "modified_ns"))
+    manifest = written.unionByName(settled.drop(*ORIGIN), allowMissingColumns=True).selectExpr(
+        *("team_name", "season", *_OBJECT),
+        "nvl2(landing_id, 'landed', 'no_details') AS outcome",
+        "landing_id",
+        "size AS body_bytes",
+        "loaded_at",
     )
-    return store(manifest, manifest_path(root))
+    return store(manifest, manifest_path or f"{root}/raw/manifest")
 
 
 def landed_documents(manifest: DataFrame, root: str) -> DataFrame:
     """The landed files as landings. Of a match's identical copies under several teams, one is read."""
-    files = (
-        manifest.where("outcome = 'landed'")
-        .groupBy(*LANDING_ORDER)
-        .agg(F.min("object_key").alias("source_file"))
-        # The keys are tiny beside the work that they stand for, so Spark would merge them into too few tasks.
-        .repartition(shuffle_partitions(manifest.sparkSession), "landing_id")
-    )
+    files = manifest.where("outcome = 'landed'").groupBy(*LANDING_ORDER).agg(F.min("object_key").alias("source_file"))
     return reading_objects(files, root, "source_file", "body")

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from matchmart.extraction.tasks import narrow_configs
 from matchmart.features.games import RESULT_FIELDS
 from matchmart.plans import landing, zones
-from matchmart.plans.build import Warehouse, selected_models, selected_tests
+from matchmart.plans.build import MARTS_SCHEMA, Warehouse, selected_models, selected_tests
 from matchmart.plans.daily import DailyRun
 from matchmart.plans.incremental import MergedMatchFacts, ReprocessedMatchFacts, loaded_between
 from matchmart.quality.model_tests import CONTENT_TESTS, KEY_TESTS, ColumnTest
 from matchmart.session import output_root
-from matchmart.sources.feed import documents, fixture_entries, landings, team_configs
+from matchmart.sources.feed import documents, fixture_entries, landings, located_landings, team_configs
 from matchmart.warehouse.raw import RAW_MATCHES
 
 
@@ -33,7 +33,7 @@ def land_finished_matches(
 ) -> DataFrame:
     """Store the document of each finished fixture in its team's season folder, for all tasks or just some."""
     configs = narrow_configs(team_configs(spark, data_dir), config_file, season)
-    entries, source = fixture_entries(spark, data_dir), landings(spark, data_dir)
+    entries, source = fixture_entries(spark, data_dir), located_landings(spark, data_dir)
     return landing.land_finished_matches(configs, entries, source, output_root(spark, root)).drop("loaded_at")
 
 
@@ -47,6 +47,16 @@ def build_warehouse(
     return warehouse.sizes(select)
 
 
+def publish_marts_catalog(
+    spark: SparkSession, data_dir: str, root: str | None = None, schema: str = MARTS_SCHEMA, as_stored: bool = False
+) -> DataFrame:
+    """Build the marts, or take them `as_stored`, register them in the catalog, and count by name what each holds."""
+    warehouse = Warehouse(spark, output_root(spark, root))
+    if not as_stored:
+        warehouse.build(documents(spark, data_dir), ["marts"])
+    return warehouse.register_marts(schema)
+
+
 def _tested(spark: SparkSession, data_dir: str, root: str | None, tests: Sequence[ColumnTest]) -> DataFrame:
     warehouse = Warehouse(spark, output_root(spark, root))
     if missing := sorted({name for test in tests for name in test.models if not warehouse.has(name)}):
@@ -71,7 +81,7 @@ def warehouse_content_tests(
 def daily_refresh(spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None) -> DataFrame:
     """Land, build and test in one run, by default named after today's date. A stopped run resumes."""
     run = DailyRun(spark, output_root(spark, root), run_id or datetime.now(timezone.utc).date().isoformat())
-    run.run(team_configs(spark, data_dir), fixture_entries(spark, data_dir), landings(spark, data_dir))
+    run.run(team_configs(spark, data_dir), fixture_entries(spark, data_dir), located_landings(spark, data_dir))
     return run.landed_matches()
 
 

@@ -14,7 +14,7 @@ from matchmart.documents.fields import STATUSES
 from matchmart.documents.sections import ROLES
 from matchmart.functions.outcomes import OUTCOMES, RATING_CATEGORIES, SIDES
 from matchmart.operators import checks
-from matchmart.sources.tables import store
+from matchmart.sources.tables import Table
 
 _TEST_KEY = ("model", "test_name", "column_name")
 
@@ -95,7 +95,17 @@ class Verdict(NamedTuple):
 
 
 def run_tests(built: Mapping[str, DataFrame], tests: Sequence[ColumnTest], path: str) -> Verdict:
-    """Run all `tests`, whether or not some fail, and store their failures and their summary below `path`."""
+    """Run all `tests`, whether or not some fail, and store their failures and their summary below `path`.
+
+    What other tests stored there stays.
+    """
+    names = sorted(f"'{test.model}.{test.name}.{test.column}'" for test in tests)
+    ran = f"concat_ws('.', {', '.join(_TEST_KEY)}) IN ({', '.join(names)})"
+
+    def store(rows: DataFrame, location: str) -> DataFrame:
+        table = Table(rows.sparkSession, location)
+        table.replace_where(ran, rows)
+        return table.read().where(ran)
 
     def rows_checked(model: str) -> DataFrame:
         labels = ", ".join(f"struct({', '.join(test.label())})" for test in tests if test.model == model)

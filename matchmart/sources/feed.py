@@ -1,17 +1,19 @@
 """The feed's raw tables in a data folder, each read with a declared schema.
 
-A table is `<name>.parquet`, a file or a folder of files. Where that is missing, the plain files that the table
-stands for are read instead, so every job also runs on a folder of landed JSON.
+A table is `<name>.parquet`, a file or a folder of files. Where that is missing, it is the table `<name>` that a job of
+this library stored there, or else the plain files that it stands for, so every job also runs on landed JSON.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchmart.session import prepare
 from matchmart.sources import files
+from matchmart.sources.bodies import ORIGIN
 from matchmart.sources.folders import Folder
-from matchmart.sources.tables import read_outputs
+from matchmart.sources.tables import Table, read_outputs
 
 # Names a stored table of typed documents, so that a series of jobs parses the JSON only once.
 TYPED_DOCUMENTS_SETTING = "spark.matchmart.typedDocuments"
@@ -37,6 +39,7 @@ SCHEMAS = {
         "p_home double, p_draw double, p_away double"
     ),
     "country_lines": "line_no bigint, csv_line string",
+    "league_pages": "fetch_id bigint, league_id bigint, season string, fetched_at timestamp, body string",
 }
 
 # Where each table's plain files lie in the data folder, and how they are read.
@@ -51,33 +54,50 @@ PLAIN_FILES = {
 # A backlog is worked off in batches of at most this many files, each committed on its own.
 FILES_PER_BATCH = 10_000
 
+# Spark would pass over new files that are dated more than a week before the newest. None may be too late here.
+_NO_FILE_EXPIRES = {"maxFileAge": "10000000d"}
 
-def _is_plain_files(spark: SparkSession, data_dir: str, name: str) -> bool:
-    folder = Folder(spark, data_dir)
-    return name in PLAIN_FILES and not folder.has(f"{name}.parquet") and folder.has(PLAIN_FILES[name].folder)
+
+def _parquet_pattern(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """Where a table's Parquet files are; None if it has none."""
+    if Folder(spark, data_dir).has(f"{name}.parquet"):
+        # A file stream takes a plain path only if it is a folder; as a pattern it may match a single file too.
+        return f"{data_dir}/{{{name}.parquet}}"
+    stored = Table(spark, f"{data_dir}/{name}")
+    return stored.pattern() if stored.exists() else None
+
+
+def _has_plain_files(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return name in PLAIN_FILES and Folder(spark, data_dir).has(PLAIN_FILES[name].folder)
+
+
+def _plain_files(spark: SparkSession, data_dir: str, name: str) -> files.PlainFiles:
+    if not _has_plain_files(spark, data_dir, name):
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
+    return PLAIN_FILES[name]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the feed's tables, whole."""
-    reader = prepare(spark).read
-    if _is_plain_files(spark, data_dir, name):
-        return PLAIN_FILES[name].read(reader, data_dir)
-    return reader.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    if pattern := _parquet_pattern(prepare(spark), data_dir, name):
+        return spark.read.schema(SCHEMAS[name]).parquet(pattern)
+    return _plain_files(spark, data_dir, name).read(spark, data_dir)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """One of the feed's tables as a stream of its files."""
-    reader = prepare(spark).readStream.option("maxFilesPerTrigger", files_per_batch)
-    if _is_plain_files(spark, data_dir, name):
-        return PLAIN_FILES[name].read(reader, data_dir)
-    # A file stream takes a plain path only if it is a folder; as a pattern it may match a single file too.
-    return reader.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, root: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """One of the feed's tables as a stream of its files. Plain files pass through the log `root/arrivals/<name>`."""
+    reader = prepare(spark).readStream.options(maxFilesPerTrigger=files_per_batch, **_NO_FILE_EXPIRES)
+    if pattern := _parquet_pattern(spark, data_dir, name):
+        return reader.schema(SCHEMAS[name]).parquet(pattern)
+    return _plain_files(spark, data_dir, name).stream(reader, data_dir, Table(spark, f"{root}/arrivals/{name}"))
 
 
 def publish_sources(spark: SparkSession, data_dir: str) -> None:
     """Make each of the tables that the feed has available as a view by its name."""
     for name in SCHEMAS:
-        if Folder(spark, data_dir).has(f"{name}.parquet") or _is_plain_files(spark, data_dir, name):
+        if _parquet_pattern(spark, data_dir, name) or _has_plain_files(spark, data_dir, name):
             read_table(spark, data_dir, name).createOrReplaceTempView(name)
 
 
@@ -86,10 +106,36 @@ def landings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "match_documents")
 
 
+def located_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landings with their ORIGIN, for jobs that first choose among them and then fetch the chosen bodies."""
+    if _parquet_pattern(spark, data_dir, "match_documents"):
+        origin = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))"), F.col("_metadata.row_index")
+    else:
+        origin = F.concat(F.lit(f"{Folder(spark, data_dir).qualified()}/"), "source_file"), F.expr("bigint(NULL)")
+    return landings(spark, data_dir).withColumns(dict(zip(ORIGIN, origin)))
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landings, for jobs that use only the values in usable ones: typed, if the session names such a table."""
+    """The landings, for jobs that use only the values in usable ones: typed, if the session names such a table.
+
+    Raises ValueError if that table wasn't made from just the landings that the feed has now. Checking reads no body.
+    """
     typed = spark.conf.get(TYPED_DOCUMENTS_SETTING, None)
-    return read_outputs(spark, typed).accepted if typed else landings(spark, data_dir)
+    if not typed:
+        return landings(spark, data_dir)
+    if _parquet_pattern(spark, data_dir, "match_documents"):
+        landed = landings(spark, data_dir)
+    else:
+        landed = _plain_files(spark, data_dir, "match_documents").listed(spark, data_dir).select(files.landing_identity())
+    fingerprint = ("count(*)", "bit_xor(xxhash64(landing_id, loaded_at))")
+    if Table(spark, typed).read().selectExpr(*fingerprint).first() != landed.selectExpr(*fingerprint).first():
+        raise ValueError(f"The typed documents in {typed} aren't those of {data_dir}; run typed_document_read again")
+    return read_outputs(spark, typed).accepted
+
+
+def league_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per fetched league page, with its JSON text."""
+    return read_table(spark, data_dir, "league_pages")
 
 
 def fixture_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,55 +1,71 @@
-"""Folders of plain files, read into the shapes of the feed's tables so that any job can take them.
-
-Spark passes over files of zero bytes and over names that begin with "_" or ".". A stream takes each path once, so
-it doesn't notice a file being overwritten.
-"""
+"""Folders of plain files, read into the shapes of the feed's tables so that any job can take them."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from matchmart.functions.values import from_text, json_field, json_value
-from matchmart.sources.folders import Folder
+from matchmart.functions.values import from_text
+from matchmart.session import materialize
+from matchmart.sources.objects import list_files, reading_files
+from matchmart.sources.pages import ENTRY_COLUMNS, with_entries
+from matchmart.sources.tables import Table
 
 TEAM_CONFIG_FILE = "team_id string, team_name string, league_id string, league_name string, seasons array<string>"
 
-_WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_VERSION = ["path", "modified_at", "size"]
+_WHOLE_FILE = "path string, modified_at timestamp, size bigint, text string"
 
 
 @dataclass(frozen=True)
 class PlainFiles:
     """The files named like `pattern` at any depth in `folder`, and the function that makes a table of them.
 
-    `to_table` is given each file's `path` from the root, `modified_at` and `text`.
+    `to_table` is given each file's `path` from the root, `modified_at`, `size` and `text`.
     """
 
     folder: str
     to_table: Callable[[DataFrame], DataFrame]
     pattern: str = "*.json"
 
-    def read(self, reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
-        """The table, or the stream, of these files below `root`."""
-        options = {"recursiveFileLookup": True, "pathGlobFilter": self.pattern}
-        files = reader.load(f"{root}/{self.folder}", "binaryFile", _WHOLE_FILE, **options)
-        below_root = len(Folder(files.sparkSession, root).qualified().rstrip("/")) + 2
-        columns = f"substr(path, {below_root}) AS path", "modificationTime AS modified_at", "string(content) AS text"
-        return self.to_table(files.selectExpr(*columns))
+    def listed(self, spark: SparkSession, root: str) -> DataFrame:
+        """These files below `root`, without their text."""
+        return list_files(spark, root, self.folder, self.pattern)
+
+    def read(self, spark: SparkSession, root: str) -> DataFrame:
+        """The table of these files below `root`."""
+        return self.to_table(reading_files(self.listed(spark, root), root, F.col("path"), "text"))
+
+    def stream(self, reader: DataStreamReader, root: str, arrivals: Table) -> DataFrame:
+        """The stream of these files, in which a file that was overwritten arrives again.
+
+        A file stream takes each path only once. So every version of a file that `arrivals` doesn't hold yet is first
+        appended there, and that log is streamed.
+        """
+        new = self.listed(arrivals.spark, root)
+        if arrivals.exists():
+            logged = arrivals.spark.read.schema(_WHOLE_FILE).parquet(arrivals.pattern())
+            new = materialize(new.join(logged, _FILE_VERSION, "anti"))
+        if not arrivals.exists() or not new.isEmpty():
+            arrivals.append(reading_files(new, root, F.col("path"), "text"))
+        return self.to_table(reader.schema(_WHOLE_FILE).parquet(arrivals.pattern()))
+
+
+def landing_identity() -> list[Column]:
+    """A match file's `landing_id` and `loaded_at`: it was loaded when it was last modified."""
+    return [F.xxhash64(*_FILE_VERSION).alias("landing_id"), F.col("modified_at").alias("loaded_at")]
 
 
 def as_landings(files: DataFrame) -> DataFrame:
-    """Match files. A file was loaded when it was last modified; the league that led to it is unknown, and so 0."""
-    return files.selectExpr(
-        "xxhash64(path, modified_at) AS landing_id",
-        "0L AS source_league_id",
-        "path AS source_file",
-        "modified_at AS loaded_at",
-        "text AS body",
-    )
+    """Match files. The league that led to a file is taken to be the one that it names, or else 0."""
+    landing_id, loaded_at = landing_identity()
+    league = F.coalesce(from_text("named_league", "bigint"), F.lit(0)).alias("source_league_id")
+    named = files.withColumn("named_league", F.get_json_object("text", "$.general.leagueId"))
+    return named.select(landing_id, league, F.col("path").alias("source_file"), loaded_at, F.col("text").alias("body"))
 
 
 def as_team_configs(files: DataFrame) -> DataFrame:
@@ -75,29 +91,13 @@ def as_fixture_entries(files: DataFrame) -> DataFrame:
 
     A page lists its fixtures under `fixtures.allMatches` and was fetched when it was last modified.
     """
-
-    def text(path: str, name: str) -> Column:
-        return json_field("fixture", path).alias(name)
-
-    def team(side: str) -> Column:
-        return F.struct(text(f"$.{side}.id", "id"), text(f"$.{side}.name", "name")).alias(side)
-
-    flags = [
-        json_field("fixture", f"$.status.{flag}", "boolean").alias(flag)
-        for flag in ("started", "finished", "cancelled")
-    ]
-    status = F.struct(text("$.status.utcTime", "utc_time"), *flags, text("$.status.scoreStr", "score_str"))
-    listed = F.try_variant_get(json_value("text"), "$.fixtures.allMatches", "array<variant>")
-    return files.select("path", "modified_at", F.posexplode(listed).alias("position", "fixture")).select(
-        F.xxhash64("path", "modified_at", "position").alias("entry_id"),
+    entries = with_entries(files, "text").select(*_FILE_VERSION, F.inline("entries"))
+    return entries.select(
+        F.xxhash64(*_FILE_VERSION, "entry_no").alias("entry_id"),
         from_text("split_part(path, '/', -3)", "bigint").alias("league_id"),
         F.expr("translate(split_part(path, '/', -2), '_', '/')").alias("season"),
         F.col("modified_at").alias("fetched_at"),
-        text("$.id", "fixture_id"),
-        text("$.roundName", "round_name"),
-        team("home"),
-        team("away"),
-        status.alias("status"),
+        *ENTRY_COLUMNS,
     )
 
 

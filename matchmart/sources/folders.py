@@ -43,12 +43,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: str | bytes) -> None:
         """Create a small file that readers see whole or not at all."""
         draft = self._path_class(self._path, f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         finally:
             stream.close()
         if not self._files.rename(draft, self._path_class(self._path, name)):
@@ -80,7 +80,7 @@ class Versions:
 
     def commit(self, number: int, **facts: object) -> None:
         """Make a fully written version count, recording a few small facts about it."""
-        self._folder.publish_text(f"_v{number:08d}.json", json.dumps(facts))
+        self._folder.publish(f"_v{number:08d}.json", json.dumps(facts))
 
     def committed(self) -> Iterator[tuple[int, dict]]:
         """The number and the facts of each version that counts, newest first."""

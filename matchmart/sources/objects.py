@@ -1,82 +1,155 @@
-"""One file per row under its key, written and read by the executors, so that no one lists billions of files.
+"""Single files, listed, written and read by the executors, so that no one machine sees billions of names.
 
 The root may be on any file system that PyArrow can reach.
 """
 
 from __future__ import annotations
 
+import sys
 import uuid
-from collections.abc import Iterator
+import warnings
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from fnmatch import fnmatchcase
+from functools import reduce
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
+from matchmart.operators.skew import shuffle_partitions
+from matchmart.session import is_local, materialize
 from matchmart.sources.folders import Folder
 
+# Tasks carry the functions below with them, so the executors needn't have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _confined(key: str) -> Column:
-    """The key as a relative path that can't leave its root: empty, "." and ".." parts are percent-escaped."""
-    escaped = F.replace(F.replace(key, F.lit("%"), F.lit("%25")), F.lit("\0"), F.lit("%00"))
-    return F.regexp_replace(escaped, r"(?<![^/])(\.{0,2})(?![^/])", "%2F$1")
+# A task waits for this many files at once, and holds the content of at most so many.
+CONCURRENT_FILES = 8
+FILES_PER_BATCH = 256
 
+_LISTING = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "modified_at": pa.timestamp("us", "UTC"), "size": pa.int64()})
 
-def file_system(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
-    """PyArrow's file system for a path as Spark understands it, and the path within that file system."""
-    uri = Folder(spark, root).qualified()
+
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system for a qualified Hadoop path, and the path within that file system."""
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
+def file_system(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
+    """As `locate`, for any path that Spark understands."""
+    uri = Folder(spark, root).qualified()
+    if uri.startswith("file:") and not is_local(spark):
+        warnings.warn(f"{uri} is a local path: every executor must have the same folder mounted there", stacklevel=2)
+    return locate(uri)
+
+
+def list_files(spark: SparkSession, root: str, folder: str, pattern: str) -> DataFrame:
+    """`path` from `root`, `modified_at` and `size` of every file named like `pattern` at any depth in `root/folder`.
+
+    The tree is walked level by level, with each level's folders spread over the executors. No name or size hides a file.
+    """
+    files, base = file_system(spark, root)
+
+    def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parent in (path for batch in batches for path in batch["path"].to_pylist()):
+            listed = [
+                (f"{parent}/{child.base_name}", not child.is_file, (child.mtime_ns or 0) // 1000, child.size)
+                for child in files.get_file_info(fs.FileSelector(f"{base}/{parent}"))
+                if not child.is_file or fnmatchcase(child.base_name, pattern)
+            ]
+            yield pa.RecordBatch.from_struct_array(pa.array(listed, pa.struct(_LISTING)))
+
+    folders, levels = spark.range(0, 1, numPartitions=1).select(F.lit(folder).alias("path")), []
+    while True:
+        levels.append(materialize(folders.mapInArrow(children, from_arrow_schema(_LISTING))))
+        folders = levels[-1].where("is_folder").select("path")
+        if not (count := folders.count()):
+            return reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
+        folders = folders.repartition(min(count, shuffle_partitions(spark)), "path")
+
+
+def reading_files(rows: DataFrame, root: str, path: Column, text: str) -> DataFrame:
+    """Add column `text`, the content of each row's file at `path` below `root`."""
+
+    def get(files: fs.FileSystem, source: str) -> tuple[bytes]:
+        with files.open_input_file(source) as stream:
+            return (stream.read(),)
+
+    # The names are tiny beside the work that they stand for, so Spark would merge them into too few tasks.
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession), path)
+    return _for_each_file(spread, root, path, get, {text: pa.binary()}).withColumn(text, F.col(text).cast("string"))
+
+
+def reading_objects(rows: DataFrame, root: str, key: str, text: str) -> DataFrame:
+    """Add column `text`, the content that `writing_objects` stored under each row's key."""
+    return reading_files(rows, root, _confined(key), text)
 
 
 def writing_objects(rows: DataFrame, root: str, key: str, text: str) -> DataFrame:
-    """Store column `text` at `root/<key>` for every row that is computed, and replace it by `<text>_bytes`.
+    """Store column `text` at `root/<key>` for every row that is computed; give `size` and `modified_ns` in its place.
 
     A file appears whole or not at all and takes the place of an earlier one with that key, so a task that
     is tried again ends with the same files.
     """
-    files, base = file_system(rows.sparkSession, root)
-    # Object stores have no folders and show an object only once it is complete.
-    has_folders = files.type_name in ("local", "hdfs")
 
-    def put(target: str, content: pa.Buffer) -> int:
+    def put(files: fs.FileSystem, target: str, content: pa.StringScalar) -> tuple[int, int]:
+        # Object stores have no folders and show an object only once it is complete.
+        has_folders = files.type_name in ("local", "hdfs")
         folder = target.rpartition("/")[0]
         draft = f"{folder}/.{uuid.uuid4().hex}" if has_folders else target
         if has_folders:
             files.create_dir(folder)
         with files.open_output_stream(draft, compression=None) as stream:
-            written = stream.write(content)
+            stream.write(content.as_buffer())
         if has_folders:
             files.move(draft, target)
-        return written
+        return _status(files, target)
 
-    def put_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = [put(f"{base}/{path}", content.as_buffer()) for path, content in zip(batch["_path"], batch[text])]
-            yield batch.drop_columns(["_path", text]).append_column(f"{text}_bytes", pa.array(sizes, pa.int64()))
+    return _for_each_file(rows, root, _confined(key), put, {"size": pa.int64(), "modified_ns": pa.int64()}, text)
 
-    schema = rows.drop(text).withColumn(f"{text}_bytes", F.expr("bigint(NULL)")).schema
-    return rows.withColumn("_path", _confined(key)).mapInArrow(put_all, schema)
 
+def intact_objects(rows: DataFrame, root: str, key: str) -> DataFrame:
+    """The rows whose object still has the `size` and `modified_ns` with which it was written."""
+    found = _for_each_file(rows, root, _confined(key), _status, {"_size": pa.int64(), "_modified_ns": pa.int64()})
+    return found.where("size = _size AND modified_ns = _modified_ns").select(*rows.columns)
 
-def reading_objects(rows: DataFrame, root: str, key: str, text: str) -> DataFrame:
-    """Add column `text`, the content that `writing_objects` stored under each row's key."""
+
+def _status(files: fs.FileSystem, path: str) -> tuple[int | None, int | None]:
+    info = files.get_file_info(path)
+    return info.size, info.mtime_ns
+
+
+def _confined(key: str) -> Column:
+    """The key as a relative path that can't leave its root: empty, "." and ".." parts are percent-escaped."""
+    escaped = F.replace(F.replace(key, F.lit("%"), F.lit("%25")), F.lit("\0"), F.lit("%00"))
+    return F.regexp_replace(escaped, r"(?<![^/])(\.{0,2})(?![^/])", "%2F$1")
+
+
+def _for_each_file(
+    rows: DataFrame, root: str, path: Column, action: Callable[..., tuple], gives: dict[str, pa.DataType], *takes: str
+) -> DataFrame:
+    """Call `action` with the file system, each row's file and the columns it `takes`, which make way for its results."""
     files, base = file_system(rows.sparkSession, root)
-    # Keys are short and files aren't, so a batch of keys goes back as many small batches.
-    files_per_batch = 256
-
-    def get(path: str) -> bytes:
-        with files.open_input_file(f"{base}/{path}") as stream:
-            return stream.read()
-
-    def get_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), files_per_batch):
-                keys = batch.slice(first, files_per_batch)
-                contents = pa.array([get(path) for path in keys["_path"].to_pylist()], pa.string())
-                yield keys.drop_columns(["_path"]).append_column(text, contents)
-
-    schema = StructType([*rows.schema, StructField(text, StringType())])
-    return rows.withColumn("_path", _confined(key)).mapInArrow(get_all, schema)
+    results = pa.schema(gives)
+
+    def for_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with ThreadPoolExecutor(CONCURRENT_FILES) as pool:
+            for batch in batches:
+                for first in range(0, len(batch), FILES_PER_BATCH):
+                    part = batch.slice(first, FILES_PER_BATCH)
+                    paths = [f"{base}/{name}" for name in part["_path"].to_pylist()]
+                    done = pool.map(action, [files] * len(part), paths, *(part[name] for name in takes))
+                    kept = part.drop_columns(["_path", *takes])
+                    columns = [*kept.columns, *pa.array(list(done), pa.struct(results)).flatten()]
+                    yield pa.record_batch(columns, names=[*kept.column_names, *gives])
+
+    schema = StructType([*rows.drop(*takes).schema, *from_arrow_schema(results)])
+    return rows.withColumn("_path", path).mapInArrow(for_all, schema)

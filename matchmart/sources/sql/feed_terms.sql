@@ -187,6 +187,24 @@ entries AS (
 fixtures AS (
     SELECT * FROM entries QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY fetched_at DESC, entry_id DESC) = 1
 ),
+page_elements AS (
+    SELECT *, unnest(listed) AS e, generate_subscripts(listed, 1)::INTEGER AS entry_no FROM (
+        SELECT * EXCLUDE (body), (CASE WHEN json_valid(body) THEN body::JSON END)->'$.fixtures.allMatches[*]' AS listed
+        FROM league_pages
+    )
+),
+page_entries AS (
+    SELECT fetch_id, entry_no, league_id, season, fetched_at, json_value(e, '$.id')->>'$' AS fixture_id,
+        json_value(e, '$.roundName')->>'$' AS round_name,
+        json_value(e, '$.home.id')->>'$' AS home_id, json_value(e, '$.home.name')->>'$' AS home_name,
+        json_value(e, '$.away.id')->>'$' AS away_id, json_value(e, '$.away.name')->>'$' AS away_name,
+        json_value(e, '$.status.utcTime')->>'$' AS utc_time,
+        CASE e->>'$.status.started' WHEN 'true' THEN true WHEN 'false' THEN false END AS started,
+        CASE e->>'$.status.finished' WHEN 'true' THEN true WHEN 'false' THEN false END AS finished,
+        CASE e->>'$.status.cancelled' WHEN 'true' THEN true WHEN 'false' THEN false END AS cancelled,
+        json_value(e, '$.status.scoreStr')->>'$' AS score_str
+    FROM page_elements WHERE json_type(e) = 'OBJECT'
+),
 tasks AS (
     SELECT DISTINCT config_file, team_id, team_name, league_id, season
     FROM team_configs, unnest(seasons) AS listed(season) WHERE season IS NOT NULL

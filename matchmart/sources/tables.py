@@ -6,7 +6,7 @@ a retention policy may remove.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -15,16 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchmart.functions.sql import quoted
-from matchmart.operators.latest import latest_per_key
-from matchmart.operators.skew import distinct_keys
 from matchmart.sources.folders import Versions
 
 _ALL_ROWS = "true"
 _NO_ROWS = "false"
 
-_WRITE_NO = "_write_no"
-_REMOVED = "_removed"
-
 
 class Table:
     """A stored table that can be replaced, appended to, or replaced where a condition holds."""
@@ -42,9 +37,9 @@ class Table:
         """Make `rows` the table's whole content."""
         self._write(rows, _ALL_ROWS)
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add `rows` to the table, and read just those back."""
-        return self.spark.read.schema(rows.schema).parquet(self._write(rows, _NO_ROWS))
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows` to the table."""
+        self._write(rows, _NO_ROWS)
 
     def replace_where(self, condition: str, rows: DataFrame) -> None:
         """Replace the rows that meet an SQL condition by those of `rows` that do, even if there are none."""
@@ -64,6 +59,14 @@ class Table:
                 replaced += f" OR ({write['replaces']})"
         return reduce(DataFrame.unionByName, parts).selectExpr(*map(quoted, schema.names))
 
+    def folders(self) -> list[str]:
+        """The folders of the `live_writes`. Unless `replace_where` was used, their files are exactly the table."""
+        return [self.versions.folder(number) for number in self.live_writes()]
+
+    def pattern(self) -> str:
+        """The `folders` as one path pattern, which a file stream can take."""
+        return f"{self.versions.path}/{{{','.join(folder.rpartition('/')[2] for folder in self.folders())}}}"
+
     def live_writes(self) -> dict[int, dict]:
         """The completed writes that may still hold rows, by version number, newest first."""
         writes, replaced = {}, set()
@@ -81,12 +84,11 @@ class Table:
         dead = [number for number in self.versions.begun() if number < max(live, default=0) and number not in live]
         return [self.versions.folder(number) for number in dead]
 
-    def _write(self, rows: DataFrame, replaces: str) -> str:
+    def _write(self, rows: DataFrame, replaces: str) -> None:
         number = self.versions.next_number()
         folder = self.versions.folder(number)
         rows.write.parquet(folder, partitionBy=self._partition_by or None, compression="zstd")
         self.versions.commit(number, schema=rows.schema.jsonValue(), replaces=replaces)
-        return folder
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -96,87 +98,6 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-class KeyedTable:
-    """A stored table with one row per key, kept current by upserts.
-
-    An upsert writes only its own rows, so it costs what the change costs, not what the table does; reading
-    resolves the keys. Every `compact_after` upserts the resolved rows are written out as a new base.
-
-    With `newest_by`, a stored row gives way only to one that is greater in those columns, so late, repeated
-    and reordered upserts all end in the same table. Without it, the last upsert wins. Columns named in
-    `keep_least` hold the least value that any version of the row has had.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        newest_by: Sequence[str] = (),
-        keep_least: Sequence[str] = (),
-        compact_after: int = 16,
-    ) -> None:
-        self.key = list(key)
-        self._log = Table(spark, path)
-        self._order = [*newest_by, f"-{_WRITE_NO}"] if newest_by else [_WRITE_NO]
-        self._compares_versions = bool(newest_by)
-        self._keep_least = keep_least
-        self._compact_after = compact_after
-
-    def exists(self) -> bool:
-        """Whether any write has completed."""
-        return self._log.exists()
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `only`, some `distinct_keys`, just the rows that have one of those."""
-        rows = self._log.read()
-        if only is not None:
-            rows = rows.join(only, only.columns, "semi").select(*rows.columns)
-        if len(self._log.live_writes()) > 1:
-            rows = self._resolve(rows)
-        return rows.where(f"NOT {_REMOVED}").drop(_WRITE_NO, _REMOVED)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Start over with `rows`, forgetting everything stored."""
-        self._log.replace(self._stamped(rows.withColumn(_REMOVED, F.lit(False))))
-
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert new keys and update stored ones. Without `newest_by`, `rows` must not repeat a key.
-
-        Returns the rows as written, one per key, so that tables derived from this one can follow cheaply.
-        """
-        return self._merge(rows.withColumn(_REMOVED, F.lit(False))).drop(_WRITE_NO, _REMOVED)
-
-    def recompute(
-        self, rows_of: Callable[[DataFrame | None], DataFrame], changes: DataFrame, group: Sequence[str]
-    ) -> None:
-        """Keep a derived table, which has no `newest_by`, in step with `changes` to what it is derived from.
-
-        Every `group` that the changes touch is replaced as a whole by its part of `rows_of(groups)`, even if that
-        is empty. The first time, the table is filled with `rows_of(None)`, the rows of all groups.
-        """
-        if not self.exists():
-            self.replace(rows_of(None))
-            return
-        groups = distinct_keys(changes, *group)
-        kept = rows_of(groups).withColumn(_REMOVED, F.lit(False))
-        stored_keys = self.read(groups).select(*self.key)
-        self._merge(kept.join(stored_keys, self.key, "full").fillna({_REMOVED: True}).select(*kept.columns))
-
-    def _merge(self, changes: DataFrame) -> DataFrame:
-        if len(self._log.live_writes()) >= self._compact_after:
-            self._log.replace(self._resolve(self._log.read()).where(f"NOT {_REMOVED}"))
-        return self._log.append(self._stamped(changes))
-
-    def _stamped(self, changes: DataFrame) -> DataFrame:
-        stamped = changes.withColumn(_WRITE_NO, F.lit(self._log.versions.next_number()))
-        return self._resolve(stamped) if self._compares_versions else stamped
-
-    def _resolve(self, versions: DataFrame) -> DataFrame:
-        least = {name: F.min(name) for name in self._keep_least}
-        return latest_per_key(versions, self.key, self._order, **least).selectExpr(*versions.columns)
-
-
 class Outputs(NamedTuple):
     """The two outputs of a job that sets some of its input aside."""
 

@@ -13,7 +13,7 @@ from matchmart.documents.sections import LINEUP
 from matchmart.features.games import result_records
 from matchmart.functions.outcomes import match_result
 from matchmart.functions.times import utc_date
-from matchmart.sources.tables import KeyedTable
+from matchmart.sources.keyed import KeyedTable
 from matchmart.streaming.runs import append_to_files, for_each_batch
 
 

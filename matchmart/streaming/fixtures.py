@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.extraction.fixtures import ENTRY_ORDER, identified_entries, listed_as_finished
-from matchmart.sources.tables import KeyedTable
+from matchmart.sources.keyed import KeyedTable
 from matchmart.streaming.runs import for_each_batch
 
 

@@ -8,7 +8,7 @@ from matchmart.documents.records import LANDING_ORDER
 from matchmart.features.games import IS_PLAYED, result_records
 from matchmart.prediction.forecasts import judged_forecasts, well_formed
 from matchmart.session import concurrently, materialize
-from matchmart.sources.tables import KeyedTable
+from matchmart.sources.keyed import KeyedTable
 from matchmart.streaming.runs import for_each_batch
 
 _OUTCOME_COLUMNS = ("forecast_id", "match_id", "model_name", "issued_at", "kickoff", "predicted", "actual")

@@ -10,31 +10,34 @@ from __future__ import annotations
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.documents.records import LANDING_ORDER, usable_records
 from matchmart.functions.outcomes import match_result
 from matchmart.functions.sql import first_label_sql
-from matchmart.functions.times import shifted, utc_midnight
-from matchmart.operators.latest import latest_per_key
+from matchmart.functions.times import shifted, utc_day, utc_midnight
 from matchmart.operators.skew import distinct_keys, hot_key_join
-from matchmart.sources.tables import KeyedTable
-from matchmart.streaming.runs import append_to_files, for_each_batch
+from matchmart.session import concurrently, materialize
+from matchmart.sources.folders import Versions
+from matchmart.sources.keyed import DAYS_PER_PARTITION, KeyedTable, by_time
+from matchmart.streaming.runs import for_each_batch
 from matchmart.warehouse.staging import TEAM_IDS
 
 ALLOWED_LATENESS = timedelta(days=3)
 _DAY = timedelta(days=1)
 _MATCH_ON_DAY = ["window_start", "match_id"]
+_IS_RESULT = "match_status = 'finished' AND kickoff IS NOT NULL"
 
+# Days are counted from 1970. These two lie beyond any kick-off.
+_FIRST_DAY, _LAST_DAY = -(2**30), 2**30
 
-def _finished_by_day(landings: DataFrame, lateness: timedelta, *needs: str) -> DataFrame:
+
+def _by_day(landings: DataFrame, lateness: timedelta, *needs: str) -> DataFrame:
     return (
         usable_records(landings, "match_status", "kickoff", *needs)
-        .where("match_status = 'finished' AND kickoff IS NOT NULL")
         .withColumn("window_start", utc_midnight("kickoff"))
         .withColumn("on_time", F.col("loaded_at") < shifted("window_start", _DAY + lateness))
-        .drop("match_status")
     )
 
 
@@ -44,12 +47,12 @@ def count_matches(landings: DataFrame, root: str, lateness: timedelta = ALLOWED_
     Streams have no distinct count, so the state counts landings per match, which also reduces a much-landed match
     before the shuffle. Each batch stores the matches that it changed and sums just their days again.
     """
-    day = ["source_league_id", "window_start"]
-    per_match = KeyedTable(landings.sparkSession, f"{root}/daily_matches", [*day, "match_id"])
-    per_day = KeyedTable(landings.sparkSession, f"{root}/daily_counts", day)
+    day = ["window_start", "source_league_id"]
+    per_match = KeyedTable(landings.sparkSession, f"{root}/daily_matches", [*day, "match_id"], partitioning=by_time)
+    per_day = KeyedTable(landings.sparkSession, f"{root}/daily_counts", day, partitioning=by_time)
 
     def summed(days: DataFrame | None) -> DataFrame:
-        matches = per_match.read(days).groupBy(*day)
+        matches = per_match.read(days).groupBy("source_league_id", "window_start")
         return matches.agg(
             shifted("window_start", _DAY).alias("window_end"),
             F.sum("landings").alias("landings"),
@@ -62,7 +65,8 @@ def count_matches(landings: DataFrame, root: str, lateness: timedelta = ALLOWED_
         per_day.recompute(summed, per_match.upsert(changed), day)
 
     counted = (
-        _finished_by_day(landings, lateness, "source_league_id")
+        _by_day(landings, lateness, "source_league_id")
+        .where(_IS_RESULT)
         .groupBy(*per_match.key)
         .agg(F.count("*").alias("landings"), F.expr("count_if(NOT on_time) AS late_landings"))
     )
@@ -78,41 +82,85 @@ class MatchDays(NamedTuple):
     open: DataFrame
 
 
-def _diverted(results: DataFrame, published: DataFrame, is_closed: Column) -> DataFrame:
-    """The results that already have a `reason`, and those of closed days that are newer than what was published."""
-    version = F.struct(*LANDING_ORDER)
-    concerned = published.join(distinct_keys(results, *_MATCH_ON_DAY), _MATCH_ON_DAY, "semi")
-    versions = concerned.select(*_MATCH_ON_DAY, version.alias("published_version"))
-    missed = is_closed & F.coalesce(version > F.col("published_version"), F.lit(True))
-    return (
-        hot_key_join(results, versions, _MATCH_ON_DAY, spread_by=["landing_id"], how="left")
-        .withColumn("reason", F.coalesce("reason", F.when(missed, "behind_watermark")))
-        .where("reason IS NOT NULL")
-        .select(*results.columns)
-    )
+class _Ledger:
+    """What closing match days stores: the watermark, each match's newest admitted document, and the two outputs.
+
+    Nothing is admitted for a match whose result lies on a closed day, so that result is the published one. The
+    watermark moves last, and the queue keeps a landing's first reason, so a batch can be repeated after any step.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, lateness: timedelta) -> None:
+        self.published = KeyedTable(spark, f"{root}/published", _MATCH_ON_DAY, partitioning=by_time)
+        self.queue = KeyedTable(spark, f"{root}/queue", ["match_id", "landing_id"], ["loaded_at"])
+        self._matches = KeyedTable(spark, f"{root}/admitted", ["match_id"], LANDING_ORDER)
+        self._calendar = KeyedTable(spark, f"{root}/calendar", _MATCH_ON_DAY, partitioning=by_time)
+        self._watermarks = Versions(spark, f"{root}/watermark")
+        self._lateness = lateness
+
+    def first_open_day(self) -> int:
+        """The day that the watermark lies in. All days before it are closed."""
+        return next((facts["day"] for _, facts in self._watermarks.committed()), _FIRST_DAY)
+
+    def results(self, first_day: int, end_day: int) -> DataFrame:
+        """The matches whose newest admitted document is a result from `first_day` up to before `end_day`."""
+        in_range = (utc_day("window_start") >= first_day) & (utc_day("window_start") < end_day)
+        days = self._calendar.read(partitions=range(first_day // DAYS_PER_PARTITION, end_day // DAYS_PER_PARTITION + 1))
+        return self._matches.read(distinct_keys(days.where(in_range), "match_id")).where(_IS_RESULT).where(in_range)
+
+    def take_in(self, records: DataFrame) -> None:
+        """Admit or queue each record, publish the days that this closes, and move the watermark."""
+        open_from = self.first_open_day()
+        judged = self._judged(records, open_from)
+        admitted = judged.where("reason IS NULL")
+        results = admitted.where(_IS_RESULT)
+        changes = {
+            self.queue: judged.where("reason IS NOT NULL"),
+            self._matches: admitted,
+            self._calendar: results.select(*_MATCH_ON_DAY).distinct(),
+        }
+        concurrently(records.sparkSession, lambda table: table.upsert(changes[table]), changes)
+        reached = results.select(F.greatest(utc_day(shifted(F.max("kickoff"), -self._lateness)), F.lit(open_from)))
+        now_open_from = reached.first()[0]
+        if now_open_from > open_from or not self.published.exists():
+            self.published.upsert(self.results(open_from, now_open_from))
+            moves, _ = next(self._watermarks.committed(), (0, None))
+            self._watermarks.commit(moves + 1, day=now_open_from)
+
+    def _judged(self, records: DataFrame, open_from: int) -> DataFrame:
+        """The records, stored, with the `reason` for queueing each. One that changes nothing needs none."""
+        is_closed = F.expr(_IS_RESULT) & (utc_day("window_start") < open_from)
+        version = F.struct(*LANDING_ORDER)
+        if self._matches.exists():
+            records = materialize(records)
+            known = self._matches.read(distinct_keys(records, "match_id"))
+            known = known.select("match_id", version.alias("known_version"), is_closed.alias("is_published"))
+            compared = hot_key_join(records, known, ["match_id"], spread_by=["landing_id"], how="left")
+            compared = compared.withColumn("is_news", F.coalesce(version > F.col("known_version"), F.lit(True)))
+        else:
+            compared = records.withColumns({"is_news": F.lit(True), "is_published": F.lit(False)})
+        reasons = {
+            "landed_late": "NOT on_time",
+            "dated_ahead": f"{_IS_RESULT} AND loaded_at < window_start",
+            "behind_watermark": "is_news AND is_closed",
+            "already_published": "is_news AND is_published",
+        }
+        columns = [*records.drop("on_time").columns, f"{first_label_sql(reasons)} AS reason"]
+        return materialize(compared.withColumn("is_closed", is_closed).selectExpr(*columns))
 
 
 def close_match_days(landings: DataFrame, root: str, lateness: timedelta = ALLOWED_LATENESS) -> MatchDays:
-    """Publish each day's results once, when the watermark passes the day, and queue what comes afterwards.
+    """Publish each match's result once, when the watermark passes its day, and queue what comes afterwards.
+
+    The watermark trails the newest result's kick-off by `lateness`. Until it passes, a match's newest document counts,
+    so a cancellation withdraws the result and a new kick-off moves it. Spark's own watermark would drop later rows
+    without a trace, so this one is stored, and such a landing of any status is queued with the first reason of:
 
-    The watermark trails the newest kick-off by `lateness`. Spark drops rows behind it without a trace, so the
-    parsed results are logged first and that log is streamed twice: to publish, then to queue what missed its day.
-    A result dated after its own landing day is queued too, as it would close days that aren't over.
+    - landed_late: it was loaded after its own day's end plus `lateness`;
+    - dated_ahead: it is a result dated after its own landing day, which would close days that aren't over;
+    - behind_watermark: it is a new result on a closed day;
+    - already_published: it is any other change to a published match.
     """
-    spark = landings.sparkSession
-    finished = _finished_by_day(landings, lateness, "league_id", *TEAM_IDS, "home_score", "away_score")
-    reason = F.expr(first_label_sql({"landed_late": "NOT on_time", "dated_ahead": "loaded_at < window_start"}))
-    results = finished.withColumns({"result": match_result(), "reason": reason}).drop("on_time")
-    logged = append_to_files(results, root, "results")
-    arrivals = spark.readStream.schema(logged.schema).parquet(f"{root}/results")
-
-    admitted = arrivals.where("reason IS NULL").withWatermark("kickoff", f"{lateness.total_seconds():.0f} seconds")
-    final = latest_per_key(admitted.withColumn("day", F.window("kickoff", "1 day")), ["day", "match_id"], LANDING_ORDER)
-    published = append_to_files(final.drop("day"), root, "published")
-
-    watermark = logged.where("reason IS NULL").select(F.unix_micros(shifted(F.max("kickoff"), -lateness))).first()[0]
-    is_closed = F.unix_micros(shifted("window_start", _DAY)) <= F.lit(watermark)
-    queue = KeyedTable(spark, f"{root}/queue", ["landing_id"])
-    for_each_batch(arrivals, root, "queue", lambda batch: queue.upsert(_diverted(batch, published, is_closed)))
-    waiting = latest_per_key(logged.where(F.isnull("reason") & ~is_closed), _MATCH_ON_DAY, LANDING_ORDER)
-    return MatchDays(published, queue.read(), waiting)
+    ledger = _Ledger(landings.sparkSession, root, lateness)
+    records = _by_day(landings, lateness, "league_id", *TEAM_IDS, "home_score", "away_score")
+    for_each_batch(records.withColumn("result", match_result()), root, "match_days", ledger.take_in)
+    return MatchDays(ledger.published.read(), ledger.queue.read(), ledger.results(ledger.first_open_day(), _LAST_DAY))

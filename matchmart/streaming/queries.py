@@ -19,37 +19,37 @@ from matchmart.streaming import documents, fixtures, forecasts, match_days, team
 _RESULT = ("league_id", "home_team_id", "away_team_id", "home_score", "away_score")
 
 
-def _landings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "match_documents")
-
-
-def _folder(spark: SparkSession, root: str | None) -> str:
-    return f"{output_root(spark, root)}/streams"
+def _stream(
+    spark: SparkSession, data_dir: str, root: str | None, table: str = "match_documents"
+) -> tuple[DataFrame, str]:
+    """A table as a stream, and the folder for what is made of it."""
+    folder = f"{output_root(spark, root)}/streams"
+    return stream_table(spark, data_dir, table, folder), folder
 
 
 def stream_raw_matches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append each newly landed file exactly once to the raw table or the quarantine."""
-    return documents.append_raw_matches(_landings(spark, data_dir), _folder(spark, root)).select(
+    return documents.append_raw_matches(*_stream(spark, data_dir, root)).select(
         "landing_id", "destination", "source_file", "load_date", "match_id", "kickoff", "match_status", "body_bytes"
     )
 
 
 def stream_upsert_match_facts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep the match facts current, each match's newest document winning."""
-    facts = documents.upsert_match_facts(_landings(spark, data_dir), _folder(spark, root))
+    facts = documents.upsert_match_facts(*_stream(spark, data_dir, root))
     return facts.select("match_id", "landing_id", "loaded_at", "kickoff", *_RESULT, "match_status", "result")
 
 
 def stream_replace_lineups(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep the lineup entries current, a newer document replacing or removing all of its match's entries."""
-    return documents.replace_lineups(_landings(spark, data_dir), _folder(spark, root))
+    return documents.replace_lineups(*_stream(spark, data_dir, root))
 
 
 def stream_daily_match_counts(
     spark: SparkSession, data_dir: str, root: str | None = None, lateness_days: int = match_days.ALLOWED_LATENESS.days
 ) -> DataFrame:
     """Count finished landings and matches per league and kick-off day, telling the late from the timely."""
-    return match_days.count_matches(_landings(spark, data_dir), _folder(spark, root), timedelta(lateness_days))
+    return match_days.count_matches(*_stream(spark, data_dir, root), timedelta(lateness_days))
 
 
 def stream_watermark_cutoff(
@@ -60,23 +60,23 @@ def stream_watermark_cutoff(
     By `disposition`, a row is a "published" result, a "queued" landing with its `reason`, or the result so far
     of a match whose day is still "open".
     """
-    days = match_days.close_match_days(_landings(spark, data_dir), _folder(spark, root), timedelta(lateness_days))
+    days = match_days.close_match_days(*_stream(spark, data_dir, root), timedelta(lateness_days))
     columns = ("window_start", "match_id", "landing_id", "loaded_at", "kickoff", *_RESULT, "result", "reason")
-    parts = (rows.select(F.lit(name).alias("disposition"), *columns) for name, rows in days._asdict().items())
-    return reduce(DataFrame.unionByName, parts)
+    parts = (rows.withColumn("disposition", F.lit(name)) for name, rows in days._asdict().items())
+    return reduce(DataFrame.unionByName, parts).select("disposition", *columns, "match_status")
 
 
 def stream_fixture_completions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Follow the fixture lists and record, once per fixture, when it turned from pending to finished."""
-    return fixtures.record_completions(stream_table(spark, data_dir, "fixture_entries"), _folder(spark, root))
+    return fixtures.record_completions(*_stream(spark, data_dir, root, "fixture_entries"))
 
 
 def stream_team_form(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep every team's five-match form current, absorbing late results and corrections."""
-    return team_form.update_team_form(_landings(spark, data_dir), _folder(spark, root))
+    return team_form.update_team_form(*_stream(spark, data_dir, root))
 
 
 def stream_forecast_outcomes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Mark each forecast right or wrong once its match is played, whichever of the two arrives first."""
-    issued = stream_table(spark, data_dir, "forecast_log")
-    return forecasts.match_forecasts(issued, _landings(spark, data_dir), _folder(spark, root))
+    landings, folder = _stream(spark, data_dir, root)
+    return forecasts.match_forecasts(stream_table(spark, data_dir, "forecast_log", folder), landings, folder)

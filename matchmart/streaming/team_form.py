@@ -10,7 +10,7 @@ from matchmart.features.games import FORM_GAMES, GAME_ORDER, IS_PLAYED, result_r
 from matchmart.functions.outcomes import compare, opposing, own, points
 from matchmart.operators.skew import distinct_keys
 from matchmart.session import materialize
-from matchmart.sources.tables import KeyedTable
+from matchmart.sources.keyed import KeyedTable
 from matchmart.streaming.runs import for_each_batch
 
 
@@ -42,19 +42,22 @@ def update_team_form(landings: DataFrame, root: str, size: int = FORM_GAMES) ->
     """Keep one row per team with its last `size` results. A batch works out again only the teams it concerns.
 
     A match's newest record is stored under every team that was ever stored for it. When a correction names other
-    teams, the former ones are thus updated too, even if the batch has to be repeated after a stop.
+    teams, the former ones are thus updated too, even if the batch has to be repeated after a stop. The records are
+    kept twice, partitioned by match and by team, since a batch looks them up both ways.
     """
     spark = landings.sparkSession
-    results = KeyedTable(spark, f"{root}/team_results", ["match_id", "team_id"], LANDING_ORDER)
+    by_match = KeyedTable(spark, f"{root}/match_teams", ["match_id", "team_id"], LANDING_ORDER)
+    by_team = KeyedTable(spark, f"{root}/team_results", ["team_id", "match_id"], LANDING_ORDER)
     form = KeyedTable(spark, f"{root}/team_form", ["team_id"])
 
     def take_in(records: DataFrame) -> None:
         arrived = current(records).selectExpr("*", "explode(array(home_team_id, away_team_id)) AS team_id")
-        if results.exists():
+        if by_match.exists():
             arrived = materialize(arrived)
-            known = materialize(arrived.unionByName(results.read(distinct_keys(arrived, "match_id"))))
+            known = materialize(arrived.unionByName(by_match.read(distinct_keys(arrived, "match_id"))))
             arrived = known.select("match_id", "team_id").join(current(known.drop("team_id")), "match_id")
-        form.recompute(lambda teams: _form(results.read(teams), size), results.upsert(arrived), ["team_id"])
+        changes = by_team.upsert(by_match.upsert(arrived))
+        form.recompute(lambda teams: _form(by_team.read(teams), size), changes, ["team_id"])
 
     for_each_batch(result_records(landings), root, "team_form", take_in)
     return form.read()

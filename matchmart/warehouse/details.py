@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.documents import sections
+from matchmart.documents.cursor import Field, combined
 from matchmart.documents.nesting import Section
 from matchmart.documents.records import LANDING_ORDER, current_matches
 from matchmart.functions.outcomes import both_sides, own
@@ -26,6 +27,22 @@ def first_per_stat_key(items: DataFrame, *within: str) -> DataFrame:
     return items.withColumn("_nth", F.row_number().over(in_order)).where("_nth = nvl2(stat_key, 1, 0)").drop("_nth")
 
 
+def fact_match_info(landings: DataFrame) -> DataFrame:
+    """One row per match of any status. The two lists follow the events' order, with null where one lacks the value."""
+
+    def of_events(kind: str, member: str) -> Field:
+        events = "content.matchFacts.events.events.*"
+        return combined(
+            lambda kinds, values: f"coalesce(filter({values}, (value, index) -> {kinds}[index] = '{kind}'), array())",
+            f"{events}.type",
+            f"{events}.{member}",
+        )
+
+    fields = ("match_status", "home_score", "away_score", "awarded", "referee", "stadium_country")
+    lists = {"goal_descriptions": of_events("Goal", "goalDescription"), "half_markers": of_events("Half", "halfStrShort")}
+    return current_matches(landings, *fields, **lists).select("match_id", *fields, *lists)
+
+
 def fact_shots(matches: DataFrame, *also: str) -> DataFrame:
     """One row per shot. `side` is that of the shot's team, so an own goal keeps its scorer's side."""
     side = "CASE team_id WHEN home_team_id THEN 'home' WHEN away_team_id THEN 'away' END AS side"

@@ -9,7 +9,7 @@ from matchmart.documents import sections
 from matchmart.documents.records import current_matches
 from matchmart.extraction.fixtures import identified_entries
 from matchmart.operators.timeline import Timeline
-from matchmart.sources.tables import KeyedTable
+from matchmart.sources.keyed import KeyedTable
 
 TRACKED_VALUES = ("utc_time", "started", "finished", "cancelled", "score_str")
 

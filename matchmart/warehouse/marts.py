@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from matchmart.documents import sections
 from matchmart.functions import outcomes
-from matchmart.operators.skew import dimension_join, salted_join
+from matchmart.operators.skew import dimension_join
+from matchmart.session import materialize
 from matchmart.warehouse.model import Model
 from matchmart.warehouse.staging import LEAGUE_FIELDS, TEAM_FIELDS, TEAM_IDS, dim_leagues
 
@@ -37,12 +38,15 @@ _MATCH_CONTEXT = ("match_id", "kickoff", "league_id", "league_name", "home_score
 def per_league_version(matches: DataFrame, leagues: DataFrame | None = None) -> DataFrame:
     """Each match once per version of its league, with that version's names; once if it has no league.
 
-    `leagues` is the stored league dimension. Without it, the versions are taken from `matches` on the way.
+    `leagues` is the stored league dimension. Without it, the matches are stored and it is derived from them. Either
+    way it is measured, and while it is small the matches stay where they are.
     """
-    join, versions = (salted_join, dim_leagues(matches)) if leagues is None else (dimension_join, leagues)
-    names = versions.select("league_id", "league_name", "parent_league_name")
+    if leagues is None:
+        matches = materialize(matches)
+        leagues = materialize(dim_leagues(matches))
+    names = leagues.select("league_id", "league_name", "parent_league_name")
     undescribed = matches.drop(*(name for name in LEAGUE_FIELDS if name != "league_id"))
-    return join(undescribed, names, ["league_id"], spread_by=["match_id"], how="left")
+    return dimension_join(undescribed, names, ["league_id"], spread_by=["match_id"], how="left")
 
 
 def _names_with_id_of(side: str) -> Column:

@@ -13,6 +13,7 @@ from matchmart.documents.sections import WHOLE_MATCH
 from matchmart.session import output_root
 from matchmart.sources import feed
 from matchmart.sources.feed import documents, landings
+from matchmart.sources.tables import store
 from matchmart.warehouse import details, history, marts, raw, reports, seeds, staging, team_files
 from matchmart.warehouse.model import Model
 
@@ -34,7 +35,8 @@ def load_raw_matches(spark: SparkSession, data_dir: str, root: str | None = None
 
 def current_documents(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store each match's newest usable document whole, and tell how often the match has been landed."""
-    return raw.store_current_documents(landings(spark, data_dir), f"{output_root(spark, root)}/raw/current")
+    source = feed.located_landings(spark, data_dir)
+    return raw.store_current_documents(source, f"{output_root(spark, root)}/raw/current")
 
 
 def typed_document_read(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -105,6 +107,11 @@ def report_team_stat_comparison(
     return reports.team_stat_comparison(marts.TEAM_STATISTICS.from_landings(documents(spark, data_dir)), stats)
 
 
+def fact_match_info(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store each match's referee, stadium country, goal descriptions and half markers, and whether it was awarded."""
+    return store(details.fact_match_info(documents(spark, data_dir)), f"{output_root(spark, root)}/facts/match_info")
+
+
 def fact_shots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the shot maps into one typed row per shot."""
     return details.FACT_SHOTS.from_landings(documents(spark, data_dir))

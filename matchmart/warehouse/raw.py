@@ -11,8 +11,8 @@ from matchmart.documents.sections import ROLE_LISTS
 from matchmart.functions.outcomes import SIDES
 from matchmart.functions.paths import trailing_id
 from matchmart.functions.values import from_text
-from matchmart.operators.skew import broadcast_if_small
 from matchmart.session import materialize
+from matchmart.sources.bodies import with_bodies
 from matchmart.sources.tables import Outputs, Table, store_outputs
 from matchmart.warehouse.model import Model
 
@@ -69,41 +69,24 @@ def load_raw_matches(landings: DataFrame, path: str) -> Outputs:
     return store_outputs(rows, "has_general", path)
 
 
-def landing_summary(landings: DataFrame) -> DataFrame:
-    """Per match, its current landing and how many landings, paths and different bodies it has had.
+def store_current_documents(landings: DataFrame, path: str) -> DataFrame:
+    """Store each match's current landing whole, and tell how many landings, paths and different bodies it has had.
 
-    Bodies are told apart by their SHA-256, so none of them crosses the shuffle.
+    Bodies are told apart by their SHA-256 and fetched only once they are chosen, so none crosses a shuffle.
     """
+    described = [name for name in landings.columns if name not in (*LANDING_ORDER, "body")]
     hashed = landings.withColumn("body_hash", F.unhex(F.sha2("body", 256)))
-    return (
-        usable_records(hashed, "source_file", "body_hash")
-        .groupBy("match_id")
-        .agg(
-            F.max(F.struct(*LANDING_ORDER, "source_file")).alias("newest"),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.count("*").alias("landings"),
-            F.count_distinct("source_file").alias("source_files"),
-            F.count_distinct("body_hash").alias("distinct_bodies"),
-        )
-        .select(
-            "match_id",
-            "newest.landing_id",
-            "newest.source_file",
-            "newest.loaded_at",
-            "first_loaded_at",
-            "landings",
-            "source_files",
-            "distinct_bodies",
-        )
-    )
-
-
-def store_current_documents(landings: DataFrame, path: str) -> DataFrame:
-    """Store each match's current landing whole, and return the `landing_summary` that chose them."""
-    summary = materialize(landing_summary(landings))
-    chosen = broadcast_if_small(summary.select("match_id", *LANDING_ORDER), otherwise="shuffle_hash")
-    Table(landings.sparkSession, path).replace(landings.join(chosen, list(LANDING_ORDER)))
-    return summary
+    history = {
+        "first_loaded_at": F.min("loaded_at"),
+        "landings": F.count("*"),
+        "source_files": F.count_distinct("source_file"),
+        "distinct_bodies": F.count_distinct("body_hash"),
+    }
+    newest = F.max(F.struct(*LANDING_ORDER, *described)).alias("newest")
+    matches = usable_records(hashed, *described, "body_hash").groupBy("match_id")
+    summary = materialize(matches.agg(newest, *(aggregate.alias(name) for name, aggregate in history.items())))
+    Table(landings.sparkSession, path).replace(with_bodies(summary.select("match_id", "newest.*"), landings))
+    return summary.select("match_id", "newest.landing_id", "newest.source_file", "newest.loaded_at", *history)
 
 
 def store_typed_documents(landings: DataFrame, path: str) -> Outputs:
