@@ -7,7 +7,7 @@ those of the baseline, which always gives the training matches' outcome shares.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import product
 from typing import NamedTuple
@@ -19,7 +19,7 @@ from matchmart.features.xg import played_matches_with_xg
 from matchmart.functions.outcomes import CHANCE_COLUMNS, likeliest
 from matchmart.functions.times import Moment, football_year, instant
 from matchmart.prediction import scores
-from matchmart.prediction.inputs import WINDOWS, feature_names, model_inputs
+from matchmart.prediction.inputs import CEILINGS, WINDOWS, Ceilings, feature_names, model_inputs
 from matchmart.prediction.model import OutcomeModel
 from matchmart.session import concurrently, materialize
 from matchmart.sources.tables import store
@@ -62,8 +62,8 @@ class Split:
         return model.predict(self.held_out).select(*_PREDICTION_COLUMNS, training_matches, *constants)
 
 
-def _stored_inputs(landings: DataFrame, windows: Sequence[int] = WINDOWS) -> DataFrame:
-    inputs = model_inputs(played_matches_with_xg(landings), windows=windows)
+def _stored_inputs(landings: DataFrame, ceilings: Ceilings, windows: Sequence[int] = WINDOWS) -> DataFrame:
+    inputs = model_inputs(played_matches_with_xg(landings), windows=windows, ceilings=ceilings)
     return materialize(inputs.withColumn("year", football_year("kickoff")))
 
 
@@ -88,17 +88,19 @@ def _evaluate(parts: Sequence[DataFrame], root: str, *labels: str) -> Evaluation
     return Evaluation(predictions, store(report, f"{root}/report"))
 
 
-def hold_out(landings: DataFrame, held_out_from: Moment, root: str) -> Evaluation:
+def hold_out(landings: DataFrame, held_out_from: Moment, root: str, ceilings: Ceilings = CEILINGS) -> Evaluation:
     """Train on the matches before a date, save the model as `root/model` and predict every match from then on."""
-    split = _split_at(_stored_inputs(landings), held_out_from)
+    split = _split_at(_stored_inputs(landings, ceilings), held_out_from)
     model = OutcomeModel.fit(split.training, feature_names())
-    model.save(landings.sparkSession, f"{root}/model")
+    replace(model, ceilings=ceilings).save(landings.sparkSession, f"{root}/model")
     return _evaluate([split.predictions(model)], root)
 
 
-def compare_feature_sets(landings: DataFrame, held_out_from: Moment, root: str) -> Evaluation:
+def compare_feature_sets(
+    landings: DataFrame, held_out_from: Moment, root: str, ceilings: Ceilings = CEILINGS
+) -> Evaluation:
     """Train and judge the same model on the same matches twice: as "results_only" and "with_xg"."""
-    split = _split_at(_stored_inputs(landings), held_out_from)
+    split = _split_at(_stored_inputs(landings, ceilings), held_out_from)
     feature_sets = {"results_only": feature_names(with_xg=False), "with_xg": feature_names()}
 
     def predict(name: str) -> DataFrame:
@@ -107,9 +109,9 @@ def compare_feature_sets(landings: DataFrame, held_out_from: Moment, root: str)
     return _evaluate(concurrently(landings.sparkSession, predict, feature_sets), root, "feature_set")
 
 
-def walk_forward(landings: DataFrame, root: str) -> Evaluation:
+def walk_forward(landings: DataFrame, root: str, ceilings: Ceilings = CEILINGS) -> Evaluation:
     """Predict each year from 1 July, except the first, with a model trained on all years before it."""
-    inputs = _stored_inputs(landings)
+    inputs = _stored_inputs(landings, ceilings)
     years = sorted(year for (year,) in inputs.select("year").distinct().collect())
     # With fewer than two years there is nothing to predict; the empty year after them gives an empty result.
     folds = years[1:] or [max(years, default=0) + 1]
@@ -136,6 +138,7 @@ def tune(
     root: str,
     window_choices: Sequence[Sequence[int]] = WINDOW_CHOICES,
     regularisation_choices: Sequence[float] = REGULARISATION_CHOICES,
+    ceilings: Ceilings = CEILINGS,
 ) -> Tuning:
     """Choose windows and regularisation by log loss between the two dates, having trained on what came before.
 
@@ -143,7 +146,7 @@ def tune(
     matches from then on, which had no say in the choice. All windows' features are computed in one pass.
     """
     spark = landings.sparkSession
-    inputs = _stored_inputs(landings, sorted({size for windows in window_choices for size in windows}))
+    inputs = _stored_inputs(landings, ceilings, sorted({size for windows in window_choices for size in windows}))
     final = _split_at(inputs, held_out_from)
     validation = _split_at(final.training, validation_from)
     named_windows = {"+".join(map(str, windows)): windows for windows in window_choices}
@@ -158,6 +161,6 @@ def tune(
     candidates = _evaluate(validated, f"{root}/validation", *settings).report
     best = candidates.orderBy(F.round("log_loss", 9), *settings).select(*settings).first() or choices[0]
     model, predictions = trial(final, *best)
-    model.save(spark, f"{root}/model")
+    replace(model, ceilings=ceilings).save(spark, f"{root}/model")
     effects = model.effects(final.training).withColumns({name: F.lit(value) for name, value in zip(settings, best)})
     return Tuning(candidates, _evaluate([predictions], root, *settings).report, store(effects, f"{root}/effects"))

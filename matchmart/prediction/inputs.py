@@ -7,6 +7,7 @@ Nothing here is fitted to the data, and nothing uses a match's own play or a lat
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,15 +25,26 @@ WINDOWS = (30,)
 TYPICAL = 1.35
 # Every mean takes in this many typical games, so that a short or missing history says little.
 PRIOR_GAMES = 3
-# More goals or rest than this tells nothing further, and an impossible value can't swamp the rest.
-MOST_GOALS = 6
-MOST_REST_DAYS = 10
 
+_MOST_POINTS = 3
 _RESULT_MEASURES = ("points", "goals_for", "goals_against")
 _XG_MEASURES = ("xg_for", "xg_against")
 _MATCH = (*GAME_ORDER, *TEAM_IDS, "actual")
 
 
+class Ceilings(NamedTuple):
+    """More goals, expected goals or days of rest than these tell the model nothing further, and count as these.
+
+    That keeps one impossible value from swamping a team's whole frame. No match is left out for it.
+    """
+
+    goals: int = 6
+    rest_days: int = 10
+
+
+CEILINGS = Ceilings()
+
+
 def feature_names(windows: Sequence[int] = WINDOWS, with_xg: bool = True) -> list[str]:
     """The columns of `model_inputs` for some of its windows. Without xG, they depend on results and dates alone."""
     measures = (*_RESULT_MEASURES, *(_XG_MEASURES if with_xg else ()), "venue_points", "opponent_points")
@@ -44,8 +56,8 @@ def windows_of(features: Sequence[str]) -> list[int]:
     return sorted({int(ending) for name in features if (ending := name.rpartition("_")[2]).isdigit()})
 
 
-def _above_typical(measure: str) -> Column:
-    return F.expr(f"CASE WHEN {measure} IS NOT NULL THEN least(greatest({measure}, 0), {MOST_GOALS}) - {TYPICAL}D END")
+def _above_typical(measure: str, ceiling: int) -> Column:
+    return F.expr(f"CASE WHEN {measure} IS NOT NULL THEN least(greatest({measure}, 0), {ceiling}) - {TYPICAL}D END")
 
 
 def _sums(size: int, **measures: str) -> dict[str, Column]:
@@ -58,7 +70,12 @@ def _shrunk_mean(feature: str) -> str:
     return f"coalesce({feature}_sum / ({feature}_count + {PRIOR_GAMES}), 0)"
 
 
-def model_inputs(matches: DataFrame, fixtures: DataFrame | None = None, windows: Sequence[int] = WINDOWS) -> DataFrame:
+def model_inputs(
+    matches: DataFrame,
+    fixtures: DataFrame | None = None,
+    windows: Sequence[int] = WINDOWS,
+    ceilings: Ceilings = CEILINGS,
+) -> DataFrame:
     """One row of features per played match with xG columns, and per fixture, whose `actual` outcome is null.
 
     Fixtures must kick off after all of the matches, and are no part of any team's history.
@@ -71,7 +88,7 @@ def model_inputs(matches: DataFrame, fixtures: DataFrame | None = None, windows:
         *TEAM_IDS,
         "side",
         match_result().alias("actual"),
-        *(_above_typical(name).alias(name) for name in measures),
+        *(_above_typical(name, _MOST_POINTS if name == "points" else ceilings.goals).alias(name) for name in measures),
     ).previous(last_kickoff=F.expr("nvl2(actual, kickoff, NULL)"))
     for size in windows:
         timeline = timeline.trailing(size, _sums(size, **measures), is_history)
@@ -84,6 +101,6 @@ def model_inputs(matches: DataFrame, fixtures: DataFrame | None = None, windows:
 
     rested = timeline.rows.withColumn("days_off", utc_day("kickoff") - utc_day("last_kickoff"))
     values = {name: _shrunk_mean(name) for name in feature_names(windows)}
-    values["rest_days"] = f"double(least(days_off, {MOST_REST_DAYS}))"
+    values["rest_days"] = f"double(least(days_off, {ceilings.rest_days}))"
     margins = (F.expr(f"sum(if(side = 'home', 1, -1) * {sql}) AS {name}") for name, sql in values.items())
     return rested.groupBy(*_MATCH).agg(*margins)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.functions.outcomes import CHANCE_COLUMNS, OUTCOMES, likeliest
+from matchmart.prediction.inputs import CEILINGS, Ceilings
 from matchmart.sources.folders import Versions
 
 REGULARISATION = 0.1
@@ -27,10 +28,11 @@ def _with_vector(inputs: DataFrame, features: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class OutcomeModel:
-    """A fitted regression with the input columns that it reads, in order."""
+    """A fitted regression with the input columns that it reads, in order, and the ceilings they were made with."""
 
     regression: LogisticRegressionModel
     features: Sequence[str]
+    ceilings: Ceilings = CEILINGS
 
     @classmethod
     def fit(cls, training: DataFrame, features: Sequence[str], regularisation: float = REGULARISATION) -> OutcomeModel:
@@ -50,7 +52,8 @@ class OutcomeModel:
         """The model that was last saved at `path`."""
         versions = Versions(spark, path)
         for number, facts in versions.committed():
-            return cls(LogisticRegressionModel.load(versions.folder(number)), facts["features"])
+            regression = LogisticRegressionModel.load(versions.folder(number))
+            return cls(regression, facts["features"], Ceilings(*facts.get("ceilings", ())))
         raise FileNotFoundError(f"No model has been saved to {path}")
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -58,7 +61,7 @@ class OutcomeModel:
         versions = Versions(spark, path)
         number = versions.next_number()
         self.regression.save(versions.folder(number))
-        versions.commit(number, features=self.features)
+        versions.commit(number, features=self.features, ceilings=self.ceilings)
 
     def predict(self, inputs: DataFrame) -> DataFrame:
         """Add `p_home`, `p_draw`, `p_away` and, as `predicted`, the likeliest outcome."""

@@ -1,6 +1,7 @@
 """Prediction jobs, each a function of a session and the folder that holds the feed.
 
 Models, predictions and reports are stored below `root`, by default a new folder in the session's shared folder.
+In a model's inputs, goals and expected goals count up to `most_goals`, and rest up to `most_rest_days`.
 """
 
 from __future__ import annotations
@@ -8,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmart.prediction import experiments, forecasts, upcoming
+from matchmart.prediction import experiments, forecasts, outlook, upcoming
+from matchmart.prediction.inputs import CEILINGS, Ceilings
 from matchmart.session import output_root
 from matchmart.sources.feed import documents, fixture_entries, forecast_log, team_configs
 
@@ -18,35 +20,60 @@ _CHANCES = ("p_home", "p_draw", "p_away")
 
 
 def predict_match_outcome(
-    spark: SparkSession, data_dir: str, root: str | None = None, held_out_from: str = HELD_OUT_FROM
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    held_out_from: str = HELD_OUT_FROM,
+    most_goals: int = CEILINGS.goals,
+    most_rest_days: int = CEILINGS.rest_days,
 ) -> DataFrame:
     """Train and save the outcome model on the matches before `held_out_from`, and predict all later ones."""
-    evaluation = experiments.hold_out(documents(spark, data_dir), held_out_from, f"{output_root(spark, root)}/hold_out")
+    path, ceilings = f"{output_root(spark, root)}/hold_out", Ceilings(most_goals, most_rest_days)
+    evaluation = experiments.hold_out(documents(spark, data_dir), held_out_from, path, ceilings)
     return evaluation.predictions.select(
         "match_id", "kickoff", "home_team_id", "away_team_id", *_CHANCES, "predicted", "actual"
     )
 
 
 def predict_upcoming_fixtures(
-    spark: SparkSession, data_dir: str, root: str | None = None, as_of: str = "2025-05-01", model: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    as_of: str = "2025-05-01",
+    model: str | None = None,
+    most_goals: int = CEILINGS.goals,
+    most_rest_days: int = CEILINGS.rest_days,
 ) -> DataFrame:
     """Predict the configured teams' fixtures from `as_of` on, with the saved `model` or else a newly trained one."""
     sources = team_configs(spark, data_dir), fixture_entries(spark, data_dir), documents(spark, data_dir)
-    return upcoming.predict_upcoming(*sources, as_of, f"{output_root(spark, root)}/upcoming", model)
+    path, ceilings = f"{output_root(spark, root)}/upcoming", Ceilings(most_goals, most_rest_days)
+    return upcoming.predict_upcoming(*sources, as_of, path, model, ceilings)
 
 
-def walk_forward_backtest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def walk_forward_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    most_goals: int = CEILINGS.goals,
+    most_rest_days: int = CEILINGS.rest_days,
+) -> DataFrame:
     """Predict each year with a model trained on all earlier ones, to see how it would really have done."""
-    evaluation = experiments.walk_forward(documents(spark, data_dir), f"{output_root(spark, root)}/backtest")
+    path, ceilings = f"{output_root(spark, root)}/backtest", Ceilings(most_goals, most_rest_days)
+    evaluation = experiments.walk_forward(documents(spark, data_dir), path, ceilings)
     return evaluation.predictions.select("match_id", "fold_year", "training_matches", *_CHANCES, "predicted", "actual")
 
 
 def compare_xg_feature_sets(
-    spark: SparkSession, data_dir: str, root: str | None = None, held_out_from: str = HELD_OUT_FROM
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    held_out_from: str = HELD_OUT_FROM,
+    most_goals: int = CEILINGS.goals,
+    most_rest_days: int = CEILINGS.rest_days,
 ) -> DataFrame:
     """Train the same model with and without expected goals, to see whether they improve its predictions."""
-    path = f"{output_root(spark, root)}/feature_sets"
-    evaluation = experiments.compare_feature_sets(documents(spark, data_dir), held_out_from, path)
+    path, ceilings = f"{output_root(spark, root)}/feature_sets", Ceilings(most_goals, most_rest_days)
+    evaluation = experiments.compare_feature_sets(documents(spark, data_dir), held_out_from, path, ceilings)
     return evaluation.predictions.select("feature_set", "match_id", *_CHANCES, "actual")
 
 
@@ -56,14 +83,16 @@ def tune_outcome_model(
     root: str | None = None,
     validation_from: str = "2023-07-01",
     held_out_from: str = HELD_OUT_FROM,
+    most_goals: int = CEILINGS.goals,
+    most_rest_days: int = CEILINGS.rest_days,
 ) -> DataFrame:
     """Search rolling windows and regularisation in time order, save the best model and show what drives it.
 
     By `section`, the rows are each candidate's "validation" scores, the winner's "held_out" scores, and the
     "effect" of each of the winner's features.
     """
-    path = f"{output_root(spark, root)}/tuning"
-    tuning = experiments.tune(documents(spark, data_dir), validation_from, held_out_from, path)
+    path, ceilings = f"{output_root(spark, root)}/tuning", Ceilings(most_goals, most_rest_days)
+    tuning = experiments.tune(documents(spark, data_dir), validation_from, held_out_from, path, ceilings=ceilings)
     sections = {"validation": tuning.candidates, "held_out": tuning.winner, "effect": tuning.effects}
     candidates, winner, effects = (rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items())
     return candidates.unionByName(winner).unionByName(effects, allowMissingColumns=True)
@@ -82,3 +111,8 @@ def forecast_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether each outside model's stated chances come true as often as it claims."""
     return forecasts.forecast_calibration(forecast_log(spark, data_dir), documents(spark, data_dir))
+
+
+def forecast_season_tables(spark: SparkSession, data_dir: str, runs: int = outlook.RUNS) -> DataFrame:
+    """Turn match forecasts into every team's expected final points and its chance of finishing first."""
+    return outlook.season_outlook(fixture_entries(spark, data_dir), forecast_log(spark, data_dir), runs)

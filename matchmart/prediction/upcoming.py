@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from matchmart.features.xg import played_matches_with_xg
 from matchmart.functions.outcomes import both_sides, likeliest, opposing, own
 from matchmart.functions.times import Moment, instant
 from matchmart.operators.skew import dimension_join
-from matchmart.prediction.inputs import feature_names, model_inputs, windows_of
+from matchmart.prediction.inputs import CEILINGS, Ceilings, feature_names, model_inputs, windows_of
 from matchmart.prediction.model import OutcomeModel
 from matchmart.session import materialize
 from matchmart.sources.tables import store
@@ -20,20 +22,27 @@ _TEAM_CHANCES = {"win": "p_win", "draw": "p_draw", "loss": "p_loss"}
 
 
 def predict_upcoming(
-    configs: DataFrame, entries: DataFrame, landings: DataFrame, as_of: Moment, root: str, model_path: str | None = None
+    configs: DataFrame,
+    entries: DataFrame,
+    landings: DataFrame,
+    as_of: Moment,
+    root: str,
+    model_path: str | None = None,
+    ceilings: Ceilings = CEILINGS,
 ) -> DataFrame:
     """Store, per upcoming fixture and configured team in it, that team's chances of a win, draw and loss.
 
-    Scores with the model saved at `model_path`. Without one, a model is first trained on the matches before
-    `as_of` and saved as `root/model`. A rerun replaces the predictions.
+    Scores with the model saved at `model_path`, under that model's own ceilings. Without one, a model is first trained
+    on the matches before `as_of` and saved as `root/model`. A rerun replaces the predictions.
     """
     spark = landings.sparkSession
     saved = OutcomeModel.load(spark, model_path) if model_path else None
-    features = saved.features if saved else feature_names()
+    features, ceilings = (saved.features, saved.ceilings) if saved else (feature_names(), ceilings)
     history = played_matches_with_xg(landings).where(F.col("kickoff") < instant(as_of))
-    inputs = materialize(model_inputs(history, upcoming_fixtures(entries, as_of), windows_of(features)))
+    inputs = materialize(model_inputs(history, upcoming_fixtures(entries, as_of), windows_of(features), ceilings))
     if saved is None:
-        OutcomeModel.fit(inputs.where("actual IS NOT NULL"), features).save(spark, f"{root}/model")
+        trained = OutcomeModel.fit(inputs.where("actual IS NOT NULL"), features)
+        replace(trained, ceilings=ceilings).save(spark, f"{root}/model")
         saved = OutcomeModel.load(spark, f"{root}/model")
     sides = (
         saved.predict(inputs.where("actual IS NULL"))
