@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 from random import Random
 
-from tests.feeds import config, day, document, entry, landing
+from tests.feeds import config, day, document, entry, landing, page
 
 MATCHES = 90
 HOT = 1
@@ -94,6 +94,7 @@ def _event(random: Random) -> dict:
         "newScore": [1, 0],
         "card": random.choice([None, "Red", "red "]),
         "swap": [{"id": 5}, {"id": 6}],
+        "goalDescription": "Header",
     }
 
 
@@ -177,6 +178,14 @@ def _forecast(random: Random, forecast_id: int) -> dict:
     }
 
 
+def _page(random: Random, fetch_id: int) -> dict:
+    listed = [_other_match(random) | {"id": random.choice([n, str(n), f"0{n}"])} for n in random.choices(range(12), k=8)]
+    for fixture in listed:
+        fixture["status"]["utcTime"] = random.choice([fixture["utcTime"], "TBC"])
+    body = random.choice([*[_corrupted(random, listed, 0.1)] * 4, [], random.choice(BROKEN_BODIES)])
+    return page(fetch_id, body, random.randrange(9), random.choice([*SEASONS, SEASONS[0]]))
+
+
 def awkward_feed(seed: int = 1) -> dict[str, list[dict]]:
     """The rows of all of the feed's tables, in no particular order."""
     random = Random(seed)
@@ -213,5 +222,6 @@ def awkward_feed(seed: int = 1) -> dict[str, list[dict]]:
             for number, content in enumerate(contents)
         ],
         "country_lines": [{"line_no": number, "csv_line": line} for number, line in enumerate(COUNTRY_LINES, 5)],
+        "league_pages": [_page(random, next(ids)) for _ in range(40)],
     }
     return {name: random.sample(rows, len(rows)) for name, rows in tables.items()}

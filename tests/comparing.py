@@ -63,8 +63,17 @@ def terms(statement: str, data_dir: str) -> list[tuple]:
     return tuples(run_sql(with_feed_terms(statement), data_dir))
 
 
+def _kind(data_type: pa.DataType) -> str:
+    """A type as both engines can agree on it. DuckDB sums integers to 128 bits, which Arrow holds as a decimal."""
+    if pa.types.is_list(data_type):
+        return f"list of {_kind(data_type.value_type)}"
+    return str(pa.int64() if data_type == pa.decimal128(38, 0) else data_type)
+
+
 def assert_as_stated(rows: DataFrame, job: Job, data_dir: str) -> None:
-    """Fail unless `rows` are what the job's SQL statement gives for the feed in `data_dir`."""
+    """Fail unless `rows` are what the job's SQL statement gives, types included, for the feed in `data_dir`."""
     expected = run_sql(expected_sql(job), data_dir)
-    assert rows.columns == expected.column_names
-    assert_same_rows(rows, tuples(expected))
+    actual = rows.toArrow()
+    assert actual.column_names == expected.column_names
+    assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
+    assert_same_rows(tuples(actual), tuples(expected))

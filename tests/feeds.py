@@ -37,6 +37,7 @@ _COLUMNS = {
     "forecast_log": dict(forecast_id=_ID, match_id=_ID, model_name=_TEXT, issued_at=_TIME)
     | dict.fromkeys(("p_home", "p_draw", "p_away"), pa.float64()),
     "country_lines": dict(line_no=_ID, csv_line=_TEXT),
+    "league_pages": dict(fetch_id=_ID, league_id=_ID, season=_TEXT, fetched_at=_TIME, body=_TEXT),
 }
 
 
@@ -101,6 +102,19 @@ def entry(entry_id: int, fixture_id: object, teams: Sequence[object] = (1, 2), *
     }
 
 
+def page(fetch_id: int, listed: list | str | None, on_day: float | None = None, season: str = SEASON) -> dict:
+    """A row of league_pages with a list of fixtures or else the given body, by default fetched on its own day."""
+    body = json.dumps({"fixtures": {"allMatches": listed}}) if isinstance(listed, list) else listed
+    fetched_at = day(fetch_id if on_day is None else on_day)
+    return {"fetch_id": fetch_id, "league_id": 7, "season": season, "fetched_at": fetched_at, "body": body}
+
+
+def forecast(forecast_id: int, match_id: int | None, *chances: float | None, on_day: float = -1) -> dict:
+    """A row of forecast_log, by the model "m"."""
+    issued = {"forecast_id": forecast_id, "match_id": match_id, "model_name": "m", "issued_at": day(on_day)}
+    return issued | dict(zip(("p_home", "p_draw", "p_away"), chances))
+
+
 def config(team_id: int, team_name: str | None, *seasons: str | None) -> dict:
     """A row of team_configs."""
     return {

@@ -12,6 +12,7 @@ from matchmart.plans.daily import DailyRun
 from matchmart.plans.incremental import MergedMatchFacts, ReprocessedMatchFacts
 from matchmart.quality.model_tests import CONTENT_TESTS
 from matchmart.sources import feed
+from matchmart.sources.tables import Table
 from tests.comparing import assert_same_rows, tuples
 from tests.feeds import SEASON, config, day, document, entry, landed, landing, starters, write_feed
 
@@ -61,6 +62,37 @@ def test_a_stopped_daily_run_resumes_after_its_last_recorded_stage(spark, two_te
     assert tuples(run.landed_matches()) == [(11, 2, day(0), "finished", 1, 0, "home_win", 1, 0)]
 
 
+def test_a_daily_run_ignores_other_landings_and_rewrites_no_unchanged_object(spark, two_teams, tmp_path):
+    def identities():
+        return {path: (path.stat().st_ino, path.stat().st_mtime_ns) for path in root.glob("raw/json/**/*.json")}
+
+    root = tmp_path / "out"
+    first, written = tuples(queries.daily_refresh(spark, two_teams, str(root), "monday")), identities()
+    queries.land_finished_matches(spark, two_teams, str(root), config_file="config/two.json")
+    for run_id in ("monday", "tuesday"):
+        assert tuples(queries.daily_refresh(spark, two_teams, str(root), run_id)) == first
+    assert identities() == written
+
+    write_feed(tmp_path / "feed", {"match_documents": [landing(4, BODY + " ")]})
+    queries.land_finished_matches(spark, two_teams, str(root))
+    assert list(landed_files(root).values()) == [BODY + " "] * 2
+
+
+def test_published_marts_are_found_by_name_and_follow_each_publication(spark, tmp_path):
+    def publish(name, *documents, **options):
+        feed_dir = write_feed(tmp_path / name, {"match_documents": [landing(*pair) for pair in enumerate(documents)]})
+        return tuples(queries.publish_marts_catalog(spark, feed_dir, f"{tmp_path}/my out", **options))
+
+    assert publish("first", document(1), schema="gold") == [("gold.mart_match_details", 7, 1, 1, day(0), day(0))]
+    spark.range(2).write.saveAsTable("gold.other")
+    publish("second", document(2), schema="gold")
+    publish("unread", schema="again", as_stored=True)
+    for session in (spark, spark.newSession()):
+        for schema in ("gold", "again"):
+            assert tuples(session.sql(f"SELECT match_id FROM {schema}.mart_match_details")) == [(2,)]
+    assert (spark.table("gold.other").count(), spark.table("gold.mart_team_statistics").count()) == (2, 0)
+
+
 def test_models_are_selected_by_layer_or_name():
     assert [model.name for model in selected_models(["dim_teams", "marts"])] == [
         "dim_teams",
@@ -84,11 +116,14 @@ def test_a_warehouse_is_built_tested_and_rebuilt_in_part(spark, tmp_path):
     content = warehouse.test(CONTENT_TESTS)
     assert content.summary.count() == len(CONTENT_TESTS)
     assert_same_rows(content.failures.select("column_name", "value"), [("team_id", "99"), ("rating", "11.0")])
+    assert Table(spark, f"{tmp_path}/tests/failures").read().count() == 4
+    assert Table(spark, f"{tmp_path}/tests/summary").read().count() == 4 + len(CONTENT_TESTS)
 
     warehouse.build(landed(spark, document(1)), ["mart_match_details"], run_at=day(2))
     assert tuples(warehouse.read("mart_match_details").select("match_id", "updated_at")) == [(1, day(2))]
     assert tuples(warehouse.read("fact_matches").select("inserted_at")) == [(day(1),)] * 2
     assert warehouse.test().passed()
+    assert Table(spark, f"{tmp_path}/tests/failures").read().count() == 2
 
     analyst = spark.newSession()
     Warehouse(analyst, str(tmp_path)).publish()

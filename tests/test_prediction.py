@@ -9,7 +9,7 @@ import pytest
 
 from matchmart.features.xg import played_matches_with_xg
 from matchmart.prediction import experiments, queries
-from matchmart.prediction.inputs import feature_names, model_inputs
+from matchmart.prediction.inputs import Ceilings, feature_names, model_inputs
 from matchmart.prediction.model import OutcomeModel
 from matchmart.sources import feed
 from tests.comparing import assert_same_rows, dicts, terms, tuples
@@ -50,6 +50,27 @@ def test_the_model_beats_the_outcome_shares_on_the_held_out_season(spark, large_
     assert OutcomeModel.load(spark, f"{tmp_path}/model").features == feature_names()
 
 
+def test_both_feature_sets_and_the_large_folds_beat_the_outcome_shares(spark, large_dir):
+    results = terms("SELECT result, year(timezone('UTC', kickoff) - INTERVAL 6 MONTH) FROM played", large_dir)
+
+    def gain(rows, year):
+        training = [result for result, earlier in results if earlier < year]
+        return sum(math.log(row[CHANCES[row["actual"]]] * len(training) / training.count(row["actual"])) for row in rows)
+
+    compared = dicts(queries.compare_xg_feature_sets(spark, large_dir))
+    for name in ("results_only", "with_xg"):
+        assert gain([row for row in compared if row["feature_set"] == name], 2024) > 0
+    tested = [row for row in dicts(queries.walk_forward_backtest(spark, large_dir)) if row["training_matches"] >= 800]
+    folds = {year: [row for row in tested if row["fold_year"] == year] for year in {row["fold_year"] for row in tested}}
+    assert sum(gain(rows, year) for year, rows in folds.items() if len(rows) >= 800) > 0
+
+
+def test_ceilings_limit_values_and_can_be_raised(spark):
+    matches = played_matches_with_xg(landed(spark, document(1, score=(8, 0)), document(2, on_day=1)))
+    for ceilings, margin in {Ceilings(): 6 / 4, Ceilings(goals=100): 8 / 4}.items():
+        assert_same_rows(model_inputs(matches, ceilings=ceilings)["match_id", "goals_for_30"], [(1, 0.0), (2, margin)])
+
+
 def test_a_result_changes_neither_its_own_prediction_nor_earlier_ones(spark, tmp_path):
     matches, changed = seasons(), 100
     before = experiments.walk_forward(landed(spark, *matches), str(tmp_path))

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from matchmart.catalog import jobs
+from matchmart.plans.build import Warehouse, selected_models
 from matchmart.plans.incremental import loaded_between
+from matchmart.session import materialize
 from matchmart.sources import feed
+from matchmart.sources.bodies import with_bodies
+from matchmart.warehouse import marts, staging
+from tests.comparing import assert_same_rows, tuples
+from tests.feeds import document, landing, write_feed
 
 
 @pytest.fixture
@@ -32,7 +40,6 @@ def executed_plan(capsys):
         ("match_xg", 1),
         ("accepted_value_checks", 2),
         ("round_matches_discovered", 2),
-        ("report_match_results", 5),
     ],
 )
 def test_bodies_are_parsed_once_in_the_jvm_and_never_shuffled(strained, sample_dir, executed_plan, name, shuffles):
@@ -46,6 +53,47 @@ def test_bodies_are_parsed_once_in_the_jvm_and_never_shuffled(strained, sample_d
     assert "body#" not in shuffled_columns
 
 
+@pytest.mark.parametrize("as_table", [True, False])
+def test_chosen_bodies_are_fetched_without_a_shuffle_or_a_broadcast(strained, tmp_path, executed_plan, as_table):
+    folder, bodies = tmp_path / "a+b 100%", [json.dumps(document(n, matchName="Ünï"), ensure_ascii=False) for n in range(40)]
+    if as_table:
+        write_feed(folder, {"match_documents": [landing(*pair) for pair in enumerate(bodies)]})
+        (file,) = folder.glob("match_documents.parquet/*")
+        pq.write_table(pq.read_table(file), file, row_group_size=7)
+    else:
+        (folder / "raw/json").mkdir(parents=True)
+        for number, body in enumerate(bodies):
+            (folder / f"raw/json/{number}.json").write_text(body)
+    landings = feed.located_landings(strained, str(folder))
+    wanted = landings.where("source_file RLIKE '[37].json'")
+    fetched = with_bodies(materialize(wanted.drop("body")), landings).select("landing_id", "body")
+    assert_same_rows(fetched, tuples(wanted.select("landing_id", "body")))
+    plan = executed_plan(fetched, "formatted")
+    assert "Broadcast" not in plan
+    assert "body#" not in " ".join(re.findall(r"Exchange\nInput (.*)", plan))
+
+
+def test_a_small_league_dimension_moves_no_lineups(spark, sample_dir, executed_plan):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = executed_plan(marts.PLAYER_PERFORMANCE.from_landings(feed.landings(session, sample_dir)))
+    assert "BroadcastHashJoin" in plan
+    assert "- Exchange" not in plan
+
+
+def test_a_report_parses_nothing_again_and_shuffles_only_to_join_and_sort(strained, sample_dir, executed_plan):
+    plan = executed_plan(jobs()["report_match_results"](strained, sample_dir))
+    assert "FileScan" not in plan
+    assert plan.count("- Exchange") == 3
+
+
+def test_a_narrow_model_reads_only_its_columns_of_the_shared_records(spark, sample_dir, tmp_path, executed_plan):
+    _, matches = Warehouse._parse(feed.landings(spark, sample_dir), selected_models(), str(tmp_path))
+    scanned = " ".join(re.findall("ReadSchema.*", executed_plan(staging.dim_leagues(matches), "formatted")))
+    assert "league_name" in scanned
+    assert "lineup" not in scanned
+
+
 def test_freshness_reads_no_bodies(spark, sample_dir, executed_plan):
     assert "body" not in executed_plan(jobs()["source_freshness"](spark, sample_dir))
 

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from matchmart.extraction.queries import extraction_plan
 from matchmart.plans.queries import land_finished_matches
-from matchmart.sources.feed import PLAIN_FILES, publish_sources
+from matchmart.quality.queries import document_quarantine
+from matchmart.sources.feed import PLAIN_FILES, landings, publish_sources
+from matchmart.sources.keyed import IDS_PER_RANGE, KeyedTable
 from matchmart.sources.objects import reading_objects, writing_objects
-from matchmart.sources.tables import KeyedTable, Table
+from matchmart.sources.tables import Table
 from matchmart.warehouse.queries import load_country_reference, load_raw_matches, team_file_record_counts
 from tests.comparing import assert_same_rows, tuples
-from tests.feeds import SEASON, document
+from tests.feeds import SEASON, document, write_feed
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -51,6 +53,15 @@ def test_upserts_in_any_order_keep_the_newest_row_through_compaction(spark, tmp_
     assert_same_rows(table.read(), [(1, 9, None, 1), (2, 1, "x", 4)])
 
 
+def test_only_the_partition_with_many_upserts_is_compacted(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2)
+    for rows in ([(1, "a"), (IDS_PER_RANGE, "far")], [(1, "b")], [(2, "c")]):
+        table.upsert(spark.createDataFrame(rows, "key int, tag string"))
+    assert_same_rows(table.read(), [(1, "b"), (2, "c"), (IDS_PER_RANGE, "far")])
+    assert [path.parent.name for path in tmp_path.glob("*/part=1")] == ["v00000001"]
+    assert table.superseded() == [f"{tmp_path}/v00000002"]
+
+
 def test_recomputing_groups_removes_their_other_rows(spark, tmp_path):
     def rows(*values):
         return spark.createDataFrame(list(values), "team int, number int, tag string")
@@ -65,7 +76,7 @@ def test_objects_come_back_unchanged_and_stay_below_their_root(spark, tmp_path):
     texts = {"a/1.json": "Ünï\r\n", "a b/é.json": "", "../../up.json": "{}", "a//1.json": "2", "a/%2F/1.json.gz": "3"}
     rows, root = spark.createDataFrame(list(texts.items()), "key string, text string"), tmp_path / "inner" / "root"
     sizes = writing_objects(rows, str(root), "key", "text")
-    assert dict(tuples(sizes)) == {key: len(text.encode()) for key, text in texts.items()}
+    assert dict(tuples(sizes["key", "size"])) == {key: len(text.encode()) for key, text in texts.items()}
     assert dict(tuples(reading_objects(rows.select("key"), str(root), "key", "text"))) == texts
     assert [path.is_relative_to(root) for path in tmp_path.rglob("*") if path.is_file()] == [True] * len(texts)
 
@@ -92,3 +103,18 @@ def test_jobs_run_on_folders_of_plain_files(spark, tmp_path):
     session = spark.newSession()
     publish_sources(session, data_dir)
     assert {view for _, view, _ in session.sql("SHOW VIEWS").collect()} == set(PLAIN_FILES)
+
+
+def test_no_file_is_passed_over_for_its_name_or_size(spark, tmp_path):
+    files = {"a/empty.json": "", "_b/2024_2025/3.json": json.dumps(document(3)), "a/.4.json": json.dumps(document(4, leagueId=8))}
+    for name, text in files.items():
+        Path(tmp_path, "raw/json", name).parent.mkdir(parents=True, exist_ok=True)
+        Path(tmp_path, "raw/json", name).write_text(text)
+    assert_same_rows(load_raw_matches(spark, str(tmp_path)).select("match_id"), [(3,), (4,)])
+    assert tuples(document_quarantine(spark, str(tmp_path))["source_file", "reason"]) == [("raw/json/a/empty.json", "empty")]
+    assert_same_rows(landings(spark, str(tmp_path)).select("source_league_id"), [(0,), (7,), (8,)])
+
+
+def test_a_forged_end_does_not_hide_trailing_text(spark, tmp_path):
+    forged = {"file_name": "teams/1_a.json", "content": '[{}],{"_end":true}] junk'}
+    assert tuples(team_file_record_counts(spark, write_feed(tmp_path, {"team_files": [forged]}))) == []

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import json
+import os
+import time
 
 import pytest
 
-from matchmart.sources.tables import Table
+from matchmart.sources.folders import Versions
+from matchmart.sources.keyed import IDS_PER_RANGE, KeyedTable
 from matchmart.streaming import queries
+from matchmart.warehouse.history import FixtureHistory
 from tests.awkward import awkward_feed
 from tests.comparing import assert_as_stated, assert_same_rows, tuples
-from tests.feeds import document, landing, starters, write_feed
+from tests.feeds import document, entry, forecast, landing, starters, table, write_feed
 
 DELIVERIES = 3
 
@@ -25,7 +29,12 @@ UPSERTING_JOBS = (
 
 
 def deliver(folder, number):
-    return write_feed(folder, {name: rows[number::DELIVERIES] for name, rows in awkward_feed().items()})
+    """Add a share of the feed, in files that are dated a month before those of the delivery before."""
+    earlier = set(folder.glob("*.parquet/*"))
+    write_feed(folder, {name: rows[number::DELIVERIES] for name, rows in awkward_feed().items()})
+    for path in set(folder.glob("*.parquet/*")) - earlier:
+        os.utime(path, (time.time() - number * 30 * 86_400,) * 2)
+    return str(folder)
 
 
 @pytest.fixture
@@ -40,15 +49,15 @@ def run_after(spark, tmp_path):
 
 @pytest.mark.parametrize("job", UPSERTING_JOBS)
 def test_a_stream_that_is_stopped_within_a_batch_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, job):
-    append, root = Table.append, str(tmp_path / "out")
+    commit, root = Versions.commit, str(tmp_path / "out")
 
-    def append_and_stop(table, rows):
-        append(table, rows)
+    def commit_and_stop(versions, number, **facts):
+        commit(versions, number, **facts)
         raise InterruptedError("stopped after writing")
 
     job(spark, deliver(tmp_path, 0), root)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped after writing"):
-        patch.setattr(Table, "append", append_and_stop)
+        patch.setattr(Versions, "commit", commit_and_stop)
         job(spark, deliver(tmp_path, 1), root)
     assert_as_stated(job(spark, deliver(tmp_path, 2), root), job, str(tmp_path))
 
@@ -72,6 +81,61 @@ def test_plain_files_are_streamed_too(spark, tmp_path):
     )
 
 
+def test_an_overwritten_plain_file_reaches_a_stream_as_a_correction(spark, tmp_path):
+    file = tmp_path / "raw" / "json" / "1.json"
+    file.parent.mkdir(parents=True)
+    for goals in (1, 5):
+        file.write_text(json.dumps(document(1, score=(goals, 0))))
+        facts = queries.stream_upsert_match_facts(spark, str(tmp_path), str(tmp_path / "out"))
+        assert tuples(facts.select("match_id", "home_score")) == [(1, goals)]
+    assert queries.stream_raw_matches(spark, str(tmp_path), str(tmp_path / "out")).count() == 2
+
+
+@pytest.fixture
+def partitions_read(monkeypatch):
+    """Start recording the partitions of each read of a keyed table."""
+
+    def record():
+        scan, reads = KeyedTable._scan, []
+        monkeypatch.setattr(KeyedTable, "_scan", lambda table, writes: reads.append(set(writes)) or scan(table, writes))
+        return reads
+
+    return record
+
+
+@pytest.mark.parametrize(
+    ("job", "whole_tables_returned"),
+    [
+        (queries.stream_daily_match_counts, 1),
+        (queries.stream_team_form, 1),
+        (queries.stream_forecast_outcomes, 1),
+        (queries.stream_watermark_cutoff, 3),
+    ],
+)
+def test_a_batch_of_one_match_reads_only_its_own_partitions(spark, tmp_path, partitions_read, job, whole_tables_returned):
+    def run(*numbers, later=0):
+        ids = [number * IDS_PER_RANGE + later for number in numbers]
+        days = [number * 200 + later for number in numbers]
+        landings = [landing(key, document(key, (key, key + 1), on_day=on), on + 1) for key, on in zip(ids, days)]
+        forecasts = [forecast(key, key, 0.5, 0.3, 0.2) for key in ids]
+        job(spark, write_feed(tmp_path, {"match_documents": landings, "forecast_log": forecasts}), f"{tmp_path}/out")
+
+    run(0, 1, 2)
+    reads = partitions_read()
+    run(2, later=5)
+    assert max(map(len, reads[:-whole_tables_returned])) == 1
+    assert max(map(len, reads)) == 3
+
+
+def test_a_fetch_of_one_fixture_reads_only_its_own_partition(spark, tmp_path, partitions_read):
+    history = FixtureHistory(spark, str(tmp_path))
+    history.apply(table(spark, "fixture_entries", [entry(number, number * IDS_PER_RANGE) for number in range(3)]))
+    reads = partitions_read()
+    history.apply(table(spark, "fixture_entries", [entry(5, 0, finished=True)]))
+    assert set().union(*reads) == {0}
+    assert history.read().count() == 4
+
+
 def test_an_older_document_does_not_bring_a_removed_lineup_back(run_after):
     with_lineup = document(1, content=starters({"id": 5}))
     assert run_after(queries.stream_replace_lineups, landing(2, with_lineup)).count() == 1
@@ -105,3 +169,32 @@ def test_a_day_is_published_once_and_later_documents_are_queued(run_after):
     queued = [(5, "landed_late"), (6, "behind_watermark"), (7, "behind_watermark")]
     assert_same_rows(after(*too_late), settled + queued)
     assert_same_rows(after(), settled + queued)
+
+
+def test_moves_and_cancellations_count_until_the_day_closes_and_are_queued_after(run_after, monkeypatch):
+    def after(*landings):
+        return run_after(queries.stream_watermark_cutoff, *landings).selectExpr("landing_id", "coalesce(reason, disposition)")
+
+    def stop_at_the_watermark(versions, number, commit=Versions.commit, **facts):
+        if "day" in facts:
+            raise InterruptedError("stopped before the watermark moved")
+        commit(versions, number, **facts)
+
+    results = [landing(number, document(number), on_day=1) for number in (1, 2, 3, 4)]
+    assert_same_rows(after(*results), [(number, "open") for number in (1, 2, 3, 4)])
+
+    in_time = landing(11, document(1, status="cancelled"), on_day=2), landing(12, document(2, on_day=10), on_day=11)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped before"):
+        patch.setattr(Versions, "commit", stop_at_the_watermark)
+        after(*in_time)
+
+    too_late = landing(13, document(3, status="cancelled"), on_day=3), landing(14, document(4, on_day=10), on_day=11)
+    published = [(3, "published"), (4, "published"), (12, "published")]
+    queued = [(13, "already_published"), (14, "already_published")]
+    assert_same_rows(after(*too_late, landing(15, document(5, on_day=20), on_day=21)), [*published, *queued, (15, "open")])
+
+
+def test_no_match_of_the_sample_is_published_twice(spark, large_dir):
+    results = queries.stream_watermark_cutoff(spark, large_dir).where("disposition != 'queued'")
+    rows, matches = results.selectExpr("count(*)", "count(DISTINCT match_id)").first()
+    assert rows == matches > 0

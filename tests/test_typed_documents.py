@@ -7,13 +7,16 @@ import pytest
 from matchmart.catalog import jobs
 from matchmart.sources.feed import TYPED_DOCUMENTS_SETTING
 from matchmart.warehouse.queries import dim_leagues, typed_document_read
+from tests.awkward import awkward_feed
 from tests.comparing import assert_as_stated
+from tests.feeds import write_feed
 
 # Between them, these jobs read every section of a document.
 JOBS = (
     "dim_teams",
     "dim_players",
     "fact_matches",
+    "fact_match_info",
     "fact_shots",
     "fact_player_stats",
     "fact_match_events",
@@ -35,14 +38,26 @@ def from_typed(spark, awkward_dir, tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="module")
+def bodiless_dir(tmp_path_factory):
+    landings = [row | {"body": None} for row in awkward_feed()["match_documents"]]
+    return write_feed(tmp_path_factory.mktemp("bodiless"), {"match_documents": landings})
+
+
+def test_typed_documents_of_other_landings_are_refused(from_typed, tmp_path):
+    first, *others = awkward_feed()["match_documents"]
+    with pytest.raises(ValueError, match="run typed_document_read again"):
+        dim_leagues(from_typed, write_feed(tmp_path, {"match_documents": [first | {"landing_id": -1}, *others]}))
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_a_job_needs_nothing_but_the_typed_documents(from_typed, awkward_dir, empty_dir, name):
+def test_a_job_needs_nothing_but_the_typed_documents(from_typed, awkward_dir, bodiless_dir, name):
     job = jobs()[name]
-    assert_as_stated(job(from_typed, empty_dir), job, awkward_dir)
+    assert_as_stated(job(from_typed, bodiless_dir), job, awkward_dir)
 
 
-def test_only_the_used_columns_are_read(from_typed, empty_dir, capsys):
-    dim_leagues(from_typed, empty_dir).explain("formatted")
+def test_only_the_used_columns_are_read(from_typed, bodiless_dir, capsys):
+    dim_leagues(from_typed, bodiless_dir).explain("formatted")
     (scanned,) = (line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema"))
     assert "leagueName" in scanned
     assert not any(unused in scanned for unused in ("matchName", "content", "body"))
