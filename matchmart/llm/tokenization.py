@@ -46,7 +46,8 @@ _SEPARATOR = _byte_class(b" \n")
 _LETTER = _byte_class(bytes(range(ord("A"), ord("Z") + 1)) + bytes(range(ord("a"), ord("z") + 1)))
 _PUNCTUATION = _byte_class(b".,!?;:")
 # Bytes that start a character other than white space. In UTF-8, only C2, E1, E2 and E3 can start non-ASCII spaces.
-_VISIBLE = _byte_class(bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]))
+# "<" is left out, as it may open a special token, before which white space is split as at the end of a text.
+_VISIBLE = _byte_class(bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]).replace(b"<", b""))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -65,7 +66,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
-        self.in_pieces = self._by_pieces(_PROBES) == self._whole(_PROBES)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probes = [*_PROBES, *(f"a\n\n{token} b {token}." for token in added)]
+        self.in_pieces = self._by_pieces(probes) == self._whole(probes)
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text."""
