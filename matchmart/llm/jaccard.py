@@ -163,7 +163,7 @@ class _Join:
                 shingles=list_array(np.concatenate([own[:end] for own, end in zip(sets, kept)]), bounds_of(kept)),
             )
 
-        described = texts.withColumn("set", over_texts(shingle, "size long, digest binary, shingles array<long>"))
+        described = texts.withColumn("set", over_texts(texts, shingle, "size long, digest binary, shingles array<long>"))
         return described.select("*", "set.*").drop("text", "set")
 
     def _classes(self, heads: DataFrame) -> DataFrame:

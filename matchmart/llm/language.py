@@ -106,5 +106,5 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     returns = "lang_pred string, score double, bits double"
-    found = over_texts(lambda texts: shared.value.identify(texts), returns, _SLAB_CHARACTERS)
+    found = over_texts(documents, lambda texts: shared.value.identify(texts), returns, _SLAB_CHARACTERS)
     return documents.select("doc_id", found.alias("found")).select("doc_id", "found.*")

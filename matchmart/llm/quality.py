@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from matchmart.llm.runtime import prepare, sample_documents
+from matchmart.llm.runtime import sample_documents
 from matchmart.llm.text import BETWEEN_SPACES, Words, character_class, list_array, over_texts, sums_between
 
 # A character counts for the last of these classes that it belongs to; all others are symbols.
@@ -112,14 +112,14 @@ class QualityModel:
         """The chance that each row of features is that of a good text."""
         return _sigmoid((_ramps(features, self.lows, self.spans) * self.weights).sum(axis=1))
 
-    def column(self) -> Column:
-        """The score of the column `text`. A null text or one without words scores 0."""
+    def column(self, documents: DataFrame) -> Column:
+        """The score of each document's text. A null text or one without words scores 0."""
 
         def score(texts: list[str]) -> pa.Array:
             features = text_features(texts)
             return pa.array(self.score_features(features) * features.any(axis=1))
 
-        return over_texts(score, "double")
+        return over_texts(documents, score, "double")
 
 
 def fit_quality(
@@ -130,14 +130,13 @@ def fit_quality(
     At most `sample_size` of each kind are used, and only their features are collected. The `prior` is estimated
     unless it is given. A repeated doc_id counts once; rows without a doc_id or without words teach nothing.
     """
-    prepare(documents.sparkSession)
 
     def describe(texts: list[str]) -> pa.Array:
         return list_array(text_features(texts).ravel(), np.arange(len(texts) + 1) * len(FEATURES))
 
     def sample(ids: DataFrame) -> np.ndarray:
         texts = sample_documents(documents, ids, sample_size)
-        rows = texts.select("doc_id", over_texts(describe, "array<double>").alias("features")).toArrow()
+        rows = texts.select("doc_id", over_texts(texts, describe, "array<double>").alias("features")).toArrow()
         features = rows.sort_by("doc_id")["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
         return features[features.any(axis=1)]
 
@@ -149,12 +148,12 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
     The score depends on the whole text and on nothing else. A null text or one without words scores 0.
     """
-    return documents.select("doc_id", model.column().alias("score"))
+    return documents.select("doc_id", model.column(documents).alias("score"))
 
 
 def keep_quality(documents: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
     """The rows that score `threshold` or more, with all their columns, in one map."""
-    return documents.where(model.column() >= threshold)
+    return documents.where(model.column(documents) >= threshold)
 
 
 @cache

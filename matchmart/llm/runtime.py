@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from matchmart import session
 from matchmart.operators.skew import fits_broadcast, hot_key_join
+from matchmart.sources.folders import Folder
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -34,6 +35,7 @@ PARQUET_OPTIONS = {
     "parquet.block.size": str(16 * 1024 * 1024),
 }
 
+_ARCHIVE = "matchmart-library.zip"
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -43,13 +45,9 @@ def prepare(spark: SparkSession) -> SparkSession:
     if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
     if spark.sparkContext not in _supplied:
-        files, path = _hadoop_path(spark, f"{session.output_root(spark)}.zip")
-        stream = files.create(path)
-        try:
-            stream.write(_library_archive())
-        finally:
-            stream.close()
-        spark.sparkContext.addPyFile(files.makeQualified(path).toString())
+        folder = Folder(spark, session.output_root(spark))
+        folder.publish(_ARCHIVE, _library_archive())
+        spark.sparkContext.addPyFile(f"{folder.qualified()}/{_ARCHIVE}")
         _supplied.add(spark.sparkContext)
     return spark
 
@@ -78,12 +76,8 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Keep]:
     """Give a function like `store` whose tables lie in a new folder, which is removed when the block ends."""
-    root = session.output_root(spark)
-    try:
-        yield lambda rows: store(rows, f"{root}/{uuid.uuid4().hex}")
-    finally:
-        files, path = _hadoop_path(spark, root)
-        files.delete(path, True)
+    with session.scratch_folder(spark) as folder:
+        yield lambda rows: store(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
 def measured(lookup: DataFrame) -> DataFrame:
@@ -118,15 +112,10 @@ def sample_documents(documents: DataFrame, ids: DataFrame, size: int) -> DataFra
     return documents.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id").agg(F.max("text").alias("text"))
 
 
-def _hadoop_path(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
-
-
-def _library_archive() -> bytearray:
+def _library_archive() -> bytes:
     package = Path(session.__file__).parent
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    return bytearray(content.getvalue())
+    return content.getvalue()

@@ -56,7 +56,7 @@ ALLOW_LIST = (
     r"^sha(1|256|384|512)-",
     r"(?i)example|placeholder|changeme",
     r"(?i)abcdefghij|0123456789",
-    r"^([A-Z]?[a-z]{3,}+|[0-9]++|[+/_-]|(?<![A-Za-z0-9])([A-Z]++|[a-z]++)(?![A-Za-z0-9]))++$",
+    r"^([A-Za-z][a-z]{2,}+|[0-9]++|[+/_-]|(?<![A-Za-z0-9])([A-Z]++|[a-z]++)(?![A-Za-z0-9]))++$",
 )
 
 
@@ -139,7 +139,7 @@ def find_secrets(documents: DataFrame, scanner: Scanner = Scanner()) -> DataFram
         return struct_array(spans=pa.array(spans, _SPANS_TYPE), n_suppressed=suppressed)
 
     returns = "spans array<struct<kind: string, start: int, end: int, secret_start: int>>, n_suppressed long"
-    return documents.select("doc_id", over_texts(find, returns).alias("found")).select("doc_id", "found.*")
+    return documents.select("doc_id", over_texts(documents, find, returns).alias("found")).select("doc_id", "found.*")
 
 
 def redact_secrets(documents: DataFrame, scanner: Scanner = Scanner(), mask: str = "[SECRET]") -> DataFrame:
@@ -152,7 +152,7 @@ def redact_secrets(documents: DataFrame, scanner: Scanner = Scanner(), mask: str
         spans, _ = scanner.scan(texts)
         return pa.array([_masked(text, own, mask) if own else None for text, own in zip(texts, spans)], pa.string())
 
-    return documents.withColumn("text", F.coalesce(over_texts(redact, "string"), "text"))
+    return documents.withColumn("text", F.coalesce(over_texts(documents, redact, "string"), "text"))
 
 
 def _assignments(text: str) -> Iterator[Span]:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import xxhash
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.llm.runtime import prepare
@@ -50,9 +50,11 @@ def slabs(texts: Sequence[str], size: int = SLAB_CHARACTERS) -> Iterator[slice]:
         yield slice(first, len(texts))
 
 
-def over_texts(function: Callable[[list[str]], pa.Array], returns: str, size: int = SLAB_CHARACTERS) -> Column:
-    """A column of type `returns`, which `function` computes from the column `text`, one slab at a time."""
-    prepare(SparkSession.active())
+def over_texts(
+    rows: DataFrame, function: Callable[[list[str]], pa.Array], returns: str, size: int = SLAB_CHARACTERS
+) -> Column:
+    """A column of type `returns`, which `function` computes from the `text` of `rows`, one slab at a time."""
+    prepare(rows.sparkSession)
 
     def by_slabs(column: pa.Array) -> pa.Array:
         texts = decoded(column)

@@ -43,6 +43,8 @@ CUE_RISK = 0.05
 
 LEAST_UPDATES = 120
 LEARNING_RATE = 1.0
+# So many of the features are hidden in each update, so that a new word is recognised by the few that it shares.
+DROPOUT = 0.4
 
 
 class Example(NamedTuple):
@@ -156,7 +158,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     returns = "score double, spans array<struct<start: int, end: int, probability: double>>"
-    tagged = over_texts(lambda texts: shared.value.tag(texts), returns)
+    tagged = over_texts(documents, lambda texts: shared.value.tag(texts), returns)
     return documents.select("doc_id", tagged.alias("tagged")).select("doc_id", "tagged.*")
 
 
@@ -223,9 +225,11 @@ def _fit_field(batches: Sequence[Sequence[Example]], is_cue: np.ndarray) -> Toxi
     weights, gradient = np.zeros(1 << FEATURE_BITS, np.float32), np.zeros(1 << FEATURE_BITS, np.float32)
     squares = np.full(1 << FEATURE_BITS, 0.1, np.float32)
     chain, chain_squares = np.array([-6.0, 0.0]), np.ones(2)
+    random, hidden = np.random.default_rng(0), 0
     for batch in islice(cycle(batches), max(LEAST_UPDATES, len(batches))):
         tokens = _tokens_of(batch)
         labels, usable = _token_labels(batch, tokens, is_cue)
+        tokens.slots[random.random(tokens.slots.shape) < DROPOUT] = hidden
         single, pair = ToxicityModel(weights, *chain, np.zeros(4)).marginals(tokens)
         errors = (labels - single) * usable
         pair_errors = ((labels[:-1] & labels[1:]) - pair) * (tokens.chained & usable[1:])
@@ -235,7 +239,7 @@ def _fit_field(batches: Sequence[Sequence[Example]], is_cue: np.ndarray) -> Toxi
         steps = gradient[slots]
         squares[slots] = scales = squares[slots] + steps**2
         weights[slots] += LEARNING_RATE * steps / np.sqrt(scales)
-        gradient[slots] = 0
+        gradient[slots] = weights[hidden] = 0
 
         chain_steps = np.array([errors.sum(), pair_errors.sum()])
         chain_squares += chain_steps**2
