@@ -146,9 +146,11 @@ class SharedTokenizer:
 def _cuts(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Between texts, before the last space or line feed ahead of a word, and between a letter and punctuation."""
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[text_bounds] = True
     places = np.flatnonzero(content[1:-1] < ord("A")) + 1
     here = content[places]
     opens_word = _SEPARATOR[here] & _VISIBLE[content[places + 1]]
     is_cut[places[opens_word | (_PUNCTUATION[here] & _LETTER[content[places - 1]])]] = True
+    # What follows a text's last byte belongs to the next text, and opens no word of this one.
+    is_cut[text_bounds - 1] = False
+    is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)

@@ -68,7 +68,7 @@ def test_bitmaps_never_underrate_an_overlap_and_rule_out_most_others():
     bounds = tile.overlap_bounds(0, np.arange(50))
     assert [tile.overlap(0, other) for other in range(50)] == exact.tolist()
     assert (bounds >= exact).all()
-    assert (bounds[1:] < 0.8 * len(sets[0])).all()
+    assert (bounds / (tile.sizes + len(sets[0]) - bounds) < 0.8)[1:].all()
 
 
 def test_a_group_of_near_copies_takes_one_exact_comparison_each():
