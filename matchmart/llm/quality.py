@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from matchmart.llm.runtime import sample_documents
 from matchmart.llm.text import BETWEEN_SPACES, Words, character_class, list_array, over_texts, sums_between
 
+Pair = tuple[np.ndarray, np.ndarray]
+
 # A character counts for the last of these classes that it belongs to; all others are symbols.
 CHARACTER_CLASSES = {
     "letters": r"[\p{L}\p{M}]",
@@ -99,14 +101,11 @@ class QualityModel:
         good, mixed = _ramps(positives, lows, spans), _ramps(unlabelled, lows, spans)
         prior = _estimate_prior(good, mixed) if prior is None else prior
 
-        def slopes(on_good: np.ndarray, on_mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            risk_of_bad = np.logaddexp(0, on_mixed).mean() - prior * np.logaddexp(0, on_good).mean()
-            if risk_of_bad < 0:
-                # No real loss is negative: the model has begun to memorise the samples, and takes a step back.
-                return prior * _sigmoid(on_good), -_sigmoid(on_mixed)
-            return np.full_like(on_good, -prior), _sigmoid(on_mixed)
-
-        return cls(lows, spans, _descend(good, mixed, slopes), prior)
+        # The logistic loss is convex and finds the right basin. The bounded one then settles the doubtful texts,
+        # on which an error in the prior would otherwise weigh without limit.
+        weights = _descend(good, mixed, partial(_risk_slopes, _logistic_loss, prior))
+        weights = _descend(good, mixed, partial(_risk_slopes, _bounded_loss, prior), start=weights)
+        return cls(lows, spans, weights, prior)
 
     def score_features(self, features: np.ndarray) -> np.ndarray:
         """The chance that each row of features is that of a good text."""
@@ -169,6 +168,26 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
+def _logistic_loss(margins: np.ndarray) -> Pair:
+    """The loss of calling texts with these margins bad, and its derivative."""
+    return np.logaddexp(0, margins), _sigmoid(margins)
+
+
+def _bounded_loss(margins: np.ndarray) -> Pair:
+    """As `_logistic_loss`, for the sigmoid loss with the same slope at 0."""
+    chances = _sigmoid(margins)
+    return 2 * chances, 2 * chances * (1 - chances)
+
+
+def _risk_slopes(loss: Callable[[np.ndarray], Pair], prior: float, on_good: np.ndarray, on_mixed: np.ndarray) -> Pair:
+    """The derivative of the non-negative risk by the margin of each trusted and each unlabelled text."""
+    (good_as_bad, good_slopes), (mixed_as_bad, mixed_slopes) = loss(on_good), loss(on_mixed)
+    if mixed_as_bad.mean() < prior * good_as_bad.mean():
+        # The risk on bad text can't really be negative: the model has begun to memorise, and takes a step back.
+        return prior * good_slopes, -mixed_slopes
+    return -prior * (loss(-on_good)[1] + good_slopes), mixed_slopes
+
+
 def _ramps(features: np.ndarray, lows: np.ndarray, spans: np.ndarray) -> np.ndarray:
     """For each feature, how far it has climbed each of several equal steps of its range; and a constant."""
     scaled = ((features - lows) / spans * RAMPS_PER_FEATURE).astype(np.float32)
@@ -190,12 +209,15 @@ def _estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
 
 
 def _descend(
-    good: np.ndarray, mixed: np.ndarray, slopes: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+    good: np.ndarray, mixed: np.ndarray, slopes: Callable[..., Pair], start: np.ndarray | None = None
 ) -> np.ndarray:
     """Adam on a linear model. `slopes` gives the loss's derivative by each margin of the two samples."""
     centre = np.append(good[:, :-1].mean(axis=0), np.float32(0))
     good, mixed = good - centre, mixed - centre
     weights, momentum, scale = np.zeros((3, good.shape[1]), np.float32)
+    if start is not None:
+        weights[:] = start
+        weights[-1] += centre @ weights
     for step in range(1, STEPS + 1):
         on_good, on_mixed = slopes(good @ weights, mixed @ weights)
         gradient = on_good @ good / len(good) + on_mixed @ mixed / len(mixed)
