@@ -17,7 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.llm.runtime import lookup_join, measured, prepare, scratch, store, without_ids
-from matchmart.llm.text import LETTERS_AND_DIGITS, Words, decoded, list_array, multipliers, slabs, struct_array, text_bytes
+from matchmart.llm.text import (
+    LETTERS_AND_DIGITS,
+    Words,
+    decoded,
+    list_array,
+    multipliers,
+    slabs,
+    struct_array,
+    text_bytes,
+)
 
 # The Bloom filter has at most 2**22 blocks of 64 bits, 32 MiB. A fuller filter lets more through and misses nothing.
 FILTER_INDEX_BITS = 22

@@ -49,7 +49,7 @@ class LanguageModel:
         bits = self.code_lengths(texts) if self.trees else np.zeros((len(texts), 1))
         fewest = bits.min(axis=1)
         return struct_array(
-            lang_pred=pa.array([*self.trees, UNDETERMINED]).take(np.where(unknown, len(self.trees), bits.argmin(axis=1))),
+            lang_pred=pa.array([UNDETERMINED, *self.trees]).take(np.where(unknown, 0, 1 + bits.argmin(axis=1))),
             score=np.where(unknown, 0, 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)),
             bits=pa.array(fewest, mask=unknown),
         )

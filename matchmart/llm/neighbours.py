@@ -51,7 +51,7 @@ def build_index(
     with scratch(prepare(vectors.sparkSession)) as keep:
         usable = keep(_usable(vectors))
         width = 2 * math.ceil((usable.selectExpr("max(size(embedding))").first()[0] or 1) / 2)
-        chosen = F.broadcast(hash_sample(usable.select("vec_id"), sample_size, "vec_id"))
+        chosen = F.broadcast(hash_sample(usable.select("vec_id"), sample_size))
         sample = usable.join(chosen, "vec_id").toArrow().sort_by("vec_id")
         grid = MultiIndex.fit(_units(_matrix(sample["embedding"], width)), centroids, neighbours, recall)
 

@@ -65,7 +65,8 @@ class ContextTree:
             level = grams >> 8 * (length + 1) == 1
             in_shorter[level] = counts[np.searchsorted(grams, last_bytes(grams[level], length))]
         contexts, owners, distinct = np.unique(grams >> 8, return_inverse=True, return_counts=True)
-        return cls(order, grams, counts, contexts, np.bincount(owners, counts), distinct, np.bincount(owners, in_shorter))
+        totals, excluded = np.bincount(owners, counts), np.bincount(owners, in_shorter)
+        return cls(order, grams, counts, contexts, totals, distinct, excluded)
 
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The exact number of bits for the last byte of each gram, escapes from longer contexts included."""

@@ -62,7 +62,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str, every: int = 50, count: int = 5) -> DataFrame:
     """Index all embeddings, and find the nearest of each whose id is divisible by `every`."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(build_index(vectors, neighbours=count), vectors.where(F.col("vec_id") % every == 0), count)
+    index = build_index(vectors, neighbours=count)
+    return nearest_neighbours(index, vectors.where(F.col("vec_id") % every == 0), count)
 
 
 def token_file_contents(
@@ -97,7 +98,8 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document the smallest doc_id that it reaches through near duplicates."""
-    return similarity_components(read_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+    components = similarity_components(read_table(spark, data_dir, "documents"))
+    return components.select("doc_id", "n_shingles", "component_id")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart import session
@@ -100,15 +100,18 @@ def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     return documents.join(ids, documents["doc_id"].eqNullSafe(ids["unwanted"]), "anti")
 
 
-def hash_sample(rows: DataFrame, size: int, *key: Column | str) -> DataFrame:
-    """At most `size` narrow rows, chosen by a hash of `key`, so that every attempt picks the same."""
-    return rows.orderBy(F.xxhash64(*key), *key).limit(size)
+def hash_sample(ids: DataFrame, size: int) -> DataFrame:
+    """The `size` distinct ids with the smallest hashes, or all if there are fewer. Every attempt picks the same."""
+    (name,) = ids.columns
+    turn = F.shiftrightunsigned(F.xxhash64(name), 11) / 2**53
+    # Only the ids that stand a chance are ranked, so that the last task gets few rows however many tasks feed it.
+    return ids.where(turn * ids.count() < 2 * size + 100).orderBy(turn, name).limit(size)
 
 
 def sample_documents(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """doc_id and text of at most `size` of the documents named in `ids`. The other texts are never shuffled."""
     present = ids.select("doc_id").distinct().join(documents.select("doc_id").distinct(), "doc_id")
-    chosen = F.broadcast(hash_sample(present, size, "doc_id"))
+    chosen = F.broadcast(hash_sample(present, size))
     return documents.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id").agg(F.max("text").alias("text"))
 
 

@@ -22,13 +22,14 @@ _TYPE_NAMES = {
     list: {"array"},
     dict: {"object"},
 }
+_ANY = tuple(_TYPE_NAMES)
 
 # For each keyword that tests a value by itself: the types that it applies to, and the test against its argument.
 _TESTS: dict[str, tuple[tuple[type, ...], Callable[[Any, Any], Any]]] = {
-    "type": ((*_TYPE_NAMES,), lambda value, names: _TYPE_NAMES[type(value)] & ({names} if type(names) is str else {*names})),
-    "enum": ((*_TYPE_NAMES,), lambda value, options: any(_same(value, option) for option in options)),
-    "const": ((*_TYPE_NAMES,), lambda value, only: _same(value, only)),
-    "anyOf": ((*_TYPE_NAMES,), lambda value, options: any(not any(violations(value, option)) for option in options)),
+    "type": (_ANY, lambda value, names: _has_type(value, names)),
+    "enum": (_ANY, lambda value, options: any(_same(value, option) for option in options)),
+    "const": (_ANY, lambda value, only: _same(value, only)),
+    "anyOf": (_ANY, lambda value, options: any(not any(violations(value, option)) for option in options)),
     "minimum": ((int, float), lambda value, least: value >= least),
     "maximum": ((int, float), lambda value, most: value <= most),
     "minLength": ((str,), lambda value, least: len(value) >= least),
@@ -94,6 +95,10 @@ def _is_reference(value: Any) -> bool:
     return isinstance(value, dict) and len(value) == 1 and isinstance(value.get(REFERENCE_KEY), str)
 
 
+def _has_type(value: Any, names: str | list[str]) -> bool:
+    return not _TYPE_NAMES[type(value)].isdisjoint([names] if isinstance(names, str) else names)
+
+
 def _same(value: Any, other: Any) -> bool:
     return canonical(value) == canonical(parse(json.dumps(other)))
 

@@ -55,7 +55,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema], block_turn
 
 
 def transcripts(events: DataFrame, events_per_part: int = 1024) -> DataFrame:
-    """Linked events as canonical JSON arrays: conv_id, part, json and n_problems. A long conversation has many parts."""
+    """Linked events as canonical JSON arrays: conv_id, part, json and n_problems. Long conversations have parts."""
     in_order = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
     return events.groupBy("conv_id", F.expr(f"position div {events_per_part}").alias("part")).agg(
         F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("json"),

@@ -46,6 +46,8 @@ LEARNING_RATE = 1.0
 # So many of the features are hidden in each update, so that a new word is recognised by the few that it shares.
 DROPOUT = 0.4
 
+_NOTHING_IS_TOXIC = (-10.0, 0.0, 0.0, 0.0)
+
 
 class Example(NamedTuple):
     """A labelled text. `spans` are its toxic (start, end) in code points, or None where only the label is known."""
@@ -74,7 +76,7 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
     coupling: float
-    head: np.ndarray
+    head: Sequence[float] = _NOTHING_IS_TOXIC
 
     @classmethod
     def fit(cls, examples: Sequence[Example], toxic_share: float) -> ToxicityModel:
@@ -84,7 +86,7 @@ class ToxicityModel:
         field = _fit_field(batches, _cues(batches))
         evidence = [field.evidence(_tokens_of(batch))[0] for batch in batches]
         labels = np.array([example.toxic for example in examples], bool)
-        return replace(field, head=_fit_head(np.vstack([np.zeros((0, len(field.head))), *evidence]), labels, toxic_share))
+        return replace(field, head=_fit_head(np.vstack(evidence), labels, toxic_share)) if labels.any() else field
 
     def marginals(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
         """The chance that each token is toxic, and that both of each pair of neighbours are."""
@@ -137,7 +139,7 @@ def fit_toxicity(
     )
     with scratch(prepare(documents.sparkSession)) as keep:
         known = keep(known)
-        toxic, clean = (sample_documents(documents, known.where(label), sample_size) for label in ("toxic", "NOT toxic"))
+        toxic, clean = (sample_documents(documents, known.where(kind), sample_size) for kind in ("toxic", "NOT toxic"))
         texts = keep(toxic.union(clean))
         sizes = texts.select("doc_id", F.octet_length("text").alias("size")).where(F.col("size") <= sample_bytes)
         filled = F.sum("size").over(Window.partitionBy("toxic").orderBy(F.hash("doc_id"), "doc_id"))
@@ -230,7 +232,7 @@ def _fit_field(batches: Sequence[Sequence[Example]], is_cue: np.ndarray) -> Toxi
         tokens = _tokens_of(batch)
         labels, usable = _token_labels(batch, tokens, is_cue)
         tokens.slots[random.random(tokens.slots.shape) < DROPOUT] = hidden
-        single, pair = ToxicityModel(weights, *chain, np.zeros(4)).marginals(tokens)
+        single, pair = ToxicityModel(weights, *chain).marginals(tokens)
         errors = (labels - single) * usable
         pair_errors = ((labels[:-1] & labels[1:]) - pair) * (tokens.chained & usable[1:])
 
@@ -244,15 +246,12 @@ def _fit_field(batches: Sequence[Sequence[Example]], is_cue: np.ndarray) -> Toxi
         chain_steps = np.array([errors.sum(), pair_errors.sum()])
         chain_squares += chain_steps**2
         chain += LEARNING_RATE * chain_steps / np.sqrt(chain_squares)
-    return ToxicityModel(weights, *chain, np.zeros(4))
+    return ToxicityModel(weights, *chain)
 
 
 def _fit_head(evidence: np.ndarray, labels: np.ndarray, toxic_share: float) -> np.ndarray:
     """Ridge logistic regression by Newton's method, with each label weighted back to its share of the corpus."""
     head = np.zeros(evidence.shape[1])
-    if not labels.any():
-        head[0] = -10
-        return head
     shares = np.where(labels, toxic_share / labels.mean(), (1 - toxic_share) / max(1 - labels.mean(), 1e-9))
     ridge = 0.1 * np.eye(len(head))
     for _ in range(25):

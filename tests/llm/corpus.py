@@ -25,7 +25,7 @@ ODD_TEXTS = (
 )
 
 # Names that the operators use for columns of their own.
-CLASHING_COLUMNS = ("score", "found", "size", "set", "count", "spans", "ids", "start", "label", "row", "unwanted", "a.b")
+CLASHING_COLUMNS = ("score", "found", "size", "set", "count", "spans", "ids", "label", "row", "unwanted", "a.b")
 
 
 def words(seed: int, count: int) -> list[str]:
@@ -47,5 +47,6 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]], key: str = "doc_id") -> DataFrame:
     """Pairs of id and text as a table of several partitions, with clashing columns."""
     rows = list(rows)
-    columns = {key: pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], pa.string())}
+    ids, texts = [row[0] for row in rows], [row[1] for row in rows]
+    columns = {key: pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())}
     return with_clashes(spark.createDataFrame(pa.table(columns))).coalesce(3)

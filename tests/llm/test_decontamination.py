@@ -52,14 +52,15 @@ def test_odd_rows_are_reported_and_filtered(spark):
     opening = prose(8, 40_000) + " 😀 “"
     clean = [(number, text) for number, text in enumerate(ODD_TEXTS, 10)]
     halves = [(2, " ".join(item[:10])), (3, " ".join(item[10:]))]
-    rows = documents(spark, [(1, f"{opening}{passage}”"), (1, f"{opening}{passage}”"), (None, passage), *halves, *clean])
+    rows = documents(spark, [*[(1, f"{opening}{passage}”")] * 2, (None, passage), *halves, *clean])
     benchmark = documents(spark, [(5, " ".join(item)), (5, " ".join(item)), (6, None), (None, "")], "item_id")
 
     def leak(start):
         return [{"start": start, "end": start + len(passage), "item_id": 5, "n_words": 20, "n_substituted": 1}]
 
     leaks = [(1, True, 1, 20, leak(len(opening)))] * 2 + [(None, True, 1, 20, leak(0))]
-    assert_same_rows(contamination_report(rows, benchmark), leaks + [(row[0], False, 0, 0, []) for row in halves + clean])
+    untouched = [(doc_id, False, 0, 0, []) for doc_id, _ in halves + clean]
+    assert_same_rows(contamination_report(rows, benchmark), leaks + untouched)
     kept = decontaminate(rows, benchmark)
     assert kept.columns == rows.columns
     assert_same_rows(kept.select("doc_id", "text"), halves + clean)

@@ -44,19 +44,23 @@ def smallest_reachable(nodes, pairs) -> dict[int, int]:
 def tile_of(sets: list[np.ndarray]) -> Tile:
     numbers = np.arange(len(sets))
     flags = dict.fromkeys(("probe", "target"), numbers >= 0)
-    return Tile(pa.table({"hub": 0 * numbers, "doc_id": numbers, "label": numbers, "shingles": sets} | flags), Fraction(4, 5))
+    rows = pa.table({"hub": 0 * numbers, "doc_id": numbers, "label": numbers, "shingles": sets} | flags)
+    return Tile(rows, Fraction(4, 5))
 
 
 @pytest.fixture(scope="module")
 def corpus() -> dict[int, str | None]:
     """A large group around the threshold, a chain, a shared passage, pairs right at the threshold, and odd texts."""
     random, base, chain = Random(4), words(1, 70), words(2, 200)
-    group = [[f"{word}!" if random.random() < 0.02 else word for word in base[random.randrange(9) :]] for _ in range(90)]
+    cropped = [base[random.randrange(9) :] for _ in range(90)]
+    group = [[f"{word}!" if random.random() < 0.02 else word for word in own] for own in cropped]
     sliding = [chain[first : first + 60] for first in range(0, 140, 5)]
     templated = [words(3, 60) + words(seed, seed - 98) for seed in range(100, 130)]
-    at_threshold = [words(seed, size) for seed, sizes in {5: (8, 9), 6: (84, 104), 7: (83, 104)}.items() for size in sizes]
+    lengths = {5: (8, 9), 6: (84, 104), 7: (83, 104), 9: (4004, 5004)}
+    at_threshold = [words(seed, length) for seed in lengths for length in lengths[seed]]
     texts = [" ".join(own) for own in (*group, *sliding, *templated, *at_threshold)]
-    texts += [*ODD_TEXTS, *ODD_TEXTS, "A b\tC", "a B\x0cc", "É", "é", "ha " * 9, "ha " * 5, prose(8, 25_000), prose(8, 24_000)]
+    texts += [*ODD_TEXTS, *ODD_TEXTS, "A b\tC", "a B\x0cc", "É", "é", "ha " * 9, "ha " * 5]
+    texts += [prose(8, 25_000), prose(8, 24_000)]
     return dict(zip(random.sample(range(-500, 500), len(texts)), texts))
 
 
@@ -91,7 +95,8 @@ def test_components_equal_brute_force_with_tiny_tiles_and_no_broadcasts(strained
     sets = {key: shingles(text, 5) for key, text in corpus.items()}
     labels = smallest_reachable(sets, links(sets, Fraction(4, 5)))
     found = similarity_components(documents(strained, corpus.items()), Similarity(block_sets=6))
-    assert_same_rows(found["doc_id", "n_shingles", "component_id"], [(key, len(sets[key]), labels[key]) for key in sets])
+    expected = [(key, len(sets[key]), labels[key]) for key in sets]
+    assert_same_rows(found.select("doc_id", "n_shingles", "component_id"), expected)
 
 
 def test_pairs_equal_brute_force_for_other_parameters(spark, corpus):

@@ -84,6 +84,7 @@ def test_a_tie_goes_to_the_first_language_and_empty_tables_are_fine(spark):
 def test_held_out_documents_get_their_language(spark, sample_dir):
     truth = spark.read.parquet(f"{sample_dir}/documents.parquet")
     held_out = queries.document_languages(spark, sample_dir).where("held_out").join(truth, "doc_id")
-    accuracy, folds = held_out.selectExpr("avg(int(lang = lang_pred))", "collect_set(crc32(string(doc_id)) % 3)").first()
+    measures = "avg(int(lang = lang_pred))", "collect_set(crc32(string(doc_id)) % 3)"
+    accuracy, folds = held_out.selectExpr(*measures).first()
     assert accuracy > 0.98
     assert folds == [1]

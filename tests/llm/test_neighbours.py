@@ -71,7 +71,8 @@ def test_odd_vectors_take_no_part_and_a_starved_query_searches_everything(spark)
     usable = [(0, [1.0, 0.0]), (1, [1e300, 1e300]), (2, [-1e-300]), (3, [0.0, 0.0, 2.0]), (3, [0.0, 0.0, 2.0])]
     rows = table(spark, [*usable, (None, [1.0, 0.0]), *enumerate(unusable, 10)])
     index = build_index(rows)
-    found = nearest_neighbours(replace(index, grid=replace(index.grid, probes=1)), rows.where("vec_id NOT IN (1, 2, 3)"))
+    shallow = replace(index, grid=replace(index.grid, probes=1))
+    found = nearest_neighbours(shallow, rows.where("vec_id NOT IN (1, 2, 3)"))
     assert_same_rows(found, [(0, 1, 1, math.sqrt(0.5)), (0, 2, 3, 0.0), (0, 3, 2, -1.0)])
 
 

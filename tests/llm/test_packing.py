@@ -51,7 +51,8 @@ def test_the_bound_and_the_packing_enclose_the_optimum():
     random = np.random.default_rng(1)
     for capacity in random.integers(1, 30, 300):
         lengths = random.integers(1, capacity + 1, random.integers(8))
-        bound, packed = lower_bound(np.bincount(lengths, minlength=capacity + 1)), best_fit_decreasing(lengths, capacity)
+        bound = lower_bound(np.bincount(lengths, minlength=capacity + 1))
+        packed = best_fit_decreasing(lengths, capacity)
         assert lengths.sum() / capacity <= bound <= optimum(lengths.tolist(), capacity) <= len(set(packed[0]))
 
 

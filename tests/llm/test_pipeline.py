@@ -25,7 +25,8 @@ SECRET = {500: f"{prose(500, 250)} password=madeupformytests"}
 def write_tables(spark, folder, rows) -> str:
     table = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     table.write.parquet(f"{folder}/documents.parquet")
-    table.selectExpr("doc_id", "int(doc_id NOT BETWEEN 200 AND 299) AS quality").write.parquet(f"{folder}/labels.parquet")
+    labels = table.selectExpr("doc_id", "int(doc_id NOT BETWEEN 200 AND 299) AS quality")
+    labels.write.parquet(f"{folder}/labels.parquet")
     documents(spark, [(1, ITEM)], "item_id").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
@@ -64,7 +65,8 @@ def test_every_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path, inp
 
     tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     ids = {key: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for key, text in final.items()}
-    assert_same_rows(layout["doc_id", "ids_crc32"], [(key, zlib.crc32(np.array(own, ID_TYPE))) for key, own in ids.items()])
+    checksums = [(key, zlib.crc32(np.array(own, ID_TYPE))) for key, own in ids.items()]
+    assert_same_rows(layout.select("doc_id", "ids_crc32"), checksums)
 
 
 def test_an_empty_corpus_passes_every_stage(spark, tmp_path):

@@ -16,7 +16,8 @@ def test_features_are_shares_of_the_whole_text():
     empty, described = text_features([" ", "Go go GO 12!!"])
     features = dict(zip(FEATURES, described, strict=True))
     assert not empty.any()
-    assert [features[name] * 13 for name in ("letters", "capitals", "digits", "exclamations")] == pytest.approx([3, 3, 2, 2])
+    counts = {"letters": 3, "capitals": 3, "digits": 2, "exclamations": 2}
+    assert {name: features[name] * 13 for name in counts} == pytest.approx(counts)
     assert [features[name] for name in ("doubled_words", "repeated_words", "short_words")] == [0.5, 0.5, 0.75]
 
 
@@ -35,7 +36,7 @@ def test_junk_and_empty_texts_go_and_all_columns_stay(spark):
     junk = [(key, prose(key).upper().replace(" ", "!! ")) for key in range(200, 240)]
     odd = [good[0], (None, prose(300)), (301, prose(301, 60_000))]
     rows = documents(spark, [*good, *junk, *odd, (302, None), (303, " ")])
-    trusted = spark.createDataFrame([(None,), (999,), (302,), (0,), *((key,) for key in range(0, 160, 2))], "doc_id long")
+    trusted = spark.createDataFrame([(key,) for key in (None, 999, 302, 0, *range(0, 160, 2))], "doc_id long")
     model = fit_quality(rows, trusted)
     kept = keep_quality(rows, model, 0.3)
     assert kept.columns == rows.columns
@@ -61,5 +62,6 @@ def test_held_out_labels_are_predicted_and_have_no_influence(spark, sample_dir,
 
     flipped = F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality)")
     labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    spark.read.parquet(f"{sample_dir}/documents.parquet")["doc_id", "text"].write.parquet(f"{tmp_path}/documents.parquet")
+    texts = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text")
+    texts.write.parquet(f"{tmp_path}/documents.parquet")
     assert_same_rows(queries.quality_scores(spark, str(tmp_path)), tuples(scores))

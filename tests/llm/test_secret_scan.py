@@ -51,7 +51,12 @@ def test_random_strings_are_found_by_the_entropy_of_their_class():
 
 @pytest.mark.parametrize(
     "harmless",
-    ["sha512-" + RANDOM_STRING, RANDOM_STRING + "EXAMPLE", "TheQuickBrownFoxesJumpOverLazyDogs", "docs/quick-brown-fox/2019"],
+    [
+        "sha512-" + RANDOM_STRING,
+        RANDOM_STRING + "EXAMPLE",
+        "TheQuickBrownFoxesJumpOverLazyDogs",
+        "docs/quick-brown-fox/2019",
+    ],
 )
 def test_the_allow_list_suppresses_strings_that_only_look_random(harmless):
     assert found(harmless, Scanner(allow_list=()))
@@ -64,9 +69,11 @@ def test_the_allow_list_never_hides_a_fixed_pattern():
 
 
 def test_the_job_gives_the_matches_of_the_plain_patterns(spark, tmp_path):
-    parts = ["Token", "api_KEY", "ſecret", "toKen", "=", ": ", '"', " ", "é😀", "AKIA", "B7C2D9E", "0a1b2c3d", ".", "secret="]
+    names = ["Token", "api_KEY", "ſecret", "toKen", "secret="]
+    parts = [*names, "=", ": ", '"', " ", "é😀", "AKIA", "B7C2D9E", "0a1b2c3d", "."]
     random = Random(2)
-    texts = [*ODD_TEXTS, prose(1, 60_000) + f" {ACCESS_KEY}", *("".join(random.choices(parts, k=200)) for _ in range(200))]
+    texts = ["".join(random.choices(parts, k=200)) for _ in range(200)]
+    texts += [*ODD_TEXTS, f"{prose(1, 60_000)} {ACCESS_KEY}"]
     documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
     rows, totals = dicts(queries.secret_spans(spark, str(tmp_path))), Counter()
     assert len(rows) == len(texts)

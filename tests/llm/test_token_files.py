@@ -57,12 +57,13 @@ def test_the_files_hold_the_tokenizers_ids_in_doc_id_order(spark, tmp_path, toke
     tokenizer = Tokenizer.from_file(tokenizer_path)
     ids = {key: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for key, text in sorted(rows)}
     starts = accumulate(map(len, ids.values()), initial=0)
-    expected = [(key, start, len(own), zlib.crc32(np.array(own, ID_TYPE))) for (key, own), start in zip(ids.items(), starts)]
+    expected = [(key, start, len(ids[key]), zlib.crc32(np.array(ids[key], ID_TYPE))) for key, start in zip(ids, starts)]
     assert_same_rows(queries.token_file_contents(session, str(tmp_path), str(tmp_path)), expected)
 
     counts = Counter(token for own in ids.values() for token in own)
     files = list((tmp_path / "tokens").glob("tokens-*.bin"))
-    assert np.fromfile(tmp_path / "tokens" / RANKS_FILE, ID_TYPE).tolist() == sorted(counts, key=lambda t: (-counts[t], t))
+    ranked_ids = np.fromfile(tmp_path / "tokens" / RANKS_FILE, ID_TYPE).tolist()
+    assert ranked_ids == sorted(counts, key=lambda token: (-counts[token], token))
     assert len(files) > 1
     assert sum(file.stat().st_size for file in files) < 1.3 * counts.total()
 

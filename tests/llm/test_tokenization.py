@@ -32,7 +32,8 @@ def test_pieces_give_the_ids_of_whole_texts_while_the_memory_overflows(monkeypat
     encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
     assert encoder.in_pieces
     for _ in range(6):
-        assert_as_the_tokenizer(encoder, tokenizer, ["".join(random.choices(PARTS, k=size % 40)) for size in range(500)])
+        jumbles = ["".join(random.choices(PARTS, k=size % 40)) for size in range(500)]
+        assert_as_the_tokenizer(encoder, tokenizer, jumbles)
     for texts in ([], [""], [prose(1, 3000)], [text or "" for text in ODD_TEXTS]):
         assert_as_the_tokenizer(encoder, tokenizer, texts)
 

@@ -75,7 +75,8 @@ def test_a_rule_that_would_not_be_enforced_is_refused():
 
 def test_events_are_linked_ordered_and_judged(spark):
     long_text = prose(1, 40_000)
-    orderly = [(1, 0, "user", "Sum?", None, None), result(1, "a"), calling(2, call("b", "a"), call("a")), result(3, "b")]
+    question = (1, 0, "user", "Sum?", None, None)
+    orderly = [question, result(1, "a"), calling(2, call("b", "a"), call("a")), result(3, "b")]
     faulty = [
         calling(0, call("a", arguments="{"), call(None), call("c", "nobody", name="sub"), conversation=2),
         calling(1, call("a"), call("x", "y"), call("y", "x"), call("s", arguments='"\\ud800"'), conversation=2),
