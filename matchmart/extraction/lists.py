@@ -41,7 +41,8 @@ def load_fixture_lists(pages: DataFrame, root: str) -> Outputs:
 def flat_entries(entries: DataFrame) -> DataFrame:
     """Loaded entries by their page and position, without nested columns."""
     teams = (f"{side}.{name} AS {side}_{name}" for side in ("home", "away") for name in ("id", "name"))
-    return entries.selectExpr("fetch_id", "entry_no", *_LIST, "fetched_at", "fixture_id", "round_name", *teams, "status.*")
+    page = ("fetch_id", "entry_no", *_LIST, "fetched_at")
+    return entries.selectExpr(*page, "fixture_id", "round_name", *teams, "status.*")
 
 
 def delisted_fixtures(pages: DataFrame) -> DataFrame:
@@ -55,7 +56,8 @@ def delisted_fixtures(pages: DataFrame) -> DataFrame:
     )
     fetches = Timeline.of(sightings.select(*_LIST, *_PAGE_ORDER).distinct(), _LIST, _PAGE_ORDER)
     succeeded = fetches.following(delisted_at=F.col("fetched_at")).rows.select("fetch_id", "delisted_at").dropna()
-    last = latest_per_key(sightings, [*_LIST, "match_id"], [*_PAGE_ORDER, "entry_no"], first_listed_at=F.min("fetched_at"))
+    in_order = [*_PAGE_ORDER, "entry_no"]
+    last = latest_per_key(sightings, [*_LIST, "match_id"], in_order, first_listed_at=F.min("fetched_at"))
     return dimension_join(last, materialize(succeeded), ["fetch_id"], spread_by=["match_id"]).selectExpr(
         *_LIST, "match_id", "first_listed_at", "fetched_at AS last_listed_at", "delisted_at", "kickoff", "finished"
     )

@@ -11,7 +11,8 @@ from matchmart.sources.feed import documents, fixture_entries, league_pages, tea
 
 def load_fixture_lists(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the fetched league pages as fixture entries below `root`, setting aside pages without a fixture list."""
-    return lists.flat_entries(lists.load_fixture_lists(league_pages(spark, data_dir), output_root(spark, root)).accepted)
+    stored = lists.load_fixture_lists(league_pages(spark, data_dir), output_root(spark, root))
+    return lists.flat_entries(stored.accepted)
 
 
 def delisted_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:

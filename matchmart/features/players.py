@@ -117,7 +117,7 @@ def top_rated_players(landings: DataFrame, places: int = 10, min_matches: int =
     """The best-rated players of every league and season among those with enough rated matches.
 
     Means are compared exactly, so that players who are level aren't told apart by floating-point noise. No decimal
-    type holds every rating, so whole parts and decimal fractions are summed apart, and each mean has the same two parts.
+    type holds every rating, so whole parts and decimal fractions are summed apart, and each mean has these two parts.
     """
     lineup = sections.SQUADS.only("player_id", "player_name", "rating")
     best_first = Window.partitionBy(*TABLE).orderBy(
@@ -138,7 +138,7 @@ def top_rated_players(landings: DataFrame, places: int = 10, min_matches: int =
         .where(F.col("rated_matches") >= min_matches)
         .withColumn("left_over", F.expr("try_cast(wholes % rated_matches AS int)"))
         .withColumn("rest", F.expr("(left_over + fractions) / int(rated_matches)"))
-        .withColumn("mean_whole", F.expr("(wholes - coalesce(left_over, 0)) / rated_matches + coalesce(floor(rest), 0)"))
+        .withColumn("mean_whole", F.expr("(wholes - nvl(left_over, 0)) / rated_matches + nvl(floor(rest), 0)"))
         .withColumn("mean_fraction", F.expr("coalesce(rest - floor(rest), 0)"))
         .withColumn("avg_rating", F.expr("mean_whole + double(mean_fraction)"))
         # Spark applies this limit in every task before the shuffle, so a large league arrives already cut.

@@ -26,7 +26,8 @@ def land_finished_matches(
     so only new, changed and missing ones are written again. A stopped run is simply started again.
     """
     log = KeyedTable(source.sparkSession, f"{root}/raw/landed", _OBJECT)
-    documents = current_matches(source.withColumn("body_hash", F.xxhash64("body")), "body_hash", *origin_columns(source))
+    hashed = source.withColumn("body_hash", F.xxhash64("body"))
+    documents = current_matches(hashed, "body_hash", *origin_columns(source))
     plan = materialize(wanted_documents(configs, entries).join(documents, "match_id", "left"))
     due, settled = plan.where("landing_id IS NOT NULL"), plan.where("landing_id IS NULL")
     if log.exists():

@@ -55,7 +55,7 @@ def _sides(entries: DataFrame, forecasts: DataFrame) -> DataFrame:
     home_score, away_score = split_score(F.when(F.col("status.finished"), F.col("status.score_str")))
     latest = latest_per_key(well_formed(forecasts), ["match_id"], ["issued_at", "forecast_id"])
     chances = {
-        name: F.expr(f"coalesce({name} / (p_home + p_draw + p_away), 1D / 3)") for name in ("p_home", "p_draw", "p_away")
+        name: F.expr(f"coalesce({name} / (p_home + p_draw + p_away), 1D / 3)") for name in CHANCE_COLUMNS.values()
     }
     return (
         fixtures.join(latest, "match_id", "left")
@@ -72,11 +72,12 @@ def _sides(entries: DataFrame, forecasts: DataFrame) -> DataFrame:
 
 
 def _contenders(teams: DataFrame, runs: int) -> DataFrame:
-    """The teams that can still draw level with their leader, with the runs that their table needs: one if it's decided."""
+    """The teams that can still reach their leader, with the runs that their table needs: one if it is decided."""
     leaders = teams.groupBy(*_TABLE).agg(F.max("points").alias("lead"))
     contenders = dimension_join(teams, leaders, _TABLE, spread_by=["team_id"]).where("points + 3 * remaining >= lead")
-    tables = materialize(contenders.groupBy(*_TABLE).agg(F.expr(f"if(count(*) > 1 AND max(remaining) > 0, {runs}, 1) AS runs")))
-    return materialize(dimension_join(contenders, tables, _TABLE, spread_by=["team_id"]).select(*_TEAM, "points", "runs"))
+    needed = F.expr(f"if(count(*) > 1 AND max(remaining) > 0, {runs}, 1) AS runs")
+    tables = materialize(contenders.groupBy(*_TABLE).agg(needed))
+    return materialize(dimension_join(contenders.select(*_TEAM, "points"), tables, _TABLE, spread_by=["team_id"]))
 
 
 def _chances(open_sides: DataFrame, contenders: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def _chances(open_sides: DataFrame, contenders: DataFrame) -> DataFrame:
     # The home team wins at the low end of the draw, and the away team at the high end.
     drawn = f"shiftrightunsigned(xxhash64(match_id, run), 11) / {2**53}D"
     totals = (
-        blocks.withColumn("run", F.expr(f"explode(sequence(first_run, least(first_run + {_RUNS_PER_BLOCK}, runs) - 1))"))
+        blocks.selectExpr("*", f"explode(sequence(first_run, least(first_run + {_RUNS_PER_BLOCK}, runs) - 1)) AS run")
         .withColumn("luck", F.expr(f"if(side = 'home', {drawn}, 1 - {drawn})"))
         .groupBy(*_TEAM, "first_run", "run", "runs")
         .agg(F.expr("sum(coalesce(points, if(luck < p_win, 3, int(luck < p_win + p_draw)))) AS total"))

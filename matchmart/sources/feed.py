@@ -58,11 +58,10 @@ FILES_PER_BATCH = 10_000
 _NO_FILE_EXPIRES = {"maxFileAge": "10000000d"}
 
 
-def _parquet_pattern(spark: SparkSession, data_dir: str, name: str) -> str | None:
+def _parquet_path(spark: SparkSession, data_dir: str, name: str) -> str | None:
     """Where a table's Parquet files are; None if it has none."""
     if Folder(spark, data_dir).has(f"{name}.parquet"):
-        # A file stream takes a plain path only if it is a folder; as a pattern it may match a single file too.
-        return f"{data_dir}/{{{name}.parquet}}"
+        return f"{data_dir}/{name}.parquet"
     stored = Table(spark, f"{data_dir}/{name}")
     return stored.pattern() if stored.exists() else None
 
@@ -79,8 +78,8 @@ def _plain_files(spark: SparkSession, data_dir: str, name: str) -> files.PlainFi
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the feed's tables, whole."""
-    if pattern := _parquet_pattern(prepare(spark), data_dir, name):
-        return spark.read.schema(SCHEMAS[name]).parquet(pattern)
+    if path := _parquet_path(prepare(spark), data_dir, name):
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
     return _plain_files(spark, data_dir, name).read(spark, data_dir)
 
 
@@ -89,15 +88,17 @@ def stream_table(
 ) -> DataFrame:
     """One of the feed's tables as a stream of its files. Plain files pass through the log `root/arrivals/<name>`."""
     reader = prepare(spark).readStream.options(maxFilesPerTrigger=files_per_batch, **_NO_FILE_EXPIRES)
-    if pattern := _parquet_pattern(spark, data_dir, name):
-        return reader.schema(SCHEMAS[name]).parquet(pattern)
+    if path := _parquet_path(spark, data_dir, name):
+        # A file stream takes a plain path only if it is a folder; as a pattern it may match a single file too.
+        folder, _, last = path.rpartition("/")
+        return reader.schema(SCHEMAS[name]).parquet(f"{folder}/{{{last}}}")
     return _plain_files(spark, data_dir, name).stream(reader, data_dir, Table(spark, f"{root}/arrivals/{name}"))
 
 
 def publish_sources(spark: SparkSession, data_dir: str) -> None:
     """Make each of the tables that the feed has available as a view by its name."""
     for name in SCHEMAS:
-        if _parquet_pattern(spark, data_dir, name) or _has_plain_files(spark, data_dir, name):
+        if _parquet_path(spark, data_dir, name) or _has_plain_files(spark, data_dir, name):
             read_table(spark, data_dir, name).createOrReplaceTempView(name)
 
 
@@ -108,7 +109,7 @@ def landings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def located_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landings with their ORIGIN, for jobs that first choose among them and then fetch the chosen bodies."""
-    if _parquet_pattern(spark, data_dir, "match_documents"):
+    if _parquet_path(spark, data_dir, "match_documents"):
         origin = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))"), F.col("_metadata.row_index")
     else:
         origin = F.concat(F.lit(f"{Folder(spark, data_dir).qualified()}/"), "source_file"), F.expr("bigint(NULL)")
@@ -123,10 +124,11 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = spark.conf.get(TYPED_DOCUMENTS_SETTING, None)
     if not typed:
         return landings(spark, data_dir)
-    if _parquet_pattern(spark, data_dir, "match_documents"):
+    if _parquet_path(spark, data_dir, "match_documents"):
         landed = landings(spark, data_dir)
     else:
-        landed = _plain_files(spark, data_dir, "match_documents").listed(spark, data_dir).select(files.landing_identity())
+        listed = _plain_files(spark, data_dir, "match_documents").listed(spark, data_dir)
+        landed = listed.select(files.landing_identity())
     fingerprint = ("count(*)", "bit_xor(xxhash64(landing_id, loaded_at))")
     if Table(spark, typed).read().selectExpr(*fingerprint).first() != landed.selectExpr(*fingerprint).first():
         raise ValueError(f"The typed documents in {typed} aren't those of {data_dir}; run typed_document_read again")

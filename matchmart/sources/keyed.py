@@ -139,7 +139,8 @@ class KeyedTable:
         """Commit `rows` as a new version in place of some partitions' earlier ones; give the partitions written."""
         number = self._versions.next_number()
         folder = self._versions.folder(number)
-        rows.select("*", self._part).hint("rebalance", _PART).write.parquet(folder, partitionBy=_PART, compression="zstd")
+        together = rows.select("*", self._part).hint("rebalance", _PART)
+        together.write.parquet(folder, partitionBy=_PART, compression="zstd")
         names = (name.partition("=") for name in Folder(self.spark, folder).names())
         written = {int(part): [number] for column, _, part in names if column == _PART}
         writes = {part: numbers for part, numbers in self._writes().items() if part not in replacing}

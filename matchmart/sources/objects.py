@@ -33,7 +33,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CONCURRENT_FILES = 8
 FILES_PER_BATCH = 256
 
-_LISTING = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "modified_at": pa.timestamp("us", "UTC"), "size": pa.int64()})
+_LISTING = pa.schema(
+    {"path": pa.string(), "is_folder": pa.bool_(), "modified_at": pa.timestamp("us", "UTC"), "size": pa.int64()}
+)
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -54,7 +56,7 @@ def file_system(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
 def list_files(spark: SparkSession, root: str, folder: str, pattern: str) -> DataFrame:
     """`path` from `root`, `modified_at` and `size` of every file named like `pattern` at any depth in `root/folder`.
 
-    The tree is walked level by level, with each level's folders spread over the executors. No name or size hides a file.
+    The tree is walked level by level, each level's folders spread over the executors. No name or size hides a file.
     """
     files, base = file_system(spark, root)
 
@@ -136,7 +138,7 @@ def _confined(key: str) -> Column:
 def _for_each_file(
     rows: DataFrame, root: str, path: Column, action: Callable[..., tuple], gives: dict[str, pa.DataType], *takes: str
 ) -> DataFrame:
-    """Call `action` with the file system, each row's file and the columns it `takes`, which make way for its results."""
+    """Call `action` with the file system, each row's file and the columns it `takes`, which its results replace."""
     files, base = file_system(rows.sparkSession, root)
     results = pa.schema(gives)
 

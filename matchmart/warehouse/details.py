@@ -39,7 +39,10 @@ def fact_match_info(landings: DataFrame) -> DataFrame:
         )
 
     fields = ("match_status", "home_score", "away_score", "awarded", "referee", "stadium_country")
-    lists = {"goal_descriptions": of_events("Goal", "goalDescription"), "half_markers": of_events("Half", "halfStrShort")}
+    lists = {
+        "goal_descriptions": of_events("Goal", "goalDescription"),
+        "half_markers": of_events("Half", "halfStrShort"),
+    }
     return current_matches(landings, *fields, **lists).select("match_id", *fields, *lists)
 
 

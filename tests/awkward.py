@@ -179,7 +179,8 @@ def _forecast(random: Random, forecast_id: int) -> dict:
 
 
 def _page(random: Random, fetch_id: int) -> dict:
-    listed = [_other_match(random) | {"id": random.choice([n, str(n), f"0{n}"])} for n in random.choices(range(12), k=8)]
+    ids = [random.choice([number, str(number), f"0{number}"]) for number in random.choices(range(12), k=8)]
+    listed = [_other_match(random) | {"id": fixture_id} for fixture_id in ids]
     for fixture in listed:
         fixture["status"]["utcTime"] = random.choice([fixture["utcTime"], "TBC"])
     body = random.choice([*[_corrupted(random, listed, 0.1)] * 4, [], random.choice(BROKEN_BODIES)])

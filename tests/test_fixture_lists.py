@@ -25,7 +25,8 @@ def test_loaded_lists_serve_as_fixture_entries_and_unreadable_pages_are_kept(spa
     for _ in range(2):
         rows = load_fixture_lists(spark, data_dir, root)["fetch_id", "entry_no", "fixture_id", "finished"]
     assert_same_rows(rows, [(5, 1, "8", None), (9, 1, "7", True), (9, 4, "07", None), (9, 5, None, None)])
-    assert_same_rows(read_outputs(spark, f"{root}/raw/league_pages").rejected["fetch_id", "body"], enumerate(unreadable))
+    set_aside = read_outputs(spark, f"{root}/raw/league_pages").rejected
+    assert_same_rows(set_aside.select("fetch_id", "body"), enumerate(unreadable))
     assert_same_rows(feed.fixture_entries(spark, root)["entry_id", "fixture_id"], enumerate(["8", "7", "07", None], 1))
     assert tuples(stream_fixture_completions(spark, root)["match_id", "withdrawn"]) == [(7, True)]
 
@@ -67,7 +68,8 @@ def test_the_outlook_agrees_with_going_through_every_way_the_season_could_end(sp
 
     expected, first = Counter({8: 1, 9: 1}), Counter({8: 0.5, 9: 0.5})
     for outcomes in product(range(3), repeat=3):
-        chance, totals = prod(chances[outcome] for chances, outcome in zip(remaining.values(), outcomes)), Counter({1: 3})
+        chance = prod(chances[outcome] for chances, outcome in zip(remaining.values(), outcomes))
+        totals = Counter({1: 3})
         for (home, away), outcome in zip(remaining, outcomes):
             totals.update({home: (3, 1, 0)[outcome], away: (0, 1, 3)[outcome]})
         leaders = [team for team in totals if totals[team] == max(totals.values())]

@@ -55,7 +55,8 @@ def test_both_feature_sets_and_the_large_folds_beat_the_outcome_shares(spark, la
 
     def gain(rows, year):
         training = [result for result, earlier in results if earlier < year]
-        return sum(math.log(row[CHANCES[row["actual"]]] * len(training) / training.count(row["actual"])) for row in rows)
+        shares = {result: training.count(result) / len(training) for result in CHANCES}
+        return sum(math.log(row[CHANCES[row["actual"]]] / shares[row["actual"]]) for row in rows)
 
     compared = dicts(queries.compare_xg_feature_sets(spark, large_dir))
     for name in ("results_only", "with_xg"):

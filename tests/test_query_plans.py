@@ -55,7 +55,8 @@ def test_bodies_are_parsed_once_in_the_jvm_and_never_shuffled(strained, sample_d
 
 @pytest.mark.parametrize("as_table", [True, False])
 def test_chosen_bodies_are_fetched_without_a_shuffle_or_a_broadcast(strained, tmp_path, executed_plan, as_table):
-    folder, bodies = tmp_path / "a+b 100%", [json.dumps(document(n, matchName="Ünï"), ensure_ascii=False) for n in range(40)]
+    folder = tmp_path / "a+b 100%"
+    bodies = [json.dumps(document(number, matchName="Ünï"), ensure_ascii=False) for number in range(40)]
     if as_table:
         write_feed(folder, {"match_documents": [landing(*pair) for pair in enumerate(bodies)]})
         (file,) = folder.glob("match_documents.parquet/*")

@@ -106,12 +106,17 @@ def test_jobs_run_on_folders_of_plain_files(spark, tmp_path):
 
 
 def test_no_file_is_passed_over_for_its_name_or_size(spark, tmp_path):
-    files = {"a/empty.json": "", "_b/2024_2025/3.json": json.dumps(document(3)), "a/.4.json": json.dumps(document(4, leagueId=8))}
+    files = {
+        "a/empty.json": "",
+        "_b/2024_2025/3.json": json.dumps(document(3)),
+        "a/.4.json": json.dumps(document(4, leagueId=8)),
+    }
     for name, text in files.items():
         Path(tmp_path, "raw/json", name).parent.mkdir(parents=True, exist_ok=True)
         Path(tmp_path, "raw/json", name).write_text(text)
     assert_same_rows(load_raw_matches(spark, str(tmp_path)).select("match_id"), [(3,), (4,)])
-    assert tuples(document_quarantine(spark, str(tmp_path))["source_file", "reason"]) == [("raw/json/a/empty.json", "empty")]
+    quarantined = document_quarantine(spark, str(tmp_path)).select("source_file", "reason")
+    assert tuples(quarantined) == [("raw/json/a/empty.json", "empty")]
     assert_same_rows(landings(spark, str(tmp_path)).select("source_league_id"), [(0,), (7,), (8,)])
 
 

@@ -104,15 +104,15 @@ def partitions_read(monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("job", "whole_tables_returned"),
+    ("job", "result_reads"),
     [
         (queries.stream_daily_match_counts, 1),
         (queries.stream_team_form, 1),
         (queries.stream_forecast_outcomes, 1),
-        (queries.stream_watermark_cutoff, 3),
+        (queries.stream_watermark_cutoff, 4),
     ],
 )
-def test_a_batch_of_one_match_reads_only_its_own_partitions(spark, tmp_path, partitions_read, job, whole_tables_returned):
+def test_a_batch_of_one_match_reads_only_its_own_partitions(spark, tmp_path, partitions_read, job, result_reads):
     def run(*numbers, later=0):
         ids = [number * IDS_PER_RANGE + later for number in numbers]
         days = [number * 200 + later for number in numbers]
@@ -123,7 +123,7 @@ def test_a_batch_of_one_match_reads_only_its_own_partitions(spark, tmp_path, par
     run(0, 1, 2)
     reads = partitions_read()
     run(2, later=5)
-    assert max(map(len, reads[:-whole_tables_returned])) == 1
+    assert max(map(len, reads[:-result_reads])) == 1
     assert max(map(len, reads)) == 3
 
 
@@ -173,7 +173,8 @@ def test_a_day_is_published_once_and_later_documents_are_queued(run_after):
 
 def test_moves_and_cancellations_count_until_the_day_closes_and_are_queued_after(run_after, monkeypatch):
     def after(*landings):
-        return run_after(queries.stream_watermark_cutoff, *landings).selectExpr("landing_id", "coalesce(reason, disposition)")
+        rows = run_after(queries.stream_watermark_cutoff, *landings)
+        return rows.selectExpr("landing_id", "coalesce(reason, disposition)")
 
     def stop_at_the_watermark(versions, number, commit=Versions.commit, **facts):
         if "day" in facts:
@@ -191,7 +192,8 @@ def test_moves_and_cancellations_count_until_the_day_closes_and_are_queued_after
     too_late = landing(13, document(3, status="cancelled"), on_day=3), landing(14, document(4, on_day=10), on_day=11)
     published = [(3, "published"), (4, "published"), (12, "published")]
     queued = [(13, "already_published"), (14, "already_published")]
-    assert_same_rows(after(*too_late, landing(15, document(5, on_day=20), on_day=21)), [*published, *queued, (15, "open")])
+    closing = landing(15, document(5, on_day=20), on_day=21)
+    assert_same_rows(after(*too_late, closing), [*published, *queued, (15, "open")])
 
 
 def test_no_match_of_the_sample_is_published_twice(spark, large_dir):

@@ -24,9 +24,10 @@ def player(player_id, rating=None, **changes):
     return {"id": player_id, "performance": {"rating": rating, "substitutionEvents": events}}
 
 
+PASSES_TWICE = [{"key": "passes", "stats": [400, "n/a"]}, {"key": "passes", "stats": [1, 1]}]
 OPENING = {
     "shotmap": {"shots": [{"teamId": 1, "expectedGoals": 0.5}, {"teamId": 1, "expectedGoals": 0.9, "isOwnGoal": True}]},
-    "stats": {"Periods": {"All": {"stats": [{"stats": [{"key": "passes", "stats": pair} for pair in ([400, "n/a"], [1, 1])]}]}}},
+    "stats": {"Periods": {"All": {"stats": [{"stats": PASSES_TWICE}]}}},
     "lineup": {
         "homeTeam": {
             "id": 1,
@@ -36,11 +37,11 @@ OPENING = {
         }
     },
 }
-RETURN = {"lineup": {"awayTeam": {"id": 1, "starters": [player(10, 5.0), player(12), player(13)], "unavailable": [player(11)]}}}
+ROTATED = {"id": 1, "starters": [player(10, 5.0), player(12), player(13)], "unavailable": [player(11)]}
 MATCHES = (
     document(1, (1, 2), (2, 0), content=OPENING),
     document(2, (3, 1), (1, 1)),
-    document(3, (2, 1), (1, 0), on_day=14, content=RETURN),
+    document(3, (2, 1), (1, 0), on_day=14, content={"lineup": {"awayTeam": ROTATED}}),
     document(4, (1, 2), (0, 0), on_day=15, parentLeagueSeason=None),
     document(5, (1, 3), (5, 0), on_day=16, status="started"),
 )
@@ -92,7 +93,8 @@ EXPECTED = {
         "predicted != 'away_win'",
         "predicted actual forecasts share_of_predicted share_of_actual",
         [
-            *[("home_win", "home_win", 1, 0.5, 1.0), ("home_win", "draw", 1, 0.5, 1.0), ("home_win", "away_win", 0, 0.0, None)],
+            *[("home_win", "home_win", 1, 0.5, 1.0), ("home_win", "draw", 1, 0.5, 1.0)],
+            ("home_win", "away_win", 0, 0.0, None),
             *[("draw", "home_win", 0, None, 0.0), ("draw", "draw", 0, None, 0.0), ("draw", "away_win", 0, None, None)],
         ],
     ),
@@ -154,7 +156,12 @@ EXPECTED = {
     "player_season_totals": (
         "true",
         "player_id starts sub_appearances unused_sub unavailable minutes avg_rating",
-        [(10, 2, 0, 0, 0, 150, 6.5), (11, 1, 0, 0, 1, 90, None), (12, 1, 1, 0, 0, 120, 6.0), (13, 1, 0, 1, 0, 90, None)],
+        [
+            (10, 2, 0, 0, 0, 150, 6.5),
+            (11, 1, 0, 0, 1, 90, None),
+            (12, 1, 1, 0, 0, 120, 6.0),
+            (13, 1, 0, 1, 0, 90, None),
+        ],
     ),
     "match_feature_table": (
         "match_id IN (1, 3)",
