@@ -29,8 +29,10 @@ from matchmart.llm.text import BETWEEN_SPACES, Words, bounds_of, list_array, ove
 from matchmart.llm.tiles import Tile
 from matchmart.operators.skew import SALT, HotKeys
 
-# The sieve reads so many shingles more than a set may lack, so that a shared line or two doesn't get it through.
-SIEVE_MARGIN = 16
+# A set's head has as many shingles as the set can spare, and a margin of this many and a twelfth of its size.
+# Shared lines and stock phrases stay within the margin, so they don't get a set through the sieve.
+SIEVE_MARGIN = 24
+SIEVE_MARGIN_DIVISOR = 12
 
 _NEIGHBOURHOOD = ["hub", "band"]
 _TILE = [*_NEIGHBOURHOOD, "probe_block", "target_block"]
@@ -108,9 +110,10 @@ class _Join:
     def __init__(self, documents: DataFrame, similarity: Similarity, keep: Keep):
         self.similarity, self.keep = similarity, keep
         texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-        heads = keep(self._shingled(texts, whole=False))
-        self.members = self._classes(heads)
-        sieved = measured(keep(self._sieve(heads)))
+        with scratch(documents.sparkSession) as keep_briefly:
+            heads = keep_briefly(self._shingled(texts, whole=False))
+            self.members = self._classes(heads)
+            sieved = measured(keep(self._sieve(heads)))
         sets = self._shingled(texts.join(sieved, "doc_id"), whole=True).where("digest = wanted_digest")
         self.sets = keep(sets.select("doc_id", "size", "shingles").dropDuplicates(["doc_id"]))
         self.seats = keep(self._seats(keep(self._prefixes())))
@@ -150,20 +153,22 @@ class _Join:
         return tiles.applyInArrow(pairs, "class_id long, other_id long, n_shared long, jaccard double").distinct()
 
     def _shingled(self, texts: DataFrame, whole: bool) -> DataFrame:
-        """Replace each text by the size, digest and sorted shingles of its set: all, or those that the sieve needs."""
+        """Replace each text by the size, digest and sorted shingles of its set: all, or its head, the smallest."""
         length, lacking = self.similarity.words, 1 - self.similarity.ratio
 
         def shingle(strings: list[str]) -> pa.Array:
             sets = Words(strings, BETWEEN_SPACES).shingle_sets(length)
             sizes = np.array([len(own) for own in sets], np.int64)
-            kept = np.minimum(sizes, sizes if whole else sizes * lacking.numerator // lacking.denominator + SIEVE_MARGIN)
+            head = sizes * lacking.numerator // lacking.denominator + SIEVE_MARGIN + sizes // SIEVE_MARGIN_DIVISOR
+            kept = sizes if whole else np.minimum(sizes, head)
             return struct_array(
                 size=sizes,
                 digest=pa.array([xxhash.xxh3_128_digest(own) for own in sets], pa.binary()),
                 shingles=list_array(np.concatenate([own[:end] for own, end in zip(sets, kept)]), bounds_of(kept)),
             )
 
-        described = texts.withColumn("set", over_texts(texts, shingle, "size long, digest binary, shingles array<long>"))
+        returns = "size long, digest binary, shingles array<long>"
+        described = texts.withColumn("set", over_texts(texts, shingle, returns))
         return described.select("*", "set.*").drop("text", "set")
 
     def _classes(self, heads: DataFrame) -> DataFrame:
@@ -178,14 +183,16 @@ class _Join:
     def _sieve(self, heads: DataFrame) -> DataFrame:
         """The classes that may have a link.
 
-        The smallest SIEVE_MARGIN common shingles of two linked sets lie in both heads. So a head with more shingles
-        that no other head has than its set can spare rules out every link.
+        Two linked sets have at least the smaller one's margin of common shingles in both heads. So a head that shares
+        fewer shingles with all other heads than the margin of its smallest possible partner rules out every link.
         """
         postings = heads.select("doc_id", F.explode("shingles").alias("shingle"))
         owners = postings.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), _count()).where("count = 1")
         private = owners.groupBy("doc_id").agg(F.count("*").alias("private"))
         classes = self.members.where("doc_id = class_id AND size > 0").join(private, "doc_id", "left")
-        is_open = (F.coalesce("private", F.lit(0)) <= self.similarity.spare("size")) | (F.col("n_rows") > 1)
+        spare = self.similarity.spare("size")
+        most_private = spare + F.ceil(spare / SIEVE_MARGIN_DIVISOR)
+        is_open = (F.coalesce("private", F.lit(0)) <= most_private) | (F.col("n_rows") > 1)
         return classes.where(is_open).selectExpr("doc_id", "digest AS wanted_digest")
 
     def _prefixes(self) -> DataFrame:
@@ -230,7 +237,7 @@ class _Join:
         return placed.select("*", F.inline(F.concat(as_probe, as_target))).where("target OR label != hub")
 
     def _with_sets(self, seats: DataFrame) -> DataFrame:
-        return seats.join(self.sets.drop("size").hint("merge"), "doc_id")
+        return self.sets.drop("size").join(measured(seats), "doc_id")
 
     def _connect(self, tiles: DataFrame) -> DataFrame:
         """The seats of each tile, labelled with the smallest label that they reach within it."""
