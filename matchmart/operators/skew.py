@@ -38,12 +38,9 @@ def fits_broadcast(rows: DataFrame, share: float = 1.0) -> bool:
     return size <= share * int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def broadcast_if_small(rows: DataFrame, otherwise: str = "merge") -> DataFrame:
-    """Hint a broadcast of stored rows if their measured size allows it, and `otherwise` a shuffled join.
-
-    "shuffle_hash" suits rows that are tiny beside those they are joined to, which then needn't be sorted.
-    """
-    return rows.hint("broadcast" if fits_broadcast(rows) else otherwise)
+def broadcast_if_small(rows: DataFrame, share: float = 1.0) -> DataFrame:
+    """Hint a broadcast of stored rows if their measured size allows it, and otherwise a shuffled join."""
+    return rows.hint("broadcast" if fits_broadcast(rows, share) else "merge")
 
 
 def distinct_keys(rows: DataFrame, *columns: str) -> DataFrame:

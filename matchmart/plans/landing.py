@@ -31,8 +31,10 @@ def land_finished_matches(
     plan = materialize(wanted_documents(configs, entries).join(documents, "match_id", "left"))
     due, settled = plan.where("landing_id IS NOT NULL"), plan.where("landing_id IS NULL")
     if log.exists():
-        intact = materialize(intact_objects(due.join(log.read(), [*_OBJECT, "body_hash"]), root, "object_key"))
-        due, settled = materialize(due.join(intact, _OBJECT, "anti")), intact.unionByName(settled, True)
+        logged = due.join(log.read().drop(*LANDING_ORDER), [*_OBJECT, "body_hash"])
+        intact = materialize(intact_objects(logged, root, "object_key"))
+        due = materialize(due.join(intact, _OBJECT, "anti"))
+        settled = intact.unionByName(settled, allowMissingColumns=True)
 
     written = materialize(writing_objects(with_bodies(due, source), root, "object_key", "body"))
     log.upsert(written.select(*_OBJECT, *LANDING_ORDER, "body_hash", "size", "modified_ns"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.extraction.fixtures import latest_entries
-from matchmart.functions.outcomes import SIDES, both_sides, opposing, own, points
+from matchmart.functions.outcomes import CHANCE_COLUMNS, SIDES, both_sides, opposing, own, points
 from matchmart.functions.values import from_text, split_score
 from matchmart.operators.latest import latest_per_key
 from matchmart.operators.skew import dimension_join, shuffle_partitions
