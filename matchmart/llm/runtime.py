@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart import session
-from matchmart.operators.skew import fits_broadcast, hot_key_join
+from matchmart.operators.skew import broadcast_if_small, fits_broadcast, hot_key_join
 from matchmart.sources.folders import Folder
 
 Keep = Callable[[DataFrame], DataFrame]
@@ -82,7 +82,7 @@ def scratch(spark: SparkSession) -> Iterator[Keep]:
 
 def measured(lookup: DataFrame) -> DataFrame:
     """Stored rows, hinted for a broadcast only if their measured size allows it."""
-    return lookup.hint("broadcast" if fits_broadcast(lookup, BROADCAST_SHARE) else "merge")
+    return broadcast_if_small(lookup, BROADCAST_SHARE)
 
 
 def lookup_join(
