@@ -34,7 +34,11 @@ from matchmart.operators.skew import SALT, HotKeys
 SIEVE_MARGIN = 24
 SIEVE_MARGIN_DIVISOR = 12
 
+# One set in so many also sits in a second block, which ties the blocks of a large group of near copies together.
+BRIDGE_EVERY = 8
+
 _NEIGHBOURHOOD = ["hub", "band"]
+_OWN_LABELS = ("doc_id AS label", "hub AS main_label")
 _TILE = [*_NEIGHBOURHOOD, "probe_block", "target_block"]
 
 
@@ -74,7 +78,7 @@ def similarity_components(documents: DataFrame, similarity: Similarity = Similar
     """
     with scratch(prepare(documents.sparkSession)) as keep:
         join = _Join(documents, similarity, keep)
-        components = connected_components(join.spanning_links(), keep).toDF("class_id", "component")
+        components = join.components().toDF("class_id", "component")
         members = lookup_join(join.members, components, ["class_id"], ["doc_id"], "left")
         component = F.coalesce("component", "class_id").alias("component_id")
         return store(members.select("doc_id", F.col("size").alias("n_shingles"), "class_id", component, "n_rows"))
@@ -118,25 +122,26 @@ class _Join:
         self.sets = keep(sets.select("doc_id", "size", "shingles").dropDuplicates(["doc_id"]))
         self.seats = keep(self._seats(keep(self._prefixes())))
 
-    def spanning_links(self) -> DataFrame:
-        """Enough links to connect every component, found in time linear in a group of near copies.
+    def components(self) -> DataFrame:
+        """As `connected_components` of all links, in time linear in a group of near copies.
 
-        First each block is connected within itself and to the hub. Only sets that then still aren't connected to the
-        hub have to meet the other blocks.
+        First each block is connected within itself. Only the sets that then still lie outside the largest component
+        of their neighbourhood have to meet its other blocks.
         """
         crowded = self.keep(self._blocks(self.seats, "blocks").where("blocks > 1"))
         seats = lookup_join(self.seats, crowded, _NEIGHBOURHOOD, ["doc_id"], "left").fillna({"blocks": 1})
-        blocks = F.when(F.col("doc_id") == F.col("hub"), _all_blocks("blocks")).otherwise(F.array(_block("blocks")))
-        flags = {"probe_block": F.lit(0), "probe": F.lit(True), "target": F.lit(True)}
-        tiles = self._with_sets(seats).withColumn("target_block", F.explode(blocks)).withColumns(flags)
-        labelled = self.keep(self._connect(tiles))
-        links = labelled.select("doc_id", "label")
-
-        unsettled = lookup_join(labelled.where("doc_id != hub"), crowded, _NEIGHBOURHOOD, ["doc_id"], "semi")
-        if unsettled.where("label != hub").isEmpty():
-            return links
-        merged = self._connect(self._crossed(unsettled.drop("former_label")))
-        return links.union(merged.select("former_label", "label"))
+        second = F.pmod(F.xxhash64("hub", "doc_id"), F.col("blocks").cast("long") * BRIDGE_EVERY)
+        blocks = F.array(_block("blocks"), F.when(second < F.col("blocks"), second).otherwise(_block("blocks")))
+        tiles = self._with_sets(seats).withColumn("target_block", F.explode(F.array_distinct(blocks)))
+        tiles = tiles.selectExpr("*", *_OWN_LABELS, "0 AS probe_block", "true AS probe", "true AS target")
+        components = connected_components(self._merged_labels(tiles), self.keep)
+
+        crowded_seats = lookup_join(self.seats, crowded, _NEIGHBOURHOOD, ["doc_id"], "semi")
+        labelled = self.keep(self._labelled(crowded_seats, components))
+        if labelled.where("label != main_label").isEmpty():
+            return components
+        further = self.keep(self._merged_labels(self._crossed(labelled)))
+        return components if further.isEmpty() else connected_components(components.union(further), self.keep)
 
     def all_links(self) -> DataFrame:
         """Every linked pair of classes, once."""
@@ -149,7 +154,7 @@ class _Join:
             jaccard = shared / (tile.sizes[probes] + tile.sizes[targets] - shared)
             return pa.table({"class_id": smaller, "other_id": larger, "n_shared": shared, "jaccard": jaccard})
 
-        tiles = self._crossed(self.seats).groupBy(*_TILE)
+        tiles = self._crossed(self.seats.selectExpr("*", *_OWN_LABELS)).groupBy(*_TILE)
         return tiles.applyInArrow(pairs, "class_id long, other_id long, n_shared long, jaccard double").distinct()
 
     def _shingled(self, texts: DataFrame, whole: bool) -> DataFrame:
@@ -216,7 +221,15 @@ class _Join:
         buckets = postings.groupBy("shingle", "band").agg(F.min("doc_id").alias("hub"), _count())
         hubs = self.keep(buckets.where("count > 1").drop("count"))
         seats = lookup_join(postings.drop("prefix"), hubs, ["shingle", "band"], ["doc_id"])
-        return seats.select(*_NEIGHBOURHOOD, "doc_id", "size").distinct().withColumn("label", F.col("doc_id"))
+        return seats.select(*_NEIGHBOURHOOD, "doc_id", "size").distinct()
+
+    def _labelled(self, seats: DataFrame, components: DataFrame) -> DataFrame:
+        """The seats with their component as `label`, and the most frequent in their neighbourhood as `main_label`."""
+        labelled = seats.join(components.toDF("doc_id", "label"), "doc_id", "left")
+        labelled = self.keep(labelled.withColumn("label", F.coalesce("label", "doc_id")))
+        sizes = labelled.groupBy(*_NEIGHBOURHOOD, "label").count()
+        largest = sizes.groupBy(*_NEIGHBOURHOOD).agg(F.max(F.struct("count", "label"))["label"].alias("main_label"))
+        return lookup_join(labelled, self.keep(largest), _NEIGHBOURHOOD, ["doc_id"])
 
     def _blocks(self, seats: DataFrame, name: str) -> DataFrame:
         """Into how many blocks the given seats of each neighbourhood are dealt."""
@@ -224,8 +237,9 @@ class _Join:
         return seats.groupBy(*_NEIGHBOURHOOD).agg(F.ceil(needed).cast("int").alias(name))
 
     def _crossed(self, seats: DataFrame) -> DataFrame:
-        """Tiles in which every set that isn't labelled as its hub meets every set of its neighbourhood."""
-        grids = self._blocks(seats.where("label != hub"), "rows").join(self._blocks(seats, "columns"), _NEIGHBOURHOOD)
+        """Tiles in which every set without the main label meets every set of its neighbourhood."""
+        probes = seats.where("label != main_label")
+        grids = self._blocks(probes, "rows").join(self._blocks(seats, "columns"), _NEIGHBOURHOOD)
         placed = self._with_sets(lookup_join(seats, self.keep(grids), _NEIGHBOURHOOD, ["doc_id"]))
 
         def place(row: Column, column: Column, probe: bool) -> Column:
@@ -234,21 +248,21 @@ class _Join:
 
         as_probe = F.transform(_all_blocks("columns"), lambda column: place(_block("rows"), column, True))
         as_target = F.transform(_all_blocks("rows"), lambda row: place(row, _block("columns"), False))
-        return placed.select("*", F.inline(F.concat(as_probe, as_target))).where("target OR label != hub")
+        return placed.select("*", F.inline(F.concat(as_probe, as_target))).where("target OR label != main_label")
 
     def _with_sets(self, seats: DataFrame) -> DataFrame:
         return self.sets.drop("size").join(measured(seats), "doc_id")
 
-    def _connect(self, tiles: DataFrame) -> DataFrame:
-        """The seats of each tile, labelled with the smallest label that they reach within it."""
+    def _merged_labels(self, tiles: DataFrame) -> DataFrame:
+        """Each label that reaches a smaller one within some tile, with the smallest there."""
         ratio = self.similarity.ratio
 
-        def relabel(rows: pa.Table) -> pa.Table:
-            seats = rows.select([*_NEIGHBOURHOOD, "doc_id", "size", "label"]).rename_columns({"label": "former_label"})
-            return seats.append_column("label", pa.array(Tile(rows, ratio).connect()))
+        def merge(rows: pa.Table) -> pa.Table:
+            labels, firsts = np.unique(rows["label"].to_numpy(), return_index=True)
+            reached = Tile(rows, ratio).connect()[firsts]
+            return pa.table({"label": labels[reached < labels], "reached": reached[reached < labels]})
 
-        schema = "hub long, band int, doc_id long, size long, former_label long, label long"
-        return tiles.groupBy(*_TILE).applyInArrow(relabel, schema)
+        return tiles.groupBy(*_TILE).applyInArrow(merge, "label long, reached long")
 
 
 def _count() -> Column:

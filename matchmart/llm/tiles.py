@@ -13,10 +13,10 @@ BITS_PER_SHINGLE = 4
 
 
 class Tile:
-    """Sets of one neighbourhood and size band, as rows of hub, doc_id, label, probe, target and shingles.
+    """Sets of one neighbourhood and size band, as rows of doc_id, label, main_label, probe, target and shingles.
 
-    Rows with one label are known to be connected. Probes are compared with targets, and those labelled as the hub
-    are never probes. Two other sets meet only with the smaller doc_id as the probe.
+    Rows with one label are known to be connected. Probes are compared with targets, and those with the main
+    label are never probes. Two other sets meet only with the smaller doc_id as the probe.
     """
 
     def __init__(self, rows: pa.Table, threshold: Fraction):
@@ -27,15 +27,15 @@ class Tile:
         self.ids = rows["doc_id"].to_numpy()
         self.labels = rows["label"].to_numpy().copy()
         self.threshold = threshold
-        self._with_hub = self.labels == rows["hub"][0].as_py()
-        self._probes = np.flatnonzero(rows["probe"].to_numpy() & ~self._with_hub)
+        self._is_main = self.labels == rows["main_label"][0].as_py()
+        self._probes = np.flatnonzero(rows["probe"].to_numpy() & ~self._is_main)
         self._is_target = rows["target"].to_numpy()
         self._bitmaps = self._signatures()
 
     def links(self) -> Iterator[tuple[int, int, int]]:
         """Probe, target and overlap of the linked rows whose labels differ when their turn comes."""
         for probe in self._probes:
-            is_open = (self.labels != self.labels[probe]) & (self._with_hub | (self.ids > self.ids[probe]))
+            is_open = (self.labels != self.labels[probe]) & (self._is_main | (self.ids > self.ids[probe]))
             fits = self._suffices(np.minimum(self.sizes, self.sizes[probe]), self.sizes + self.sizes[probe])
             targets = np.flatnonzero(is_open & fits & self._is_target)
             totals = self.sizes[targets] + self.sizes[probe]

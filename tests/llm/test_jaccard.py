@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from matchmart.llm import queries
+from matchmart.llm import jaccard, queries
 from matchmart.llm.components import connected_components
 from matchmart.llm.jaccard import Similarity, drop_near_duplicates, similar_pairs, similarity_components
 from matchmart.llm.runtime import store
@@ -44,7 +44,7 @@ def smallest_reachable(nodes, pairs) -> dict[int, int]:
 def tile_of(sets: list[np.ndarray]) -> Tile:
     numbers = np.arange(len(sets))
     flags = dict.fromkeys(("probe", "target"), numbers >= 0)
-    rows = pa.table({"hub": 0 * numbers, "doc_id": numbers, "label": numbers, "shingles": sets} | flags)
+    rows = pa.table({"main_label": 0 * numbers, "doc_id": numbers, "label": numbers, "shingles": sets} | flags)
     return Tile(rows, Fraction(4, 5))
 
 
@@ -99,6 +99,22 @@ def test_components_equal_brute_force_with_tiny_tiles_and_no_broadcasts(strained
     assert_same_rows(found.select("doc_id", "n_shingles", "component_id"), expected)
 
 
+def test_a_large_group_is_not_compared_block_by_block_even_if_its_hub_is_a_stranger(spark, monkeypatch):
+    crossed, seats = jaccard._Join._crossed, []
+
+    def counted(join, labelled):
+        seats.append(crossed(join, labelled).count())
+        return crossed(join, labelled)
+
+    monkeypatch.setattr(jaccard._Join, "_crossed", counted)
+    shared = " ".join(words(1, 104))
+    stranger = " ".join(words(1, 104) + words(2, 24))
+    group = [(key, f"{shared} copy{key} ends here") for key in range(1, 600)]
+    found = similarity_components(documents(spark, [(0, stranger), *group]), Similarity(block_sets=40))
+    assert dict(tuples(found.groupBy("component_id").count())) == {0: 1, 1: 599}
+    assert 0 < sum(seats) < 2 * len(group)
+
+
 def test_pairs_equal_brute_force_for_other_parameters(spark, corpus):
     sets = {key: shingles(text, 3) for key, text in corpus.items()}
     classes = {key: min(other for other in sets if sets[other] == own) if own else key for key, own in sets.items()}
