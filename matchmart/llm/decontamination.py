@@ -32,6 +32,9 @@ from matchmart.llm.text import (
 FILTER_INDEX_BITS = 22
 _FILTER_SHIFTS = (0, 6, 12, 18, 24, 30)
 
+# The items that one excerpt hits are verified in at most so many lots, each of which carries the excerpt once.
+_LOTS_PER_EXCERPT = 32
+
 _EXCERPT_SCHEMA = "words binary, starts binary, ends binary, hits array<struct<seed: long, place: int>>"
 
 
@@ -106,10 +109,11 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule
         excerpts = keep(excerpts.withColumn("excerpt", F.monotonically_increasing_id()))
 
         hits = lookup_join(excerpts.select("excerpt", F.inline("hits")), item_seeds, ["seed"], ["excerpt"])
-        shifts = keep(hits.selectExpr("excerpt", "item", "place - item_place AS shift").distinct())
-        item_words = items.selectExpr("item", "item_id", "words AS item_words")
-        alignments = lookup_join(shifts, item_words, ["item"], ["excerpt"]).join(excerpts.drop("hits"), "excerpt")
-        return store(_verified(alignments, rule).distinct())
+        shifts = keep(hits.groupBy("excerpt", "item").agg(F.expr("collect_set(place - item_place) AS shifts")))
+        aligned = lookup_join(shifts, items.select("item", "item_id", "words"), ["item"], ["excerpt"])
+        lots = aligned.groupBy("excerpt", F.pmod(F.hash("item"), F.lit(_LOTS_PER_EXCERPT)).alias("lot"))
+        lots = lots.agg(F.collect_list(F.struct("item_id", "words", "shifts")).alias("items"))
+        return store(_verified(lots.join(excerpts.drop("hits"), "excerpt"), rule).distinct())
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
@@ -214,21 +218,24 @@ def _around(words: Words, places: np.ndarray, seeds: np.ndarray, reach: int) ->
     }
 
 
-def _verified(alignments: DataFrame, rule: OverlapRule) -> DataFrame:
+def _verified(lots: DataFrame, rule: OverlapRule) -> DataFrame:
     figures = ("start", "end", "n_words", "n_substituted")
 
     def overlaps(batch: pa.RecordBatch) -> Iterator[tuple[int, ...]]:
-        for index, row in enumerate(batch.to_pylist()):
-            words, item = (np.frombuffer(row[name], np.uint64) for name in ("words", "item_words"))
-            starts, ends = (np.frombuffer(row[name], np.int32) for name in ("starts", "ends"))
-            for first, last, matches in rule.verify(words, item, row["shift"]):
-                yield index, starts[first], ends[last], last - first + 1, last - first + 1 - matches
+        """The index of the lot, that of the item among all of the batch, and the figures."""
+        items = ((row, lot, item) for row, lot in enumerate(batch.to_pylist()) for item in lot["items"])
+        for index, (row, lot, item) in enumerate(items):
+            words, item_words = (np.frombuffer(owner["words"], np.uint64) for owner in (lot, item))
+            starts, ends = (np.frombuffer(lot[name], np.int32) for name in ("starts", "ends"))
+            for shift in item["shifts"]:
+                for first, last, matches in rule.verify(words, item_words, shift):
+                    yield row, index, starts[first], ends[last], last - first + 1, last - first + 1 - matches
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, *values = np.array(list(overlaps(batch)), np.int32).reshape(-1, len(figures) + 1).T
-            ids = {name: batch[name].take(rows) for name in ("doc_id", "item_id")}
-            yield pa.record_batch(ids | dict(zip(figures, values)))
+            rows, items, *values = np.array(list(overlaps(batch)), np.int32).reshape(-1, len(figures) + 2).T
+            item_ids = batch["items"].flatten().field("item_id").take(items)
+            yield pa.record_batch([batch["doc_id"].take(rows), item_ids, *values], ["doc_id", "item_id", *figures])
 
-    ids_schema = alignments.select("doc_id", "item_id").schema.toDDL()
-    return alignments.mapInArrow(verify, ", ".join([ids_schema, *(f"{name} int" for name in figures)]))
+    ids_schema = lots.selectExpr("doc_id", "items[0].item_id AS item_id").schema.toDDL()
+    return lots.mapInArrow(verify, ", ".join([ids_schema, *(f"{name} int" for name in figures)]))

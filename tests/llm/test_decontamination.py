@@ -66,6 +66,12 @@ def test_odd_rows_are_reported_and_filtered(spark):
     assert_same_rows(kept.select("doc_id", "text"), halves + clean)
 
 
+def test_a_passage_repeated_thousands_of_times_is_found_each_time(spark):
+    item = " ".join(words(9, 30))
+    found = find_overlaps(documents(spark, [(1, f"{item} " * 5000)]), documents(spark, [(2, item)], "item_id"))
+    assert_same_rows(found.select("start", "n_words"), [(copy * (len(item) + 1), 30) for copy in range(5000)])
+
+
 def test_either_table_may_be_empty(spark):
     one = [(1, prose(1))]
     assert decontaminate(documents(spark, one), documents(spark, [], "item_id")).count() == 1
