@@ -35,7 +35,6 @@ PARQUET_OPTIONS = {
     "parquet.block.size": str(16 * 1024 * 1024),
 }
 
-_ARCHIVE = "matchmart-library.zip"
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -45,9 +44,9 @@ def prepare(spark: SparkSession) -> SparkSession:
     if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
     if spark.sparkContext not in _supplied:
-        folder = Folder(spark, session.output_root(spark))
-        folder.publish(_ARCHIVE, _library_archive())
-        spark.sparkContext.addPyFile(f"{folder.qualified()}/{_ARCHIVE}")
+        folder, archive = Folder(spark, session.output_root(spark)), f"matchmart-{uuid.uuid4().hex}.zip"
+        folder.publish(archive, _library_archive())
+        spark.sparkContext.addPyFile(f"{folder.qualified()}/{archive}")
         _supplied.add(spark.sparkContext)
     return spark
 
