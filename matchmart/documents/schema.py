@@ -83,6 +83,7 @@ _EVENTS = _list(
     swap=ArrayType(_NAMED),
     goalDescription=TEXT,
     halfStrShort=TEXT,
+    isPenaltyShootoutEvent=FLAG,
 )
 
 _HEADER = _object(
@@ -107,10 +108,13 @@ _PLAYERS = _list(
     positionId=WHOLE,
     usualPlayingPositionId=WHOLE,
     shirtNumber=TEXT,
+    isCaptain=FLAG,
     performance=_object(rating=NUMBER, substitutionEvents=_list(type=TEXT, time=WHOLE, reason=TEXT)),
     unavailability=_object(type=TEXT, expectedReturn=TEXT),
 )
-_LINEUP = _object(id=ID, name=TEXT, formation=TEXT, starters=_PLAYERS, subs=_PLAYERS, unavailable=_PLAYERS)
+_LINEUP = _object(
+    id=ID, name=TEXT, formation=TEXT, coach=_NAMED, starters=_PLAYERS, subs=_PLAYERS, unavailable=_PLAYERS
+)
 
 # A statistic's values stay text, since some are written like "412 (86%)".
 _STAT_ITEMS = _list(key=TEXT, title=TEXT, type=TEXT, stats=ArrayType(TEXT), highlighted=TEXT)
@@ -135,6 +139,13 @@ _SHOTS = _list(
     period=TEXT,
     isOwnGoal=FLAG,
     keeperId=ID,
+    blockedX=NUMBER,
+    blockedY=NUMBER,
+    goalCrossedY=NUMBER,
+    goalCrossedZ=NUMBER,
+    onGoalShot=_object(x=NUMBER, y=NUMBER),
+    isSavedOffLine=FLAG,
+    isFromInsideBox=FLAG,
 )
 
 _PLAYER_STAT = _object(key=TEXT, stat=_object(value=NUMBER, total=NUMBER, type=TEXT))
@@ -144,6 +155,7 @@ _PLAYER_STATS = _object(
     teamId=ID,
     isGoalkeeper=FLAG,
     stats=_list(title=TEXT, key=TEXT, stats=_map(_PLAYER_STAT)),
+    shotmap=_SHOTS,
 )
 
 _FORM_TEAM = _object(id=ID, name=TEXT, isOurTeam=FLAG)

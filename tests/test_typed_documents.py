@@ -6,10 +6,11 @@ import pytest
 
 from matchmart.catalog import jobs
 from matchmart.sources.feed import TYPED_DOCUMENTS_SETTING
-from matchmart.warehouse.queries import dim_leagues, typed_document_read
+from matchmart.sources.tables import read_outputs
+from matchmart.warehouse.queries import dim_leagues, fact_match_info, typed_document_read
 from tests.awkward import awkward_feed
-from tests.comparing import assert_as_stated
-from tests.feeds import write_feed
+from tests.comparing import assert_as_stated, assert_same_rows, tuples
+from tests.feeds import document, landing, starters, write_feed
 
 # Between them, these jobs read every section of a document.
 JOBS = (
@@ -61,3 +62,21 @@ def test_only_the_used_columns_are_read(from_typed, bodiless_dir, capsys):
     (scanned,) = (line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema"))
     assert "leagueName" in scanned
     assert not any(unused in scanned for unused in ("matchName", "content", "body"))
+
+
+def test_officials_awarded_results_and_rare_details_are_kept(spark, tmp_path):
+    events = [{"type": "Goal"}, {"type": "Half", "halfStrShort": "HT"}, {"type": "Goal", "goalDescription": "Header"}]
+    facts = {"infoBox": {"Referee": {"name": "R"}, "Stadium": {"country": "C"}}, "events": {"events": events}}
+    content = starters({"isCaptain": "true"}) | {"matchFacts": facts, "shotmap": {"shots": [{"goalCrossedZ": 1.5}]}}
+    awarded = document(1, content=content)
+    awarded["header"]["status"]["awarded"] = True
+    data_dir = write_feed(tmp_path, {"match_documents": [landing(1, awarded), landing(2, document(2))]})
+    assert_same_rows(
+        fact_match_info(spark, data_dir).drop("match_status", "home_score", "away_score"),
+        [(1, True, "R", "C", [None, "Header"], ["HT"]), (2, None, None, None, [], [])],
+    )
+
+    typed_document_read(spark, data_dir, f"{tmp_path}/out")
+    typed = read_outputs(spark, f"{tmp_path}/out/raw/typed").accepted.where("match_id = 1").select("document.content.*")
+    details = typed.select("lineup.homeTeam.starters.isCaptain", "shotmap.shots.goalCrossedZ")
+    assert tuples(details) == [([True], [1.5])]
