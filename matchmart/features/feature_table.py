@@ -36,7 +36,7 @@ def match_feature_table(landings: DataFrame, size: int = FORM_GAMES) -> DataFram
         team_timeline(team_games, "side", *MEASURES, match_result().alias("label"))
         .trailing(size, {"games": F.count("*"), **means(*MEASURES), "last_kickoff": F.max("kickoff")})
         .trailing(size, {"venue_points": F.avg("points")}, within=["side"])
-        .transform(lambda rows: rows.withColumn("opposing_form", of_opponent("avg_points")))
+        .across_keys(opposing_form=of_opponent("avg_points"))
         .trailing(size, {"opponent_points": F.avg("opposing_form")})
         .rows.withColumns(
             {

@@ -77,7 +77,7 @@ def opponent_strength(landings: DataFrame, size: int = FORM_GAMES) -> DataFrame:
     return (
         team_timeline(games(played_matches(landings)), "opponent_id", "points", goal_diff)
         .trailing(size, form)
-        .transform(lambda rows: rows.withColumns({f"opponent_{name}": of_opponent(name) for name in form}))
+        .across_keys(**{f"opponent_{name}": of_opponent(name) for name in form})
         .trailing(size, {"schedule_strength": F.avg("opponent_avg_points")})
         .rows.selectExpr(
             "match_id",

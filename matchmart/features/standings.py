@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from matchmart.features.games import games, of_opponent, played_matches
 from matchmart.functions.outcomes import DRAW_POINTS, WIN_POINTS, own
 from matchmart.functions.times import utc_day
-from matchmart.operators.skew import hot_key_join, salted_join
+from matchmart.operators.skew import dimension_join, hot_key_join
 from matchmart.session import materialize
 
 TABLE = ("parent_league_id", "season")
@@ -70,7 +70,7 @@ def _team_days(team_games: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy(*TABLE, "team_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        salted_join(daily, _match_days(team_games), [*TABLE, "day"], spread_by=["team_id"])
+        dimension_join(daily, materialize(_match_days(team_games)), [*TABLE, "day"], spread_by=["team_id"])
         .withColumns({f"{name}_after": F.sum(name).over(so_far) for name in totals})
         .withColumns({name: F.col(f"{name}_after") - F.col(name) for name in totals})
     )
@@ -116,10 +116,9 @@ def table_position_before_match(landings: DataFrame) -> DataFrame:
         .select(*morning, F.coalesce(F.sum("newcomers").over(earlier_days), F.lit(0)).alias("teams_in_table"))
     )
     ranks = _rank_records(_morning_records(team_days), morning)
-    ranked = hot_key_join(team_days, ranks, [*morning, *RECORD], spread_by=["team_id"], how="left")
-    positions = salted_join(ranked, table_sizes, morning, spread_by=["team_id"]).withColumn(
-        "table_rank", F.when(F.col("played") > 0, F.col("table_rank"))
-    )
+    sized = dimension_join(team_days, materialize(table_sizes), morning, spread_by=["team_id"])
+    ranked = hot_key_join(sized, ranks, [*morning, *RECORD], spread_by=["team_id"], how="left")
+    positions = ranked.withColumn("table_rank", F.when(F.col("played") > 0, F.col("table_rank")))
     return hot_key_join(team_games.drop(*RECORD), positions, [*TABLE, "team_id", "day"], ["match_id"]).select(
         "match_id",
         "team_id",

@@ -20,7 +20,6 @@ BROADCAST_BYTES_SETTING = "spark.matchmart.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 SALT = "_salt"
-DIMENSION_SALTS = 32
 
 _VARYING_TYPES = ("string", "binary")
 
@@ -104,19 +103,6 @@ def hot_key_join(
     return hot.scatter(rows, spread_by).join(hot.replicate(lookup), [*on, SALT], how).drop(SALT)
 
 
-def salted_join(
-    rows: DataFrame, dimension: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join to a dimension that the same plan derives from `rows`: far smaller, but still growing with them.
-
-    Every key, null included, is dealt over several partitions without first looking at the data. Nothing is
-    hinted: Spark broadcasts the dimension only if its shuffled size turns out below the session's threshold.
-    """
-    scattered = rows.withColumn(SALT, F.pmod(F.hash(*spread_by), F.lit(DIMENSION_SALTS)))
-    replicated = dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(DIMENSION_SALTS - 1))))
-    return scattered.join(replicated, [*on, SALT], how).drop(SALT)
-
-
 def dimension_join(
     rows: DataFrame, dimension: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -4,6 +4,9 @@ An ordinary key is one window partition. A hot key is cut by range into blocks o
 splits it evenly even where many rows share a time. Each block is then a partition of its own and is told
 just what it needs of the blocks before it: their totals, their last value or their last few rows.
 The results are those of a plain window.
+
+The two kinds of rows stay apart from step to step, so all windows over ordinary keys can share one shuffle, and
+only the blocks, which a step reads twice, are stored in between.
 """
 
 from __future__ import annotations
@@ -25,11 +28,11 @@ _UNSPLIT = -1
 class Timeline:
     """Rows with a non-null `key` and an `order` that is unique within each key."""
 
-    blocked: DataFrame
+    ordinary: DataFrame
     key: tuple[str, ...]
     order: tuple[str, ...]
-    split: bool = False
-    stored: bool = True
+    blocks: DataFrame | None = None
+    blocks_stored: bool = True
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timeline:
@@ -41,17 +44,30 @@ class Timeline:
         ranges = rows.join(hot.keys, list(key), "semi").repartitionByRange(hot.parts, *key, *order)
         # Range bounds come from a sample, so the blocks are stored before anything reads them twice.
         blocks = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
-        ordinary = rows.join(hot.keys, list(key), "anti").withColumn(_BLOCK, F.lit(_UNSPLIT))
-        return cls(ordinary.unionByName(blocks), tuple(key), tuple(order), split=True)
+        return cls(rows.join(hot.keys, list(key), "anti"), tuple(key), tuple(order), blocks)
+
+    @property
+    def split(self) -> bool:
+        """Whether any key is hot."""
+        return self.blocks is not None
 
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
-        return self.blocked.drop(_BLOCK) if self.split else self.blocked
+        return self.ordinary.unionByName(self.blocks.drop(_BLOCK)) if self.split else self.ordinary
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> Timeline:
-        """Add columns or drop rows between two steps. `change` must keep the columns it doesn't know."""
-        return replace(self, blocked=change(self.blocked), stored=False)
+        """Add columns or drop rows, each row by itself. `change` must keep the columns it doesn't know."""
+        return self._with(change(self.ordinary), change(self.blocks) if self.split else None)
+
+    def across_keys(self, **columns: Column) -> Timeline:
+        """Add columns that look at rows of other keys, such as a window over the two teams of a match."""
+        if not self.split:
+            return self._with(self.ordinary.withColumns(columns))
+        together = self.ordinary.withColumn(_BLOCK, F.lit(_UNSPLIT)).unionByName(self.blocks)
+        rows, is_ordinary = materialize(together.withColumns(columns)), F.col(_BLOCK) == _UNSPLIT
+        ordinary, blocks = rows.where(is_ordinary).drop(_BLOCK), rows.where(~is_ordinary)
+        return replace(self, ordinary=ordinary, blocks=blocks, blocks_stored=True)
 
     def previous(self, **values: Column) -> Timeline:
         """Add each value as it last was, not null, on an earlier row. Wrap it in a struct for a plain lag."""
@@ -87,15 +103,13 @@ class Timeline:
         if where is None:
             return self._framed(aggregates, within, -size, -1)
 
-        def mark(rows: DataFrame) -> DataFrame:
-            marked = rows.withColumn("_counts", F.coalesce(where, F.lit(False)))
-            # One shuffle then serves both windows below.
-            return marked if self.split else marked.repartition(*self.key)
-
         def unpack(rows: DataFrame) -> DataFrame:
             return rows.drop(*aggregates, "_counts").select("*", "_frame.*").drop("_frame")
 
-        framed = self.transform(mark)._framed(aggregates, (*within, "_counts"), 1 - size, 0)
+        marked = self.transform(lambda rows: rows.withColumn("_counts", F.coalesce(where, F.lit(False))))
+        # One shuffle then serves both windows below.
+        marked = replace(marked, ordinary=marked.ordinary.repartition(*self.key))
+        framed = marked._framed(aggregates, (*within, "_counts"), 1 - size, 0)
         frame = {"_frame": F.when(F.col("_counts"), F.struct(*aggregates))}
         carried = replace(framed, key=(*self.key, *within)).previous(**frame)
         return replace(carried, key=self.key).transform(unpack)
@@ -124,44 +138,40 @@ class Timeline:
             ordering = [F.desc(name) for name in order] if backwards else order
             return Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
 
-        in_block = earlier(self._partition(), self.order)
-        local = {name: running(value).over(in_block) for name, value in values.items()}
+        in_key, block = earlier(self.key, self.order), [*self.key, _BLOCK]
+        ordinary = self.ordinary.withColumns({name: combine(running(own).over(in_key)) for name, own in values.items()})
         if not self.split:
-            columns = {name: combine(part) for name, part in local.items()}
-            return self.transform(lambda rows: rows.withColumns(columns))
+            return self._with(ordinary)
 
-        rows = self._reusable()
+        rows = self._reusable_blocks()
         carried = {name: f"_carried_{name}" for name in values}
-        blocks = (
-            rows.where(F.col(_BLOCK) != _UNSPLIT)
-            .groupBy(*self._partition())
-            .agg(*(of_block(value).alias(carried[name]) for name, value in values.items()))
-        )
-        earlier_blocks = earlier(self.key, [_BLOCK])
-        carry = blocks.withColumns({name: running(F.col(name)).over(earlier_blocks) for name in carried.values()})
+        summaries = rows.groupBy(*block).agg(*(of_block(value).alias(carried[name]) for name, value in values.items()))
+        earlier_blocks, in_block = earlier(self.key, [_BLOCK]), earlier(block, self.order)
+        carry = summaries.withColumns({name: running(F.col(name)).over(earlier_blocks) for name in carried.values()})
         # The carry has a row per block of a hot key: a small multiple of the shuffle partitions.
-        joined = rows.join(F.broadcast(carry), self._partition(), "left")
-        columns = {name: combine(part, F.col(carried[name])) for name, part in local.items()}
-        return replace(self, blocked=joined.withColumns(columns).drop(*carried.values()), stored=False)
+        joined = rows.join(F.broadcast(carry), block, "left")
+        columns = {name: combine(running(own).over(in_block), F.col(carried[name])) for name, own in values.items()}
+        return self._with(ordinary, joined.withColumns(columns).drop(*carried.values()))
 
     def _framed(self, aggregates: Mapping[str, Column], within: Sequence[str], start: int, end: int) -> Timeline:
-        frame = Window.partitionBy(*self._partition(), *within).orderBy(*self.order).rowsBetween(start, end)
-        columns = {name: aggregate.over(frame) for name, aggregate in aggregates.items()}
-        if not self.split or start == 0:
-            return self.transform(lambda rows: rows.withColumns(columns))
-        rows = self._reusable()
+        def framed(rows: DataFrame, *partition: str) -> DataFrame:
+            frame = Window.partitionBy(*partition, *within).orderBy(*self.order).rowsBetween(start, end)
+            return rows.withColumns({name: aggregate.over(frame) for name, aggregate in aggregates.items()})
+
+        ordinary = framed(self.ordinary, *self.key)
+        if not self.split:
+            return self._with(ordinary)
+        if start == 0:
+            return self._with(ordinary, framed(self.blocks, *self.key, _BLOCK))
+        rows = self._reusable_blocks()
         borrowed = self._rows_before_blocks(rows, (*self.key, *within), -start)
         padded = rows.withColumn("_own", F.lit(True)).unionByName(borrowed.withColumn("_own", F.lit(False)))
-        return replace(self, blocked=padded.withColumns(columns).where("_own").drop("_own"), stored=False)
+        return self._with(ordinary, framed(padded, *self.key, _BLOCK).where("_own").drop("_own"))
 
     def _rows_before_blocks(self, rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
         """Copies of the `count` rows that precede each block, labelled as belonging to that block."""
         newest_first = Window.partitionBy(*key, _BLOCK).orderBy(*map(F.desc, self.order))
-        tails = (
-            rows.where(F.col(_BLOCK) != _UNSPLIT)
-            .withColumn("_from_end", F.row_number().over(newest_first))
-            .where(F.col("_from_end") <= count)
-        )
+        tails = rows.withColumn("_from_end", F.row_number().over(newest_first)).where(F.col("_from_end") <= count)
         in_order = Window.partitionBy(*key).orderBy(*self.order)
         row = F.struct(*(name for name in rows.columns if name != _BLOCK))
         handovers = tails.select(
@@ -171,8 +181,8 @@ class Timeline:
         )
         return handovers.where(f"_from_end = 1 AND {_BLOCK} IS NOT NULL").select(_BLOCK, F.inline("_tail"))
 
-    def _partition(self) -> list[str]:
-        return [*self.key, _BLOCK] if self.split else list(self.key)
+    def _with(self, ordinary: DataFrame, blocks: DataFrame | None = None) -> Timeline:
+        return replace(self, ordinary=ordinary, blocks=blocks, blocks_stored=False)
 
-    def _reusable(self) -> DataFrame:
-        return self.blocked if self.stored else materialize(self.blocked)
+    def _reusable_blocks(self) -> DataFrame:
+        return self.blocks if self.blocks_stored else materialize(self.blocks)

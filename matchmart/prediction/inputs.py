@@ -95,7 +95,7 @@ def model_inputs(
     for size in windows:
         timeline = timeline.trailing(size, _sums(size, venue_points="points"), is_history, within=["side"])
     opposing = {f"opposing_{size}": of_opponent(F.expr(_shrunk_mean(f"points_{size}")), GAME_ORDER) for size in windows}
-    timeline = timeline.transform(lambda rows: rows.withColumns(opposing))
+    timeline = timeline.across_keys(**opposing)
     for size in windows:
         timeline = timeline.trailing(size, _sums(size, opponent_points=f"opposing_{size}"), is_history)
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from matchmart.operators import checks
 from matchmart.operators.latest import latest_per_key
-from matchmart.operators.skew import SALT, HotKeys, dimension_join, fits_broadcast, hot_key_join, salted_join
+from matchmart.operators.skew import SALT, HotKeys, dimension_join, fits_broadcast, hot_key_join
 from matchmart.operators.timeline import Timeline
+from matchmart.session import materialize
 from tests.comparing import assert_same_rows, tuples
 
 ROWS = 300
@@ -68,7 +69,26 @@ def test_trailing_frames_can_pass_over_rows(timeline, size):
     assert_as_window(timeline, result, expected)
 
 
-@pytest.mark.parametrize("join", [hot_key_join, salted_join, dimension_join])
+def test_a_step_across_keys_sees_hot_and_ordinary_rows_together(timeline):
+    pair_total = F.sum("number").over(Window.partitionBy(F.expr("number div 2")))
+    result = timeline.across_keys(pair=pair_total).previous(result=F.col("pair"))
+    expected = timeline.rows.withColumn("pair", pair_total).select("number", F.lag("pair").over(in_order()))
+    assert_same_rows(result.rows.select("number", "result"), tuples(expected))
+
+
+def test_only_hot_keys_are_stored_between_windows(strained, monkeypatch):
+    timeline, stored_keys = Timeline.of(skewed(strained), ["key"], ["time", "number"]), set()
+
+    def watched(rows):
+        stored_keys.update(tuples(rows.select("key")))
+        return materialize(rows)
+
+    monkeypatch.setattr("matchmart.operators.timeline.materialize", watched)
+    timeline.totals(total=F.col("value")).previous(before=F.col("total")).trailing(2, {"result": F.sum("before")})
+    assert stored_keys == {(0,)}
+
+
+@pytest.mark.parametrize("join", [hot_key_join, dimension_join])
 @pytest.mark.parametrize("how", ["left", "semi"])
 def test_salting_does_not_change_a_join(strained, join, how):
     rows = skewed(strained)
