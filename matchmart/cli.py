@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import SparkSession
 
-from matchmart.catalog import jobs
+from matchmart.catalog import Job, jobs
 from matchmart.session import build_session, materialize
 from matchmart.sources.tables import store
 
@@ -27,14 +27,15 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     )
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="matchmart", description="Football match analytics on Spark.")
+def job_parser(program: str, purpose: str, offered: Iterable[Job]) -> argparse.ArgumentParser:
+    """A parser with a command for each job, whose options are the job's keyword arguments."""
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for job in offered:
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder that holds the feed")
+        command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--save-to", help="store the returned rows as a table at this path")
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a session setting")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
@@ -42,9 +43,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one job and show its first rows. The exit status is 1 if it ran tests and one of them failed."""
-    options = vars(_parser().parse_args(arguments))
+def run_job(command: argparse.Namespace, spark: SparkSession | None = None) -> int:
+    """Run a parsed command and show its first rows. The exit status is 1 if it ran tests and one of them failed."""
+    options = dict(vars(command))
     job, save_to = options.pop("job"), options.pop("save_to")
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     rows = job(spark or build_session(settings=settings), **options)
@@ -52,3 +53,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     rows.show(truncate=40)
     print(f"{rows.count()} rows")
     return int("passed" in rows.columns and not rows.where("NOT passed").isEmpty())
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one of the football jobs."""
+    parser = job_parser("matchmart", "Football match analytics on Spark.", jobs().values())
+    return run_job(parser.parse_args(arguments), spark)
