@@ -29,16 +29,18 @@ _TESTS: dict[str, tuple[tuple[type, ...], Callable[[Any, Any], Any]]] = {
     "type": (_ANY, lambda value, names: _has_type(value, names)),
     "enum": (_ANY, lambda value, options: any(_same(value, option) for option in options)),
     "const": (_ANY, lambda value, only: _same(value, only)),
-    "anyOf": (_ANY, lambda value, options: any(not any(violations(value, option)) for option in options)),
     "minimum": ((int, float), lambda value, least: value >= least),
     "maximum": ((int, float), lambda value, most: value <= most),
+    "exclusiveMinimum": ((int, float), lambda value, bound: value > bound),
+    "exclusiveMaximum": ((int, float), lambda value, bound: value < bound),
     "minLength": ((str,), lambda value, least: len(value) >= least),
     "maxLength": ((str,), lambda value, most: len(value) <= most),
     "pattern": ((str,), lambda value, pattern: re.search(pattern, value)),
     "minItems": ((list,), lambda value, least: len(value) >= least),
     "maxItems": ((list,), lambda value, most: len(value) <= most),
+    "uniqueItems": ((list,), lambda value, wanted: not wanted or len(set(map(canonical, value))) == len(value)),
 }
-_STRUCTURE = ("properties", "required", "additionalProperties", "items")
+_STRUCTURE = ("properties", "required", "additionalProperties", "items", "anyOf", "allOf", "$defs", "$ref")
 _ANNOTATIONS = ("$schema", "title", "description", "default", "examples", "format")
 
 
@@ -52,19 +54,23 @@ def parse(text: str) -> Any:
     return json.loads(text, parse_float=_number, parse_constant=_number, object_pairs_hook=_object)
 
 
-def check_schema(schema: Schema | bool) -> None:
-    """Raise ValueError if a schema has a keyword that `violations` wouldn't enforce."""
+def check_schema(schema: Schema | bool, root: Schema | None = None) -> None:
+    """Raise ValueError if a schema has a keyword that `violations` wouldn't enforce, or a $ref it can't follow."""
     if isinstance(schema, bool):
         return
+    root = root or schema
     if unknown := set(schema) - {*_TESTS, *_STRUCTURE, *_ANNOTATIONS}:
         raise ValueError(f"Unsupported schema keywords: {', '.join(sorted(unknown))}")
-    inner = [schema.get("items", True), schema.get("additionalProperties", True), *schema.get("anyOf", ())]
-    for part in [*inner, *schema.get("properties", {}).values()]:
-        check_schema(part)
+    if "$ref" in schema:
+        _definition(schema["$ref"], root)
+    single = [schema.get("items", True), schema.get("additionalProperties", True)]
+    named = [*schema.get("properties", {}).values(), *schema.get("$defs", {}).values()]
+    for part in [*single, *named, *schema.get("anyOf", ()), *schema.get("allOf", ())]:
+        check_schema(part, root)
 
 
-def violations(value: Any, schema: Schema | bool, path: str = "$") -> Iterator[str]:
-    """Each broken rule as "<path>: <keyword>". A reference meets any rule, since its value isn't known yet."""
+def violations(value: Any, schema: Schema | bool, path: str = "$", root: Schema | None = None) -> Iterator[str]:
+    """Each broken rule as "<path>: <keyword>". Another call's result meets any rule, since it isn't known yet."""
     if schema is False:
         yield f"{path}: not allowed"
     if isinstance(schema, bool) or _is_reference(value):
@@ -72,14 +78,21 @@ def violations(value: Any, schema: Schema | bool, path: str = "$") -> Iterator[s
     for keyword, (types, holds) in _TESTS.items():
         if keyword in schema and type(value) in types and not holds(value, schema[keyword]):
             yield f"{path}: {keyword}"
+    root = root or schema
+    if "anyOf" in schema and all(any(violations(value, option, path, root)) for option in schema["anyOf"]):
+        yield f"{path}: anyOf"
+    for part in schema.get("allOf", ()):
+        yield from violations(value, part, path, root)
+    if "$ref" in schema:
+        yield from violations(value, _definition(schema["$ref"], root), path, root)
     if isinstance(value, dict):
         yield from (f"{path}.{key}: required" for key in schema.get("required", ()) if key not in value)
         for key in sorted(value):
             rule = schema.get("properties", {}).get(key, schema.get("additionalProperties", True))
-            yield from violations(value[key], rule, f"{path}.{key}")
+            yield from violations(value[key], rule, f"{path}.{key}", root)
     elif isinstance(value, list):
         for place, element in enumerate(value):
-            yield from violations(element, schema.get("items", True), f"{path}[{place}]")
+            yield from violations(element, schema.get("items", True), f"{path}[{place}]", root)
 
 
 def references(value: Any) -> Iterator[str]:
@@ -91,6 +104,14 @@ def references(value: Any) -> Iterator[str]:
             yield from references(part)
 
 
+def _definition(pointer: str, root: Schema) -> Schema | bool:
+    """What a $ref names: the tool's whole schema or one of its $defs."""
+    targets = {"#": root} | {f"#/$defs/{name}": part for name, part in root.get("$defs", {}).items()}
+    if pointer not in targets:
+        raise ValueError(f"The schema doesn't define {pointer}")
+    return targets[pointer]
+
+
 def _is_reference(value: Any) -> bool:
     return isinstance(value, dict) and len(value) == 1 and isinstance(value.get(REFERENCE_KEY), str)
 

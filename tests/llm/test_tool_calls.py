@@ -73,6 +73,29 @@ def test_a_rule_that_would_not_be_enforced_is_refused():
         check_schema({"properties": {"n": {"multipleOf": 2}}})
 
 
+def test_shared_and_recursive_definitions_are_followed():
+    share = {"allOf": [{"exclusiveMinimum": 0}, {"exclusiveMaximum": 1}]}
+    properties = {
+        "share": {"$ref": "#/$defs/share"},
+        "rest": {"anyOf": [{"type": "null"}, {"$ref": "#/$defs/share"}]},
+        "parts": {"items": {"$ref": "#"}, "uniqueItems": True},
+    }
+    tree = {"$defs": {"share": share}, "properties": properties}
+    check_schema(tree)
+    assert list(violations({"share": 0.5, "rest": None, "parts": [{"rest": 0.1}, {}]}, tree)) == []
+    assert list(violations({"share": 0, "parts": [{"share": 1, "rest": 2}, {}, {}]}, tree)) == [
+        "$.parts: uniqueItems",
+        "$.parts[0].rest: anyOf",
+        "$.parts[0].share: exclusiveMaximum",
+        "$.share: exclusiveMinimum",
+    ]
+
+
+def test_a_definition_that_is_missing_is_refused():
+    with pytest.raises(ValueError, match="nowhere"):
+        check_schema({"items": {"$ref": "#/$defs/nowhere"}})
+
+
 def test_events_are_linked_ordered_and_judged(spark):
     long_text = prose(1, 40_000)
     question = (1, 0, "user", "Sum?", None, None)
