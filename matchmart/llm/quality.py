@@ -3,10 +3,14 @@
 The share of good text in the corpus is estimated from the scores of trusted and unlabelled documents (best-bin
 estimation, Garg et al., 2021). The loss on bad text is then what remains of the loss on unlabelled text once the
 good share is taken out, and is never allowed below zero (non-negative risk, Kiryo et al., 2017).
+
+Every document counts as unlabelled text. The corpus is dealt into random shards of bounded size, the executors fit
+each shard against the trusted documents, and the results are averaged (Zhang, Duchi and Wainwright, 2013).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
@@ -14,11 +18,14 @@ from functools import cache, partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from matchmart.llm.runtime import sample_documents
+from matchmart.llm.runtime import hash_sample, prepare, scratch
 from matchmart.llm.text import BETWEEN_SPACES, Words, character_class, list_array, over_texts, sums_between
+from matchmart.operators.skew import shuffle_partitions
 
 Pair = tuple[np.ndarray, np.ndarray]
+Statistic = Callable[[np.ndarray], np.ndarray]
 
 # A character counts for the last of these classes that it belongs to; all others are symbols.
 CHARACTER_CLASSES = {
@@ -49,6 +56,7 @@ LEARNING_RATE = 0.1
 WEIGHT_DECAY = 1.0
 # How likely the estimate of the class prior may be to lie outside its error bound.
 PRIOR_RISK = 0.1
+LEAST_SHARD_SIZE = 100
 
 
 def text_features(texts: Sequence[str]) -> np.ndarray:
@@ -91,20 +99,30 @@ class QualityModel:
     prior: float
 
     @classmethod
-    def fit(cls, positives: np.ndarray, unlabelled: np.ndarray, prior: float | None = None) -> QualityModel:
-        """Minimise the non-negative risk on two matrices of features. With nothing to learn from, all score 0.5."""
-        width = positives.shape[1]
-        if min(len(positives), len(unlabelled)) < 2:
-            return cls(np.zeros(width), np.ones(width), np.zeros(width * RAMPS_PER_FEATURE + 1), 0.5)
-        both = np.vstack([positives, unlabelled])
-        lows, spans = both.min(axis=0), np.maximum(np.ptp(both, axis=0), 1e-3)
-        good, mixed = _ramps(positives, lows, spans), _ramps(unlabelled, lows, spans)
-        prior = _estimate_prior(good, mixed) if prior is None else prior
-
-        # The logistic loss is convex and finds the right basin. The bounded one then settles the doubtful texts,
-        # on which an error in the prior would otherwise weigh without limit.
-        weights = _descend(good, mixed, partial(_risk_slopes, _logistic_loss, prior))
-        weights = _descend(good, mixed, partial(_risk_slopes, _bounded_loss, prior), start=weights)
+    def undecided(cls) -> QualityModel:
+        """The model that had nothing to learn from, under which every text with words scores 0.5."""
+        width = len(FEATURES)
+        return cls(np.zeros(width), np.ones(width), np.zeros(width * RAMPS_PER_FEATURE + 1), 0.5)
+
+    @classmethod
+    def fit(
+        cls, positives: np.ndarray, mean_over_shards: Callable[[Statistic], np.ndarray], prior: float | None = None
+    ) -> QualityModel:
+        """Minimise the non-negative risk, given the features of trusted texts.
+
+        `mean_over_shards` applies a statistic to the features of each shard of unlabelled texts, and averages it.
+        """
+
+        def extremes(shard: np.ndarray) -> np.ndarray:
+            both = np.vstack([positives, shard])
+            return np.concatenate([both.min(axis=0), both.max(axis=0)])
+
+        lows, highs = np.split(mean_over_shards(extremes), 2)
+        spans = np.maximum(highs - lows, 1e-3)
+        ramps = partial(_ramps, lows=lows, spans=spans)
+        if prior is None:
+            prior = mean_over_shards(lambda shard: np.array([_estimate_prior(ramps(positives), ramps(shard))])).item()
+        weights = mean_over_shards(lambda shard: _minimise_risk(ramps(positives), ramps(shard), prior))
         return cls(lows, spans, weights, prior)
 
     def score_features(self, features: np.ndarray) -> np.ndarray:
@@ -122,24 +140,36 @@ class QualityModel:
 
 
 def fit_quality(
-    documents: DataFrame, trusted: DataFrame, sample_size: int = 10_000, prior: float | None = None
+    documents: DataFrame,
+    trusted: DataFrame,
+    sample_size: int = 10_000,
+    prior: float | None = None,
+    shard_size: int = 10_000,
 ) -> QualityModel:
     """Learn from the documents whose doc_id is in `trusted`, against all documents as unlabelled text.
 
-    At most `sample_size` of each kind are used, and only their features are collected. The `prior` is estimated
-    unless it is given. A repeated doc_id counts once; rows without a doc_id or without words teach nothing.
+    At most `sample_size` trusted documents are used, and only their features are collected. The risk and the `prior`,
+    unless it is given, cover the whole corpus, of which a task holds the features of about `shard_size` documents.
+    A repeated doc_id counts once; rows without a doc_id or without words teach nothing. With fewer than two trusted
+    documents, the model is `undecided`.
     """
+    if shard_size < LEAST_SHARD_SIZE:
+        raise ValueError(f"A shard needs at least {LEAST_SHARD_SIZE} documents")
 
     def describe(texts: list[str]) -> pa.Array:
-        return list_array(text_features(texts).ravel(), np.arange(len(texts) + 1) * len(FEATURES))
-
-    def sample(ids: DataFrame) -> np.ndarray:
-        texts = sample_documents(documents, ids, sample_size)
-        rows = texts.select("doc_id", over_texts(texts, describe, "array<double>").alias("features")).toArrow()
-        features = rows.sort_by("doc_id")["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
-        return features[features.any(axis=1)]
+        features = text_features(texts).astype(np.float32)
+        return list_array(features.ravel(), np.arange(len(texts) + 1) * len(FEATURES))
 
-    return QualityModel.fit(sample(trusted), sample(documents), prior)
+    described = documents.select("doc_id", over_texts(documents, describe, "array<float>").alias("features"))
+    usable = described.where("doc_id IS NOT NULL AND array_max(features) > 0")
+    with scratch(prepare(documents.sparkSession)) as keep:
+        corpus = keep(usable.groupBy("doc_id").agg(F.max("features").alias("features")))
+        present = keep(corpus.select("doc_id").join(trusted.select("doc_id").distinct(), "doc_id"))
+        positives = _matrix(corpus.join(F.broadcast(hash_sample(present, sample_size)), "doc_id").toArrow())
+        if len(positives) < 2:
+            return QualityModel.undecided()
+        shards = math.ceil(corpus.count() / shard_size)
+        return QualityModel.fit(positives, partial(_mean_over_shards, corpus, shards), prior)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -155,6 +185,24 @@ def keep_quality(documents: DataFrame, model: QualityModel, threshold: float) ->
     return documents.where(model.column(documents) >= threshold)
 
 
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return rows.sort_by("doc_id")["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
+
+
+def _mean_over_shards(corpus: DataFrame, shards: int, statistic: Statistic) -> np.ndarray:
+    """Deal the documents into shards and average a statistic of each. Decimals add up alike in any order."""
+
+    def of_shard(rows: pa.Table) -> pa.Table:
+        values = statistic(_matrix(rows)).astype(np.float64)
+        return pa.table({"place": np.arange(len(values)), "value": values})
+
+    dealt = corpus.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
+    tasks = dealt.repartitionById(min(shards, shuffle_partitions(corpus.sparkSession)), "shard")
+    values = tasks.groupBy("shard").applyInArrow(of_shard, "place long, value double")
+    means = values.groupBy("place").agg(F.expr("double(avg(cast(value AS decimal(24, 12)))) AS mean"))
+    return means.toArrow().sort_by("place")["mean"].to_numpy()
+
+
 @cache
 def _class_table() -> np.ndarray:
     members = [character_class(pattern) for pattern in CHARACTER_CLASSES.values()]
@@ -208,6 +256,16 @@ def _estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
     return float(np.clip(mixed_above[best] / good_above[best], 0.01, 0.99))
 
 
+def _minimise_risk(good: np.ndarray, mixed: np.ndarray, prior: float) -> np.ndarray:
+    """The weights with the least non-negative risk on one shard.
+
+    The logistic loss is convex and leads every shard to the same basin. The bounded one then settles the doubtful
+    texts, on which an error in the prior would otherwise weigh without limit.
+    """
+    weights = _descend(good, mixed, partial(_risk_slopes, _logistic_loss, prior))
+    return _descend(good, mixed, partial(_risk_slopes, _bounded_loss, prior), start=weights)
+
+
 def _descend(
     good: np.ndarray, mixed: np.ndarray, slopes: Callable[..., Pair], start: np.ndarray | None = None
 ) -> np.ndarray:

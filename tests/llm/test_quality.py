@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matchmart.llm import queries
+from matchmart.llm import quality, queries
 from matchmart.llm.quality import FEATURES, QualityModel, fit_quality, keep_quality, score_quality, text_features
 from tests.comparing import assert_same_rows, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -26,7 +26,7 @@ def test_the_prior_and_the_bad_class_are_learned_without_bad_examples(prior):
     random = np.random.default_rng(1)
     is_good = random.random(4000) < prior
     unlabelled = random.normal(size=(4000, 3)) + np.outer(~is_good, [5, 0, -3])
-    model = QualityModel.fit(random.normal(size=(2000, 3)), unlabelled)
+    model = QualityModel.fit(random.normal(size=(2000, 3)), lambda statistic: statistic(unlabelled))
     assert model.prior == pytest.approx(prior, abs=0.05)
     assert np.mean((model.score_features(unlabelled) >= 0.5) == is_good) > 0.97
 
@@ -46,6 +46,24 @@ def test_junk_and_empty_texts_go_and_all_columns_stay(spark):
     assert scores[0] == scores[1] == scores[2] == 0
 
 
+def test_every_document_lies_in_exactly_one_shard_of_bounded_size(spark):
+    corpus = spark.range(1000).selectExpr("id AS doc_id", f"array_repeat(float(id), {len(FEATURES)}) AS features")
+    means = quality._mean_over_shards(corpus, 10, lambda shard: np.array([shard[:, 0].sum(), len(shard) > 150]))
+    assert means.tolist() == [sum(range(1000)) / 10, 0]
+
+
+def test_several_shards_learn_the_whole_corpus_from_a_small_trusted_sample(spark):
+    good = [(key, prose(key, 40 + key % 90)) for key in range(900)]
+    shouting = [(key, prose(key).upper().replace(" ", "!! ")) for key in range(900, 1200)]
+    stuttering = [(key, f"{prose(key, 3)} " * 30) for key in range(1200, 1500)]
+    rows = documents(spark, [*good, *shouting, *stuttering])
+    model = fit_quality(rows, rows.where("doc_id < 900"), sample_size=200, shard_size=300)
+    assert model.prior == pytest.approx(0.6, abs=0.05)
+    assert_same_rows(keep_quality(rows, model, 0.3).select("doc_id", "text"), good)
+    with pytest.raises(ValueError, match="shard"):
+        fit_quality(rows, rows, shard_size=1)
+
+
 def test_without_trusted_documents_every_text_scores_a_half(spark):
     nothing = documents(spark, [])
     model = fit_quality(nothing, nothing)
