@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.llm.multi_index import MultiIndex, nearest_cells
-from matchmart.llm.runtime import hash_sample, prepare, scratch, store
+from matchmart.llm.runtime import Keep, hash_sample, prepare, scratch, store
 from matchmart.llm.text import bounds_of, list_array
 from matchmart.operators.skew import shuffle_partitions
 
@@ -70,16 +70,13 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, count: int = 5, b
     whose cells hold too few entries searches all cells, so it gets fewer rows only from an index that has no more.
     A task compares about `block_size` entries with as many queries.
     """
-    spark = prepare(queries.sparkSession)
-    row_sizes = dict(index.entries.groupBy("row").count().collect())
-    shards = [math.ceil(row_sizes.get(row, 0) / block_size) for row in range(len(index.grid.rows))]
-    with scratch(spark) as keep:
+    with scratch(prepare(queries.sparkSession)) as keep:
         asked = keep(_usable(queries).withColumnRenamed("vec_id", "query_id"))
-        found = store(_search(index, asked, count, shards, block_size))
+        found = store(_search(index, asked, count, block_size, keep))
         starved = keep(asked.join(found.where(F.col("rank") == count), "query_id", "anti"))
         if starved.isEmpty():
             return found
-        completed = _search(replace(index, grid=index.grid.exhaustive()), starved, count, shards, block_size)
+        completed = _search(replace(index, grid=index.grid.exhaustive()), starved, count, block_size, keep)
         return store(found.join(starved, "query_id", "anti").union(completed))
 
 
@@ -114,24 +111,15 @@ def _units(matrix: np.ndarray) -> np.ndarray:
     return matrix / _norms(matrix)[:, None]
 
 
-def _search(index: VectorIndex, queries: DataFrame, count: int, shards: list[int], block_size: int) -> DataFrame:
-    """Meet every shard of a row with every block of the queries that reach the row, and merge what each finds."""
-    grid, blocks = index.grid, max(1, math.ceil(queries.count() / block_size))
-    tasks = shuffle_partitions(queries.sparkSession)
-
-    def each_below(limit: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), limit - 1))
+def _search(index: VectorIndex, queries: DataFrame, count: int, block_size: int, keep: Keep) -> DataFrame:
+    """Rerank within every tile, and merge what the tiles find for each query."""
+    grid = index.grid
 
     def rerank(entries: pa.Table, visits: pa.Table) -> pa.Table:
         return _rerank(entries, visits, grid, count)
 
-    shards_of_row = F.get(F.lit(shards), F.col("row").cast("int"))
-    entries = index.entries.withColumn("shard", F.pmod(F.xxhash64("vec_id"), shards_of_row))
-    entries = entries.withColumn("block", each_below(F.lit(blocks)))
-    visits = _visits(queries.repartition(tasks, "query_id"), grid).where(shards_of_row > 0)
-    visits = visits.withColumn("shard", each_below(shards_of_row))
-    visits = visits.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
-
+    spread = queries.repartition(shuffle_partitions(queries.sparkSession), "query_id")
+    entries, visits = _tiled(index.entries, keep(_visits(spread, grid)), len(grid.rows), block_size)
     tile = ("row", "shard", "block")
     tiles = entries.groupBy(*tile).cogroup(visits.groupBy(*tile))
     candidates = tiles.applyInArrow(rerank, "query_id long, vec_id long, score double")
@@ -139,6 +127,27 @@ def _search(index: VectorIndex, queries: DataFrame, count: int, shards: list[int
     return candidates.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
 
 
+def _tiled(entries: DataFrame, visits: DataFrame, n_rows: int, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """Both stored tables, placed so that every shard of a row meets every block of the queries that reach the row.
+
+    An entry is thus sent only as often as its own row is in demand, and not at all if no query reaches the row.
+    """
+
+    def parts(table: DataFrame) -> Column:
+        sizes = dict(table.groupBy("row").count().collect())
+        by_row = [math.ceil(sizes.get(row, 0) / block_size) for row in range(n_rows)]
+        return F.get(F.lit(by_row), F.col("row").cast("int")).cast("long")
+
+    def each_below(limit: Column) -> Column:
+        return F.explode(F.when(limit > 0, F.sequence(F.lit(0).cast("long"), limit - 1)))
+
+    shards, blocks = parts(entries), parts(visits)
+    return (
+        entries.withColumn("shard", F.pmod(F.xxhash64("vec_id"), shards)).withColumn("block", each_below(blocks)),
+        visits.withColumn("shard", each_below(shards)).withColumn("block", F.pmod(F.xxhash64("query_id"), blocks)),
+    )
+
+
 def _visits(queries: DataFrame, grid: MultiIndex) -> DataFrame:
     """Each query once for every row that its traversal reaches, with the columns visited there."""
 

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from matchmart.llm import queries
+from matchmart.llm import neighbours, queries
 from matchmart.llm.multi_index import MultiIndex, nearest_cells
 from matchmart.llm.neighbours import build_index, measure_recall, nearest_neighbours
 from tests.comparing import assert_same_rows, tuples
@@ -66,6 +66,15 @@ def test_small_blocks_and_a_third_of_copies_give_the_exact_neighbours(strained):
     assert 0.3 < measure_recall(replace(index, grid=replace(index.grid, probes=1)), rows) < 1
 
 
+def test_an_entry_is_sent_only_to_the_blocks_of_queries_that_reach_its_row(spark):
+    entries = spark.range(45).selectExpr("id AS vec_id", "id % 3 AS row")
+    visits = spark.range(35).selectExpr("id AS query_id", "if(id < 30, 0L, 1L) AS row")
+    sent, visiting = neighbours._tiled(entries, visits, n_rows=3, block_size=10)
+    assert_same_rows(sent.groupBy("row").count(), [(0, 15 * 3), (1, 15)])
+    met = sent.join(visiting, ["row", "shard", "block"]).select("vec_id", "query_id")
+    assert_same_rows(met, tuples(entries.join(visits, "row").select("vec_id", "query_id")))
+
+
 def test_odd_vectors_take_no_part_and_a_starved_query_searches_everything(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     usable = [(0, [1.0, 0.0]), (1, [1e300, 1e300]), (2, [-1e-300]), (3, [0.0, 0.0, 2.0]), (3, [0.0, 0.0, 2.0])]
