@@ -190,8 +190,10 @@ class _Join:
 
         Two linked sets have at least the smaller one's margin of common shingles in both heads. So a head that shares
         fewer shingles with all other heads than the margin of its smallest possible partner rules out every link.
+        A class has one head here, so that its own copies don't get it through.
         """
-        postings = heads.select("doc_id", F.explode("shingles").alias("shingle"))
+        copies = measured(self.members.where("doc_id != class_id").select("doc_id"))
+        postings = heads.join(copies, "doc_id", "anti").select("doc_id", F.explode("shingles").alias("shingle"))
         owners = postings.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), _count()).where("count = 1")
         private = owners.groupBy("doc_id").agg(F.count("*").alias("private"))
         classes = self.members.where("doc_id = class_id AND size > 0").join(private, "doc_id", "left")

@@ -115,6 +115,13 @@ def test_a_large_group_is_not_compared_block_by_block_even_if_its_hub_is_a_stran
     assert 0 < sum(seats) < 2 * len(group)
 
 
+def test_exact_copies_alone_do_not_get_a_class_through_the_sieve(spark):
+    copied = [(key, prose(key % 5, 300)) for key in range(50)]
+    near = [(100, prose(9, 300)), (101, prose(9, 300)), (102, f"{prose(9, 300)} more")]
+    join = jaccard._Join(documents(spark, copied + near), Similarity(), store)
+    assert_same_rows(join.sets.select("doc_id"), [(100,), (102,)])
+
+
 def test_pairs_equal_brute_force_for_other_parameters(spark, corpus):
     sets = {key: shingles(text, 3) for key, text in corpus.items()}
     classes = {key: min(other for other in sets if sets[other] == own) if own else key for key, own in sets.items()}
