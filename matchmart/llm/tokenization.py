@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -31,6 +32,10 @@ LONGEST_REMEMBERED_BYTES = 48
 _SLAB_CHARACTERS = 2 * 1024 * 1024
 _PIECES_PER_CALL = 256
 
+# In a table, remembered pieces take a quarter of the memory that they would as Python objects.
+_ENCODED_PIECES = pa.schema([("piece", pa.large_binary()), ("ids", pa.large_binary())])
+_MOST_CHUNKS = 64
+
 # A tokenizer that encodes these in pieces as it does whole is taken not to join across the cuts.
 _PROBES = (
     "It's one of the 12 345 words, isn't it?  Yes... (no!) a.m. x;y\n\nNew York \n in\tthe end.\nOK",
@@ -65,7 +70,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._known = _ENCODED_PIECES.empty_table()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probes = [*_PROBES, *(f"a\n\n{token} b {token}." for token in added)]
         self.in_pieces = self._by_pieces(probes) == self._whole(probes)
@@ -85,23 +90,28 @@ class Encoder:
         cuts = _cuts(np.frombuffer(content, np.uint8), text_bounds)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        _, offsets, ids = pa.array(self._look_up(distinct), pa.large_binary()).take(pieces.indices).buffers()
+        _, offsets, ids = self._look_up(pieces.dictionary).take(pieces.indices).buffers()
         bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, text_bounds)]
         return [ids[start:end].to_pybytes() for start, end in pairwise(bounds.tolist())]
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, pieces))
-        missing = {pieces[index]: index for index, ids in enumerate(found) if ids is None}
-        if len(self._known) + len(missing) > REMEMBERED_PIECES:
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces, from memory where they are known."""
+        met = self._known.filter(pc.is_in(self._known["piece"], pieces))
+        missing = pieces.filter(pc.invert(pc.is_in(pieces, met["piece"])))
+        encoded = dict(self._encode_new(missing.to_numpy(zero_copy_only=False).tolist()))
+        new = pa.table([list(encoded), list(encoded.values())], schema=_ENCODED_PIECES)
+        self._remember(new.filter(pc.less_equal(pc.binary_length(new["piece"]), LONGEST_REMEMBERED_BYTES)))
+        both = pa.concat_tables([met, new])
+        return both["ids"].combine_chunks().take(pc.index_in(pieces, both["piece"]))
+
+    def _remember(self, new: pa.Table) -> None:
+        kept = len(self._known)
+        if kept + len(new) > REMEMBERED_PIECES:
             # Frequent words turn up early, so the newest make room.
-            for _ in range(min(len(self._known), max(len(missing), REMEMBERED_PIECES // 4))):
-                self._known.popitem()
-        for piece, ids in self._encode_new(list(missing)):
-            found[missing[piece]] = ids
-            if len(piece) <= LONGEST_REMEMBERED_BYTES:
-                self._known[piece] = ids
-        return found
+            kept -= min(kept, max(len(new), REMEMBERED_PIECES // 4))
+        self._known = pa.concat_tables([self._known[:kept], new])
+        if self._known["piece"].num_chunks > _MOST_CHUNKS:
+            self._known = self._known.combine_chunks()
 
     def _encode_new(self, pieces: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
         """Pieces that open with a cut of their own can follow any other, so many of them share one call."""

@@ -46,6 +46,16 @@ def test_a_tokenizer_that_looks_across_the_cuts_gets_whole_texts():
     assert_as_the_tokenizer(encoder, tokenizer, [prose(2), ""])
 
 
+def test_many_small_calls_keep_the_remembered_pieces_bounded(monkeypatch):
+    monkeypatch.setattr(tokenization, "REMEMBERED_PIECES", 200)
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    encoder = Encoder(tokenizer.to_str())
+    for text in ["", *(f"the word{number} and word{number // 2}." for number in range(400)), ""]:
+        expected = np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+        assert encoder.encode([text]) == [expected]
+        assert len(encoder._known) <= 200
+
+
 def test_the_folder_of_the_tokenizers_must_be_known(monkeypatch):
     monkeypatch.delenv(tokenization.TOKENIZER_FOLDER_VARIABLE)
     assert tokenizer_file("a.json", "folder") == "folder/a.json"
