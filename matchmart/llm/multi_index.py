@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
+import xxhash
 
 KMEANS_ROUNDS = 15
 CALIBRATION_QUERIES = 400
@@ -22,7 +23,12 @@ class MultiIndex:
 
     @classmethod
     def fit(cls, units: np.ndarray, centroids: int, neighbours: int, recall: float) -> MultiIndex:
-        """Cluster half of the sample, and find on the other half how many cells give the wanted recall."""
+        """Cluster half of the sample, and find on the other half how many cells give the wanted recall.
+
+        Copies count once, and hashes choose the halves and the queries, so the order of the sample plays no part.
+        """
+        units = np.unique(units, axis=0)
+        units = units[np.argsort([xxhash.xxh3_64_hexdigest(unit.tobytes()) for unit in units], kind="stable")]
         index = cls(*(_kmeans(half, centroids) for half in np.hsplit(units[::2], 2)), probes=0)
         depths = list(index._depths_of_neighbours(units[1::2], neighbours))
         # With too few neighbours to observe so high a recall, only all cells are safe.
@@ -39,6 +45,11 @@ class MultiIndex:
         """The same grid, searched completely: brute force."""
         return replace(self, probes=len(self.rows) * len(self.columns))
 
+    def deepened(self, units: np.ndarray, rows: np.ndarray, columns: np.ndarray, recall: float) -> MultiIndex:
+        """The same grid, searched so deep that at least the share `recall` of `units` reach the cell given for each."""
+        depths = [_depths(*search) for search in zip(*self.distances(units), rows, columns)]
+        return replace(self, probes=max(self.probes, int(np.quantile(depths, recall, method="higher"))))
+
     def distances(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The squared distances of each vector's halves to their centroids, less what all centroids share."""
         first, second = np.hsplit(units, 2)
@@ -55,8 +66,7 @@ class MultiIndex:
         for query, (to_rows, to_columns) in enumerate(zip(*self.distances(units[:CALIBRATION_QUERIES]))):
             nearest = np.argsort(-(units @ units[query]))[: neighbours + 1]
             nearest = nearest[nearest != query]
-            sums = np.add.outer(to_rows, to_columns)
-            yield from np.searchsorted(np.sort(sums, axis=None), sums[rows[nearest], columns[nearest]], "right")
+            yield from _depths(to_rows, to_columns, rows[nearest], columns[nearest])
 
 
 def nearest_cells(to_rows: np.ndarray, to_columns: np.ndarray, count: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -79,6 +89,12 @@ def nearest_cells(to_rows: np.ndarray, to_columns: np.ndarray, count: int) -> It
     return ((row, columns[:taken]) for row, taken in zip(rows.tolist(), visited) if taken)
 
 
+def _depths(to_rows: np.ndarray, to_columns: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """After how many cells one search has visited each of the given cells, at the latest."""
+    sums = np.add.outer(to_rows, to_columns)
+    return np.searchsorted(np.sort(sums, axis=None), sums[rows, columns], "right")
+
+
 def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return (centroids**2).sum(axis=1) - 2 * points @ centroids.T
 

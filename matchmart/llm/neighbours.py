@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchmart.llm.multi_index import MultiIndex, nearest_cells
+from matchmart.llm.multi_index import CALIBRATION_QUERIES, MultiIndex, nearest_cells
 from matchmart.llm.runtime import Keep, hash_sample, prepare, scratch, store
 from matchmart.llm.text import bounds_of, list_array
 from matchmart.operators.skew import shuffle_partitions
@@ -33,10 +33,11 @@ _QUERIES_AT_ONCE = 128
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The `grid`, and the stored `entries` in it: vec_id, embedding, row and column."""
+    """The `grid`, the stored `entries` in it (vec_id, embedding, row, column), and the `recall` wanted of searches."""
 
     grid: MultiIndex
     entries: DataFrame
+    recall: float
 
 
 def build_index(
@@ -45,8 +46,8 @@ def build_index(
     """Index every usable vector in a grid of `centroids` by `centroids` cells.
 
     The grid is fitted on at most `sample_size` vectors, where searches are also made deep enough to find the share
-    `recall` of each vector's nearest `neighbours`. Neighbours in a whole table lie nearer than in a sample of it,
-    so that errs on the safe side. An empty table gives an index in which nothing is found.
+    `recall` of each vector's nearest `neighbours`. That depth is only a start, which `nearest_neighbours` checks
+    on its own queries. An empty table gives an index in which nothing is found.
     """
     with scratch(prepare(vectors.sparkSession)) as keep:
         usable = keep(_usable(vectors))
@@ -60,7 +61,8 @@ def build_index(
                 rows, columns = grid.cells(_units(_matrix(batch["embedding"], width)))
                 yield batch.append_column("row", pa.array(rows)).append_column("column", pa.array(columns))
 
-        return VectorIndex(grid, store(usable.mapInArrow(place, f"{usable.schema.toDDL()}, row long, column long")))
+        entries = store(usable.mapInArrow(place, f"{usable.schema.toDDL()}, row long, column long"))
+        return VectorIndex(grid, entries, recall)
 
 
 def nearest_neighbours(index: VectorIndex, queries: DataFrame, count: int = 5, block_size: int = 20_000) -> DataFrame:
@@ -69,22 +71,51 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, count: int = 5, b
     The score is the cosine of the original vectors in double precision, and ties go to the smaller vec_id. A query
     whose cells hold too few entries searches all cells, so it gets fewer rows only from an index that has no more.
     A task compares about `block_size` entries with as many queries.
+
+    Some queries, chosen by hash, are first answered by brute force over all entries. If the index would find less
+    than its `recall` of their neighbours, every query searches as many more cells as that takes.
     """
     with scratch(prepare(queries.sparkSession)) as keep:
         asked = keep(_usable(queries).withColumnRenamed("vec_id", "query_id"))
-        found = store(_search(index, asked, count, block_size, keep))
-        starved = keep(asked.join(found.where(F.col("rank") == count), "query_id", "anti"))
-        if starved.isEmpty():
-            return found
-        completed = _search(replace(index, grid=index.grid.exhaustive()), starved, count, block_size, keep)
-        return store(found.join(starved, "query_id", "anti").union(completed))
-
-
-def measure_recall(index: VectorIndex, queries: DataFrame, count: int = 5) -> float:
-    """The share of the neighbours by brute force that the index finds; 1 if there are none."""
-    found = nearest_neighbours(index, queries, count)
-    exact = nearest_neighbours(replace(index, grid=index.grid.exhaustive()), queries, count)
-    return 1 - exact.join(found, ["query_id", "vec_id"], "anti").count() / max(1, exact.count())
+        return _answer(_deepened(index, asked, count, block_size, keep), asked, count, block_size, keep)
+
+
+def measure_recall(index: VectorIndex, queries: DataFrame, count: int = 5, block_size: int = 20_000) -> float:
+    """The share of the neighbours by brute force that the index finds without being deepened; 1 if there are none."""
+    with scratch(prepare(queries.sparkSession)) as keep:
+        asked = keep(_usable(queries).withColumnRenamed("vec_id", "query_id"))
+        found = _answer(index, asked, count, block_size, keep)
+        exact = keep(_search(replace(index, grid=index.grid.exhaustive()), asked, count, block_size, keep))
+        return 1 - exact.join(found, ["query_id", "vec_id"], "anti").count() / max(1, exact.count())
+
+
+def _deepened(index: VectorIndex, asked: DataFrame, count: int, block_size: int, keep: Keep) -> VectorIndex:
+    """The index at a depth that reaches its recall on a hashed sample of the queries.
+
+    Reranking is exact, so a true neighbour is found once its cell is visited: one brute-force search gives the recall
+    at every depth.
+    """
+    grid, complete = index.grid, index.grid.exhaustive()
+    if grid.probes >= complete.probes:
+        return index
+    sample = keep(asked.join(F.broadcast(hash_sample(asked.select("query_id"), CALIBRATION_QUERIES)), "query_id"))
+    exact = keep(_search(replace(index, grid=complete), sample, count, block_size, keep))
+    cells = index.entries.drop("embedding").join(F.broadcast(exact), "vec_id")
+    pairs = cells.join(F.broadcast(sample), "query_id").select("embedding", "row", "column").toArrow()
+    if not len(pairs):
+        return index
+    units = _units(_matrix(pairs["embedding"], grid.width))[:, : grid.width]
+    return replace(index, grid=grid.deepened(units, pairs["row"].to_numpy(), pairs["column"].to_numpy(), index.recall))
+
+
+def _answer(index: VectorIndex, asked: DataFrame, count: int, block_size: int, keep: Keep) -> DataFrame:
+    """Search at the depth of the index, and all cells for the queries that find too few entries that way."""
+    found = store(_search(index, asked, count, block_size, keep))
+    starved = keep(asked.join(found.where(F.col("rank") == count), "query_id", "anti"))
+    if starved.isEmpty():
+        return found
+    completed = _search(replace(index, grid=index.grid.exhaustive()), starved, count, block_size, keep)
+    return store(found.join(starved, "query_id", "anti").union(completed))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

@@ -31,6 +31,11 @@ def brute_force(vectors: dict[int, np.ndarray], asked: list[int]) -> list[tuple]
     ]
 
 
+def recall_of(found, points: np.ndarray, asked: range) -> float:
+    exact = {(row[0], row[2]) for row in brute_force(dict(enumerate(points)), list(asked))}
+    return len(exact & set(tuples(found.select("query_id", "vec_id")))) / len(exact)
+
+
 @pytest.mark.parametrize("count", [1, 17, 63, 1000])
 def test_the_heap_visits_the_cells_with_the_smallest_summed_distance(count):
     to_rows, to_columns = np.random.default_rng(1).random(9), np.random.default_rng(2).random(7)
@@ -45,6 +50,24 @@ def test_clustered_vectors_need_few_cells():
     assert index.probes < 32 * 32 / 20
 
 
+@pytest.mark.parametrize("spread", [0, 1e-4])
+def test_copies_at_the_lowest_ids_leave_the_other_queries_their_neighbours(spark, spread):
+    points = np.random.default_rng(5).normal(size=(6000, 16))
+    points[:900] = points[0] + spread * points[:900]
+    rows = table(spark, enumerate(points.tolist()))
+    index, asked = build_index(rows, centroids=8), rows.where("vec_id >= 900 AND vec_id % 100 = 0")
+    assert recall_of(nearest_neighbours(index, asked), points, range(900, 6000, 100)) >= 0.9
+    assert measure_recall(index, asked) >= 0.9
+
+
+def test_a_search_too_shallow_for_its_queries_is_deepened(spark):
+    points = np.random.default_rng(6).normal(size=(600, 16))
+    rows = table(spark, enumerate(points.tolist()))
+    index = build_index(rows, centroids=4)
+    shallow = replace(index, grid=replace(index.grid, probes=1))
+    assert recall_of(nearest_neighbours(shallow, rows), points, range(600)) >= 0.9
+
+
 def test_the_job_reaches_the_recall_with_exact_scores(spark, large_dir):
     rows = pq.read_table(f"{large_dir}/embeddings.parquet").to_pylist()
     vectors = {row["vec_id"]: np.array(row["embedding"]) for row in rows}
