@@ -4,34 +4,44 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchmart.llm.ppm import HIGHEST_ORDER, PADDING, ContextTree, byte_grams
-from matchmart.llm.runtime import measured, prepare, scratch
-from matchmart.llm.text import decoded, over_texts, slabs, struct_array, sums_between, text_bytes
+from matchmart.llm.ppm import HIGHEST_ORDER, PADDING, ContextTree, TreePart, byte_grams
+from matchmart.llm.runtime import Keep, prepare, scratch, store
+from matchmart.llm.text import bounds_of, decoded, list_array, over_texts, slabs, struct_array, sums_between, text_bytes
+from matchmart.session import materialize_columns, output_root
 
 UNDETERMINED = "und"
 
 # Slabs are large here, because the work on each distinct gram is done once in each.
 _SLAB_CHARACTERS = 1024 * 1024
 _LETTER = regex.compile(r"\p{L}")
+_FOUND_TYPE = "lang_pred string, score double, bits double"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A context tree for each language, over the UTF-8 bytes of lower-cased text."""
+    """A context tree for each language, over the UTF-8 bytes of lower-cased text.
+
+    The `trees` are held in memory. Any others lie in stored `blocks` (lang, gram, hit, escape), each of which holds
+    a `TreePart` of one or more languages.
+    """
 
     order: int
-    trees: Mapping[str, ContextTree]
+    trees: Mapping[str, ContextTree | TreePart]
+    blocks: Sequence[DataFrame] = ()
 
     def code_lengths(self, texts: Sequence[str]) -> np.ndarray:
         """The bits of each whole text (rows) in each language (columns)."""
+        if self.blocks:
+            raise ValueError("A model with stored blocks must be applied by identify_languages")
         grams, bounds = byte_grams([text.lower() for text in texts], self.order)
         encoded = pa.array(grams).dictionary_encode()
         distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
@@ -46,20 +56,15 @@ class LanguageModel:
     def identify(self, texts: Sequence[str]) -> pa.Array:
         """Each text's language, its chance if all languages are equally likely beforehand, and its bits."""
         unknown = np.array([not (self.trees and _LETTER.search(text)) for text in texts])
-        bits = self.code_lengths(texts) if self.trees else np.zeros((len(texts), 1))
-        fewest = bits.min(axis=1)
-        return struct_array(
-            lang_pred=pa.array([UNDETERMINED, *self.trees]).take(np.where(unknown, 0, 1 + bits.argmin(axis=1))),
-            score=np.where(unknown, 0, 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)),
-            bits=pa.array(fewest, mask=unknown),
-        )
+        bits = self.code_lengths(texts) if self.trees or self.blocks else np.zeros((len(texts), 1))
+        return _decide(list(self.trees), bits, unknown)
 
 
 def fit_languages(labelled: DataFrame, order: int = 3, model_grams: int = 1_000_000) -> LanguageModel:
     """Count contexts of up to `order` bytes in every whole text of `labelled` (text, lang).
 
-    The model keeps at most `model_grams` counts, an equal share for each language: a tree grows only as deep as its
-    grams are frequent, but always knows its single bytes. That bounds what is collected and broadcast. Rows without
+    The model keeps every gram. `model_grams` only bounds what is collected and broadcast at once: the smallest trees
+    are held in memory, up to so many grams in all, and the others are stored in blocks of about that size. Rows without
     a language or a text teach nothing, repeated rows count each time, and other columns are ignored.
     """
     if not 0 <= order <= HIGHEST_ORDER:
@@ -82,19 +87,19 @@ def fit_languages(labelled: DataFrame, order: int = 3, model_grams: int = 1_000_
     forms = [F.expr(f"gram & {(1 << 8 * length) - 1}L | {1 << 8 * length}L") for length in range(1, order + 2)]
     with scratch(spark) as keep:
         grams = keep(summed(longest.withColumn("gram", F.explode(F.array(*forms)))))
-        # Counts are taken in or left out by powers of two. A shorter form is never rarer, so it is never missing.
-        grams = grams.withColumn("magnitude", F.length(F.bin("count")))
-        share = model_grams // max(1, grams.select("lang").distinct().count())
-        taken = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("magnitude")))
-        levels = keep(grams.groupBy("lang", "magnitude").count().select("lang", "magnitude", taken.alias("taken")))
-        kept = grams.join(measured(levels), ["lang", "magnitude"]).where(f"taken <= {share} OR gram < 512")
-        table = kept.select("lang", "gram", "count").toArrow()
+        sizes = sorted((size, language) for language, size in grams.groupBy("lang").count().collect())
+        ends = np.cumsum([size for size, _ in sizes])
+        beyond = {language: size for (size, language), end in zip(sizes, ends) if end > model_grams}
+        is_beyond = F.col("lang").isin(list(beyond))
+        table = grams.where(~is_beyond).toArrow()
+        blocks = _blocks(_terms(grams.where(is_beyond), keep), beyond, max(1, model_grams)) if beyond else ()
 
     def tree(language: str) -> ContextTree:
         own = table.filter(pc.equal(table["lang"], language))
         return ContextTree.of(order, own["gram"].to_numpy(), own["count"].to_numpy())
 
-    return LanguageModel(order, {language: tree(language) for language in sorted(table["lang"].unique().to_pylist())})
+    trees = {language: tree(language) for language in sorted(table["lang"].unique().to_pylist())}
+    return LanguageModel(order, trees, blocks)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -104,7 +109,98 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     a letter, or any text under a model without languages is "und" with score 0 and null bits. Of languages that tie,
     the first by name wins.
     """
+    if model.blocks:
+        return _identify_by_blocks(documents, model)
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    returns = "lang_pred string, score double, bits double"
-    found = over_texts(documents, lambda texts: shared.value.identify(texts), returns, _SLAB_CHARACTERS)
+    found = over_texts(documents, lambda texts: shared.value.identify(texts), _FOUND_TYPE, _SLAB_CHARACTERS)
     return documents.select("doc_id", found.alias("found")).select("doc_id", "found.*")
+
+
+def _decide(languages: Sequence[str], bits: np.ndarray, unknown: np.ndarray) -> pa.Array:
+    fewest = bits.min(axis=1)
+    return struct_array(
+        lang_pred=pa.array([UNDETERMINED, *languages]).take(np.where(unknown, 0, 1 + bits.argmin(axis=1))),
+        score=np.where(unknown, 0, 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)),
+        bits=pa.array(fewest, mask=unknown),
+    )
+
+
+def _terms(grams: DataFrame, keep: Keep) -> DataFrame:
+    """From the counts of whole trees, each gram's hit and its context's escape, as a `TreePart` takes them."""
+    context = Window.partitionBy("lang", F.shiftright("gram", 8))
+    grams = grams.withColumn("seen", F.count("*").over(context))
+    grams = keep(grams.withColumn("mass", F.sum("count").over(context) + F.col("seen")))
+    shorter = grams.selectExpr("lang", "gram AS shorter", "count AS shorter_count", "mass AS shorter_mass")
+    marker = "shiftleft(1L, length(bin(gram)) - 9)"
+    grams = grams.withColumn("shorter", F.expr(f"gram % {marker} + {marker}"))
+    grams = grams.join(shorter.hint("merge"), ["lang", "shorter"], "left")
+    # An escape narrows the shorter context by exclusion. From the empty context it leads to all unseen bytes.
+    after = F.coalesce(1 - F.sum("shorter_count").over(context) / F.col("shorter_mass"), 256 - F.col("seen"))
+    grams = grams.withColumn("escape", F.log2(F.col("mass") / F.col("seen") * after))
+    hit = F.expr("log2(mass / count) - coalesce(log2(shorter_mass / shorter_count), 0)") - F.col("escape")
+    return grams.select("lang", "gram", hit.alias("hit"), "escape")
+
+
+def _blocks(terms: DataFrame, sizes: Mapping[str, int], block_grams: int) -> list[DataFrame]:
+    """Store the languages one after another in blocks. A hash deals each one's contexts over its stretch."""
+
+    def by_language(values: Sequence[int]) -> Column:
+        return F.map_from_arrays(F.lit(list(sizes)), F.lit(values).cast("array<long>"))[F.col("lang")]
+
+    lengths = list(sizes.values())
+    start = by_language(bounds_of(lengths)[:-1].tolist())
+    place = start + F.pmod(F.xxhash64(F.shiftright("gram", 8)), by_language(lengths))
+    terms = terms.withColumn("block", F.floor(place / block_grams)).repartition("block")
+    stored = materialize_columns(terms, output_root(terms.sparkSession), "block")
+    return [stored.where(F.col("block") == block) for (block,) in sorted(stored.select("block").distinct().collect())]
+
+
+def _pieces(model: LanguageModel) -> Iterator[LanguageModel]:
+    """The model in pieces that each fit in memory, loaded one at a time."""
+    if model.trees:
+        yield LanguageModel(model.order, model.trees)
+    for block in model.blocks:
+        table, parts = block.toArrow(), {}
+        for language in table["lang"].unique().to_pylist():
+            own = table.filter(pc.equal(table["lang"], language))
+            parts[language] = TreePart.of(model.order, *(own[name].to_numpy() for name in ("gram", "hit", "escape")))
+        yield LanguageModel(model.order, parts)
+
+
+def _shares(texts: DataFrame, piece: LanguageModel, keep: Keep) -> DataFrame:
+    """Per row, whether its text is `unknown` for lack of a letter, and its `bits` in each tree of the piece."""
+    shared = texts.sparkSession.sparkContext.broadcast(piece)
+
+    def code(slab: list[str]) -> pa.Array:
+        bits, unknown = shared.value.code_lengths(slab), np.array([not _LETTER.search(text) for text in slab])
+        return struct_array(unknown=unknown, bits=list_array(bits.ravel(), np.arange(len(slab) + 1) * bits.shape[1]))
+
+    coded = over_texts(texts, code, "unknown boolean, bits array<double>", _SLAB_CHARACTERS)
+    try:
+        return keep(texts.select("row", "doc_id", coded.alias("coded")).select("row", "doc_id", "coded.*"))
+    finally:
+        shared.destroy()
+
+
+def _identify_by_blocks(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """Pass over the texts once for each piece of the model, and add up the bits. The texts are never shuffled."""
+    with scratch(prepare(documents.sparkSession)) as keep:
+        # Stored, so that every pass knows a row by the same number, whatever its doc_id.
+        texts = keep(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"))
+        owners, shares = [], []
+        for number, piece in enumerate(_pieces(model)):
+            owners += piece.trees
+            shares.append(_shares(texts, piece, keep).withColumn("piece", F.lit(number)))
+        languages = sorted(set(owners))
+        columns = [languages.index(owner) for owner in owners]
+
+        def decide(parts: pa.Array, unknown: pa.Array) -> pa.Array:
+            bits = np.zeros((len(languages), len(parts)))
+            np.add.at(bits, columns, parts.flatten().to_numpy().reshape(-1, len(columns)).T)
+            return _decide(languages, bits.T, unknown.to_numpy(zero_copy_only=False))
+
+        in_order = F.flatten(F.sort_array(F.collect_list(F.struct("piece", "bits")))["bits"])
+        by_row = reduce(lambda left, right: left.union(right), shares).groupBy("row", "doc_id")
+        rows = by_row.agg(in_order.alias("parts"), F.max("unknown").alias("unknown"))
+        found = F.arrow_udf(decide, _FOUND_TYPE)("parts", "unknown")
+        return store(rows.select("doc_id", found.alias("found")).select("doc_id", "found.*"))

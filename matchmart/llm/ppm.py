@@ -85,6 +85,38 @@ class ContextTree:
         return -np.log2(chances)
 
 
+@dataclass(frozen=True)
+class TreePart:
+    """Some contexts of a tree, in a form whose code lengths add up over all parts to those of the whole tree.
+
+    A byte costs the `escapes` of all known contexts before it, plus the `hits` of all known grams that it ends. A
+    gram's hit takes back its context's escape and the cost of its next shorter form, so only the longest one counts.
+    """
+
+    order: int
+    grams: np.ndarray
+    hits: np.ndarray
+    contexts: np.ndarray
+    escapes: np.ndarray
+
+    @classmethod
+    def of(cls, order: int, grams: np.ndarray, hits: np.ndarray, escapes: np.ndarray) -> TreePart:
+        """Build the part of at least one context, from all its grams. Each gram comes with its context's escape."""
+        by_key = np.argsort(grams)
+        contexts, firsts = np.unique(grams >> 8, return_index=True)
+        return cls(order, grams[by_key], hits[by_key], contexts, escapes[firsts])
+
+    def code_lengths(self, grams: np.ndarray) -> np.ndarray:
+        """This part's share of the bits for the last byte of each gram."""
+        bits = np.zeros(len(grams))
+        for length in range(1, self.order + 2):
+            keys = last_bytes(grams, length)
+            context, has_context = _find(self.contexts, keys >> 8)
+            gram, has_gram = _find(self.grams, keys)
+            bits += self.escapes[context] * has_context + self.hits[gram] * has_gram
+        return bits
+
+
 def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     places = np.minimum(np.searchsorted(table, keys), len(table) - 1)
     return places, table[places] == keys

@@ -66,6 +66,18 @@ def test_a_pruned_model_is_bounded_and_still_a_distribution(training):
             assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("model_grams", [190, 400])
+def test_a_model_beyond_the_broadcast_gives_the_exact_code_lengths(spark, training, model_grams):
+    texts = [(1, prose(3)), (2, "the lazy fox über alles"), (2, "x"), (2, "x"), (None, "你好，世界。")]
+    expected = [(None, "und", 0.0, None), (3, "und", 0.0, None)]
+    for doc_id, text in texts:
+        lengths = [(textbook_bits(own, text), language) for language, own in TRAINING.items()]
+        fewest, language = min(lengths)
+        expected.append((doc_id, language, 1 / sum(2 ** (fewest - bits) for bits, _ in lengths), fewest))
+    rows = documents(spark, [*texts, (None, None), (3, "12")])
+    assert_same_rows(identify_languages(rows, fit_languages(training, ORDER, model_grams)), expected, 1e-10)
+
+
 def test_odd_rows_get_a_language_or_none(spark, training):
     rows = [(1, prose(4, 200_000)), (2, "THE LAZY DOG"), (2, "THE LAZY DOG"), (None, None), (3, ""), (4, "12 ... 😀")]
     found = identify_languages(documents(spark, rows), fit_languages(training)).drop("bits")
