@@ -35,28 +35,42 @@ SHORTEST_CANDIDATE = 16
 
 @dataclass(frozen=True)
 class EntropyRule:
-    """A run of `characters` is random if some `window` of them has a Shannon entropy of `bits` per character."""
+    """A run of `characters` is random if some `window` of them has a Shannon entropy of `bits` per character.
+
+    A shorter run is one window. Its bar lies as far below `bits` as random strings lose on average by being so short.
+    """
 
     kind: str
     characters: str
     window: int
     bits: float
 
+    def is_random(self, run: str) -> bool:
+        """Whether a run of the rule's characters reaches the bar for its length."""
+        window = min(self.window, len(run))
+        loss = _mean_entropy(self.characters, self.window) - _mean_entropy(self.characters, window)
+        return any(bits >= self.bits - loss for bits in window_entropies(run, window))
+
 
 # Widest alphabet first. Each bar lies about two standard deviations below the mean entropy of a random window.
 ENTROPY_RULES = (
     EntropyRule("entropy_base64", "[A-Za-z0-9+/_-]", 24, 4.0),
     EntropyRule("entropy_base32", "[A-Z0-9]", 20, 3.5),
+    EntropyRule("entropy_base36", "[a-z0-9]", 20, 3.5),
     EntropyRule("entropy_hex", "[0-9A-Fa-f]", 24, 3.2),
 )
 
+# Lower-case letters and digits are no name if they hold five consonants in a row, or two numbers between letters.
+_JUMBLE = r"(?=[a-z]*+[0-9][a-z0-9]*+$).*([b-df-hj-np-tv-xz]{5}|[a-z][0-9]++[a-z]++[0-9]++[a-z])"
+_WORD = r"[A-Za-z][a-z]{2,}+|(As|At|By|Id|If|In|Is|Of|On|Or|To|Up)(?![a-z])"
+
 # Harmless strings that look random: UUIDs, integrity hashes, placeholders, alphabets, and names or paths of words.
 ALLOW_LIST = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
     r"^sha(1|256|384|512)-",
     r"(?i)example|placeholder|changeme",
     r"(?i)abcdefghij|0123456789",
-    r"^([A-Za-z][a-z]{2,}+|[0-9]++|[+/_-]|(?<![A-Za-z0-9])([A-Z]++|[a-z]++)(?![A-Za-z0-9]))++$",
+    rf"^(?!{_JUMBLE})({_WORD}|[0-9]++|[+/_-]|(?<![A-Za-z0-9])([A-Z]++|[a-z]++)(?![A-Za-z0-9]))++$",
 )
 
 
@@ -121,10 +135,16 @@ class Scanner:
             for match in pattern.finditer(text, start, end):
                 yield claim(kind, match), False
         for rule in self.rules:
-            for match in _long_runs(rule.characters, rule.window).finditer(text, start, end):
-                is_new = 0 in judged[match.start() - start : match.end() - start]
-                if is_new and any(bits >= rule.bits for bits in window_entropies(match[0], rule.window)):
-                    yield claim(rule.kind, match), any(re.search(entry, match[0]) for entry in self.allow_list)
+            for match in _long_runs(rule.characters, min(rule.window, SHORTEST_CANDIDATE)).finditer(text, start, end):
+                run, is_new = match[0], 0 in judged[match.start() - start : match.end() - start]
+                if is_new and rule.is_random(run):
+                    yield claim(self._kind(run, rule), match), any(re.search(entry, run) for entry in self.allow_list)
+
+    def _kind(self, run: str, rule: EntropyRule) -> str:
+        """A random run too short for the window of the rule that found it is named after its narrowest class."""
+        if len(run) >= rule.window:
+            return rule.kind
+        return next(other.kind for other in reversed(self.rules) if _long_runs(other.characters, 1).fullmatch(run))
 
 
 def find_secrets(documents: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
@@ -186,6 +206,17 @@ def _long_runs(characters: str, shortest: int) -> re.Pattern[str]:
     return re.compile(f"{characters}{{{shortest},}}")
 
 
+@cache
+def _mean_entropy(characters: str, length: int) -> float:
+    """The expected entropy of `length` characters drawn evenly from a class. Each one's count is binomial."""
+    size = len(re.findall(characters, bytes(range(128)).decode()))
+    chances = np.ones(1)
+    for _ in range(length):
+        chances = np.convolve(chances, [1 - 1 / size, 1 / size])
+    shares = np.arange(1, length + 1) / length
+    return -size * float(chances[1:] @ (shares * np.log2(shares)))
+
+
 @cache
 def _gains(window: int) -> list[float]:
     """How much c * log2(c) grows when a count goes from c to c + 1."""

@@ -7,6 +7,7 @@ import math
 import re
 from collections import Counter
 from random import Random
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 
@@ -49,6 +50,22 @@ def test_random_strings_are_found_by_the_entropy_of_their_class():
     assert found(padded) == [("entropy_base64", padded)]
 
 
+@pytest.mark.parametrize("length", [16, 19, 23, 24, 32])
+@pytest.mark.parametrize("letters", [ascii_letters, ascii_lowercase, ascii_uppercase], ids=["mixed", "lower", "upper"])
+def test_short_and_lower_case_tokens_are_found_whole(letters, length):
+    # The tokens are made up for the test.
+    random = Random(3)
+    tokens = ["".join(random.choices(letters + digits, k=length)) for _ in range(1000)]
+    assert sum([string for _, string in found(f"use {token}.")] == [token] for token in tokens) >= 900
+
+
+def test_short_tokens_are_masked_but_long_words_and_names_stay(spark):
+    # Both tokens are made up for the test.
+    harmless = "uncopyrightables convertToJsonMap getElementsByTagName quick_brown_fox_2019"
+    rows = documents(spark, [(1, f"q7ZrK2mXw9Tb4LpV k3x9q2k7vz3m8w2pq5t7xr9b {harmless}")])
+    assert tuples(redact_secrets(rows).select("text")) == [(f"[SECRET] [SECRET] {harmless}",)]
+
+
 @pytest.mark.parametrize(
     "harmless",
     [
