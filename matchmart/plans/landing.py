@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,8 @@ def land_finished_matches(
         due = materialize(due.join(intact, _OBJECT, "anti"))
         settled = intact.unionByName(settled, allowMissingColumns=True)
 
-    written = materialize(writing_objects(with_bodies(due, source), root, "object_key", "body"))
+    write = partial(writing_objects, root=root, key="object_key", text="body")
+    written = materialize(with_bodies(due, source, into=write))
     log.upsert(written.select(*_OBJECT, *LANDING_ORDER, "body_hash", "size", "modified_ns"))
     manifest = written.unionByName(settled.drop(*ORIGIN), allowMissingColumns=True).selectExpr(
         *("team_name", "season", *_OBJECT),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate, groupby, islice
 from operator import itemgetter
 
@@ -34,16 +34,19 @@ def origin_columns(landings: DataFrame) -> list[str]:
     return [name for name in ORIGIN if name in landings.columns]
 
 
-def with_bodies(chosen: DataFrame, landings: DataFrame) -> DataFrame:
+def with_bodies(chosen: DataFrame, landings: DataFrame, into: Callable[..., DataFrame] | None = None) -> DataFrame:
     """Add its `body` to each of the stored rows `chosen`, which name one of the `landings` each.
 
     While their measured size allows it, the rows are broadcast to a scan of the landings. Beyond that, they are
     grouped by origin and the bodies picked file by file. Only landings of unknown origin have to be shuffled.
+
+    With `into`, a step like `writing_objects`, the rows go on through that step. It is handed the picking as its
+    `fetch`: as two steps, they would take two Python workers a task and pass every body through the JVM between them.
     """
-    if fits_broadcast(chosen):
-        return _joined(F.broadcast(chosen), landings)
-    if not origin_columns(chosen):
-        return _joined(chosen.hint("shuffle_hash"), landings)
+    small = fits_broadcast(chosen)
+    if small or not origin_columns(chosen):
+        joined = _joined(chosen.hint("broadcast" if small else "shuffle_hash"), landings)
+        return into(joined) if into else joined
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,11 +55,16 @@ def with_bodies(chosen: DataFrame, landings: DataFrame) -> DataFrame:
             for first in range(0, len(batch), FILES_PER_BATCH):
                 part = batch.slice(first, FILES_PER_BATCH)
                 yield part.append_column("body", pa.array(list(islice(bodies, len(part))), pa.binary()))
+                # The allocator would keep the Parquet pages that were read, also for the worker's later tasks.
+                pa.default_memory_pool().release_unused()
 
     stretch = F.expr(f"origin_row div {_ROWS_PER_STRETCH}")
-    ordered = chosen.repartition(shuffle_partitions(chosen.sparkSession), "origin_file", stretch)
+    spread = chosen.repartition(shuffle_partitions(chosen.sparkSession), "origin_file", stretch)
+    ordered = spread.sortWithinPartitions(*ORIGIN)
+    if into:
+        return into(ordered, fetch=pick).drop(*ORIGIN)
     schema = StructType([*chosen.schema, StructField("body", BinaryType())])
-    picked = ordered.sortWithinPartitions(*ORIGIN).mapInArrow(pick, schema)
+    picked = ordered.mapInArrow(pick, schema)
     return picked.withColumn("body", F.col("body").cast("string")).drop(*ORIGIN)
 
 

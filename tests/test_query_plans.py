@@ -5,18 +5,20 @@ from __future__ import annotations
 import json
 import re
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from matchmart.catalog import jobs
 from matchmart.plans.build import Warehouse, selected_models
 from matchmart.plans.incremental import loaded_between
+from matchmart.plans.landing import land_finished_matches
 from matchmart.session import materialize
 from matchmart.sources import feed
 from matchmart.sources.bodies import with_bodies
 from matchmart.warehouse import marts, staging
 from tests.comparing import assert_same_rows, tuples
-from tests.feeds import document, landing, write_feed
+from tests.feeds import config, document, entry, landing, table, write_feed
 
 
 @pytest.fixture
@@ -74,6 +76,51 @@ def test_chosen_bodies_are_fetched_without_a_shuffle_or_a_broadcast(strained, tm
     assert "body#" not in " ".join(re.findall(r"Exchange\nInput (.*)", plan))
 
 
+@pytest.mark.parametrize("as_table", [True, False])
+def test_landing_picks_and_writes_bodies_in_one_python_worker(strained, tmp_path, monkeypatch, capsys, as_table):
+    def explained(rows):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return materialize(rows)
+
+    folder, root, plans = tmp_path / "feed", tmp_path / "out", []
+    bodies = {number: json.dumps(document(number, matchName="Ünï"), ensure_ascii=False) for number in range(1, 151)}
+    tables = {
+        "team_configs": [config(1, "one"), config(2, "two")],
+        "fixture_entries": [entry(number, number, finished=True) for number in bodies],
+    }
+    if as_table:
+        write_feed(folder, {"match_documents": [landing(*pair) for pair in bodies.items()]})
+        (file,) = folder.glob("match_documents.parquet/*")
+        pq.write_table(pq.read_table(file), file, row_group_size=7)
+    else:
+        (folder / "raw/json").mkdir(parents=True)
+        for number, body in bodies.items():
+            (folder / f"raw/json/{number}.json").write_text(body)
+    source = feed.located_landings(strained, str(folder))
+    monkeypatch.setattr("matchmart.plans.landing.materialize", explained)
+    land_finished_matches(*(table(strained, *pair) for pair in tables.items()), source, str(root))
+
+    landed = {(path.parts[-3], int(path.stem)): path.read_text() for path in root.glob("raw/json/*/*/*.json")}
+    assert landed == {(team, number): body for team in ("one", "two") for number, body in bodies.items()}
+    (writing,) = (plan for plan in plans if "modified_ns" in plan)
+    python_steps = re.findall("MapInArrow.*", writing)
+    assert len(python_steps) == 1
+    assert "body#" not in python_steps[0]
+
+
+def test_bodies_reach_python_in_batches_of_a_few_megabytes(spark, tmp_path):
+    def sizes(batches):
+        return (pa.record_batch({"rows": [len(batch)], "bytes": [batch.nbytes]}) for batch in batches)
+
+    body = json.dumps(document(1)).ljust(250_000)
+    folder = write_feed(tmp_path, {"match_documents": [landing(number, body) for number in range(80)]})
+    batches = feed.landings(spark.newSession(), folder).mapInArrow(sizes, "rows bigint, bytes bigint")
+    rows, largest = batches.selectExpr("sum(rows)", "max(bytes)").first()
+    assert rows == 80
+    assert largest < 5_000_000
+
+
 def test_a_small_league_dimension_moves_no_lineups(spark, sample_dir, executed_plan):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
